@@ -92,29 +92,15 @@ def fit_clusters(
     if scaling.rows < settings.min_rows:
         return ClusterModel(scaling, ())
 
-    tasks = max(_MIN_TASKS, math.ceil(scaling.points / _POINTS_PER_TASK))
-    arranged = (
-        distinct.repartition(tasks, *features)
-        .sortWithinPartitions(*features)
-        .withColumns(dict(zip(features, scaling.columns())))
-    )
-    vectors = VectorAssembler(inputCols=list(features), outputCol=SCALED).transform(arranged)
-    fitted = KMeans(
-        featuresCol=SCALED,
-        weightCol=WEIGHT,
-        k=settings.k,
-        seed=settings.seed,
-        maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-    ).fit(vectors)
-    sized = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-    centres = tuple(sorted(tuple(centre.tolist()) for centre, size in sized if size))
-
-    if len(centres) < min(settings.k, scaling.points):
-        # MLlib comes up short when a few extreme points absorb all draws of its start.
+    centres, iterations = (), 0
+    if scaling.points > settings.k:
+        centres, iterations = _fit_with_mllib(distinct, scaling, settings)
+    if len(centres) < settings.k:
+        # MLlib fails on a single point, and finds too few centres when a few extreme points absorb
+        # all draws of its start.
         sets = _single_set(distinct, scaling)
         starts = sets.top_up({0: centres}, {0: settings.k}, settings.seed)
-        remaining = settings.max_iterations - fitted.summary.numIter
+        remaining = settings.max_iterations - iterations
         centres = sets.converge(starts, settings.seed, settings.min_gain, remaining)[0]
     return ClusterModel(scaling, centres)
 
@@ -231,6 +217,30 @@ def cluster_silhouettes(points: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
+def _fit_with_mllib(
+    points: DataFrame, scaling: Scaling, settings: KMeansSettings
+) -> tuple[Centres, int]:
+    """The sorted centres of the non-empty clusters, and the number of iterations used."""
+    features = list(scaling.features)
+    tasks = max(_MIN_TASKS, math.ceil(scaling.points / _POINTS_PER_TASK))
+    arranged = (
+        points.repartition(tasks, *features)
+        .sortWithinPartitions(*features)
+        .withColumns(dict(zip(features, scaling.columns())))
+    )
+    fitted = KMeans(
+        featuresCol=SCALED,
+        weightCol=WEIGHT,
+        k=settings.k,
+        seed=settings.seed,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+    ).fit(VectorAssembler(inputCols=features, outputCol=SCALED).transform(arranged))
+    sized = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+    centres = sorted(tuple(centre.tolist()) for centre, size in sized if size)
+    return tuple(centres), fitted.summary.numIter
+
+
 def _single_set(points: DataFrame, scaling: Scaling) -> PointSets:
     """All points as the training data of model 0."""
     columns = {MODEL: F.lit(0), SCALED: F.array(*scaling.columns())}

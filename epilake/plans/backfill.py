@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from epilake.functions.literals import quoted
 from epilake.operators.columns import empty_frame
-from epilake.plans.trusted import JOINED_FOLDER, joined_rows, read_joined
+from epilake.plans.trusted import (
+    JOINED_FOLDER,
+    ROLLUP_FOLDER,
+    read_joined,
+    with_country,
+    write_rollup,
+)
 from epilake.sources import files
 from epilake.sources.parquet import null_folder, read_parquet, write_parquet, write_partitioned
 
@@ -26,7 +32,7 @@ def backfill_countries(spark: SparkSession, trusted: str, countries: DataFrame)
     stored = read_joined(spark, trusted, continents=[None])
     attributes = [quoted(name) for name in countries.columns if name != "location"]
     is_bare = F.expr(" AND ".join(f"{name} IS NULL" for name in attributes))
-    enriched = joined_rows(stored.withColumn("_was_bare", is_bare), countries)
+    enriched = with_country(stored.withColumn("_was_bare", is_bare), countries)
 
     gained = enriched.where(F.col("_was_bare") & ~is_bare).count()
     if gained:
@@ -50,7 +56,7 @@ def _complete_interrupted(spark: SparkSession, trusted: str) -> None:
 
 
 def _publish(spark: SparkSession, staged: str, trusted: str) -> None:
-    """Move the staged files to their continents, then replace the rows without a continent."""
+    """Move the staged files to their continents, then replace the other rows and the roll-up."""
     dataset = f"{trusted}/{JOINED_FOLDER}"
     folders = [name for name in files.list_names(spark, staged) if name.startswith("continent=")]
     for folder in folders:
@@ -63,4 +69,6 @@ def _publish(spark: SparkSession, staged: str, trusted: str) -> None:
     else:
         remaining = empty_frame(spark, read_joined(spark, trusted).drop("continent").schema)
     write_parquet(remaining, f"{dataset}/{_NO_CONTINENT}")
+    if files.exists(spark, f"{trusted}/{ROLLUP_FOLDER}"):
+        write_rollup(read_joined(spark, trusted), trusted)
     files.create_json(spark, f"{staged}/{_PUBLISHED}", folders)

@@ -11,7 +11,7 @@ from epilake.operators.columns import complete_cases
 from epilake.operators.joins import NO_HOT_KEYS
 from epilake.operators.keys import greatest_on_each_side, greatest_per_key
 from epilake.operators.ordering import descending, top_k_per_group
-from epilake.plans.trusted import joined_rows, prepare_cases
+from epilake.plans.trusted import prepare_cases, with_country
 from epilake.runtime import cut_lineage
 from epilake.schemas import RATE, REPORT_DATE
 
@@ -35,7 +35,7 @@ def latest_reports(cases: DataFrame, *aggregates: Column) -> DataFrame:
 
 def latest_snapshot(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """One enriched row per location, taken whole from its latest report."""
-    return joined_rows(latest_reports(cases), countries, NO_HOT_KEYS).select(
+    return with_country(latest_reports(cases), countries, NO_HOT_KEYS).select(
         "location",
         "continent",
         REPORT_DATE,

@@ -34,12 +34,21 @@ def prepare_cases(cases: DataFrame) -> DataFrame:
     return prepared
 
 
-def joined_rows(cases: DataFrame, countries: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
-    """Every case report with the attributes of exactly its location, and cases per thousand."""
-    joined = enrich(prepare_cases(cases), clean(countries), ["location"], hot)
+def with_country(
+    prepared: DataFrame, countries: DataFrame, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Add the attributes of exactly each row's location, and cases per thousand."""
+    joined = enrich(prepared, clean(countries), ["location"], hot)
     return joined.withColumn(RATE, rate("total_cases", "population"))
 
 
+def joined_rows(
+    cases: DataFrame, countries: DataFrame, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Every case report, prepared and enriched: the rows of the joined dataset."""
+    return with_country(prepare_cases(cases), countries, hot)
+
+
 def hot_locations(cases: DataFrame, countries: DataFrame) -> Sequence[int]:
     """The ``hot`` argument of ``joined_rows``, measured on held reports for use on a stream."""
     return hot_keys(clean(cases.select("location")), countries, ["location"])
@@ -51,12 +60,13 @@ def joined_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
     ``report_rows`` counts a location's rows and ``rows_with_cases`` those that have a total.
     ``total_cases`` and the rate are means over the latter.
     """
-    places = cases.groupBy("location").agg(
+    prepared = prepare_cases(cases.select("location", "total_cases"))
+    places = prepared.groupBy("location").agg(
         F.expr("count(*) AS report_rows"),
         F.expr("count(total_cases) AS rows_with_cases"),
         F.expr("avg(total_cases) AS total_cases"),
     )
-    return joined_rows(places, countries, NO_HOT_KEYS)
+    return with_country(places, countries, NO_HOT_KEYS)
 
 
 def continent_rollup(joined: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ listed AS (SELECT dataset, regexp_split_to_array(fields, ',\\s+') AS field FROM
 numbered AS (
     SELECT dataset, generate_subscripts(field, 1) AS n, unnest(field) AS field FROM listed)
 SELECT dataset AS table_name, n::INT AS position, split_part(field, ' ', 1) AS column_name,
-       split_part(field, ' ', 2) AS data_type, row_count
+       split_part(field, ' ', 2) AS data_type, coalesce(row_count, 0) AS row_count
 FROM numbered JOIN datasets USING (dataset)"""
 
 

@@ -8,7 +8,7 @@ from epilake.plans import reports
 from epilake.plans.refined import publish_report
 from epilake.plans.refresh import Lake
 from epilake.plans.segments import fit_on_rows, label_rows
-from epilake.plans.trusted import joined_rows, prepare_cases
+from epilake.plans.trusted import prepare_cases, with_country
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import BAND_MEASURES, WITH_TABLES, correlation_sql
 from epilake.runtime import new_work_folder
@@ -43,7 +43,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # The ranking needs no country attribute, so only the ten winners are joined.
     winners = reports.most_cases(prepare_cases(inputs.cases.select("location", "total_cases")))
-    return _published(reports.TOP_COUNTRIES, joined_rows(winners, inputs.countries, NO_HOT_KEYS))
+    return _published(reports.TOP_COUNTRIES, with_country(winners, inputs.countries, NO_HOT_KEYS))
 
 
 TOP_COUNTRIES_SQL = f"""{WITH_TABLES}

@@ -1,6 +1,7 @@
 """CSV datasets with headers, in a dialect that carries any text through unchanged."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.operators.columns import conform
@@ -40,6 +41,17 @@ def read_csv(
     return conform(reader.csv(path), schema)
 
 
+def read_numbered_csv(spark: SparkSession, path: str, number_as: str) -> DataFrame:
+    """The rows of one CSV file as text, after a column of numbers that rise in file order.
+
+    The file is split between tasks, so its values must not hold line breaks.
+    """
+    rows = _reader(spark).csv(path, multiLine=False)
+    if len(rows.inputFiles()) != 1:
+        raise ValueError(f"{path} must be a single file, since several files have no line order")
+    return rows.select(F.monotonically_increasing_id().alias(number_as), "*")
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote from rows of exactly this schema. A bad line is an error."""
     return _reader(spark).csv(path, schema=schema, mode="FAILFAST")

@@ -64,11 +64,11 @@ def append_first_arrivals(cases: DataFrame, target: str, checkpoint: str) -> Dat
     before the shuffle, and a report is new while all its copies stem from a single batch.
     """
     # In a stream, the current timestamp is fixed for each batch, even if the batch is rerun.
-    batch = F.current_timestamp()
     seen = (
         clean(cases.select(*REPORT_IDENTITY))
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*REPORT_IDENTITY)
-        .agg((F.min(batch) == F.max(batch)).alias("is_new"))
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
 
     def append(changed: DataFrame, batch_id: int) -> None:

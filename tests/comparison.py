@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
 
