@@ -41,13 +41,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace all three zones from a download and register the reports."""
-    cases, lake = _read(spark, args.cases, CASES), Lake(args.root, args.database)
-    _print_outcomes(run_refresh(cases, _read_countries(spark, args), lake))
+    _print_outcomes(run_refresh(*_sources_as_received(spark, args), Lake(args.root, args.database)))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw zone with snapshots of the sources."""
-    raw.land_raw(_read(spark, args.cases, CASES), _read_countries(spark, args), args.raw)
+    raw.land_raw(*_sources_as_received(spark, args), args.raw)
+
+
+def extract(spark: SparkSession, args: Namespace) -> None:
+    """Replace only the raw country dataset, from the database."""
+    raw.extract_countries(spark, _database_table(args), args.raw)
 
 
 def etl(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +79,8 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer an SQL query over the tables joined and analytics."""
-    joined, rollup = trusted.read_joined(spark, args.trusted), trusted.read_rollup(spark, args.trusted)
+    joined = trusted.read_joined(spark, args.trusted)
+    rollup = trusted.read_rollup(spark, args.trusted)
     _deliver(serving.answer_question(args.question, joined, rollup), args.output)
 
 
@@ -143,6 +148,7 @@ def build_parser() -> ArgumentParser:
 
     refreshing = command(refresh, **sources, root="folder that holds the three zones")
     command(land, **sources, raw=zones["raw"])
+    command(extract, countries="jdbc: URL", raw=zones["raw"])
     command(etl, **zones).add_argument(
         "--rebalance", action="store_true", help="shuffle to write fewer, evenly sized files"
     )
@@ -163,7 +169,7 @@ def build_parser() -> ArgumentParser:
     for gives_rows in (asking, querying):
         gives_rows.add_argument("--output", help="new Parquet folder; without it, show some rows")
 
-    command(export, trusted=zones["trusted"], output="folder for the records")
+    command(export, trusted=zones["trusted"], output="new folder for the records")
     command(load_countries, file="indicator CSV file", countries="Parquet table or jdbc: URL")
     command(backfill, trusted=zones["trusted"], countries=_COUNTRIES_HELP)
     command(
@@ -200,7 +206,7 @@ def _add_streaming_jobs(parser: ArgumentParser) -> None:
         )
         job.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
         if "countries" in own:
-            job.add_argument("--history", help="held case reports, to measure the busiest locations")
+            job.add_argument("--history", help="held reports, to find the busiest locations")
 
 
 def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
@@ -215,13 +221,14 @@ def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
         return jobs.append_first_arrivals(cases, args.target, args.checkpoint)
 
     listed = _read_countries(spark, args)
-    hot = trusted.hot_locations(_read(spark, args.history, CASES) if args.history else cases, listed)
+    history = _read(spark, args.history, CASES) if args.history else cases
+    hot = trusted.hot_locations(history, listed)
     if args.job == "trusted":
         return jobs.append_trusted(cases, listed, args.target, args.checkpoint, hot)
     if args.job == "rollup":
         return jobs.maintain_rollup(cases, listed, table, args.checkpoint, hot)
     if args.job == "intake":
-        return jobs.maintain_hourly_intake(cases, listed, table, args.checkpoint, hot)
+        return jobs.maintain_intake(cases, listed, table, args.checkpoint, hot)
     model = load_model(spark, args.model)
     return jobs.append_segments(cases, listed, model, args.target, args.checkpoint, hot)
 
@@ -239,10 +246,18 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_csv(spark, path, schema) if path.endswith(".csv") else read_parquet(spark, path)
 
 
-def _read_countries(spark: SparkSession, args: Namespace) -> DataFrame:
+def _sources_as_received(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """Cases and countries, with the cells of CSV sources left as text."""
+    untyped = StructType()
+    return _read(spark, args.cases, untyped), _read_countries(spark, args, untyped)
+
+
+def _read_countries(
+    spark: SparkSession, args: Namespace, schema: StructType = COUNTRIES
+) -> DataFrame:
     if args.countries.startswith("jdbc:"):
         return _database_table(args).read(spark)
-    return _read(spark, args.countries, COUNTRIES).drop("line_no")
+    return _read(spark, args.countries, schema).drop("line_no")
 
 
 def _database_table(args: Namespace) -> DatabaseTable:

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark SQL and give the same result in and out of ANSI mode."""
+"""Column expressions from built-in Spark SQL, with the same result in and out of ANSI mode."""

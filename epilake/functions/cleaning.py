@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from epilake.functions.literals import quoted
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_PLAIN_WHOLE_PATTERN = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
+# Whole texts, with any outer spaces. The possessive quantifiers keep matching linear.
+INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
+DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_PLAIN_WHOLE_PATTERN = r"\A *+[+-]?[0-9]++(?:\.0*+)? *+\z"
 
 
 def blank_to_null(name: str) -> Column:
@@ -17,7 +18,8 @@ def blank_to_null(name: str) -> Column:
 
 def finite(name: str) -> Column:
     """A floating-point column with NaN and the infinities as null."""
-    return F.expr(_finite_sql(quoted(name)))
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    return F.expr(f"if(abs({quoted(name)}) < double('Infinity'), {quoted(name)}, NULL)")
 
 
 def decimal_number(name: str) -> Column:
@@ -25,9 +27,9 @@ def decimal_number(name: str) -> Column:
 
     A plain cast would also accept ``NaN``, ``1d`` and ``0x1p3``.
     """
-    text = f"trim({quoted(name)})"
-    number = _finite_sql(f"try_cast({text} AS DOUBLE)")
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN {number} END")
+    text = quoted(name)
+    number = f"if({text} RLIKE r'{DECIMAL_PATTERN}', double({text}), NULL)"
+    return F.expr(f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))")
 
 
 def whole_number(name: str) -> Column:
@@ -35,7 +37,7 @@ def whole_number(name: str) -> Column:
 
     Wholeness is decided on the digits, since a double is exact only up to 2**53.
     """
-    text = f"trim({quoted(name)})"
+    text = quoted(name)
     mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
     exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.+)', 1) AS DOUBLE), 0)"
     digits_before_point = f"length(substring_index({mantissa}, '.', 1))"
@@ -51,8 +53,3 @@ def whole_number(name: str) -> Column:
             THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
         END
     """)
-
-
-def _finite_sql(number: str) -> str:
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"

@@ -14,7 +14,7 @@ def rate(numerator: Column | str, denominator: Column | str, per: int = 1000) ->
 
 
 def band(value: Column, labels_from: Mapping[float, str], below: str) -> Column:
-    """The label of the highest lower limit that ``value`` reaches, or ``below``. Null stays null."""
+    """The label of the highest limit that ``value`` reaches, else ``below``. Null stays null."""
     label = F.when(value.isNull(), None)
     for limit in sorted(labels_from, reverse=True):
         label = label.when(value >= limit, labels_from[limit])

@@ -29,7 +29,7 @@ def group_profile(
     return df.groupBy(*by).agg(F.count("*").alias(count_as), *means_of(means or {}))
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def mean_and_max(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: ``total_records``, then ``avg_`` and ``max_`` of each column."""
     measures = []
     for column in columns:

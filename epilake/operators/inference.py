@@ -14,10 +14,10 @@ _PREFERRED_TYPES = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _
 
 
 def infer_types(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and ``column_name``: the ``inferred_type`` that fits all values, and ``value_count``.
+    """Per group and ``column_name``: the ``inferred_type`` and the ``value_count``.
 
-    The type is the first of int, bigint, double, date (yyyy-MM-dd) and string that fits. Outer
-    spaces and empty values are ignored, and a column without values is a string.
+    The type is the first of int, bigint, double, date (yyyy-MM-dd) and string that fits all
+    values. Outer spaces and empty values are ignored, and a column without values is a string.
     """
     values = df.unpivot(list(by), list(columns), "column_name", "_value").withColumn(
         "_value", F.expr("nullif(trim(_value), '')")

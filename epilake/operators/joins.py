@@ -61,8 +61,8 @@ def balanced_join(
     # and unlike a random number it sends each row the same way when a lost task is rerun.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_left, salted_right = left.withColumn(_SALT, own_salt), right.withColumn(_SALT, every_salt)
-    return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
+    replicated = right.withColumn(_SALT, every_salt)
+    return left.withColumn(_SALT, own_salt).join(replicated, [*on, _SALT], how).drop(_SALT)
 
 
 def enrich(

@@ -1,4 +1,4 @@
-"""Euclidean k-means on scaled features: fit, assign and evaluate.
+"""Euclidean k-means on scaled features: fit models and assign rows.
 
 Fits take weighted points (see ``scaling``), so a place with a third of all rows is one point.
 Fitted clusters are numbered in the order of their centres, which makes reruns comparable.
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.literals import nested_literal
-from epilake.operators.aggregates import weighted_mean
 from epilake.operators.lloyd import SCALED, Centres, PointSets, with_nearest
 from epilake.operators.scaling import (
     MODEL,
@@ -68,7 +67,7 @@ class ClusterModel:
     centres: Centres
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add ``scaled``, ``cluster``, ``centre`` and ``squared_distance``. Works on streams too."""
+        """Add ``scaled``, ``cluster``, ``centre`` and ``squared_distance``, also to a stream."""
         scaled = df.withColumn(SCALED, F.array(*self.scaling.columns()))
         centres = nested_literal(self.centres, "array<array<double>>")
         assigned = with_nearest(scaled, centres, len(self.centres), len(self.scaling.features))
@@ -98,7 +97,7 @@ def fit_clusters(
     if len(centres) < settings.k:
         # MLlib fails on a single point, and finds too few centres when a few extreme points absorb
         # all draws of its start.
-        sets = _single_set(distinct, scaling)
+        sets = _single_set(_as_only_model(distinct, features), scaling)
         starts = sets.top_up({0: centres}, {0: settings.k}, settings.seed)
         remaining = settings.max_iterations - iterations
         centres = sets.converge(starts, settings.seed, settings.min_gain, remaining)[0]
@@ -115,7 +114,7 @@ def refine_centres(
     if start.scaling.rows < settings.min_rows:
         return ClusterModel(start.scaling, ()), 0
     centres, iterations, longest_move = start.centres, 0, math.inf
-    with cached(points.select(*start.scaling.features, WEIGHT)) as held:
+    with cached(_as_only_model(points, start.scaling.features)) as held:
         sets = _single_set(held, start.scaling)
         while longest_move > settings.tolerance and iterations < settings.max_iterations:
             moved = sets.assign({0: centres})[0].moved
@@ -125,7 +124,7 @@ def refine_centres(
 
 
 def cluster_costs(assigned: DataFrame, *by: str) -> DataFrame:
-    """Per cluster of assigned points: ``centre``, ``row_count`` and ``cost`` (squared distances)."""
+    """Per cluster of assigned points: ``centre``, ``row_count`` and squared-distance ``cost``."""
     return assigned.groupBy(*by, "cluster", "centre").agg(
         F.sum(WEIGHT).alias("row_count"),
         F.sum(F.col(WEIGHT) * F.col("squared_distance")).alias("cost"),
@@ -142,7 +141,7 @@ def costs_for_each_k(
 
     There is no limit on iterations, since costs are only comparable once they have settled.
     """
-    with cached(points.select(*features, WEIGHT)) as held:
+    with cached(_as_only_model(points, features)) as held:
         scaling = fit_scaling(held, features)
         single = _single_set(held, scaling)
         per_k = PointSets(single.df.withColumn(MODEL, F.explode(F.lit(list(sizes)))), features)
@@ -178,45 +177,6 @@ def cluster_per_group(
     return reduce(DataFrame.unionByName, parts)
 
 
-def cluster_silhouettes(points: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per non-empty cluster: ``row_count`` and the exact ``avg_silhouette`` on squared distances.
-
-    A point's mean squared distance to a cluster's rows is its squared distance to their mean plus
-    their variance, so no pairs of rows are formed. With one cluster the silhouette is null.
-    """
-    assigned = model.assign(points)
-    dimensions = range(len(model.scaling.features))
-    mean = F.array(*[weighted_mean(F.col(SCALED)[d], WEIGHT) for d in dimensions])
-    measured = assigned.groupBy("cluster").agg(
-        F.sum(WEIGHT).alias("rows"),
-        mean.alias("mean"),
-        weighted_mean("squared_distance", WEIGHT).alias("to_centre"),
-    )
-    shapes = [
-        {
-            "id": row.cluster,
-            "rows": row.rows,
-            "mean": row.mean,
-            "variance": max(row.to_centre - math.dist(row.mean, model.centres[row.cluster]) ** 2, 0),
-        }
-        for row in measured.collect()
-    ]
-    shapes_type = "array<struct<id: int, rows: bigint, mean: array<double>, variance: double>>"
-    to_rows = " + ".join(["c.variance", *(f"pow({SCALED}[{d}] - c.mean[{d}], 2)" for d in dimensions)])
-    to_fellows = f"try_divide(({to_rows}) * c.rows, c.rows - 1)"
-    compared = assigned.withColumn("_shapes", nested_literal(shapes, shapes_type)).selectExpr(
-        "cluster",
-        WEIGHT,
-        f"array_min(transform(_shapes, c -> if(c.id = cluster, {to_fellows}, NULL))) AS own",
-        f"array_min(transform(_shapes, c -> if(c.id <> cluster, {to_rows}, NULL))) AS other",
-    )
-    # A row that is alone in its cluster has no distance to fellows, and scores 0.
-    score = F.expr("nvl2(other, coalesce(try_divide(other - own, greatest(own, other)), 0), NULL)")
-    return compared.groupBy("cluster").agg(
-        F.sum(WEIGHT).alias("row_count"), weighted_mean(score, WEIGHT).alias("avg_silhouette")
-    )
-
-
 def _fit_with_mllib(
     points: DataFrame, scaling: Scaling, settings: KMeansSettings
 ) -> tuple[Centres, int]:
@@ -228,23 +188,30 @@ def _fit_with_mllib(
         .sortWithinPartitions(*features)
         .withColumns(dict(zip(features, scaling.columns())))
     )
-    fitted = KMeans(
+    vectors = VectorAssembler(inputCols=features, outputCol=SCALED).transform(arranged)
+    estimator = KMeans(
         featuresCol=SCALED,
         weightCol=WEIGHT,
         k=settings.k,
         seed=settings.seed,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
-    ).fit(VectorAssembler(inputCols=features, outputCol=SCALED).transform(arranged))
-    sized = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+    )
+    with cached(vectors.select(SCALED, WEIGHT)) as held:
+        fitted = estimator.fit(held)
+        summary = fitted.summary
+        sized = zip(fitted.clusterCenters(), summary.clusterSizes)
     centres = sorted(tuple(centre.tolist()) for centre, size in sized if size)
-    return tuple(centres), fitted.summary.numIter
+    return tuple(centres), summary.numIter
+
+
+def _as_only_model(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    return points.select(*features, WEIGHT, F.lit(0).alias(MODEL))
 
 
 def _single_set(points: DataFrame, scaling: Scaling) -> PointSets:
-    """All points as the training data of model 0."""
-    columns = {MODEL: F.lit(0), SCALED: F.array(*scaling.columns())}
-    return PointSets(points.withColumns(columns), scaling.features)
+    """Training data in which all models share one scaling."""
+    return PointSets(points.withColumn(SCALED, F.array(*scaling.columns())), scaling.features)
 
 
 def _cluster_each_model(

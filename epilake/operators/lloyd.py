@@ -28,22 +28,19 @@ def with_nearest(df: DataFrame, centres: Column, k: int, dimensions: int) -> Dat
     ``centres`` is an array of up to ``k`` centres. Ties go to the lower number, and without
     centres all three columns are null.
     """
-    distances = ", ".join(
-        " + ".join(f"pow({SCALED}[{d}] - get(_centres, {c})[{d}], 2)" for d in range(dimensions))
-        for c in range(max(k, 1))
-    )
-    nearest = "int(array_position(_distances, array_min(_distances))) - 1"
+    distances = {}
+    # A centre that doesn't exist has a null distance, and ``least`` needs two arguments.
+    for number in range(max(k, 2)):
+        gaps = [f"({SCALED}[{d}] - get(_centres, {number})[{d}])" for d in range(dimensions)]
+        distances[f"_to_{number}"] = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    first_match = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(distances))
     return (
         df.withColumn("_centres", centres)
-        .withColumn("_distances", F.expr(f"array({distances})"))
-        .withColumns(
-            {
-                "cluster": F.expr(nearest),
-                "centre": F.expr(f"get(_centres, {nearest})"),
-                "squared_distance": F.expr("array_min(_distances)"),
-            }
-        )
-        .drop("_centres", "_distances")
+        .withColumns({name: F.expr(distance) for name, distance in distances.items()})
+        .withColumn("squared_distance", F.expr(f"least({', '.join(distances)})"))
+        .withColumn("cluster", F.expr(f"CASE squared_distance {first_match} END"))
+        .withColumn("centre", F.expr("get(_centres, cluster)"))
+        .drop("_centres", *distances)
     )
 
 
@@ -68,7 +65,7 @@ class Assignment:
 
 @dataclass(frozen=True)
 class PointSets:
-    """The training data of several models: columns ``model``, ``scaled``, ``weight`` and features."""
+    """The points of several models: their features, ``model``, ``scaled`` and ``weight``."""
 
     df: DataFrame
     features: Sequence[str]

@@ -1,4 +1,4 @@
-"""Repeatable orderings and top-k. Tasks keep only their own best rows, so nothing is fully sorted."""
+"""Repeatable orderings, and top-k in which each task passes on only its own best rows."""
 
 from collections.abc import Sequence
 

@@ -9,11 +9,9 @@ from epilake.operators.ranks import group_medians
 
 
 def describe_columns(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and ``column_name``: completeness, range, mean, exact median and sample deviation."""
-    values = (
-        df.unpivot([F.struct(*by).alias("_by")], list(columns), "column_name", "_value")
-        .withColumn("_value", F.col("_value").cast("double"))
-    )
+    """Per group and ``column_name``: completeness, range, mean, exact median and deviation."""
+    stacked = df.unpivot([F.struct(*by).alias("_by")], list(columns), "column_name", "_value")
+    values = stacked.withColumn("_value", F.col("_value").cast("double"))
     key = ["_by", "column_name"]
     described = values.groupBy(*key).agg(
         F.expr("count(_value) AS present"),

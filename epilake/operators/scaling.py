@@ -66,7 +66,7 @@ def fit_scalings(points: DataFrame, features: Sequence[str]) -> dict[int, Scalin
     """
     moments = _moments(points, features, origin=F.lit([0.0] * len(features)))
     if any(_is_imprecise(feature) for row in moments.values() for feature in row.features):
-        means = {model: [feature.mean for feature in row.features] for model, row in moments.items()}
+        means = {model: [each.mean for each in row.features] for model, row in moments.items()}
         moments = _moments(points, features, numbered_literal(means, "array<double>", MODEL))
     return {
         model: Scaling(

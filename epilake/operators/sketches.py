@@ -14,7 +14,7 @@ _HLL_PRECISION = 14
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values that fill a large share of a column, with ``approx_rows``, ``total_rows``.
+    """A column's most frequent non-null values, with ``approx_rows`` and ``total_rows``.
 
     Every value with at least ``share`` of the non-null rows is returned, and none with less than
     half of that. ``approx_rows`` is off by at most ``share / 4`` of ``total_rows``.

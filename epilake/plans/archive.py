@@ -7,7 +7,6 @@ from epilake.functions.text import csv_field, csv_fields
 from epilake.operators.columns import conform
 from epilake.operators.inference import infer_types
 from epilake.schemas import ARCHIVE_FIELDS
-from epilake.sources.parquet import write_parquet
 
 _HEADER = ",".join(ARCHIVE_FIELDS.names)
 _WIDTH = len(ARCHIVE_FIELDS)
@@ -15,13 +14,13 @@ _FAULT_COLUMNS = ("line_id", "file_name", "line_text", "reason", "field_count")
 
 
 def read_archive(lines: DataFrame, quarantine: str) -> DataFrame:
-    """The well-formed lines with typed fields. The others replace the folder ``quarantine``.
+    """The well-formed lines with typed fields. The others go to the new folder ``quarantine``.
 
     An unreadable number becomes null and keeps its row.
     """
     split = _split(lines)
     malformed = split.withColumn("reason", _malformation()).where("reason IS NOT NULL")
-    write_parquet(malformed.select(*_FAULT_COLUMNS), quarantine)
+    malformed.select(*_FAULT_COLUMNS).write.parquet(quarantine)
     typed = conform(_with_cells(_well_formed(split)), ARCHIVE_FIELDS)
     return typed.select("line_id", "file_name", *ARCHIVE_FIELDS.names)
 

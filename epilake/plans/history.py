@@ -71,7 +71,7 @@ def top_per_continent(snapshot: DataFrame, k: int = 10) -> DataFrame:
 
 
 def download_changes(held: DataFrame, download: DataFrame) -> DataFrame:
-    """The locations that a download adds, drops, or gives another date or total than the held one."""
+    """The locations that a download adds, drops, or gives another date or total."""
     sides = greatest_on_each_side(
         located_reports(held), located_reports(download), ["location"], RECENCY
     )
@@ -119,19 +119,17 @@ def month_end_totals(cases: DataFrame, countries: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("continent").orderBy("month_start")
     spans = changes.select(
         "continent",
-        "change",
         F.col("month_start").alias("first_month"),
         F.lead("month_start").over(by_month).alias("next_month"),
         F.sum("newcomers").over(by_month).alias("locations"),
         F.sum("change").over(by_month).alias("total_cases"),
-    ).withColumn("months", months)
+    )
     covered = "filter(months, m -> m >= first_month AND (next_month IS NULL OR m < next_month))"
-    return spans.withColumn("month_start", F.explode(F.expr(covered))).selectExpr(
-        "continent",
-        "month_start",
-        "locations",
-        "total_cases",
-        "total_cases - lag(total_cases) OVER (PARTITION BY continent ORDER BY month_start) AS change",
+    return (
+        spans.withColumn("months", months)
+        .withColumn("month_start", F.explode(F.expr(covered)))
+        .select("continent", "month_start", "locations", "total_cases")
+        .withColumn("change", F.col("total_cases") - F.lag("total_cases").over(by_month))
     )
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from epilake.operators.aggregates import group_totals
 from epilake.operators.keys import greatest_on_each_side
 from epilake.plans.history import CURRENT_COLUMNS, RECENCY, located_reports
-from epilake.plans.trusted import joined_rows
+from epilake.plans.trusted import joined_places
 from epilake.schemas import RATE
 from epilake.sources.versioned import VersionedTable
 
 
 def merge_snapshot(table: VersionedTable, download: DataFrame, download_id: str) -> bool:
-    """Merge a download into the table of each location's current row; False if it was merged before.
+    """Merge a download into the table of current rows; False if it was merged before.
 
     Only a strictly later report replaces a stored one. ``action`` says what this merge did to each
     row: inserted, updated or kept.
@@ -48,13 +48,13 @@ def add_to_rollup(
     """
 
     def extended(stored: DataFrame | None) -> DataFrame:
-        rows = joined_rows(download, countries).selectExpr(
+        rows = joined_places(download, countries).selectExpr(
             "continent",
-            "total_cases",
-            "total_deaths",
-            f"{RATE} AS rate_sum",
-            f"bigint({RATE} IS NOT NULL) AS rated_rows",
-            "1L AS row_count",
+            "case_sum AS total_cases",
+            "death_sum AS total_deaths",
+            f"{RATE} * rated_rows AS rate_sum",
+            "rated_rows",
+            "report_rows AS row_count",
         )
         both = rows if stored is None else rows.unionByName(stored)
         return group_totals(both, ["continent"], sums=rows.columns[1:])

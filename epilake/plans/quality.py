@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from epilake.functions.cleaning import blank_to_null, finite
 from epilake.functions.dates import parse_date, utc_date, utc_month
 from epilake.functions.literals import nested_literal
-from epilake.functions.measures import is_whole
+from epilake.functions.measures import is_whole, rate
 from epilake.operators.aggregates import weighted_mean
 from epilake.operators.columns import all_filled, all_positive, complete_cases
-from epilake.operators.joins import enrich
 from epilake.operators.kmeans import DEFAULT_SETTINGS
 from epilake.plans.reports import hdi_band
-from epilake.plans.trusted import joined_places, joined_rows
-from epilake.schemas import FEATURES, HDI, INDICATORS, RATE, REPORT_DATE
+from epilake.plans.trusted import joined_places
+from epilake.schemas import DEATH_RATE, FEATURES, HDI, INDICATORS, RATE, REPORT_DATE
 
 LATE_AFTER_DAYS = 7
 STALE_AFTER = timedelta(days=30)
@@ -38,17 +37,19 @@ LOST_POINT_FACTOR = 1000
 
 def row_funnel(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """One row that counts the joined rows which pass each report's filter."""
-    joined = joined_rows(cases, countries.withColumn("matched", F.lit(True)))
     complete = all_filled([RATE, *FEATURES])
-    counts = joined.agg(
-        F.count("*").alias("total_rows"),
-        F.count("matched").alias("matched_rows"),
-        F.count("continent").alias("with_continent"),
-        F.count("total_cases").alias("with_cases"),
-        F.count(RATE).alias("with_rate"),
-        F.count(HDI).alias("with_hdi"),
-        F.count_if(complete).alias("complete_rows"),
-        F.count_if(complete & all_positive(FEATURES)).alias("valid_rows"),
+    stages = {
+        "total_rows": F.col("report_rows"),
+        "matched_rows": F.when(all_filled(["matched"]), F.col("report_rows")),
+        "with_continent": F.when(all_filled(["continent"]), F.col("report_rows")),
+        "with_cases": F.col("rows_with_cases"),
+        "with_rate": F.col("rated_rows"),
+        "with_hdi": F.when(all_filled([HDI]), F.col("report_rows")),
+        "complete_rows": F.when(complete, F.col("rated_rows")),
+        "valid_rows": F.when(complete & all_positive(FEATURES), F.col("rated_rows")),
+    }
+    counts = joined_places(cases, countries.withColumn("matched", F.lit(True))).agg(
+        *[F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in stages.items()]
     )
     return counts.withColumn("can_cluster", F.col("valid_rows") >= DEFAULT_SETTINGS.min_rows)
 
@@ -91,12 +92,12 @@ def unmatched_locations(cases: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.max("total_cases").alias("max_total_cases"))
         .join(names, "location", "left_anti")
     )
-    suggested = enrich(unmatched.select("*", folded), spellings, ["folded"])
+    suggested = unmatched.select("*", folded).join(spellings, "folded", "left")
     return suggested.drop("folded").fillna({"candidates": 0})
 
 
 def continent_coverage(cases: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per continent: how many listed places and people the reports cover, and how many went quiet."""
+    """Per continent: the listed places and people that reports cover, and places gone quiet."""
     last_seen = (
         cases.where("location <> ''")
         .groupBy("location")
@@ -135,16 +136,43 @@ def continent_disagreements(cases: DataFrame, countries: DataFrame) -> DataFrame
     )
 
 
+def death_rate_mismatches(
+    cases: DataFrame, countries: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
+    """The listed locations whose published death rate implies another population than is stored.
+
+    The band report shows a case rate from the stored population beside the publisher's death rate.
+    For these locations the two don't describe the same number of people.
+    """
+    implied = (
+        cases.where("location <> '' AND total_deaths > 0")
+        .where(finite(DEATH_RATE) > 0)
+        .groupBy("location")
+        .agg(
+            F.count("*").alias("compared_rows"),
+            rate(F.sum("total_deaths"), F.sum(DEATH_RATE), 1_000_000).alias("implied_population"),
+        )
+    )
+    gap = F.abs(F.col("implied_population") - F.col("population"))
+    return (
+        implied.join(countries, "location")
+        .where(gap.isNull() | (gap > tolerance * F.col("implied_population")))
+        .withColumn("continent", blank_to_null("continent"))
+        .select("location", "continent", "compared_rows", "population", "implied_population")
+    )
+
+
 def range_violations(countries: DataFrame) -> DataFrame:
-    """The impossible indicator values, with a suggestion where a lost decimal point explains one."""
+    """The impossible indicator values, with a suggestion where a lost point explains one."""
     values = countries.withColumns({name: finite(name) for name in INDICATORS}).unpivot(
         "location", list(INDICATORS), "indicator", "stored_value"
     )
     value, restored = F.col("stored_value"), F.col("stored_value") / LOST_POINT_FACTOR
     limit = nested_literal(UPPER_LIMITS, "map<string, double>")[F.col("indicator")]
+    lost_point = (value > limit) & is_whole(value) & (restored <= limit)
     findings = {
         "problem": F.when(value < 0, "negative").when(value > limit, "too_large"),
-        "suggested_value": F.when((value > limit) & is_whole(value) & (restored <= limit), restored),
+        "suggested_value": F.when(lost_point, restored),
     }
     return values.withColumns(findings).where("problem IS NOT NULL")
 
@@ -160,6 +188,6 @@ def hdi_repair_impact(cases: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(
             F.sum("report_rows").alias("row_count"),
             F.count("*").alias("locations"),
-            weighted_mean(RATE, "rows_with_cases").alias(f"avg_{RATE}"),
+            weighted_mean(RATE, "rated_rows").alias(f"avg_{RATE}"),
         )
     )

@@ -50,13 +50,15 @@ def build_refined(
     skipped = {}
     for report in REPORTS:
         if missing := report.missing_inputs(joined.columns):
-            skipped[report.name] = Outcome(report, f"missing columns: {', '.join(missing)}", missing)
+            reason = f"missing columns: {', '.join(missing)}"
+            skipped[report.name] = Outcome(report, reason, missing)
     possible = [report for report in REPORTS if report.name not in skipped]
 
     if joined.isEmpty():
         skipped |= {report.name: Outcome(report, "no input rows") for report in possible}
     else:
-        needed = joined.select(present(joined, sorted({c for r in possible for c in r.inputs})))
+        inputs = {column for report in possible for column in report.inputs}
+        needed = joined.select(present(joined, sorted(inputs)))
         with cached(needed) if cache else nullcontext(needed) as rows:
             unclustered = _publish_all(possible, rows, output_uri)
         skipped |= {report.name: Outcome(report, "too few valid rows") for report in unclustered}
@@ -94,22 +96,24 @@ def read_report(spark: SparkSession, report: Report, output_uri: str) -> DataFra
     return read_written_csv(spark, f"{output_uri}/{report.folder}", schema)
 
 
-def describe_outcomes(spark: SparkSession, outcomes: Sequence[Outcome], output_uri: str) -> DataFrame:
-    """One row per report of a run. ``header`` and ``row_count`` are read back from its files."""
+def describe_outcomes(
+    spark: SparkSession, outcomes: Sequence[Outcome], output_uri: str
+) -> DataFrame:
+    """One row per report of a run, with the ``row_count`` that is read back from its files."""
     described = []
     for outcome in outcomes:
-        report, header = outcome.report, None
-        counted = spark.sql("SELECT bigint(NULL) AS row_count")
         if outcome.written:
-            stored = read_report(spark, report, output_uri)
-            counted, header = stored.selectExpr("count(*) AS row_count"), ",".join(stored.columns)
+            stored = read_report(spark, outcome.report, output_uri)
+            counted = stored.selectExpr("count(*) AS row_count")
+        else:
+            counted = spark.sql("SELECT bigint(NULL) AS row_count")
+        missing = F.lit(",".join(outcome.missing_columns) or None).cast("string")
         described.append(
             counted.select(
-                F.lit(report.name).alias("report"),
-                F.lit(report.folder).alias("folder"),
+                F.lit(outcome.report.name).alias("report"),
+                F.lit(outcome.report.folder).alias("folder"),
                 F.lit(outcome.written).alias("written"),
-                F.lit(",".join(outcome.missing_columns) or None).cast("string").alias("missing_columns"),
-                F.lit(header).cast("string").alias("header"),
+                missing.alias("missing_columns"),
                 "row_count",
             )
         )

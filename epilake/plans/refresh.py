@@ -96,11 +96,11 @@ def inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     datasets = [
         (JOINED_FOLDER, "trusted", JOINED_FOLDER, partial(read_joined, spark, lake.trusted)),
         (ROLLUP_FOLDER, "trusted", ROLLUP_FOLDER, partial(read_rollup, spark, lake.trusted)),
-        *(
-            (report.name, "refined", report.folder, partial(read_report, spark, report, lake.refined))
-            for report in REPORTS
-        ),
     ]
+    for report in REPORTS:
+        read = partial(read_report, spark, report, lake.refined)
+        datasets.append((report.name, "refined", report.folder, read))
+
     described = []
     for name, zone, folder, read in datasets:
         complete = files.is_complete(spark, f"{lake.root}/{zone}/{folder}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.functions.measures import band
-from epilake.operators import aggregates
+from epilake.operators.aggregates import group_profile, mean_and_max
 from epilake.operators.columns import complete_cases, present
 from epilake.operators.correlation import group_correlations
 from epilake.operators.ordering import descending, top_k
@@ -56,13 +56,13 @@ def most_cases(rows: DataFrame) -> DataFrame:
 
 def continent_stats(joined: DataFrame) -> DataFrame:
     """The number of rows per continent. A location counts once for each of its reports."""
-    counts = aggregates.group_profile(complete_cases(joined, ["continent"]), ["continent"], "countries")
+    counts = group_profile(complete_cases(joined, ["continent"]), ["continent"], "countries")
     return counts.orderBy(descending("countries", "continent"))
 
 
 def numeric_summary(joined: DataFrame) -> DataFrame:
-    """The row count, and mean and maximum of whichever of cases, deaths, population and rate exist."""
-    return aggregates.numeric_summary(joined, present(joined, _SUMMARISED))
+    """The row count, and mean and maximum of cases, deaths, population and rate, if they exist."""
+    return mean_and_max(joined, present(joined, _SUMMARISED))
 
 
 def top_countries(joined: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def correlation_analysis(joined: DataFrame) -> DataFrame:
 def hdi_analysis(joined: DataFrame) -> DataFrame:
     """Per development band: its rows, their mean case rate and mean deaths per million."""
     category = hdi_band(F.col(HDI)).alias("hdi_category")
-    bands = aggregates.group_profile(complete_cases(joined, [HDI]), [category], "countries", BAND_MEANS)
+    bands = group_profile(complete_cases(joined, [HDI]), [category], "countries", BAND_MEANS)
     return bands.orderBy(descending(f"avg_{RATE}", "hdi_category"))
 
 
@@ -92,7 +92,7 @@ def clusters(labelled: DataFrame) -> DataFrame:
 
 def cluster_summary(labelled: DataFrame) -> DataFrame:
     """Per segment: its rows and their mean indicators and case rate, unscaled."""
-    return aggregates.group_profile(labelled, ["cluster"], "countries", CLUSTER_MEANS).orderBy("cluster")
+    return group_profile(labelled, ["cluster"], "countries", CLUSTER_MEANS).orderBy("cluster")
 
 
 @dataclass(frozen=True)

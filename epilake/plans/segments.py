@@ -43,8 +43,8 @@ def valid_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
 
     Every use reads it more than once, so it is computed here and checkpointed.
     """
-    places = valid_rows(joined_places(cases, countries.select("location", "continent", "population", *FEATURES)))
-    weight = F.col("rows_with_cases").alias(WEIGHT)
+    places = valid_rows(joined_places(cases, countries))
+    weight = F.col("rated_rows").alias(WEIGHT)
     return cut_lineage(places.select("location", "continent", *FEATURES, RATE, weight))
 
 
@@ -64,7 +64,7 @@ def fit_on_rows(joined: DataFrame) -> ClusterModel:
 
 
 def label_rows(joined: DataFrame, model: ClusterModel) -> DataFrame:
-    """The valid rows with their ``cluster`` and their ``distance`` to its centre, in scaled units."""
+    """The valid rows with their ``cluster`` and the scaled ``distance`` to its centre."""
     return model.assign(valid_rows(joined)).withColumn("distance", F.sqrt("squared_distance"))
 
 
@@ -74,14 +74,15 @@ def scale_features(joined: DataFrame) -> DataFrame:
     That measure is deaths per million, or total deaths if the dataset has no such column.
     """
     valid = valid_rows(joined)
-    scaled = F.array(*fit_scaling(as_points(valid), FEATURES).columns())
+    scaled = valid.withColumn(SCALED, F.array(*fit_scaling(as_points(valid), FEATURES).columns()))
     deaths = F.col(first_present(joined, [DEATH_RATE, "total_deaths"])).alias("deaths_measure")
-    return valid.withColumn(SCALED, scaled).select("location", "continent", *_scaled(), RATE, deaths)
+    return scaled.select("location", "continent", *_scaled(), RATE, deaths)
 
 
 def score_rows(joined: DataFrame, model: ClusterModel) -> DataFrame:
     """The valid rows with their scaled features, segment and its centre. Nothing is refitted."""
-    return label_rows(joined, model).select("location", "total_cases", *_scaled(), "cluster", *_centre())
+    labelled = label_rows(joined, model)
+    return labelled.select("location", "total_cases", *_scaled(), "cluster", *_centre())
 
 
 def assign_places(places: DataFrame, model: ClusterModel) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Get results out: reports as catalog tables, rows as JSON records, and answers to SQL questions."""
+"""Get results out: as catalog tables, as JSON records, and as answers to SQL questions."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -18,7 +18,14 @@ DEFAULT_DATABASE = "case_reports"
 # The most rows that one request for a report returns.
 SERVING_CAP = 1_000
 
-EXPORTED_COLUMNS = ("location", "continent", REPORT_DATE, "total_cases", "total_deaths", "population")
+EXPORTED_COLUMNS = (
+    "location",
+    "continent",
+    REPORT_DATE,
+    "total_cases",
+    "total_deaths",
+    "population",
+)
 
 
 def register_reports(
@@ -54,7 +61,9 @@ def describe_reports(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, described)
 
 
-def fetch_report(spark: SparkSession, database: str, name: str, limit: int = SERVING_CAP) -> DataFrame:
+def fetch_report(
+    spark: SparkSession, database: str, name: str, limit: int = SERVING_CAP
+) -> DataFrame:
     """Up to ``limit`` current rows of a report. Any other name raises ``UnknownReportError``."""
     table = table_name(database, report_named(name).name)
     # A session remembers a table's files, and the report may have been rewritten since.
@@ -63,18 +72,18 @@ def fetch_report(spark: SparkSession, database: str, name: str, limit: int = SER
 
 
 def as_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each row as a JSON ``record`` whose values are strings or null, after the ``keep`` columns."""
+    """The ``keep`` columns, and each whole row as a JSON ``record`` of strings and nulls."""
     return df.select(*keep, json_record(df.columns).alias("record"))
 
 
 def export_records(
     joined: DataFrame, path: str, columns: Sequence[str] = EXPORTED_COLUMNS
 ) -> DataFrame:
-    """Replace ``path`` with one JSON record per row and line, and return the records as stored."""
-    as_records(joined.select(*columns)).write.mode("overwrite").text(path)
+    """Write one JSON record per row and line to the new folder ``path``, and read them back."""
+    as_records(joined.select(*columns)).write.text(path)
     return joined.sparkSession.read.text(path).toDF("record")
 
 
 def answer_question(question: str, joined: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Run an SQL query over the trusted datasets, which it knows as ``joined`` and ``analytics``."""
+    """Run an SQL query that knows the trusted datasets as ``joined`` and ``analytics``."""
     return query_named(joined.sparkSession, question, joined=joined, analytics=rollup)

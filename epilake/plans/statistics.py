@@ -31,7 +31,7 @@ def indicator_correlations(countries: DataFrame) -> DataFrame:
 
 
 def outcome_correlations(joined: DataFrame) -> DataFrame:
-    """Per continent, each indicator's correlation with the case rate and with deaths per million."""
+    """Per continent, each indicator's correlation with the case rate and the death rate."""
     pairs = list(product(INDICATORS, (RATE, DEATH_RATE)))
     return column_correlations(joined, ["continent"], pairs, ("indicator", "outcome"))
 
@@ -64,9 +64,9 @@ def band_subtotals(joined: DataFrame) -> DataFrame:
 
 
 def distinct_locations(joined: DataFrame) -> DataFrame:
-    """About how many locations stand behind each continent's rows, per download month and overall."""
-    by_month = joined.withColumn("fetch_month", utc_month("fetched_at"))
-    return distinct_estimates(by_month, ["continent"], "fetch_month", "location", "approx_locations")
+    """The estimated locations behind each continent's rows, per download month and overall."""
+    dated = joined.withColumn("fetch_month", utc_month("fetched_at"))
+    return distinct_estimates(dated, ["continent"], "fetch_month", "location", "approx_locations")
 
 
 def rate_quantiles(joined: DataFrame) -> DataFrame:

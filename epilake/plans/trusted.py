@@ -57,21 +57,26 @@ def hot_locations(cases: DataFrame, countries: DataFrame) -> Sequence[int]:
 def joined_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """``joined_rows`` reduced to one row per location before the join.
 
-    ``report_rows`` counts a location's rows and ``rows_with_cases`` those that have a total.
-    ``total_cases`` and the rate are means over the latter.
+    The join then has no hot key. ``report_rows`` counts a location's rows, ``rows_with_cases``
+    those with a total and ``rated_rows`` those with a rate. ``total_cases`` and the rate are means;
+    ``case_sum`` and ``death_sum`` are sums.
     """
-    prepared = prepare_cases(cases.select("location", "total_cases"))
+    prepared = prepare_cases(cases.select("location", "total_cases", "total_deaths"))
     places = prepared.groupBy("location").agg(
         F.expr("count(*) AS report_rows"),
         F.expr("count(total_cases) AS rows_with_cases"),
         F.expr("avg(total_cases) AS total_cases"),
+        F.expr("sum(total_cases) AS case_sum"),
+        F.expr("sum(total_deaths) AS death_sum"),
     )
-    return with_country(places, countries, NO_HOT_KEYS)
+    rated_rows = F.expr(f"nvl2({RATE}, rows_with_cases, 0)")
+    return with_country(places, countries, NO_HOT_KEYS).withColumn("rated_rows", rated_rows)
 
 
 def continent_rollup(joined: DataFrame) -> DataFrame:
     """Per continent, null included: summed cases and deaths, and the unweighted mean rate."""
-    return group_totals(joined, ["continent"], ["total_cases", "total_deaths"], {f"avg_{RATE}": RATE})
+    sums, means = ["total_cases", "total_deaths"], {f"avg_{RATE}": RATE}
+    return group_totals(joined, ["continent"], sums, means)
 
 
 def write_joined(joined: DataFrame, trusted: str, rebalance: bool = False) -> DataFrame:

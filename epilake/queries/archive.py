@@ -26,7 +26,7 @@ typed AS (
 
 def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's well-formed lines with typed fields; the others go to a quarantine folder."""
-    quarantine = f"{new_work_folder(spark)}/quarantine"
+    quarantine = new_work_folder(spark, "quarantine")
     return archive.read_archive(Inputs(spark, data_dir).archive_lines, quarantine)
 
 

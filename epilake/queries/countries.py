@@ -11,7 +11,7 @@ from epilake.schemas import COUNTRY_NUMBERS
 
 def country_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country table after the indicator file was loaded, and delivered and loaded once more."""
-    inputs, table = Inputs(spark, data_dir), new_work_folder(spark)
+    inputs, table = Inputs(spark, data_dir), new_work_folder(spark, "country_table")
     countries.create_country_table(spark, table, inputs.countries)
     for _ in range(2):
         countries.load_countries(inputs.country_lines, table)
@@ -28,14 +28,15 @@ def country_import_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BAD_CELLS = " + ".join(
-    f"(coalesce(trim(t.{name}, ' '), '') <> '' AND i.{name} IS NULL)::INT" for name in COUNTRY_NUMBERS
+    f"(coalesce(trim(t.{name}, ' '), '') <> '' AND i.{name} IS NULL)::INT"
+    for name in COUNTRY_NUMBERS
 )
 COUNTRY_IMPORT_CONFORM_SQL = f"""{WITH_IMPORT}
 SELECT i.*, {_BAD_CELLS} AS bad_cells FROM imported i JOIN country_import t USING (line_no)"""
 
 
 def country_import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each line of the indicator file, whether it brings a new location or why it is ignored."""
+    """Whether each line of the indicator file brings a new location, or why it is ignored."""
     inputs = Inputs(spark, data_dir)
     return countries.load_outcomes(inputs.country_lines, inputs.countries)
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.plans import history, incremental
-from epilake.queries.inputs import Inputs
+from epilake.queries.inputs import Inputs, new_table
 from epilake.queries.shared_sql import ROLLUP_MEASURES, WITH_TABLES, joined_sql, latest_sql
-from epilake.runtime import new_work_folder
-from epilake.sources.versioned import VersionedTable
 
 _WITH_LATEST = f"""{WITH_TABLES},
 held AS ({latest_sql("cases")}),
@@ -27,7 +25,7 @@ FROM latest"""
 
 
 def latest_continent_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each continent's population-weighted and unweighted case rate, counting every location once."""
+    """Each continent's weighted and unweighted case rate, counting every location once."""
     return history.continent_rates(latest_snapshot(spark, data_dir))
 
 
@@ -86,7 +84,8 @@ standing AS (
 totals AS (
     SELECT continent, month_start, count(*) AS locations, sum(total_cases)::BIGINT AS total_cases
     FROM standing GROUP BY ALL)
-SELECT *, total_cases - lag(total_cases) OVER (PARTITION BY continent ORDER BY month_start) AS change
+SELECT *,
+       total_cases - lag(total_cases) OVER (PARTITION BY continent ORDER BY month_start) AS change
 FROM totals"""
 
 
@@ -110,7 +109,7 @@ WHERE change <> 'changed' OR old_date IS DISTINCT FROM new_date
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current rows after the next download, delivered twice, was merged into them."""
-    inputs, table = Inputs(spark, data_dir), VersionedTable(spark, new_work_folder(spark))
+    inputs, table = Inputs(spark, data_dir), new_table(spark, "snapshot")
     incremental.merge_snapshot(table, inputs.cases, "held reports")
     for _ in range(2):
         incremental.merge_snapshot(table, inputs.download, "next download")
@@ -128,7 +127,7 @@ FROM ({latest_sql("(FROM cases UNION ALL FROM download)")}) m LEFT JOIN held h U
 
 def rollup_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored continent roll-up after the next download, delivered twice, was added to it."""
-    inputs, table = Inputs(spark, data_dir), VersionedTable(spark, new_work_folder(spark))
+    inputs, table = Inputs(spark, data_dir), new_table(spark, "rollup")
     incremental.add_to_rollup(table, inputs.cases, inputs.countries, "held reports")
     for _ in range(2):
         incremental.add_to_rollup(table, inputs.download, inputs.countries, "next download")

@@ -1,5 +1,6 @@
 """The input tables of a data folder, and a place for a query's own outputs."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from epilake.runtime import new_work_folder
 from epilake.schemas import ARCHIVE_LINES, CASES, COUNTRIES, COUNTRY_LINES
 from epilake.sources.catalog import ensure_database
 from epilake.sources.parquet import read_parquet
+from epilake.sources.versioned import VersionedTable
 
 
 @dataclass
@@ -57,7 +59,11 @@ class Inputs:
 
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in a new work folder, with a database of its own inside that folder."""
-    root = new_work_folder(spark)
-    lake = Lake(root, database=root.rsplit("/", 1)[-1].replace("-", "_"))
-    ensure_database(spark, lake.database, f"{root}/catalog")
+    lake = Lake(new_work_folder(spark, "lake"), database=f"epilake_{uuid.uuid4().hex}")
+    ensure_database(spark, lake.database, f"{lake.root}/catalog")
     return lake
+
+
+def new_table(spark: SparkSession, name: str) -> VersionedTable:
+    """A table without versions in a new work folder."""
+    return VersionedTable(spark, new_work_folder(spark, name))

@@ -42,8 +42,8 @@ datasets AS (
 
 
 def refined_reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analytics job, and say for each report whether it was written and with how many rows."""
-    lake = Lake(new_work_folder(spark))
+    """Run the analytics job, and say of each report whether it was written, and its size."""
+    lake = Lake(new_work_folder(spark, "lake"))
     outcomes = store_and_report(Inputs(spark, data_dir).joined, lake)
     described = describe_outcomes(spark, outcomes, lake.refined)
     return described.select("report", "folder", "written", "row_count")
@@ -55,7 +55,7 @@ FROM datasets WHERE section IS NOT NULL"""
 
 
 def report_catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and register all reports, and return their columns and sizes as the catalog has them."""
+    """Build and register all reports, and return their columns and sizes from the catalog."""
     lake = new_lake(spark)
     store_and_report(Inputs(spark, data_dir).joined, lake)
     serving.register_reports(spark, lake.refined, lake.database)
@@ -124,7 +124,7 @@ FROM datasets"""
 
 
 def hourly_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh one lake from the held reports and then from the next download; show what it holds."""
+    """What a lake holds after a refresh from the held reports and one from the next download."""
     inputs, lake = Inputs(spark, data_dir), new_lake(spark)
     run_refresh(inputs.cases, inputs.countries, lake)
     run_refresh(inputs.download, inputs.countries, lake)

@@ -55,14 +55,15 @@ GROUP BY ALL"""
 
 
 def continent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per continent, the places and population that the reports cover, and the places gone quiet."""
+    """Per continent, the places and people that the reports cover, and the places gone quiet."""
     inputs = Inputs(spark, data_dir)
     return quality.continent_coverage(inputs.cases, inputs.countries)
 
 
 CONTINENT_COVERAGE_SQL = f"""{WITH_TABLES},
 seen AS (
-    SELECT location, (SELECT max(epoch_us(fetched_at)) FROM cases) - max(epoch_us(fetched_at)) AS age
+    SELECT location,
+           (SELECT max(epoch_us(fetched_at)) FROM cases) - max(epoch_us(fetched_at)) AS age
     FROM cases GROUP BY location)
 SELECT continent, count(*) AS locations, count(age) AS reporting, count(*) - count(age) AS silent,
        count(*) FILTER (age > 720 * 3600000000) AS stale,
@@ -84,6 +85,22 @@ FROM cases c JOIN countries d USING (location)
 WHERE c.continent IS DISTINCT FROM d.continent GROUP BY ALL"""
 
 
+def death_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations whose published death rate doesn't fit the country table's population."""
+    inputs = Inputs(spark, data_dir)
+    return quality.death_rate_mismatches(inputs.cases, inputs.countries)
+
+
+DEATH_RATE_MISMATCHES_SQL = f"""{WITH_TABLES}
+SELECT location, continent, count(*) AS compared_rows, population,
+       sum(total_deaths) / sum(total_deaths_per_million) * 1e6 AS implied_population
+FROM joined
+WHERE total_deaths > 0 AND total_deaths_per_million > 0
+  AND location IN (SELECT location FROM country_data)
+GROUP BY ALL
+HAVING population IS NULL OR abs(implied_population - population) > 0.05 * implied_population"""
+
+
 def indicator_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible indicator values, with a suggestion where the decimal point was lost."""
     return quality.range_violations(Inputs(spark, data_dir).countries)
@@ -116,6 +133,7 @@ repaired AS (
     SELECT *, CASE WHEN hdi = floor(hdi) AND hdi BETWEEN 2 AND 1000 THEN hdi / 1000 ELSE hdi END
               AS restored
     FROM banded)
-SELECT hdi_category AS band_as_given, {band_sql("restored")} AS band_repaired, count(*) AS row_count,
-       count(DISTINCT location) AS locations, avg(rate) AS avg_cases_per_thousand
+SELECT hdi_category AS band_as_given, {band_sql("restored")} AS band_repaired,
+       count(*) AS row_count, count(DISTINCT location) AS locations,
+       avg(rate) AS avg_cases_per_thousand
 FROM repaired GROUP BY ALL"""

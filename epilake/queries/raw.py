@@ -6,12 +6,11 @@ from epilake.plans import raw
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import WITH_IMPORT, WITH_TABLES
 from epilake.runtime import new_work_folder
-from epilake.sources.parquet import read_parquet, write_parquet
 
 
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land cases and countries as CSV, and return the case reports read back."""
-    inputs, zone = Inputs(spark, data_dir), f"{new_work_folder(spark)}/raw"
+    inputs, zone = Inputs(spark, data_dir), new_work_folder(spark, "raw")
     raw.land_raw(inputs.cases, inputs.countries, zone)
     return raw.read_raw_cases(spark, zone)
 
@@ -19,6 +18,13 @@ def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_ZONE_LANDING_SQL = f"{WITH_TABLES} SELECT * EXCLUDE (report_date) FROM cases"
 
 
+def raw_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the sources, and compare the types that Spark infers there with the declared ones."""
+    inputs, zone = Inputs(spark, data_dir), new_work_folder(spark, "raw")
+    raw.land_raw(inputs.cases, inputs.countries, zone)
+    return raw.inferred_types(spark, zone)
+
+
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that are repeated or incomplete in each of the four inputs."""
     inputs = Inputs(spark, data_dir)
@@ -40,14 +46,14 @@ SELECT dataset, location, report_date,
        CASE WHEN location IS NULL OR (dataset = 'covid_data' AND report_date IS NULL)
             THEN 'null_key' ELSE 'repeated' END AS problem,
        count(*) AS row_count
-FROM all_keys GROUP BY dataset, location, report_date HAVING problem = 'null_key' OR row_count > 1"""
+FROM all_keys GROUP BY dataset, location, report_date
+HAVING problem = 'null_key' OR row_count > 1"""
 
 
 def raw_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct case report once, with its first arrival, and return the stored rows."""
-    reports, target = raw.deduplicate_reports(Inputs(spark, data_dir).cases), new_work_folder(spark)
-    write_parquet(reports, target)
-    return read_parquet(spark, target, reports.schema)
+    target = new_work_folder(spark, "deduplicated")
+    return raw.deduplicate_reports(Inputs(spark, data_dir).cases, target)
 
 
 RAW_DEDUPLICATE_SQL = f"""{WITH_TABLES}

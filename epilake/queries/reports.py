@@ -6,7 +6,6 @@ from epilake.operators.columns import empty_frame
 from epilake.operators.joins import NO_HOT_KEYS
 from epilake.plans import reports
 from epilake.plans.refined import publish_report
-from epilake.plans.refresh import Lake
 from epilake.plans.segments import fit_on_rows, label_rows
 from epilake.plans.trusted import prepare_cases, with_country
 from epilake.queries.inputs import Inputs
@@ -20,7 +19,8 @@ def continent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTINENT_STATS_SQL = f"""{WITH_TABLES}
-SELECT continent, count(*) AS countries FROM joined WHERE continent IS NOT NULL GROUP BY continent"""
+SELECT continent, count(*) AS countries
+FROM joined WHERE continent IS NOT NULL GROUP BY continent"""
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(report: reports.Report, rows: DataFrame) -> DataFrame:
-    return publish_report(report, rows, Lake(new_work_folder(rows.sparkSession)).refined)
+    return publish_report(report, rows, new_work_folder(rows.sparkSession, "refined"))
 
 
 def _published_clustered(report: reports.Report, joined: DataFrame) -> DataFrame:

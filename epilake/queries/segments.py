@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.operators.kmeans import cluster_silhouettes
+from epilake.operators.silhouette import cluster_silhouettes
 from epilake.plans import segments
 from epilake.plans.trusted import joined_rows
 from epilake.queries.inputs import Inputs
@@ -91,8 +91,8 @@ def clusters_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the held reports, save the model, and score the next download with the loaded one."""
-    inputs, folder = Inputs(spark, data_dir), new_work_folder(spark)
-    save_model(spark, segments.fit_on_rows(inputs.joined), folder)
+    inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "model")
+    save_model(spark, segments.fit_segments(_places(spark, data_dir)), folder)
     download = joined_rows(inputs.download, inputs.countries)
     return segments.score_rows(download, load_model(spark, folder))
 

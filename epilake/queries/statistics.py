@@ -39,7 +39,7 @@ UNION ALL SELECT 'total', NULL, NULL, {BAND_MEASURES} FROM banded HAVING count(*
 
 
 def indicator_outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per continent, every indicator's correlation with the case rate and with deaths per million."""
+    """Per continent, every indicator's correlation with the case rate and the death rate."""
     return statistics.outcome_correlations(Inputs(spark, data_dir).joined)
 
 

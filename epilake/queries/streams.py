@@ -15,7 +15,7 @@ from epilake.operators.joins import NO_HOT_KEYS
 from epilake.plans.countries import create_country_table, read_loaded_countries
 from epilake.plans.segments import standard_segments, valid_places
 from epilake.plans.trusted import hot_locations, joined_rows
-from epilake.queries.inputs import Inputs
+from epilake.queries.inputs import Inputs, new_table
 from epilake.queries.segments import WITH_NEAREST
 from epilake.queries.shared_sql import (
     FETCHED_UTC,
@@ -27,26 +27,26 @@ from epilake.queries.shared_sql import (
 from epilake.queries.trusted import MAIN_COLUMNS
 from epilake.runtime import new_work_folder
 from epilake.sources.parquet import read_parquet
-from epilake.sources.versioned import VersionedTable
 from epilake.streaming import jobs
 from epilake.streaming.inbox import replay
 
 
 def stream_trusted_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich case reports as they arrive and append each to the trusted rows exactly once."""
-    inputs, target = Inputs(spark, data_dir), new_work_folder(spark)
+    inputs, target = Inputs(spark, data_dir), new_work_folder(spark, "trusted/joined")
     hot = hot_locations(inputs.cases, inputs.countries)
     _run(jobs.append_trusted, inputs.cases, countries=inputs.countries, target=target, hot=hot)
     schema = joined_rows(inputs.cases, inputs.countries, NO_HOT_KEYS).schema
     return read_parquet(spark, target, schema).select(*MAIN_COLUMNS, "fetched_at")
 
 
-STREAM_TRUSTED_JOINED_SQL = f"{WITH_TABLES} SELECT {', '.join(MAIN_COLUMNS)}, fetched_at FROM joined"
+STREAM_TRUSTED_JOINED_SQL = f"""{WITH_TABLES}
+SELECT {", ".join(MAIN_COLUMNS)}, fetched_at FROM joined"""
 
 
 def stream_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the continent roll-up current as case reports arrive."""
-    inputs, table = Inputs(spark, data_dir), VersionedTable(spark, new_work_folder(spark))
+    inputs, table = Inputs(spark, data_dir), new_table(spark, "rollup")
     hot = hot_locations(inputs.cases, inputs.countries)
     _run(jobs.maintain_rollup, inputs.cases, countries=inputs.countries, table=table, hot=hot)
     return table.read()
@@ -58,7 +58,7 @@ SELECT continent, {ROLLUP_MEASURES}, count(*) AS row_count FROM joined GROUP BY
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per location while reports arrive late, repeated and out of order."""
-    table = VersionedTable(spark, new_work_folder(spark))
+    table = new_table(spark, "snapshot")
     _run(jobs.maintain_snapshot, Inputs(spark, data_dir).cases, table=table)
     return table.read()
 
@@ -71,7 +71,7 @@ FROM ({latest_sql("counted")})"""
 
 def stream_raw_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct report on once, however much later its copies arrive."""
-    target = new_work_folder(spark)
+    target = new_work_folder(spark, "deduplicated")
     _run(jobs.append_first_arrivals, Inputs(spark, data_dir).cases, target=target)
     return jobs.read_first_arrivals(spark, target)
 
@@ -82,10 +82,10 @@ SELECT DISTINCT location, last_updated_date, total_cases, total_deaths FROM case
 
 def stream_country_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load indicator lines as they arrive, and return the locations that were added."""
-    inputs, table = Inputs(spark, data_dir), new_work_folder(spark)
+    inputs, table = Inputs(spark, data_dir), new_work_folder(spark, "country_table")
     create_country_table(spark, table, inputs.countries)
-    rejects = new_work_folder(spark)
-    _run(jobs.load_arriving_countries, inputs.country_lines, "line_no", table=table, rejects=rejects)
+    lines, rejects = inputs.country_lines, new_work_folder(spark, "rejects")
+    _run(jobs.load_arriving_countries, lines, "line_no", table=table, rejects=rejects)
     return read_loaded_countries(spark, table)
 
 
@@ -94,9 +94,9 @@ STREAM_COUNTRY_LOAD_SQL = f"{WITH_IMPORT} SELECT * FROM added"
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per download hour, the arriving rows and the unmatched, undated and empty ones."""
-    inputs, table = Inputs(spark, data_dir), VersionedTable(spark, new_work_folder(spark))
+    inputs, table = Inputs(spark, data_dir), new_table(spark, "hourly_intake")
     hot = hot_locations(inputs.cases, inputs.countries)
-    _run(jobs.maintain_hourly_intake, inputs.cases, countries=inputs.countries, table=table, hot=hot)
+    _run(jobs.maintain_intake, inputs.cases, countries=inputs.countries, table=table, hot=hot)
     return table.read()
 
 
@@ -110,7 +110,7 @@ FROM cases c LEFT JOIN countries d ON c.location = d.location GROUP BY ALL"""
 
 def stream_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the next download's rows as they arrive, with the scaling of the held reports."""
-    inputs, target = Inputs(spark, data_dir), new_work_folder(spark)
+    inputs, target = Inputs(spark, data_dir), new_work_folder(spark, "segments")
     _run(
         jobs.append_segments,
         inputs.download,
@@ -136,6 +136,6 @@ def _run(
     **arguments: object,
 ) -> None:
     """Replay ``rows`` through ``job``, with an inbox and a checkpoint of its own."""
-    work = new_work_folder(rows.sparkSession)
+    work = new_work_folder(rows.sparkSession, "stream")
     configured = partial(job, checkpoint=f"{work}/checkpoint", **arguments)
     replay(rows, F.expr(position), f"{work}/inbox", configured)

@@ -13,19 +13,19 @@ from epilake.plans.countries import (
 )
 from epilake.plans.raw import land_raw
 from epilake.plans.refresh import Lake
-from epilake.plans.serving import answer_question, export_records
+from epilake.plans.serving import EXPORTED_COLUMNS, answer_question, export_records
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import ROLLUP_MEASURES, WITH_IMPORT, WITH_TABLES, joined_sql
 from epilake.runtime import new_work_folder
-from epilake.schemas import HDI, RATE, REPORT_DATE
+from epilake.schemas import HDI, RATE
 
 # The columns that most readers of the joined rows want.
-MAIN_COLUMNS = ("location", "continent", REPORT_DATE, "total_cases", "total_deaths", "population", RATE)
+MAIN_COLUMNS = (*EXPORTED_COLUMNS, RATE)
 
 
 def trusted_joined_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both inputs as CSV, run the ETL job on them, and return the joined rows as stored."""
-    inputs, lake = Inputs(spark, data_dir), Lake(new_work_folder(spark))
+    inputs, lake = Inputs(spark, data_dir), Lake(new_work_folder(spark, "lake"))
     land_raw(inputs.cases, inputs.countries, lake.raw)
     trusted.build_trusted(spark, lake.raw, lake.trusted)
     return trusted.read_joined(spark, lake.trusted)
@@ -36,7 +36,7 @@ TRUSTED_JOINED_BUILD_SQL = f"{WITH_TABLES} SELECT * FROM joined"
 
 def trusted_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cases, deaths and mean rate per continent, and return them as stored."""
-    return trusted.write_rollup(Inputs(spark, data_dir).joined, Lake(new_work_folder(spark)).trusted)
+    return trusted.write_rollup(Inputs(spark, data_dir).joined, new_work_folder(spark, "trusted"))
 
 
 TRUSTED_CONTINENT_ROLLUP_SQL = f"""{WITH_TABLES}
@@ -45,7 +45,7 @@ SELECT continent, {ROLLUP_MEASURES} FROM joined GROUP BY continent"""
 
 def trusted_continent_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all joined rows by continent, and read back only Velmora and the null continent."""
-    zone = Lake(new_work_folder(spark)).trusted
+    zone = new_work_folder(spark, "trusted")
     stored = trusted.write_joined(Inputs(spark, data_dir).joined, zone)
     return trusted.read_joined(spark, zone, ["Velmora", None], stored.schema).select(*MAIN_COLUMNS)
 
@@ -67,7 +67,7 @@ JOIN analytics ON place.continent <=> analytics.continent"""
 def trusted_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a question given as SQL text over the joined rows and the stored roll-up."""
     joined = Inputs(spark, data_dir).joined
-    rollup = trusted.write_rollup(joined, Lake(new_work_folder(spark)).trusted)
+    rollup = trusted.write_rollup(joined, new_work_folder(spark, "trusted"))
     return answer_question(LOCATION_SHARES_QUESTION, joined, rollup)
 
 
@@ -81,7 +81,7 @@ WINDOW own AS (PARTITION BY continent) QUALIFY location IS NOT NULL"""
 
 def trusted_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every joined row as a JSON record, and return the records as stored."""
-    return export_records(Inputs(spark, data_dir).joined, new_work_folder(spark))
+    return export_records(Inputs(spark, data_dir).joined, new_work_folder(spark, "records"))
 
 
 TRUSTED_JSON_EXPORT_SQL = f"""{WITH_TABLES}
@@ -94,8 +94,8 @@ FROM joined"""
 
 def trusted_backfill_new_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the indicator file, backfill the trusted zone, and return the newly matched rows."""
-    inputs, lake = Inputs(spark, data_dir), Lake(new_work_folder(spark))
-    table = f"{lake.root}/countries"
+    inputs, lake = Inputs(spark, data_dir), Lake(new_work_folder(spark, "lake"))
+    table = f"{lake.root}/country_table"
     stored = trusted.write_joined(inputs.joined, lake.trusted)
     create_country_table(spark, table, inputs.countries)
     load_countries(inputs.country_lines, table)

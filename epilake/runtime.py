@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spreading a small source over more tasks than this would only make tiny files.
+_ENOUGH_TASKS = 16
+
 Result = TypeVar("Result")
 
 
@@ -31,9 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_work_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/epilake-{uuid.uuid4().hex}"
+def new_work_folder(spark: SparkSession, name: str) -> str:
+    """An unused path inside the shared folder that ends in ``name``."""
+    return f"{shared_folder(spark)}/epilake-{uuid.uuid4().hex}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -44,6 +47,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(source: DataFrame) -> DataFrame:
+    """Deal out a source that comes in only a few pieces, ahead of costly work on each row.
+
+    A large source has many partitions and is returned as it is, without a shuffle.
+    """
+    tasks = min(source.sparkSession.sparkContext.defaultParallelism, _ENOUGH_TASKS)
+    return source.repartition(tasks) if 2 * source.rdd.getNumPartitions() <= tasks else source
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block."""

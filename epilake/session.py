@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     # Let Spark discard a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -14,6 +16,10 @@ STARTUP_SETTINGS = {
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Join by hashing instead of sorting where a side's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM doesn't compile longer methods, which the conversion of a wide table can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The duplicate check remembers every report, which is too much state for the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -53,7 +53,7 @@ def read_numbered_csv(spark: SparkSession, path: str, number_as: str) -> DataFra
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote from rows of exactly this schema. A bad line is an error."""
+    """Read what ``write_csv`` wrote from rows of exactly this schema. A bad line is an error."""
     return _reader(spark).csv(path, schema=schema, mode="FAILFAST")
 
 

@@ -52,7 +52,7 @@ def read_partitioned(
     values: Sequence[str | None] | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Read a partitioned dataset, or only the folders of ``values``; None asks for the null folder."""
+    """Read a partitioned dataset, or only the folders of ``values`` (None for null)."""
     df = read_parquet(spark, path, schema)
     if by in df.columns and df.schema[by].dataType != StringType():
         # Spark guesses the type from the folder names: void if all are null, a number for digits.

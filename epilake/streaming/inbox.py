@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of all files that appear in ``inbox``. Without a limit, a batch takes all new files."""
+    """The rows of the files that appear in ``inbox``. By default a batch takes all new ones."""
     reader = spark.readStream.schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

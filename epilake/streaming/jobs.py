@@ -41,7 +41,8 @@ def append_trusted(
     hot: Sequence[int] = NO_HOT_KEYS,
 ) -> DataStreamWriter:
     """Enrich each arriving report and append it to ``target``, one folder per continent."""
-    return _append_to(joined_rows(cases, countries, hot), target, checkpoint).partitionBy("continent")
+    joined = joined_rows(cases, countries, hot)
+    return _append_to(joined, target, checkpoint).partitionBy("continent")
 
 
 def append_segments(
@@ -119,7 +120,7 @@ def maintain_snapshot(cases: DataFrame, table: VersionedTable, checkpoint: str)
     return _update_table(counted, "append", table, checkpoint, upsert)
 
 
-def maintain_hourly_intake(
+def maintain_intake(
     cases: DataFrame,
     countries: DataFrame,
     table: VersionedTable,

@@ -38,7 +38,8 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with all timestamps labelled UTC, whatever zone their session had."""
-    types = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+    utc = pa.timestamp("us", "UTC")
+    types = [utc if pa.types.is_timestamp(each) else each for each in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))
 
 

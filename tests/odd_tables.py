@@ -23,7 +23,8 @@ AWKWARD_NAMES = [
     "Twin",
     "TWIN",
 ]
-AWKWARD_DATES = [None, "", "junk", "2024/2/3", "2024/02/30", "2024-02-03", " 2024/02/03", "2024/02/3\n"]
+AWKWARD_DATES = [None, "", "junk", "2024/2/3", "2024/02/30", "2024-02-03"]
+AWKWARD_DATES += [" 2024/02/03", "2024/02/3\n"]
 AWKWARD_REMARKS = [None, "", " ", '"', 'a,"b"\r\nc\\', "\ttab\t", "x" * 30_000]
 AWKWARD_NUMBERS = [
     *(None, "", " ", "NaN", "Infinity", "n/a", "12,5", "1d", "0x10", "1e999", "--1", "1\n", "."),
@@ -36,20 +37,21 @@ def write_odd_tables(folder: Path) -> str:
     chance = random.Random(7)
     countries = _countries(chance)
     names = [row["location"] for row in countries[2:]] + [None, "twin", "Twin ", "Newland", " "]
+    downloaded = [*names[4:], *names[:9], "Fresh"]
     return write_tables(
         folder,
         country_data=countries,
         covid_data=_history(chance, names),
-        covid_refresh=[_report(chance, name, hours=9000) for name in [*names[4:], *names[:9], "Fresh"]],
+        covid_refresh=[_report(chance, name, hours=9000) for name in downloaded],
         country_import=_import_lines(chance, names),
         covid_csv_lines=_archive_lines(),
     )
 
 
 def _countries(chance: random.Random) -> list[dict]:
-    rows = varied_places(14)[1] + varied_places(9, "North/South = 100% ≥ \"it\"")[1]
+    rows = varied_places(14)[1] + varied_places(9, 'North/South = 100% ≥ "it"')[1]
     rows += [
-        country(name, "Ombrasia", 50 + n, (chance.uniform(0.3, 0.95), 700.0 * (n + 1), 90.0 - n * n / 2))
+        country(name, "Ombrasia", 50 + n, (chance.uniform(0.3, 0.95), 700 * n + 700, 90 - 6 * n))
         for n, name in enumerate(AWKWARD_NAMES)
     ]
     rows += [
@@ -123,7 +125,8 @@ def _archive_lines() -> list[dict]:
             *(header, ",,,,,,", '"","","","","","",""', '"a,""b""",\\," c ", d ,1,2,3'),
             *('"""",b,c,d,1,2,3', '"' + 'long "", ' * 5_000 + '",b,c,d,1,2,3', "a\nb,b,c,d,1,2,3"),
         ],
-        "typed.csv": ["1,+2, 3 ,2024-02-29,2147483648,-2147483648,NaN", "1,2,3.0,2023-01-01,1,2,"] * 2,
+        "typed.csv": ["1,+2, 3 ,2024-02-29,2147483648,-2147483648,NaN", "1,2,3.0,2023-01-01,1,2,"],
+        "repeated.csv": ["a,b,c,d,1,2,3"] * 3,
         "mixed.csv": ["1,2024-01-01,2023-02-29,2024-1-1,9223372036854775808,,", "x,5,,,1,,"],
     }
     texts = [(name, text) for name, lines in contents.items() for text in lines]

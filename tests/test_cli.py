@@ -40,7 +40,8 @@ def write_csv_file(path, columns, rows):
 
 def test_a_refresh_ends_in_a_report_that_can_be_fetched(run):
     database = f"--database test_{uuid.uuid4().hex}"
-    printed = run(f"refresh --cases ~/cases.csv --countries ~/countries.csv --root ~/lake {database}")
+    sources = "--cases ~/cases.csv --countries ~/countries.csv"
+    printed = run(f"refresh {sources} --root ~/lake {database}")
     assert printed.count(": written") == 7
     served = run(f"fetch continent_stats {database}")
     assert json.loads(served) == [{"continent": "Velmora", "countries": "12"}]
@@ -65,7 +66,18 @@ def test_the_stages_run_one_by_one_around_a_country_load(spark, tmp_path, run):
     frame(spark, CASES, [case("Newland"), case("Unlisted")]).write.parquet(str(tmp_path / "inbox"))
     folders = "--inbox ~/inbox --target ~/labels --checkpoint ~/checkpoint"
     run(f"stream segments {folders} --countries ~/table --model ~/model")
-    assert [row.location for row in spark.read.parquet(str(tmp_path / "labels")).collect()] == ["Newland"]
+    labels = spark.read.parquet(str(tmp_path / "labels"))
+    assert [row.location for row in labels.collect()] == ["Newland"]
+
+
+def test_countries_go_from_a_file_through_the_database_to_the_raw_zone(spark, tmp_path, run):
+    # The credentials are made up for the test, and only this process sees the database.
+    (tmp_path / "login.json").write_text('{"user": "loader", "password": "none"}')
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = f"--countries {url} --jdbc_properties ~/login.json"
+    assert "added=12" in run(f"load_countries --file ~/countries.csv {database}")
+    run(f"extract {database} --raw ~/raw")
+    assert spark.read.csv(str(tmp_path / "raw/country_data"), header=True).count() == 12
 
 
 def test_a_retried_merge_counts_the_download_once(spark, tmp_path, run):

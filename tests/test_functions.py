@@ -21,6 +21,7 @@ from epilake.plans.reports import hdi_band
 from tests.rows import frame, tuples
 
 a_few_batches = settings(max_examples=15, deadline=None, derandomize=True, database=None)
+numerals = st.from_regex(r" ?[+-]?[019]{0,20}\.?[05]{0,3}(e-?[012]{1,2})? ?", fullmatch=True)
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -58,12 +59,14 @@ def test_whole_numbers_are_judged_on_their_digits(spark):
 
 
 @a_few_batches
-@given(st.lists(st.from_regex(r" ?[+-]?[019]{0,20}\.?[05]{0,3}(e-?[012]{1,2})?", fullmatch=True), min_size=40))
+@given(st.lists(numerals, min_size=40))
 def test_number_readers_agree_with_exact_arithmetic(spark, texts):
     exact = [Decimal(t) if re.search("[0-9]", t.partition("e")[0]) else None for t in texts]
-    whole = [int(n) if n is not None and n == int(n) and -(2**63) <= n < 2**63 else None for n in exact]
+    decimals = [None if n is None else float(n) for n in exact]
+    fits = [n is not None and n == int(n) and -(2**63) <= n < 2**63 for n in exact]
+    whole = [int(n) if fitting else None for n, fitting in zip(exact, fits)]
     assert evaluate(spark, whole_number("value"), texts) == whole
-    assert evaluate(spark, decimal_number("value"), texts) == [n if n is None else float(n) for n in exact]
+    assert evaluate(spark, decimal_number("value"), texts) == decimals
 
 
 @pytest.mark.usefixtures("either_mode")
@@ -116,7 +119,8 @@ def test_a_band_includes_its_lower_limit(spark):
 
 @pytest.mark.usefixtures("either_mode")
 def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
-    df = spark.range(0, 1000, numPartitions=7).selectExpr("id", "0.1D AS constant", "-2 * id AS line")
+    numbers = spark.range(0, 1000, numPartitions=7)
+    df = numbers.selectExpr("id", "0.1D AS constant", "-2 * id AS line")
     result = df.agg(pearson("id", "constant"), pearson("id", "line"))
     assert tuples(result) == [(None, pytest.approx(-1))]
 

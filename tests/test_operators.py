@@ -61,7 +61,8 @@ def test_duplicate_keys_reports_repeats_and_single_nulls(spark):
 
 def test_new_keys_takes_the_first_whole_row_of_each_absent_key(spark):
     rows = [(5, "new", "late"), (2, "new", None), (1, "old", "changed"), (0, None, "nameless")]
-    df, target = frame(spark, "n int, key string, v string", rows), frame(spark, "key string", [("old",)])
+    df = frame(spark, "n int, key string, v string", rows)
+    target = frame(spark, "key string", [("old",)])
     assert tuples(new_keys(df, target, ["key"], ["n"])) == [(2, "new", None)]
 
 
@@ -77,7 +78,7 @@ def test_top_k_breaks_ties_by_code_point_with_null_last(spark):
 
 
 def test_a_row_that_lacks_one_feature_leaves_every_correlation(spark):
-    rows = [("g", 1.0, 1.0, 3.0), ("g", 2.0, 2.0, 1.0), ("g", 3.0, -50.0, None), (None, 1.0, 1.0, 1.0)]
+    rows = [("g", 1, 1, 3), ("g", 2, 2, 1), ("g", 3, -50, None), (None, 1, 1, 1)]
     df = frame(spark, "g string, y double, a double, b double", rows)
     result = group_correlations(df, ["g"], "y", {"with_a": "a", "with_b": "b"}, "n")
     assert_same_rows(tuples(result), [("g", 1.0, -1.0, 2), (None, None, None, 1)])
@@ -86,7 +87,7 @@ def test_a_row_that_lacks_one_feature_leaves_every_correlation(spark):
 @pytest.mark.usefixtures("many_slices", "no_broadcast")
 def test_medians_are_exact_for_groups_that_span_slices(spark):
     chance = random.Random(1)
-    groups = {f"size {size}": [chance.randint(-9, 9) / 4 for _ in range(size)] for size in range(1, 9)}
+    groups = {f"size {n}": [chance.randint(-9, 9) / 4 for _ in range(n)] for n in range(1, 9)}
     groups["large"] = [chance.gauss(0, 1) for _ in range(3000)]
     groups[None] = [5.0] * 1000 + [chance.random() for _ in range(1000)]
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
@@ -137,7 +138,9 @@ def test_regression_is_null_exactly_where_it_has_no_unique_solution(spark):
 def test_rate_regression_equals_least_squares_on_all_rows(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = {}
-    for continent, rows in brute_force.table("valid", data_dir).fillna({"continent": ""}).groupby("continent"):
-        fit = brute_force.least_squares(np.array(rows[brute_force.LABELS]), np.array(rows.cases_per_thousand))
-        expected[continent or None] = pytest.approx((len(rows), *(fit if len(rows) > 10 else [None] * 5)))
+    valid = brute_force.table("valid", data_dir).fillna({"continent": ""})
+    for continent, rows in valid.groupby("continent"):
+        features, rates = np.array(rows[brute_force.LABELS]), np.array(rows.cases_per_thousand)
+        fit = brute_force.least_squares(features, rates) if len(rows) > 10 else [None] * 5
+        expected[continent or None] = pytest.approx((len(rows), *fit))
     assert {row[0]: row[1:] for row in tuples(rate_regression(spark, data_dir))} == expected

@@ -2,42 +2,55 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import epilake.queries
 from tests.comparison import assert_matches_sql
 
+# Each data folder gets other session settings, since no result may depend on them.
+SETTINGS_BY_DATA = {
+    "small_dir": {"spark.sql.ansi.enabled": "false"},
+    "odd_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "empty_dir": {},
+}
 
-def queries_with_sql() -> list:
-    """Each ``*_SQL`` constant of the query modules, with the function that it is named after."""
-    found = []
+
+def queries_with_sql() -> dict:
+    """Each ``*_SQL`` constant of the query modules, by the function that it is named after."""
+    found = {}
     for listed in pkgutil.iter_modules(epilake.queries.__path__):
         members = vars(importlib.import_module(f"epilake.queries.{listed.name}"))
         for constant, sql in members.items():
             if constant.endswith("_SQL"):
                 name = constant.lower()
-                query = members.get(name) or members[name.removesuffix("_sql")]
-                found.append(pytest.param(query, sql, id=query.__name__))
+                found[members.get(name) or members[name.removesuffix("_sql")]] = sql
     return found
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+SQL_BY_QUERY = queries_with_sql()
 
 
-@every_query
-def test_on_sample_data_without_ansi_mode(spark, configure, small_dir, query, sql):
-    configure({"spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def comparisons(request, spark):
+    """The running comparison of each selected query. Several run at once to fill the cores."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in SETTINGS_BY_DATA[request.param].items():
+        session.conf.set(key, value)
 
+    def compare(query):
+        assert_matches_sql(query(session, data_dir), SQL_BY_QUERY[query], data_dir)
 
-@every_query
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_odd_rows_with_shuffle_joins_far_from_utc(spark, configure, odd_dir, query, sql):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    tests = [i.callspec.params for i in request.session.items if i.module is request.module]
+    selected = [test["query"] for test in tests if test["comparisons"] == request.param]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("query", SQL_BY_QUERY)
+def test_the_result_matches(comparisons, query):
+    comparisons[query].result()

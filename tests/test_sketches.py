@@ -25,8 +25,8 @@ def test_distinct_locations_are_within_five_percent(spark, request, data):
     rows = statistics.approx_distinct_locations(spark, data_dir).collect()
     assert len(rows) == len(exact)
     assert {row[:2]: row[2:] for row in rows} == {
-        (row["continent"], row["month"]): (row["n"], pytest.approx(row["locations"], rel=0.05, abs=2))
-        for row in exact
+        (continent, month): (n, pytest.approx(locations, rel=0.05, abs=2))
+        for continent, month, n, locations in (row.values() for row in exact)
     }
 
 

@@ -3,10 +3,16 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from epilake.plans.countries import LoadResult, load_countries, load_countries_into_database, read_country_table
+from epilake.plans.countries import (
+    LoadResult,
+    load_countries,
+    load_countries_into_database,
+    read_country_table,
+)
 from epilake.plans.raw import extract_countries, read_raw_countries
 from epilake.schemas import CASES, COUNTRIES, COUNTRY_LINES
 from epilake.sources.catalog import ensure_database, query_named, register_csv_table
@@ -19,7 +25,7 @@ from tests.odd_tables import AWKWARD_NAMES
 from tests.rows import case, country, frame, line, tuples
 
 # Text that trips CSV readers, made up for the tests.
-AWKWARD_TEXT = [*AWKWARD_NAMES, '"', '""', "\r", "a\r\nb", "\n", " ", '\\"', "\ufeffa", '\0"', "x" * 70_000]
+AWKWARD_TEXT = ['"', '""', "\r", "a\r\nb", "\n", " ", '\\"', "﻿a", '\0"', "x" * 70_000]
 
 
 @pytest.fixture
@@ -30,18 +36,21 @@ def database(spark):
 
 
 @pytest.fixture
-def database_table(spark):
-    """An empty country table in an in-memory database that only this process sees."""
+def database_table():
+    """A table that doesn't exist yet, in an in-memory database that only this process sees."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    table = DatabaseTable(url, "country_data", "location", connections=4)
-    table.ensure(spark, COUNTRIES, "location VARCHAR(1000)")
-    return table
+    return DatabaseTable(url, "country_data", "location", connections=4)
+
+
+def fill(table, countries):
+    writer = countries.write.option("createTableColumnTypes", "location VARCHAR(1000)")
+    writer.jdbc(table.url, table.name, mode="append")
 
 
 def test_csv_carries_any_text_and_number_unchanged(spark, tmp_path):
     rows = [
         case(text, 2**63 - 1, hours=1e-6, remarks=text, total_deaths_per_million=1.2e8 / 7)
-        for text in AWKWARD_TEXT
+        for text in AWKWARD_NAMES + AWKWARD_TEXT
     ]
     df, path = frame(spark, CASES, rows), str(tmp_path)
     write_csv(df, path)
@@ -60,7 +69,8 @@ def test_foreign_csv_is_read_by_its_header(spark, tmp_path):
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text("a,b,c,d\n1,1.5,2024-08-04,x\n")
-    assert [kind for _, kind in read_csv(spark, str(path)).dtypes] == ["int", "double", "date", "string"]
+    inferred = read_csv(spark, str(path)).schema.simpleString()
+    assert inferred == "struct<a:int,b:double,c:date,d:string>"
 
 
 def test_line_numbers_follow_the_file_when_it_is_split(spark, configure, tmp_path):
@@ -103,7 +113,7 @@ def test_only_the_requested_folders_are_opened(spark, tmp_path):
 
 def test_a_load_creates_the_table_adds_first_lines_and_never_changes_a_row(spark, tmp_path):
     path = str(tmp_path / "countries")
-    first = [line(9, "A", population="9"), line(2, "A", population="n/a"), line(3, ""), line(4, None)]
+    first = [line(9, "A"), line(2, "A", population="n/a"), line(3, ""), line(4, None)]
     second = [line(1, "A", population="1"), line(2, "a ", population="2.0")]
     assert load_countries(frame(spark, COUNTRY_LINES, first), path) == LoadResult(1, rejected=2)
     assert load_countries(frame(spark, COUNTRY_LINES, second), path) == LoadResult(1, rejected=0)
@@ -117,11 +127,13 @@ def test_a_load_into_a_database_adds_each_location_once(spark, database_table):
     assert load_countries_into_database(lines, database_table) == LoadResult(1, rejected=1)
     assert load_countries_into_database(lines, database_table) == LoadResult(0, rejected=1)
     assert tuples(database_table.read(spark).select("location", "population")) == [("A", 1000)]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        fill(database_table, frame(spark, COUNTRIES, [country("A")]))
 
 
 def test_a_database_is_read_in_even_ranges_of_its_key(spark, database_table):
     rows = [country(f"O'Place {n}", population=10**n if n < 12 else None) for n in range(100)]
-    database_table.append(frame(spark, COUNTRIES, rows))
+    fill(database_table, frame(spark, COUNTRIES, rows))
     tasks = database_table.read(spark).select(F.spark_partition_id().alias("task"))
     assert [row["count"] for row in tasks.groupBy("task").count().collect()] == [25] * 4
 
@@ -129,7 +141,7 @@ def test_a_database_is_read_in_even_ranges_of_its_key(spark, database_table):
 @pytest.mark.parametrize("names", [[], ["One"], [*AWKWARD_NAMES, "Twin ", "Twin  "]])
 def test_an_extract_loses_and_doubles_no_row(spark, tmp_path, database_table, names):
     countries = frame(spark, COUNTRIES, [country(name, None, 8_300_000_000) for name in names])
-    database_table.append(countries)
+    fill(database_table, countries)
     extract_countries(spark, database_table, str(tmp_path))
     assert_same_rows(tuples(read_raw_countries(spark, str(tmp_path))), tuples(countries))
 
@@ -163,7 +175,8 @@ def test_a_table_over_other_data_is_left_alone(spark, tmp_path, database):
 
 def test_a_question_sees_its_names_and_leaves_the_session_s_views_alone(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    question = "WITH big AS (SELECT * FROM numbers WHERE id > 2) SELECT id, '{x}' FROM big ORDER BY id DESC;"
+    question = """WITH big AS (SELECT * FROM numbers WHERE id > 2)
+                  SELECT id, '{x}' FROM big ORDER BY id DESC;"""
     assert tuples(query_named(spark, question, numbers=spark.range(5))) == [(4, "{x}"), (3, "{x}")]
     assert spark.table("numbers").count() == 1
     with pytest.raises(ParseException):

@@ -62,7 +62,8 @@ def run_with_crashes(monkeypatch, tmp_path):
 
 
 def test_trusted_rows_are_appended_exactly_once(spark, run_with_crashes, inputs, target):
-    run_with_crashes(jobs.append_trusted, inputs.cases, NEWEST_FIRST, countries=inputs.countries, target=target)
+    arguments = {"countries": inputs.countries, "target": target}
+    run_with_crashes(jobs.append_trusted, inputs.cases, NEWEST_FIRST, **arguments)
     stored = spark.read.parquet(target).select(*MAIN_COLUMNS, "fetched_at")
     assert_matches_sql(stored, streams.STREAM_TRUSTED_JOINED_SQL, inputs.data_dir)
     assert Path(target, "continent=Velmora").is_dir()
@@ -72,7 +73,7 @@ def test_trusted_rows_are_appended_exactly_once(spark, run_with_crashes, inputs,
     ("job", "sql"),
     [
         pytest.param(jobs.maintain_rollup, streams.STREAM_CONTINENT_ROLLUP_SQL, id="rollup"),
-        pytest.param(jobs.maintain_hourly_intake, streams.STREAM_HOURLY_INTAKE_SQL, id="intake"),
+        pytest.param(jobs.maintain_intake, streams.STREAM_HOURLY_INTAKE_SQL, id="intake"),
     ],
 )
 def test_aggregates_count_late_and_redelivered_rows_once(run_with_crashes, inputs, table, job, sql):
@@ -91,7 +92,7 @@ def test_copies_in_later_batches_are_suppressed(spark, run_with_crashes, inputs,
     assert_matches_sql(stored, streams.STREAM_RAW_DEDUPLICATE_SQL, inputs.data_dir)
 
 
-def test_countries_are_added_and_rejects_counted_once(spark, tmp_path, run_with_crashes, inputs, target):
+def test_countries_and_rejects_are_stored_once(spark, tmp_path, run_with_crashes, inputs, target):
     create_country_table(spark, target, inputs.countries)
     lines, rejects = inputs.country_lines, str(tmp_path / "rejects")
     run_with_crashes(jobs.load_arriving_countries, lines, "line_no", table=target, rejects=rejects)
@@ -104,13 +105,15 @@ def test_segment_labels_are_appended_exactly_once(spark, run_with_crashes, input
     model = standard_segments(valid_places(inputs.cases, inputs.countries))
     arguments = {"countries": inputs.countries, "model": model, "target": target}
     run_with_crashes(jobs.append_segments, inputs.download, SCATTERED, **arguments)
-    assert_matches_sql(spark.read.parquet(target), streams.STREAM_CLUSTER_SCORING_SQL, inputs.data_dir)
+    stored = spark.read.parquet(target)
+    assert_matches_sql(stored, streams.STREAM_CLUSTER_SCORING_SQL, inputs.data_dir)
 
 
 def test_a_size_limit_cuts_a_backlog_into_batches_within_one_run(spark, tmp_path, target):
     folder = str(tmp_path / "inbox")
     for names in ("AAB", "BC", "AD"):
-        frame(spark, CASES, [case(name) for name in names]).coalesce(1).write.parquet(folder, "append")
+        delivery = frame(spark, CASES, [case(name) for name in names])
+        delivery.coalesce(1).write.parquet(folder, mode="append")
     arriving = inbox.read_inbox(spark, folder, CASES, max_batch_bytes=1)
     inbox.catch_up(jobs.append_first_arrivals(arriving, target, str(tmp_path / "checkpoint")))
     passed_on = spark.read.parquet(target).select("location", "batch")

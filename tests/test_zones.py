@@ -14,6 +14,7 @@ from epilake.plans.refined import build_refined, publish_report, read_report
 from epilake.plans.refresh import Lake, inventory, run_refresh
 from epilake.queries.inputs import Inputs
 from epilake.queries.publishing import store_and_report
+from epilake.queries.raw import raw_inferred_types
 from epilake.schemas import CASES, COUNTRIES
 from epilake.sources import files
 from tests.comparison import assert_same_rows
@@ -27,7 +28,8 @@ def lake(tmp_path):
 
 @pytest.fixture
 def cases(spark):
-    return frame(spark, CASES, [*varied_places(12)[0], *varied_places(5, "Ombrasia")[0], case("Unlisted")])
+    rows = [*varied_places(12)[0], *varied_places(5, "Ombrasia")[0], case("Unlisted")]
+    return frame(spark, CASES, rows)
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def test_landing_again_replaces_the_rows(spark, lake, cases, countries):
     assert_same_rows(tuples(raw.read_raw_countries(spark, lake.raw)), tuples(countries))
 
 
-def test_an_unreadable_source_leaves_the_raw_zone_untouched(spark, tmp_path, lake, cases, countries):
+def test_an_unreadable_source_leaves_the_zone_untouched(spark, tmp_path, lake, cases, countries):
     raw.land_raw(cases, countries, lake.raw)
     before = contents(lake.raw)
     # An error page in place of the download, made up for the test.
@@ -66,6 +68,28 @@ def test_an_unreadable_source_leaves_the_raw_zone_untouched(spark, tmp_path, lak
     assert contents(lake.raw) == before
 
 
+def test_inferred_types_show_where_the_source_has_changed(spark, lake, cases, countries):
+    changed = cases.withColumns({"total_deaths": F.lit("<5"), "new.column": F.lit(0.5)})
+    raw.land_raw(changed, countries, lake.raw)
+    found = {row[:2]: row[2:] for row in tuples(raw.inferred_types(spark, lake.raw))}
+    assert found["covid_data", "total_cases"] == ("bigint", "int", 18)
+    assert found["covid_data", "total_deaths"] == ("bigint", "string", 18)
+    assert found["covid_data", "new.column"] == (None, "double", 18)
+    assert found["country_data", "median_age"] == ("double", "string", 0)
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
+def test_inference_on_the_raw_zone_sees_every_value(spark, request, data):
+    inputs, expected = Inputs(spark, request.getfixturevalue(data)), []
+    for dataset, df in (("covid_data", inputs.cases), ("country_data", inputs.countries)):
+        rows = df.collect()
+        for name, declared in df.dtypes:
+            values = sum(row[name] not in (None, "") for row in rows)
+            expected.append((dataset, name, declared, values))
+    result = raw_inferred_types(spark, inputs.data_dir)
+    assert_same_rows(tuples(result.drop("inferred_type")), expected)
+
+
 def test_the_etl_takes_cases_with_fewer_and_with_further_columns(spark, lake, cases, countries):
     other = cases.drop("last_updated_date", "continent", "iso_code").withColumns(
         {"source.note": F.lit("kept"), "population": F.lit("the publisher's guess")}
@@ -79,7 +103,7 @@ def test_the_etl_takes_cases_with_fewer_and_with_further_columns(spark, lake, ca
 
 
 @pytest.mark.parametrize("cache", [False, True])
-def test_each_small_report_is_one_ordered_file_with_its_declared_header(spark, lake, small_dir, cache):
+def test_each_small_report_is_one_ordered_file_with_a_header(spark, lake, small_dir, cache):
     trusted.write_joined(Inputs(spark, small_dir).joined, lake.trusted)
     assert skipped(build_refined(spark, f"{lake.trusted}/joined", lake.refined, cache)) == {}
 
@@ -137,7 +161,8 @@ def test_only_the_exact_report_names_are_served(spark, lake):
 def test_a_rewritten_report_is_served_without_registering_again(spark, lake, joined):
     serving.register_reports(spark, lake.refined, lake.database)
     for continent, rows in (("Velmora", 12), ("Ombrasia", 5)):
-        publish_report(reports.CONTINENT_STATS, joined.where(joined.continent == continent), lake.refined)
+        chosen = joined.where(joined.continent == continent)
+        publish_report(reports.CONTINENT_STATS, chosen, lake.refined)
         served = serving.as_records(serving.fetch_report(spark, lake.database, "continent_stats"))
         assert tuples(served) == [(f'{{"continent":"{continent}","countries":"{rows}"}}',)]
 
@@ -152,7 +177,7 @@ def test_a_smaller_download_leaves_nothing_of_the_run_before(spark, lake, cases,
     assert tuples(spark.table(f"{lake.database}.continent_stats")) == [("Ombrasia", 5)]
 
 
-def test_a_run_that_fails_halfway_through_the_reports_restarts_cleanly(spark, tmp_path, lake, cases, countries):
+def test_a_run_that_fails_among_the_reports_restarts(spark, tmp_path, lake, cases, countries):
     obstacle = Path(lake.refined, "advanced")
     obstacle.parent.mkdir(parents=True)
     obstacle.write_text("a file where a folder belongs")
@@ -168,14 +193,15 @@ def test_a_run_that_fails_halfway_through_the_reports_restarts_cleanly(spark, tm
     run_refresh(cases, countries, undisturbed)
     assert_same_rows(tuples(inventory(spark, lake)), tuples(inventory(spark, undisturbed)))
     for report in reports.REPORTS:
-        assert_same_rows(*(tuples(read_report(spark, report, each.refined)) for each in (lake, undisturbed)))
+        restarted = read_report(spark, report, lake.refined)
+        assert_same_rows(tuples(restarted), tuples(read_report(spark, report, undisturbed.refined)))
 
 
 class TestBackfill:
-    @pytest.fixture(params=[[], ["Still unlisted", None]], ids=["all match", "some stay"])
+    @pytest.fixture(params=[[], ["Unlisted", None, "Aggregate"]], ids=["all match", "some stay"])
     def cases(self, spark, request):
         names = ["Velmora 0", "Joins", "Joins", "Founds", *request.param]
-        return frame(spark, CASES, [case(name) for name in names + ["Aggregate"] * len(request.param)])
+        return frame(spark, CASES, [case(name) for name in names])
 
     @pytest.fixture
     def enlarged(self, spark, countries):
@@ -188,7 +214,7 @@ class TestBackfill:
         rebuilt = trusted.joined_rows(cases, enlarged).select(stored.columns)
         assert_same_rows(tuples(stored), tuples(rebuilt))
 
-    def test_it_equals_a_rebuild_and_rewrites_no_matched_row(self, spark, lake, cases, countries, enlarged):
+    def test_it_equals_a_rebuild_and_keeps_old_files(self, spark, lake, cases, countries, enlarged):
         trusted.write_joined(trusted.joined_rows(cases, countries), lake.trusted)
         matched = contents(f"{lake.trusted}/joined/continent=Velmora")
         gained = backfill.backfill_countries(spark, lake.trusted, enlarged)
@@ -201,7 +227,8 @@ class TestBackfill:
         assert contents(lake.trusted) == after
 
     @pytest.mark.parametrize(
-        ("module", "step"), [(files, "move"), (backfill, "write_parquet"), (backfill, "write_partitioned")]
+        ("module", "step"),
+        [(backfill, "write_partitioned"), (files, "move"), (backfill, "write_parquet")],
     )
     def test_an_interrupted_one_is_completed_by_the_next(
         self, spark, monkeypatch, lake, cases, countries, enlarged, module, step
