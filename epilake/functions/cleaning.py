@@ -35,21 +35,19 @@ def decimal_number(name: str) -> Column:
 def whole_number(name: str) -> Column:
     """Text as a bigint, if it is a whole decimal number that fits: ``57``, ``57.0``, ``5.7E1``.
 
-    Wholeness is decided on the digits, since a double is exact only up to 2**53.
+    A double is exact only up to 2**53, so wholeness is decided on the text: a number is whole if
+    rounding it keeps all its significant digits.
     """
     text = quoted(name)
-    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.+)', 1) AS DOUBLE), 0)"
-    digits_before_point = f"length(substring_index({mantissa}, '.', 1))"
-    last_nonzero_digit = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.', '')))"
+    digits = f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
+    rounded = f"try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT)"
     return F.expr(f"""
         CASE
           WHEN {text} RLIKE r'{_PLAIN_WHOLE_PATTERN}'
             THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
           WHEN {text} IS NULL OR {text} NOT RLIKE r'{DECIMAL_PATTERN}' THEN NULL
-          WHEN {last_nonzero_digit} = 0 THEN 0
-          WHEN abs(try_cast({text} AS DOUBLE)) > 1E19 THEN NULL
-          WHEN {last_nonzero_digit} <= {digits_before_point} + {exponent}
-            THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
+          WHEN {digits} = '' THEN 0
+          WHEN abs(double({text})) >= 1
+            THEN get(filter(array({rounded}), _n -> trim(BOTH '-0' FROM string(_n)) = {digits}), 0)
         END
     """)

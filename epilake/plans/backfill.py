@@ -18,7 +18,13 @@ from epilake.plans.trusted import (
     write_rollup,
 )
 from epilake.sources import files
-from epilake.sources.parquet import null_folder, read_parquet, write_parquet, write_partitioned
+from epilake.sources.parquet import (
+    null_folder,
+    partition_folders,
+    read_parquet,
+    write_parquet,
+    write_partitioned,
+)
 
 # Staging folders lie inside the dataset: readers skip them, and a rebuild replaces them with it.
 _STAGING_PREFIX = "_backfill"
@@ -58,7 +64,7 @@ def _complete_interrupted(spark: SparkSession, trusted: str) -> None:
 def _publish(spark: SparkSession, staged: str, trusted: str) -> None:
     """Move the staged files to their continents, then replace the other rows and the roll-up."""
     dataset = f"{trusted}/{JOINED_FOLDER}"
-    folders = [name for name in files.list_names(spark, staged) if name.startswith("continent=")]
+    folders = partition_folders(spark, staged, "continent")
     for folder in folders:
         if folder != _NO_CONTINENT:
             for name in files.list_names(spark, f"{staged}/{folder}"):

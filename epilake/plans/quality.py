@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epilake.functions.cleaning import blank_to_null, finite
 from epilake.functions.dates import parse_date, utc_date, utc_month
-from epilake.functions.literals import nested_literal
 from epilake.functions.measures import is_whole, rate
 from epilake.operators.aggregates import weighted_mean
 from epilake.operators.columns import all_filled, all_positive, complete_cases
@@ -164,17 +163,20 @@ def death_rate_mismatches(
 
 def range_violations(countries: DataFrame) -> DataFrame:
     """The impossible indicator values, with a suggestion where a lost point explains one."""
-    values = countries.withColumns({name: finite(name) for name in INDICATORS}).unpivot(
-        "location", list(INDICATORS), "indicator", "stored_value"
-    )
-    value, restored = F.col("stored_value"), F.col("stored_value") / LOST_POINT_FACTOR
-    limit = nested_literal(UPPER_LIMITS, "map<string, double>")[F.col("indicator")]
-    lost_point = (value > limit) & is_whole(value) & (restored <= limit)
+    cells = [f"'{name}', {name}, double({UPPER_LIMITS.get(name, 'NULL')})" for name in INDICATORS]
+    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)})")
+    value, limit = F.col("stored_value"), F.col("upper_limit")
+    restored = value / LOST_POINT_FACTOR
     findings = {
-        "problem": F.when(value < 0, "negative").when(value > limit, "too_large"),
-        "suggested_value": F.when(lost_point, restored),
+        "problem": F.when(value < 0, "negative").otherwise("too_large"),
+        "suggested_value": F.when(is_whole(value) & restored.between(0, limit), restored),
     }
-    return values.withColumns(findings).where("problem IS NOT NULL")
+    return (
+        countries.select("location", stacked.alias("indicator", "stored_value", "upper_limit"))
+        .where(finite("stored_value").isNotNull() & ((value < 0) | (value > limit)))
+        .withColumns(findings)
+        .drop("upper_limit")
+    )
 
 
 def hdi_repair_impact(cases: DataFrame, countries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ place share its features, which lets most of the work run on one weighted row pe
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -120,32 +121,31 @@ def segments_per_continent(places: DataFrame) -> DataFrame:
 
 
 def segment_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Fit both sets of places on their own, and list those in both whose segment changed.
+    """Fit two sets of places, each on its own, and list the places whose segment changed.
 
-    The new segments take the numbers of the old ones in the way that keeps most places where they
-    were, so a mere renumbering never shows as a change. Distances are to the place's own centre.
+    ``change`` is moved, or entered or left for a place that has a segment in only one set. The new
+    segments take the numbers of the old ones in the way that keeps most places where they were, so
+    a mere renumbering never shows as a move.
     """
-    fits = [lambda: fit_segments(previous), lambda: fit_segments(current)]
-    old_model, new_model = run_together(previous.sparkSession, fits)
-    old = label_rows(previous, old_model).selectExpr(
-        "location", "cluster AS previous_cluster", "distance AS previous_distance"
+    old, new = run_together(
+        previous.sparkSession,
+        [partial(_segment_of_each, previous, "old"), partial(_segment_of_each, current, "new")],
     )
-    both = label_rows(current, new_model).join(old, "location")
-
-    overlap = both.groupBy("previous_cluster", "cluster").count().collect()
+    both = cut_lineage(old.join(new, "location", "full"))
+    overlap = both.groupBy("old.cluster", "new.cluster").count().collect()
     numbers = match_segments({(before, after): places for before, after, places in overlap})
+
+    before, after = F.col("previous_cluster"), F.col("current_cluster")
+    change = F.when(before.isNull(), "entered").when(after.isNull(), "left").otherwise("moved")
     return (
-        both.withColumn("current_cluster", numbered_literal(numbers, "int", "cluster"))
-        .where("current_cluster <> previous_cluster")
-        .select(
+        both.select(
             "location",
-            "continent",
-            *FEATURES,
-            "previous_cluster",
-            "current_cluster",
-            "previous_distance",
-            F.col("distance").alias("current_distance"),
+            F.coalesce("new.continent", "old.continent").alias("continent"),
+            F.col("old.cluster").alias("previous_cluster"),
+            numbered_literal(numbers, "int", "new.cluster").alias("current_cluster"),
         )
+        .where(~before.eqNullSafe(after))
+        .withColumn("change", change)
     )
 
 
@@ -158,6 +158,12 @@ def match_segments(overlap: Mapping[tuple[int, int], int]) -> dict[int, int]:
     return dict(enumerate(max(permutations(range(DEFAULT_SETTINGS.k)), key=places_kept)))
 
 
+def _segment_of_each(places: DataFrame, name: str) -> DataFrame:
+    """Each location with a struct of its continent and its segment in a fit on these places."""
+    assigned = fit_segments(places).assign(places)
+    return assigned.select("location", F.struct("continent", "cluster").alias(name))
+
+
 def _scaled() -> list[Column]:
     return [F.expr(f"{SCALED}[{i}] AS {label}_scaled") for i, label in enumerate(FEATURE_BY_LABEL)]
 

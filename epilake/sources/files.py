@@ -34,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a name that must still be free, creating the folders above it."""
+    """Move a file or folder to a name that must still be free, creating the folders above it."""
     system, destination = _resolve(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)

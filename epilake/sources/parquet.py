@@ -30,6 +30,11 @@ def null_folder(by: str) -> str:
     return f"{by}={_NULL_PARTITION}"
 
 
+def partition_folders(spark: SparkSession, path: str, by: str) -> list[str]:
+    """The sorted names of a partitioned dataset's folders."""
+    return [name for name in files.list_names(spark, path) if name.startswith(f"{by}=")]
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, rebalance: bool = False) -> None:
     """Replace the whole dataset at ``path`` with one folder per value of ``by``.
 
@@ -40,7 +45,7 @@ def write_partitioned(df: DataFrame, path: str, by: str, rebalance: bool = False
     # In dynamic mode, folders of values that the new rows lack would stay behind.
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=by)
-    if not any(name.startswith(f"{by}=") for name in files.list_names(df.sparkSession, path)):
+    if not partition_folders(df.sparkSession, path, by):
         # Without rows Spark writes no file at all. An empty one preserves the columns and types.
         df.drop(by).limit(0).write.parquet(f"{path}/{null_folder(by)}")
 

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from epilake.runtime import new_work_folder
+from epilake.sources import files
+from epilake.sources.parquet import partition_folders, write_partitioned
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the files that appear in ``inbox``. By default a batch takes all new ones."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the files that appear under ``inbox``. By default, a batch has no limit."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -35,10 +39,18 @@ def replay(
 
     The job is started anew for each delivery, as when it runs on a timer instead of all the time.
     """
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = placed.approxQuantile("_position", shares, relativeError=0.01)
-    delivery = sum((F.when(F.col("_position") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        placed.where(delivery == number).drop("_position").write.parquet(inbox, mode="append")
-        catch_up(job(read_inbox(rows.sparkSession, inbox, rows.schema)))
+    spark, pending = rows.sparkSession, new_work_folder(rows.sparkSession, "pending")
+    numbered = rows.withColumn("delivery", _range_number(rows, position, deliveries))
+    write_partitioned(numbered, pending, "delivery")
+    for name in partition_folders(spark, pending, "delivery"):
+        files.move(spark, f"{pending}/{name}", f"{inbox}/{name}")
+        catch_up(job(read_inbox(spark, inbox, rows.schema)))
+
+
+def _range_number(rows: DataFrame, position: Column, ranges: int) -> Column:
+    """Which of about equally full ranges a row's position is in, as text that sorts in order."""
+    position = position.cast("double")
+    shares = [step / ranges for step in range(1, ranges)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    cuts_passed = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return F.lpad(cuts_passed.cast("string"), len(str(ranges)), "0")
