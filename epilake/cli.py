@@ -113,7 +113,10 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit the segment model on the trusted rows and save it."""
-    save_model(spark, fit_on_rows(trusted.read_joined(spark, args.trusted)), args.model)
+    model = fit_on_rows(trusted.read_joined(spark, args.trusted))
+    if not model.centres:
+        raise SystemExit(f"{model.scaling.rows} valid rows are too few to fit a model")
+    save_model(spark, model, args.model)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -64,13 +64,17 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: StructType, count_bad_as: str | None = None) -> DataFrame:
-    """Convert the text columns that ``schema`` declares; other columns pass through.
+    """Bring the columns that ``schema`` declares to their types; other columns pass through.
 
     Empty and unreadable cells become null. ``count_bad_as`` names an added column that counts a
     row's cells that held more than spaces and were lost that way.
     """
-    texts = {field.name for field in df.schema if isinstance(field.dataType, StringType)}
-    fields = [field for field in schema if field.name in texts]
+    actual = {field.name: field.dataType for field in df.schema}
+    declared = [field for field in schema if field.name in actual]
+    # A column of some third type is read like its text, so that 12.5 is never cut down to 12.
+    mistyped = [f for f in declared if actual[f.name] not in (f.dataType, StringType())]
+    fields = [f for f in declared if actual[f.name] == StringType()] + mistyped
+    df = df.withColumns({f.name: F.col(quoted(f.name)).cast("string") for f in mistyped})
     typed = {field.name: _from_text(field.name, field.dataType) for field in fields}
     if count_bad_as is None:
         return df.withColumns(typed)

@@ -34,6 +34,9 @@ _NO_CONTINENT = null_folder("continent")
 
 def backfill_countries(spark: SparkSession, trusted: str, countries: DataFrame) -> int:
     """Enrich the unmatched rows from the enlarged country table. Return how many gained values."""
+    if files.exists(spark, f"{trusted}/{JOINED_FOLDER}/_spark_metadata"):
+        # Readers of such a folder see only the files in the stream's own log.
+        raise ValueError(f"{trusted} is written by a stream and can't be backfilled in place")
     _complete_interrupted(spark, trusted)
     stored = read_joined(spark, trusted, continents=[None])
     attributes = [quoted(name) for name in countries.columns if name != "location"]

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epilake.operators.columns import empty_frame, present
+from epilake.operators.columns import clean, conform, empty_frame, present
 from epilake.plans.reports import REPORTS, Report
 from epilake.plans.segments import fit_on_rows, label_rows
 from epilake.runtime import cached, run_together
+from epilake.schemas import REPORT_INPUTS
 from epilake.sources import files
 from epilake.sources.csv import csv_header, read_written_csv, write_csv
 from epilake.sources.parquet import read_partitioned
@@ -57,9 +58,9 @@ def build_refined(
     if joined.isEmpty():
         skipped |= {report.name: Outcome(report, "no input rows") for report in possible}
     else:
-        inputs = {column for report in possible for column in report.inputs}
-        needed = joined.select(present(joined, sorted(inputs)))
-        with cached(needed) if cache else nullcontext(needed) as rows:
+        # A dataset from another producer may hold totals as text or doubles, and NaN for null.
+        typed = clean(conform(joined.select(present(joined, REPORT_INPUTS.names)), REPORT_INPUTS))
+        with cached(typed) if cache else nullcontext(typed) as rows:
             unclustered = _publish_all(possible, rows, output_uri)
         skipped |= {report.name: Outcome(report, "too few valid rows") for report in unclustered}
 

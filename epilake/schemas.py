@@ -72,6 +72,16 @@ COUNTRIES = schema_of(
     location=TEXT, continent=TEXT, population=BIGINT, **dict.fromkeys(INDICATORS, DOUBLE)
 )
 
+# The columns of the joined rows that the reports read.
+REPORT_INPUTS = schema_of(
+    location=TEXT,
+    continent=TEXT,
+    total_cases=BIGINT,
+    total_deaths=BIGINT,
+    population=BIGINT,
+    **dict.fromkeys([DEATH_RATE, RATE, *FEATURES], DOUBLE),
+)
+
 # One line of an indicator file that waits to be loaded, with its cells still as text.
 COUNTRY_LINES = schema_of(line_no=BIGINT, **dict.fromkeys(COUNTRIES.names, TEXT))
 

@@ -108,7 +108,8 @@ def maintain_rollup(
 def maintain_snapshot(cases: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
     """Keep each location's latest report and its number of ``rows_seen`` in a table.
 
-    The table itself is the state, so the stream keeps none.
+    The table itself is the state, so the stream keeps none. Each batch rewrites the table, which
+    suits downloads that name most locations and calls for a slow trigger otherwise.
     """
 
     def upsert(reports: DataFrame, stored: DataFrame) -> DataFrame:

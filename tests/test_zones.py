@@ -1,6 +1,7 @@
 """The batch jobs from raw zone to catalog, with missing inputs, failures and reruns."""
 
 import csv
+import math
 import uuid
 from functools import partial
 from pathlib import Path
@@ -143,6 +144,23 @@ def test_a_report_needs_only_the_inputs_and_gives_the_types_it_declares(joined,
     assert report.build(rows).schema.simpleString() == report.schema.simpleString()
 
 
+def test_a_dataset_with_inferred_types_gives_the_same_reports(spark, tmp_path, lake, joined):
+    rows = joined.withColumn("total_cases", F.col("total_cases") - 91)
+    foreign = rows.withColumns(
+        {
+            "total_cases": F.col("total_cases").cast("string"),
+            "population": F.col("population").cast("double"),
+            "gdp_per_capita": F.coalesce("gdp_per_capita", F.lit(math.nan)),
+        }
+    )
+    other = Lake(str(tmp_path / "other"))
+    store_and_report(rows, lake)
+    store_and_report(foreign, other)
+    for report in reports.REPORTS:
+        expected = read_report(spark, report, lake.refined)
+        assert_same_rows(tuples(read_report(spark, report, other.refined)), tuples(expected))
+
+
 def test_nothing_is_written_for_empty_input(lake, joined):
     assert set(skipped(store_and_report(joined.limit(0), lake)).values()) == {"no input rows"}
     assert not Path(lake.refined).exists()
@@ -226,6 +244,11 @@ class TestBackfill:
         assert backfill.backfill_countries(spark, lake.trusted, enlarged) == 0
         assert contents(lake.trusted) == after
 
+    def test_a_folder_that_a_stream_writes_is_refused(self, spark, lake, countries):
+        Path(lake.trusted, "joined", "_spark_metadata").mkdir(parents=True)
+        with pytest.raises(ValueError, match="written by a stream"):
+            backfill.backfill_countries(spark, lake.trusted, countries)
+
     @pytest.mark.parametrize(
         ("module", "step"),
         [(backfill, "write_partitioned"), (files, "move"), (backfill, "write_parquet")],
