@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from epilake.operators.columns import conform
 from epilake.plans import countries, incremental, raw, serving, trusted
 from epilake.plans.backfill import backfill_countries
 from epilake.plans.refined import Outcome, build_refined
@@ -56,7 +57,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def etl(spark: SparkSession, args: Namespace) -> None:
     """Replace the trusted zone with the enriched rows of the raw zone."""
-    trusted.build_trusted(spark, args.raw, args.trusted, args.rebalance)
+    trusted.build_trusted(spark, args.raw, args.trusted, args.rebalance, args.infer_types)
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
@@ -152,9 +153,9 @@ def build_parser() -> ArgumentParser:
     refreshing = command(refresh, **sources, root="folder that holds the three zones")
     command(land, **sources, raw=zones["raw"])
     command(extract, countries="jdbc: URL", raw=zones["raw"])
-    command(etl, **zones).add_argument(
-        "--rebalance", action="store_true", help="shuffle to write fewer, evenly sized files"
-    )
+    enriching = command(etl, **zones)
+    enriching.add_argument("--rebalance", action="store_true", help="shuffle to even out the files")
+    enriching.add_argument("--infer_types", action="store_true", help="ignore the declared types")
     command(reports, data_source="the joined dataset", output_uri=refined_help).add_argument(
         "--cache", action="store_true", help="read the input once for all reports"
     )
@@ -259,7 +260,7 @@ def _read_countries(
     spark: SparkSession, args: Namespace, schema: StructType = COUNTRIES
 ) -> DataFrame:
     if args.countries.startswith("jdbc:"):
-        return _database_table(args).read(spark)
+        return conform(_database_table(args).read(spark), schema)
     return _read(spark, args.countries, schema).drop("line_no")
 
 

@@ -70,7 +70,7 @@ class ClusterModel:
         """Add ``scaled``, ``cluster``, ``centre`` and ``squared_distance``, also to a stream."""
         scaled = df.withColumn(SCALED, F.array(*self.scaling.columns()))
         centres = nested_literal(self.centres, "array<array<double>>")
-        assigned = with_nearest(scaled, centres, len(self.centres), len(self.scaling.features))
+        assigned = with_nearest(scaled, centres, len(self.scaling.features))
         return assigned if self.centres else assigned.where(F.col("cluster").isNotNull())
 
 
@@ -98,9 +98,8 @@ def fit_clusters(
         # MLlib fails on a single point, and finds too few centres when a few extreme points absorb
         # all draws of its start.
         sets = _single_set(_as_only_model(distinct, features), scaling)
-        starts = sets.top_up({0: centres}, {0: settings.k}, settings.seed)
-        remaining = settings.max_iterations - iterations
-        centres = sets.converge(starts, settings.seed, settings.min_gain, remaining)[0]
+        sizes, remaining = {0: settings.k}, settings.max_iterations - iterations
+        centres = sets.converge({0: centres}, sizes, settings.seed, settings.min_gain, remaining)[0]
     return ClusterModel(scaling, centres)
 
 
@@ -147,10 +146,10 @@ def costs_for_each_k(
         per_k = PointSets(single.df.withColumn(MODEL, F.explode(F.lit(list(sizes)))), features)
         centres = {}
         if scaling.rows >= settings.min_rows:
-            # Every prefix of a k-means++ start is itself one, so one series of draws serves all.
-            drawn = single.top_up({0: ()}, {0: max(sizes)}, settings.seed)[0]
-            starts = {k: drawn[:k] for k in sizes}
-            centres = per_k.converge(starts, settings.seed, settings.min_gain, math.inf)
+            outline = single.outline([0], settings.seed)[0]
+            starts = {k: outline.best_start(k, settings.seed) for k in sizes}
+            wanted = {k: k for k in sizes}
+            centres = per_k.converge(starts, wanted, settings.seed, settings.min_gain, math.inf)
     return cluster_costs(per_k.label(centres), MODEL).withColumnRenamed(MODEL, "k")
 
 
@@ -219,8 +218,9 @@ def _cluster_each_model(
 ) -> DataFrame:
     scalings = fit_scalings(points, features)
     scaled = points.withColumn(SCALED, F.array(*scaled_by_model(scalings, features)))
-    sets = PointSets(scaled, features)
-    sizes = dict.fromkeys(scalings, settings.k)
-    starts = sets.top_up(dict.fromkeys(scalings, ()), sizes, settings.seed)
-    centres = sets.converge(starts, settings.seed, settings.min_gain, settings.max_iterations)
+    sets, seed = PointSets(scaled, features), settings.seed
+    outlines = sets.outline(scalings, seed)
+    starts = {model: outline.best_start(settings.k, seed) for model, outline in outlines.items()}
+    sizes = dict.fromkeys(starts, settings.k)
+    centres = sets.converge(starts, sizes, seed, settings.min_gain, settings.max_iterations)
     return sets.label(centres)

@@ -7,10 +7,11 @@ and cluster comes back.
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epilake.functions.literals import numbered_literal, quoted
@@ -19,48 +20,74 @@ from epilake.operators.scaling import MODEL, WEIGHT, Point
 # The array of a row's scaled features.
 SCALED = "scaled"
 
+# A model's start is chosen among at most _DRAW_PASSES * _DRAWS_PER_PASS small clusters.
+_DRAW_PASSES = 3
+_DRAWS_PER_PASS = 12
+_START_ATTEMPTS = 20
+
 Centres = tuple[Point, ...]
 
 
-def with_nearest(df: DataFrame, centres: Column, k: int, dimensions: int) -> DataFrame:
+def with_nearest(df: DataFrame, centres: Column, dimensions: int) -> DataFrame:
     """Add the ``cluster``, ``centre`` and ``squared_distance`` of the centre nearest to ``scaled``.
 
-    ``centres`` is an array of up to ``k`` centres. Ties go to the lower number, and without
-    centres all three columns are null.
+    ``centres`` is an array. Ties go to the lower number, and without centres all three are null.
     """
-    distances = {}
-    # A centre that doesn't exist has a null distance, and ``least`` needs two arguments.
-    for number in range(max(k, 2)):
-        gaps = [f"({SCALED}[{d}] - get(_centres, {number})[{d}])" for d in range(dimensions)]
-        distances[f"_to_{number}"] = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    first_match = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(distances))
+    distance = " + ".join(f"pow({SCALED}[{d}] - c[{d}], 2)" for d in range(dimensions))
+    nearest = {
+        "squared_distance": F.expr("array_min(_distances)"),
+        "cluster": F.expr("int(array_position(_distances, array_min(_distances))) - 1"),
+    }
     return (
         df.withColumn("_centres", centres)
-        .withColumns({name: F.expr(distance) for name, distance in distances.items()})
-        .withColumn("squared_distance", F.expr(f"least({', '.join(distances)})"))
-        .withColumn("cluster", F.expr(f"CASE squared_distance {first_match} END"))
-        .withColumn("centre", F.expr("get(_centres, cluster)"))
-        .drop("_centres", *distances)
+        .withColumn("_distances", F.expr(f"transform(_centres, c -> {distance})"))
+        .withColumns(nearest)
+        .withColumn("centre", F.get(centres, "cluster"))
+        .drop("_centres", "_distances")
     )
 
 
 @dataclass(frozen=True)
 class Assignment:
-    """What one pass found for one model. ``means`` has an entry for each non-empty cluster."""
+    """What one pass found for one model: ``rows``, ``mean`` and ``cost`` of each used cluster."""
 
     centres: Centres
-    means: Mapping[int, Point]
-    cost: float
+    clusters: Mapping[int, Row]
+
+    @property
+    def cost(self) -> float:
+        """The rows' summed squared distance to their centres."""
+        return sum(cluster.cost for cluster in self.clusters.values())
 
     @property
     def occupied(self) -> Centres:
         """The centres that got points."""
-        return tuple(self.centres[cluster] for cluster in sorted(self.means))
+        return tuple(self.centres[number] for number in self.clusters)
 
     @property
     def moved(self) -> Centres:
         """Each centre at the mean of its points; an empty one stays where it is."""
-        return tuple(self.means.get(cluster, centre) for cluster, centre in enumerate(self.centres))
+        means = {number: tuple(cluster.mean) for number, cluster in self.clusters.items()}
+        return tuple(means.get(number, centre) for number, centre in enumerate(self.centres))
+
+    def best_start(self, k: int, seed: int) -> Centres:
+        """Up to ``k`` of the clusters' means: the cheapest of several weighted k-means++ draws."""
+        means = np.array([cluster.mean for cluster in self.clusters.values()])
+        rows = np.array([cluster.rows for cluster in self.clusters.values()])
+        costs = rows * ((means[:, None] - means) ** 2).sum(axis=2)
+        chance = np.random.default_rng(seed)
+
+        def draw() -> list[int]:
+            chosen, odds = [], rows
+            while len(chosen) < k and odds.sum() > 0:
+                chosen.append(chance.choice(len(odds), p=odds / odds.sum()))
+                odds = costs[chosen].min(axis=0)
+            return chosen
+
+        # Single precision keeps the order of Spark's sums from deciding between equal costs.
+        draws = [draw() for _ in range(_START_ATTEMPTS)]
+        best = min(draws, key=lambda chosen: np.float32(costs[chosen].min(axis=0).sum()))
+        return tuple(map(tuple, means[best].tolist()))
 
 
 @dataclass(frozen=True)
@@ -70,73 +97,56 @@ class PointSets:
     df: DataFrame
     features: Sequence[str]
 
-    def label(self, centres: Mapping[int, Centres], k: int | None = None) -> DataFrame:
+    def label(self, centres: Mapping[int, Centres]) -> DataFrame:
         """The points of the given models, each with its model's nearest centre."""
         own = numbered_literal(centres, "array<array<double>>", MODEL)
-        k = k or max(map(len, centres.values()), default=0)
-        return with_nearest(self.df.where(own.isNotNull()), own, k, len(self.features))
+        return with_nearest(self.df.where(own.isNotNull()), own, len(self.features))
 
     def assign(self, centres: Mapping[int, Centres]) -> dict[int, Assignment]:
         """One pass that gives every point to its nearest centre and measures the clusters."""
         mean = ", ".join(
             f"sum({WEIGHT} * {SCALED}[{d}]) / sum({WEIGHT})" for d in range(len(self.features))
         )
-        clusters = (
+        measured = (
             self.label(centres)
             .groupBy(MODEL, "cluster")
             .agg(
+                F.expr(f"sum({WEIGHT}) AS rows"),
                 F.expr(f"array({mean}) AS mean"),
                 F.expr(f"sum({WEIGHT} * squared_distance) AS cost"),
             )
         )
-        means = {model: {} for model in centres}
-        costs = Counter()
-        for row in clusters.collect():
-            means[row[MODEL]][row.cluster] = tuple(row.mean)
-            costs[row[MODEL]] += row.cost
-        return {model: Assignment(centres[model], means[model], costs[model]) for model in centres}
-
-    def top_up(
-        self, centres: Mapping[int, Centres], sizes: Mapping[int, int], seed: int
-    ) -> dict[int, Centres]:
-        """Add k-means++ centres until each model has its size or no point is left uncovered.
+        clusters = {model: {} for model in centres}
+        for row in sorted(measured.collect()):
+            clusters[row[MODEL]][row.cluster] = row
+        return {model: Assignment(centres[model], clusters[model]) for model in centres}
 
-        Each pass draws one point per model with a chance proportional to weight times squared
-        distance, as the winner of an exponential race. The random numbers are hashes of the
-        unscaled features, so the draw depends on neither row order nor partitioning.
+    def outline(self, models: Iterable[int], seed: int) -> dict[int, Assignment]:
+        """Each model's points summed up in a few dozen clusters, from which to choose a start.
+
+        This follows scalable k-means++ (Bahmani et al., 2012): the passes don't grow with k.
         """
-        centres = dict(centres)
-        short = [model for model in centres if len(centres[model]) < sizes[model]]
-        identity = ", ".join(map(quoted, self.features))
-        uniform = f"(shiftrightunsigned(xxhash64({identity}, {seed}, _held), 12) + 0.5D) / {2**52}"
-        winner = ", ".join(f"min_by({SCALED}[{d}], _time)" for d in range(len(self.features)))
-        while short:
-            held = numbered_literal({model: len(centres[model]) for model in short}, "int", MODEL)
-            drawn = (
-                self.label({model: centres[model] for model in short}, k=max(sizes.values()))
-                .withColumn("_held", held)
-                .withColumn("_speed", F.expr(f"{WEIGHT} * coalesce(squared_distance, 1)"))
-                .withColumn("_time", F.expr(f"try_divide(-ln({uniform}), _speed)"))
-                .groupBy(MODEL)
-                .agg(F.expr(f"array({winner}) AS point"))
-                .where("point[0] IS NOT NULL")
-                .collect()
-            )
-            for model, point in drawn:
-                centres[model] += (tuple(point),)
-            short = [model for model, _ in drawn if len(centres[model]) < sizes[model]]
-        return centres
+        centres = dict.fromkeys(models, ())
+        for _ in range(_DRAW_PASSES):
+            centres = self._draw(centres, _DRAWS_PER_PASS, seed)
+        return self.assign(centres)
 
     def converge(
-        self, starts: Mapping[int, Centres], seed: int, min_gain: float, max_iterations: float
+        self,
+        starts: Mapping[int, Centres],
+        sizes: Mapping[int, int],
+        seed: int,
+        min_gain: float,
+        max_iterations: float,
     ) -> dict[int, Centres]:
         """Iterate each model until a step lowers its cost by at most the share ``min_gain``.
 
         The centres from before that step are returned, since it is for them that the bound was
-        measured. A centre that loses all its points is drawn again, so no cluster ends up empty.
+        measured. Centres that are missing or lose all their points are drawn anew, so a model
+        ends with as many non-empty clusters as ``sizes`` says, or with one per distinct point.
         """
-        sizes = {model: len(centres) for model, centres in starts.items()}
-        pending, previous, settled, iterations = dict(starts), {}, {}, Counter()
+        pending = self._top_up(starts, sizes, seed)
+        previous, settled, iterations = {}, {}, Counter()
         while pending:
             moved, thinned = {}, {}
             for model, now in self.assign(pending).items():
@@ -150,5 +160,42 @@ class PointSets:
                 else:
                     previous[model], moved[model] = now, now.moved
                     iterations[model] += 1
-            pending = moved | self.top_up(thinned, sizes, seed)
+            pending = moved | self._top_up(thinned, sizes, seed)
         return {model: tuple(sorted(centres)) for model, centres in settled.items()}
+
+    def _top_up(
+        self, centres: Mapping[int, Centres], sizes: Mapping[int, int], seed: int
+    ) -> dict[int, Centres]:
+        """Add centres one by one until each model has its size or a centre on every point."""
+        centres = dict(centres)
+        while short := {m: held for m, held in centres.items() if len(held) < sizes[m]}:
+            extended = self._draw(short, 1, seed)
+            if extended == short:
+                break
+            centres |= extended
+        return centres
+
+    def _draw(self, centres: Mapping[int, Centres], count: int, seed: int) -> dict[int, Centres]:
+        """One pass that adds up to ``count`` points to each model's centres.
+
+        The points are dealt into ``count`` exponential races, which they win with a chance
+        proportional to weight times squared distance. The random numbers are hashes of the
+        unscaled features, so the draw depends on neither row order nor partitioning.
+        """
+        held = numbered_literal({model: len(own) for model, own in centres.items()}, "int", MODEL)
+        ticket = F.xxhash64(*map(quoted, self.features), F.lit(seed), held)
+        uniform = f"(shiftrightunsigned(_ticket, 12) + 0.5D) / {2**52}"
+        time = F.expr(f"try_divide(-ln({uniform}), {WEIGHT} * coalesce(squared_distance, 1))")
+        winner = ", ".join(f"min_by({SCALED}[{d}], _time)" for d in range(len(self.features)))
+        races = (
+            self.label(centres)
+            .withColumn("_ticket", ticket)
+            .withColumn("_time", time)
+            .groupBy(MODEL, F.expr(f"pmod(_ticket, {count})"))
+            .agg(F.expr(f"array({winner}) AS point"))
+            .where("point[0] IS NOT NULL")
+        )
+        extended = dict(centres)
+        for model, _, point in sorted(races.collect()):
+            extended[model] += (tuple(point),)
+        return extended

@@ -46,7 +46,7 @@ def backfill_countries(spark: SparkSession, trusted: str, countries: DataFrame)
     gained = enriched.where(F.col("_was_bare") & ~is_bare).count()
     if gained:
         staging = files.OwnFolder(spark, f"{trusted}/{JOINED_FOLDER}/{_STAGING_PREFIX}")
-        write_partitioned(enriched.select(*map(quoted, stored.columns)), staging.path, "continent")
+        write_partitioned(enriched.to(stored.schema), staging.path, "continent")
         _publish(spark, staging.path, trusted)
         staging.discard()
     return gained

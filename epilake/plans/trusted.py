@@ -107,10 +107,14 @@ def read_rollup(spark: SparkSession, trusted: str) -> DataFrame:
     return read_parquet(spark, f"{trusted}/{ROLLUP_FOLDER}")
 
 
-def build_trusted(spark: SparkSession, raw: str, trusted: str, rebalance: bool = False) -> None:
+def build_trusted(
+    spark: SparkSession, raw: str, trusted: str, rebalance: bool = False, infer_types: bool = False
+) -> None:
     """The ETL job: replace both trusted datasets with what the raw zone holds.
 
+    ``infer_types`` spends an extra pass to type undeclared columns too, and a column of ISO dates.
     The roll-up reads four columns of the Parquet just written instead of parsing and joining again.
     """
-    joined = joined_rows(read_raw_cases(spark, raw), read_raw_countries(spark, raw))
+    cases = read_raw_cases(spark, raw, infer_types)
+    joined = joined_rows(cases, read_raw_countries(spark, raw, infer_types))
     write_rollup(write_joined(joined, trusted, rebalance), trusted)

@@ -1,5 +1,7 @@
 """Building, updating, reading and exporting the trusted zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators.joins import balanced_join
@@ -43,11 +45,13 @@ TRUSTED_CONTINENT_ROLLUP_SQL = f"""{WITH_TABLES}
 SELECT continent, {ROLLUP_MEASURES} FROM joined GROUP BY continent"""
 
 
-def trusted_continent_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all joined rows by continent, and read back only Velmora and the null continent."""
+def trusted_continent_read(
+    spark: SparkSession, data_dir: str, continents: Sequence[str | None] = ("Velmora", None)
+) -> DataFrame:
+    """Store all joined rows by continent, and read back only the folders of ``continents``."""
     zone = new_work_folder(spark, "trusted")
     stored = trusted.write_joined(Inputs(spark, data_dir).joined, zone)
-    return trusted.read_joined(spark, zone, ["Velmora", None], stored.schema).select(*MAIN_COLUMNS)
+    return trusted.read_joined(spark, zone, continents, stored.schema).select(*MAIN_COLUMNS)
 
 
 TRUSTED_CONTINENT_READ_SQL = f"""{WITH_TABLES}
@@ -64,11 +68,13 @@ FROM (SELECT location, continent, count(*) AS report_rows,
 JOIN analytics ON place.continent <=> analytics.continent"""
 
 
-def trusted_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_adhoc_sql(
+    spark: SparkSession, data_dir: str, question: str = LOCATION_SHARES_QUESTION
+) -> DataFrame:
     """Answer a question given as SQL text over the joined rows and the stored roll-up."""
     joined = Inputs(spark, data_dir).joined
     rollup = trusted.write_rollup(joined, new_work_folder(spark, "trusted"))
-    return answer_question(LOCATION_SHARES_QUESTION, joined, rollup)
+    return answer_question(question, joined, rollup)
 
 
 TRUSTED_ADHOC_SQL = f"""{WITH_TABLES}

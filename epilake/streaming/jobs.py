@@ -143,7 +143,9 @@ def maintain_intake(
 
     def upsert(changed: DataFrame, stored: DataFrame) -> DataFrame:
         # Counts only grow, so an hour's greatest row is its newest.
-        return greatest_per_key(changed.unionByName(stored), ["hour_start"], changed.columns[1:])
+        newest = greatest_per_key(changed.unionByName(stored), ["hour_start"], changed.columns[1:])
+        # The table gains under 9,000 rows a year, whatever the volume, so one file holds it.
+        return newest.coalesce(1)
 
     return _update_table(hours, "update", table, checkpoint, upsert)
 

@@ -3,6 +3,7 @@
 import csv
 import math
 import uuid
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -103,6 +104,14 @@ def test_the_etl_takes_cases_with_fewer_and_with_further_columns(spark, lake, ca
     assert trusted.read_rollup(spark, lake.trusted).count() == 3
 
 
+def test_with_inferred_types_iso_dates_and_further_numbers_are_typed(spark, lake, cases, countries):
+    other = cases.withColumns({"last_updated_date": F.lit("2024-08-04"), "beds": F.lit("7")})
+    raw.land_raw(other, countries, lake.raw)
+    trusted.build_trusted(spark, lake.raw, lake.trusted, infer_types=True)
+    stored = trusted.read_joined(spark, lake.trusted).select("last_updated_date", "beds")
+    assert tuples(stored) == [(date(2024, 8, 4), 7)] * 18
+
+
 @pytest.mark.parametrize("cache", [False, True])
 def test_each_small_report_is_one_ordered_file_with_a_header(spark, lake, small_dir, cache):
     trusted.write_joined(Inputs(spark, small_dir).joined, lake.trusted)
