@@ -35,6 +35,6 @@ def pearson(first: str, second: str) -> Column:
     x, y = quoted(first), quoted(second)
     return F.expr(f"""
         CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-          THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))
+          THEN nanvl(try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)
         END
     """)

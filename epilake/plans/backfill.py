@@ -1,8 +1,8 @@
 """Bring the trusted zone up to date after a country load, without rebuilding it.
 
-Unmatched rows have no continent, so they all lie in one folder, and only that folder is read and
-rewritten. Its new content is staged in full before anything is changed. Publishing can be
-repeated, and the next backfill completes one that was interrupted.
+Unmatched rows have no continent, so they all lie in one folder, and only that folder is joined and
+rewritten; the roll-up is then recomputed. The new rows are staged in full before anything is
+changed. Publishing can be repeated, and the next backfill completes one that was interrupted.
 """
 
 from pyspark.sql import DataFrame, SparkSession

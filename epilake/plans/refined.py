@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.operators.columns import clean, conform, empty_frame, present
+from epilake.operators.scaling import as_points
 from epilake.plans.reports import REPORTS, Report
 from epilake.plans.segments import fit_on_rows, label_rows
 from epilake.runtime import cached, run_together
@@ -140,7 +141,7 @@ def _publish_clustered(reports: list[Report], joined: DataFrame, output_uri: str
         model = fit_on_rows(joined)
         if not model.centres:
             return reports
-        _publish_together(reports, label_rows(joined, model), output_uri)
+        _publish_together(reports, as_points(label_rows(joined, model)), output_uri)
     return []
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.functions.measures import band
-from epilake.operators.aggregates import group_profile, mean_and_max
+from epilake.operators.aggregates import group_profile, mean_and_max, weighted_mean
 from epilake.operators.columns import complete_cases, present
 from epilake.operators.correlation import group_correlations
 from epilake.operators.ordering import descending, top_k
+from epilake.operators.scaling import WEIGHT
 from epilake.schemas import (
     BIGINT,
     DEATH_RATE,
@@ -35,7 +36,7 @@ HDI_BANDS = {
 LOWEST_HDI_BAND = "Low HDI (<0.55)"
 
 BAND_MEANS = {f"avg_{RATE}": RATE, "avg_deaths_per_million": DEATH_RATE}
-CLUSTER_MEANS = {
+_CLUSTER_MEANS = {
     **{f"avg_{label}": feature for label, feature in FEATURE_BY_LABEL.items()},
     f"avg_{RATE}": RATE,
 }
@@ -91,15 +92,17 @@ def clusters(labelled: DataFrame) -> DataFrame:
 
 
 def cluster_summary(labelled: DataFrame) -> DataFrame:
-    """Per segment: its rows and their mean indicators and case rate, unscaled."""
-    return group_profile(labelled, ["cluster"], "countries", CLUSTER_MEANS).orderBy("cluster")
+    """Per segment of weighted points: its rows and their unscaled mean indicators and case rate."""
+    means = [weighted_mean(column, WEIGHT).alias(name) for name, column in _CLUSTER_MEANS.items()]
+    segments = labelled.groupBy("cluster").agg(F.sum(WEIGHT).alias("countries"), *means)
+    return segments.orderBy("cluster")
 
 
 @dataclass(frozen=True)
 class Report:
     """A report's definition.
 
-    ``build`` takes the joined rows or, if ``clustered``, the valid rows with their ``cluster``.
+    ``build`` takes the joined rows or, if ``clustered``, points with their ``cluster``.
     A report that ``narrows`` is built from whichever of its inputs exist; the others need them all.
     One that ``grows`` with the input is written by many tasks instead of as one file.
     """
@@ -210,7 +213,7 @@ CLUSTER_SUMMARY = Report(
     "advanced",
     cluster_summary,
     inputs=(*FEATURES, RATE),
-    schema=schema_of(cluster=INT, countries=BIGINT, **dict.fromkeys(CLUSTER_MEANS, DOUBLE)),
+    schema=schema_of(cluster=INT, countries=BIGINT, **dict.fromkeys(_CLUSTER_MEANS, DOUBLE)),
     clustered=True,
 )
 

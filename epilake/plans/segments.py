@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from epilake.functions.literals import numbered_literal
 from epilake.operators import kmeans
-from epilake.operators.aggregates import weighted_mean
 from epilake.operators.columns import first_present, valid_features
 from epilake.operators.kmeans import DEFAULT_SETTINGS, ClusterModel
 from epilake.operators.lloyd import SCALED
 from epilake.operators.scaling import WEIGHT, as_points, fit_scaling
-from epilake.plans.reports import CLUSTER_MEANS
 from epilake.plans.trusted import joined_places
 from epilake.runtime import cut_lineage, run_together
 from epilake.schemas import DEATH_RATE, FEATURE_BY_LABEL, FEATURES, RATE
@@ -93,12 +91,6 @@ def assign_places(places: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
-def profile_segments(places: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per segment: its rows and their mean indicators and case rate, unscaled."""
-    means = [weighted_mean(column, WEIGHT).alias(name) for name, column in CLUSTER_MEANS.items()]
-    return model.assign(places).groupBy("cluster").agg(F.sum(WEIGHT).alias("countries"), *means)
-
-
 def refine_standard_segments(places: DataFrame) -> DataFrame:
     """Run k-means from the standard centres: segments that depend on no random start."""
     model, iterations = kmeans.refine_centres(places, standard_segments(places))

@@ -63,7 +63,7 @@ CSV_SCHEMA_INFERENCE_SQL = f"""{_WITH_CELLS},
 stacked AS (
     SELECT file_name, unnest({ARCHIVE_FIELDS.names}) AS column_name, unnest(cell) AS written
     FROM cells WHERE len(cell) = 7),
-judged AS (
+classified AS (
     SELECT file_name, column_name, nullif(trim(written, ' '), '') AS v,
            regexp_full_match(v, '[+-]?[0-9]+') AS is_integer,
            regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND v NOT LIKE '0000%' AS is_iso
@@ -77,4 +77,4 @@ SELECT file_name, column_name,
             WHEN count(try_cast(v AS DATE)) FILTER (is_iso) THEN 'date'
             ELSE 'string' END AS inferred_type,
        count(v) AS value_count
-FROM judged GROUP BY file_name, column_name"""
+FROM classified GROUP BY file_name, column_name"""

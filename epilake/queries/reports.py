@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators.columns import empty_frame
 from epilake.operators.joins import NO_HOT_KEYS
+from epilake.operators.kmeans import ClusterModel
 from epilake.plans import reports
 from epilake.plans.refined import publish_report
-from epilake.plans.segments import fit_on_rows, label_rows
+from epilake.plans.segments import fit_on_rows, fit_segments, label_rows, valid_places
 from epilake.plans.trusted import prepare_cases, with_country
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import BAND_MEASURES, WITH_TABLES, correlation_sql
@@ -76,20 +77,22 @@ SELECT hdi_category, {BAND_MEASURES} FROM banded GROUP BY hdi_category"""
 
 def clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid row with its k-means segment; no rows if too few are valid."""
-    return _published_clustered(reports.CLUSTERS, Inputs(spark, data_dir).joined)
+    joined = Inputs(spark, data_dir).joined
+    return _published_clustered(reports.CLUSTERS, joined, fit_on_rows(joined))
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean indicators of the segments that ``clusters`` returns."""
-    return _published_clustered(reports.CLUSTER_SUMMARY, Inputs(spark, data_dir).joined)
+    inputs = Inputs(spark, data_dir)
+    places = valid_places(inputs.cases, inputs.countries)
+    return _published_clustered(reports.CLUSTER_SUMMARY, places, fit_segments(places))
 
 
 def _published(report: reports.Report, rows: DataFrame) -> DataFrame:
     return publish_report(report, rows, new_work_folder(rows.sparkSession, "refined"))
 
 
-def _published_clustered(report: reports.Report, joined: DataFrame) -> DataFrame:
-    model = fit_on_rows(joined)
+def _published_clustered(report: reports.Report, rows: DataFrame, model: ClusterModel) -> DataFrame:
     if not model.centres:
-        return empty_frame(joined.sparkSession, report.schema)
-    return _published(report, label_rows(joined, model))
+        return empty_frame(rows.sparkSession, report.schema)
+    return _published(report, label_rows(rows, model))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators.silhouette import cluster_silhouettes
 from epilake.plans import segments
+from epilake.plans.reports import cluster_summary
 from epilake.plans.trusted import joined_rows
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import WITH_TABLES
@@ -59,7 +60,7 @@ FROM valid JOIN nearest USING (location) GROUP BY ALL"""
 def profile_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean indicators and mean case rate of the segments around the standard centres."""
     places = _places(spark, data_dir)
-    return segments.profile_segments(places, segments.standard_segments(places))
+    return cluster_summary(segments.standard_segments(places).assign(places))
 
 
 PROFILE_GIVEN_CENTRES_SQL = f"""{WITH_NEAREST}

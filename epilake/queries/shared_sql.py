@@ -17,7 +17,7 @@ def decimal_sql(text: str) -> str:
 
 
 def whole_sql(text: str) -> str:
-    """Text as a whole number of 64 bits, judged on up to 18 decimals."""
+    """Text as a whole number of 64 bits, checked on up to 18 decimals."""
     exact = f"try_cast(trim({text}, ' ') AS DECIMAL(38, 18))"
     return f"""CASE WHEN regexp_full_match(trim({text}, ' '), '{DECIMAL_SHAPE}')
         AND {exact} = trunc({exact}) THEN try_cast({exact} AS BIGINT) END"""

@@ -39,7 +39,7 @@ def either_mode(request, configure):
 
 
 @pytest.mark.usefixtures("either_mode")
-def test_whole_numbers_are_judged_on_their_digits(spark):
+def test_whole_numbers_are_decided_on_their_digits(spark):
     readable = {
         "41128772.0": 41128772,
         " +57. ": 57,

@@ -149,7 +149,7 @@ def test_reports_narrow_or_are_skipped_when_columns_are_absent(spark, lake, join
 
 @pytest.mark.parametrize("report", reports.REPORTS, ids=lambda report: report.name)
 def test_a_report_needs_only_the_inputs_and_gives_the_types_it_declares(joined, report):
-    rows = joined.select(*report.inputs, F.lit(0).alias("cluster"))
+    rows = joined.selectExpr(*report.inputs, "0 AS cluster", "1 AS weight")
     assert report.build(rows).schema.simpleString() == report.schema.simpleString()
 
 
