@@ -209,6 +209,9 @@ def _add_streaming_jobs(parser: ArgumentParser) -> None:
             **own,
         )
         job.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+        # Cutting a delivery of indicator lines in two could let a later line win.
+        if name != "countries":
+            job.add_argument("--max_batch_bytes", type=int, help="cut a backlog into batches")
         if "countries" in own:
             job.add_argument("--history", help="held reports, to find the busiest locations")
 
@@ -218,7 +221,8 @@ def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
         lines = read_inbox(spark, args.inbox, COUNTRY_LINES)
         return jobs.load_arriving_countries(lines, args.target, args.rejects, args.checkpoint)
 
-    cases, table = read_inbox(spark, args.inbox, CASES), VersionedTable(spark, args.target)
+    cases = read_inbox(spark, args.inbox, CASES, args.max_batch_bytes)
+    table = VersionedTable(spark, args.target)
     if args.job == "snapshot":
         return jobs.maintain_snapshot(cases, table, args.checkpoint)
     if args.job == "deduplicate":

@@ -135,7 +135,6 @@ def _run(
     position: str = "unix_seconds(fetched_at)",
     **arguments: object,
 ) -> None:
-    """Replay ``rows`` through ``job``, with an inbox and a checkpoint of its own."""
-    work = new_work_folder(rows.sparkSession, "stream")
-    configured = partial(job, checkpoint=f"{work}/checkpoint", **arguments)
-    replay(rows, F.expr(position), f"{work}/inbox", configured)
+    """Replay ``rows`` through ``job``, with a checkpoint of its own."""
+    checkpoint = new_work_folder(rows.sparkSession, "checkpoint")
+    replay(rows, F.expr(position), partial(job, checkpoint=checkpoint, **arguments))

@@ -31,7 +31,6 @@ def catch_up(job: DataStreamWriter) -> None:
 def replay(
     rows: DataFrame,
     position: Column,
-    inbox: str,
     job: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = 3,
 ) -> None:
@@ -39,7 +38,9 @@ def replay(
 
     The job is started anew for each delivery, as when it runs on a timer instead of all the time.
     """
-    spark, pending = rows.sparkSession, new_work_folder(rows.sparkSession, "pending")
+    spark = rows.sparkSession
+    work = new_work_folder(spark, "replay")
+    pending, inbox = f"{work}/pending", f"{work}/inbox"
     numbered = rows.withColumn("delivery", _range_number(rows, position, deliveries))
     write_partitioned(numbered, pending, "delivery")
     for name in partition_folders(spark, pending, "delivery"):

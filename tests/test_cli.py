@@ -96,7 +96,7 @@ def test_a_retried_merge_counts_the_download_once(spark, tmp_path, run):
         ("rollup --countries ~/countries.csv", 2),
         ("intake --countries ~/countries.csv", 1),
         ("snapshot", 2),
-        ("deduplicate", 2),
+        ("deduplicate --max_batch_bytes 1", 2),
         ("countries --rejects ~/rejects", 2),
     ],
 )

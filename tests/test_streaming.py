@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result whatever the order, the batches and the restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -50,12 +51,7 @@ def run_with_crashes(monkeypatch, tmp_path):
 
     def run(job, rows, position, **arguments):
         monkeypatch.setattr(inbox, "catch_up", crash_and_resume)
-        inbox.replay(
-            rows,
-            F.expr(position),
-            str(tmp_path / "inbox"),
-            lambda arriving: job(arriving, checkpoint=str(checkpoint), **arguments),
-        )
+        inbox.replay(rows, F.expr(position), partial(job, checkpoint=str(checkpoint), **arguments))
         assert len(list((checkpoint / "commits").glob("[0-9]*"))) == 3
 
     return run
