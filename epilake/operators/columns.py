@@ -46,6 +46,16 @@ def valid_features(df: DataFrame, required: Iterable[str], positive: Iterable[st
     return df.where(all_filled(required) & all_positive(positive))
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that a later filter reads them instead of recomputing them.
+
+    Spark pushes a filter through a projection by copying the expressions into it, once for each
+    mention. It can't push one through a generator, and this generator yields one row per row.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select("*", F.inline(F.array(values)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in the given schema."""
     # The limit tells Spark that there is nothing to read, so it starts no Python workers.

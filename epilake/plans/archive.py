@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.text import csv_field, csv_fields
-from epilake.operators.columns import conform
+from epilake.operators.columns import compute_once, conform
 from epilake.operators.inference import infer_types
 from epilake.schemas import ARCHIVE_FIELDS
 
@@ -29,7 +29,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that lose data when read; ``reason`` is bad_quotes, field_count or bad_number."""
     typed = conform(_with_cells(_split(lines)), ARCHIVE_FIELDS, count_bad_as="bad_cells")
     reason = _malformation().when(F.col("bad_cells") > 0, "bad_number")
-    return _with_once(typed, reason=reason).where("reason IS NOT NULL").select(*_FAULT_COLUMNS)
+    return compute_once(typed, reason=reason).where("reason IS NOT NULL").select(*_FAULT_COLUMNS)
 
 
 def file_column_types(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def file_column_types(lines: DataFrame) -> DataFrame:
 def _split(lines: DataFrame) -> DataFrame:
     """The data lines with their ``fields`` and ``field_count``, both null for broken quoting."""
     data = lines.where(~F.col("line_text").isin("", _HEADER))
-    split = _with_once(data, fields=csv_fields("line_text"))
+    split = compute_once(data, fields=csv_fields("line_text"))
     return split.withColumn("field_count", F.array_size("fields"))
 
 
@@ -60,13 +60,3 @@ def _malformation() -> Column:
 def _with_cells(split: DataFrame) -> DataFrame:
     names = ARCHIVE_FIELDS.names
     return split.withColumns({name: csv_field("fields", i) for i, name in enumerate(names)})
-
-
-def _with_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that a later filter reads instead of computing them again.
-
-    Spark pushes a filter through a projection by copying the expressions into it, once for each
-    mention. It can't push one through a generator, and this generator yields one row per row.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select("*", F.inline(F.array(values)))

@@ -6,8 +6,9 @@ All of them reduce a location's rows before joining, so the join has one row per
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epilake.functions.dates import parse_date
 from epilake.functions.measures import rate
-from epilake.operators.columns import complete_cases
+from epilake.operators.columns import complete_cases, compute_once
 from epilake.operators.joins import NO_HOT_KEYS
 from epilake.operators.keys import greatest_on_each_side, greatest_per_key
 from epilake.operators.ordering import descending, top_k_per_group
@@ -94,7 +95,7 @@ def falling_totals(cases: DataFrame) -> DataFrame:
     """The dates on which a location's running total is below that of its previous date."""
     daily = (
         _dated_totals(cases)
-        .groupBy("location", F.col(REPORT_DATE).alias("report_date"))
+        .groupBy("location", "report_date")
         .agg(F.max("total_cases").alias("total_cases"))
     )
     # One row per calendar day is left, which bounds the window of even the busiest location.
@@ -134,14 +135,16 @@ def month_end_totals(cases: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _dated_totals(cases: DataFrame) -> DataFrame:
-    columns = ["location", REPORT_DATE, "total_cases"]
-    return complete_cases(prepare_cases(cases.select(columns)), columns)
+    """The reports that have a location, a total and a readable ``report_date``."""
+    totals = cases.where("location <> '' AND total_cases IS NOT NULL")
+    dated = compute_once(totals, report_date=parse_date(REPORT_DATE))
+    return dated.where("report_date IS NOT NULL").select("location", "report_date", "total_cases")
 
 
 def _monthly_changes(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """Per continent and month: the change of its total, and how many locations first reported."""
-    dated = _dated_totals(cases).withColumn("month_start", F.trunc(REPORT_DATE, "month"))
-    closing = greatest_per_key(dated, ["location", "month_start"], [REPORT_DATE, "total_cases"])
+    dated = _dated_totals(cases).withColumn("month_start", F.trunc("report_date", "month"))
+    closing = greatest_per_key(dated, ["location", "month_start"], ["report_date", "total_cases"])
     previous = F.lag("total_cases").over(Window.partitionBy("location").orderBy("month_start"))
     continents = countries.where("continent <> ''").select("location", "continent")
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.operators.columns import conform
+from epilake.sources import files
 
 # RFC 4180 quoting; Spark's defaults would trim text and escape quotes with a backslash.
 _DIALECT = {
@@ -68,6 +69,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` keeps the order of the rows and writes them from one task, so it is meant for
     results that don't grow with the input.
     """
+    files.check_replaceable(df.sparkSession, path)
     rows, limit = (df.coalesce(1), 0) if single_file else (df, _MAX_ROWS_PER_FILE)
     rows.write.options(**_DIALECT, maxRecordsPerFile=limit).csv(path, mode="overwrite")
 

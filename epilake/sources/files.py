@@ -19,6 +19,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless ``folder`` is absent or the output of a Spark job, finished or not."""
+    if is_complete(spark, folder):
+        return
+    for name in list_names(spark, folder):
+        if not name.startswith(("_", ".", "part-")) and "=" not in name:
+            raise FileExistsError(f"Not replacing {folder}: Spark didn't write {name}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that two spellings of one place compare equal."""
     system, resolved = _resolve(spark, path)

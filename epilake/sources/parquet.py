@@ -22,6 +22,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the dataset at ``path``."""
+    files.check_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
 
 
@@ -41,6 +42,7 @@ def write_partitioned(df: DataFrame, path: str, by: str, rebalance: bool = False
     Each task writes its own rows, which needs no shuffle and suits a column with few values.
     ``rebalance`` pays for a shuffle to get fewer, evenly sized files; large values are split.
     """
+    files.check_replaceable(df.sparkSession, path)
     rows = df.hint("rebalance", by) if rebalance else df
     # In dynamic mode, folders of values that the new rows lack would stay behind.
     writer = rows.write.option("partitionOverwriteMode", "static")

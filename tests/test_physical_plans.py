@@ -89,3 +89,10 @@ def test_the_number_of_shuffles(spark, plan_of, small_dir, query, expected):
 
 def test_an_archive_line_is_split_only_once(spark, plan_of, small_dir):
     assert plan_of(archive.csv_faulty_lines(spark, small_dir)).count("regexp_extract_all") == 1
+
+
+def test_a_date_is_parsed_only_once_and_the_other_filters_reach_the_scan(spark, plan_of, small_dir):
+    plan = plan_of(history.falling_totals(spark, small_dir))
+    assert plan.count("try_to_date") == 1
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert "IsNotNull(total_cases)" in pushed and "Not(EqualTo(location,))" in pushed

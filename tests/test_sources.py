@@ -1,6 +1,7 @@
 """What is written comes back the same, and a failed or repeated write does no harm."""
 
 import uuid
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from epilake.schemas import CASES, COUNTRIES, COUNTRY_LINES
 from epilake.sources.catalog import ensure_database, query_named, register_csv_table
 from epilake.sources.csv import read_csv, read_numbered_csv, read_written_csv, write_csv
 from epilake.sources.jdbc import DatabaseTable
-from epilake.sources.parquet import read_partitioned, write_partitioned
+from epilake.sources.parquet import read_partitioned, write_parquet, write_partitioned
 from epilake.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.odd_tables import AWKWARD_NAMES
@@ -102,6 +103,19 @@ def test_replacing_drops_old_folders_even_in_dynamic_mode(spark, configure, tmp_
     assert [folder.name for folder in tmp_path.glob("part=*")] == ["part=new"]
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet, partial(write_partitioned, by="part")])
+def test_only_spark_s_own_output_is_replaced(spark, tmp_path, write):
+    df = frame(spark, "n int, part string", [(1, "a")])
+    (tmp_path / "failed job" / "_temporary").mkdir(parents=True)
+    write(df, str(tmp_path / "failed job"))
+
+    (tmp_path / "download.csv").write_text("keep")
+    for path in (tmp_path, tmp_path / "download.csv"):
+        with pytest.raises(FileExistsError):
+            write(df, str(path))
+    assert (tmp_path / "download.csv").read_text() == "keep"
+
+
 def test_only_the_requested_folders_are_opened(spark, tmp_path):
     df = frame(spark, "n int, part string", [(1, "a"), (2, "b"), (3, None)])
     write_partitioned(df, str(tmp_path), "part")
