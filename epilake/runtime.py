@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from epilake.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Spreading a small source over more tasks than this would only make tiny files.
@@ -35,8 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
-    """An unused path inside the shared folder that ends in ``name``."""
-    return f"{shared_folder(spark)}/epilake-{uuid.uuid4().hex}/{name}"
+    """An unused path in the shared folder that ends in ``name`` and lasts for this application."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/epilake")
+    folder.discard_on_exit()
+    return f"{folder.path}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and has a known size
+    from which Spark can decide whether to broadcast it.
+    """
+    path = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

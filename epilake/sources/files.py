@@ -86,6 +86,12 @@ class OwnFolder:
         system, resolved = _resolve(self._spark, self.path)
         system.delete(resolved, True)
 
+    def discard_on_exit(self) -> None:
+        """Create the folder, and have it deleted when the Spark application ends."""
+        system, resolved = _resolve(self._spark, self.path)
+        system.mkdirs(resolved)
+        system.deleteOnExit(resolved)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
