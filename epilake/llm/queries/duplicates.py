@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from epilake.llm import line_dedup
 from epilake.llm.columns import text_or_empty
-from epilake.llm.queries.inputs import documents
+from epilake.llm.jaccard_join import jaccard_groups
+from epilake.llm.queries.inputs import WORDS, documents
 
 REPEATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
@@ -29,6 +30,31 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
+NEAR_DUPLICATE_TEXTS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, {WORDS} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+    ) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
+links AS (
+    SELECT a.doc_id AS start, b.doc_id AS finish
+    FROM shingles a JOIN shingles b USING (shingle)
+        JOIN sizes x ON x.doc_id = a.doc_id JOIN sizes y ON y.doc_id = b.doc_id
+    GROUP BY a.doc_id, b.doc_id, x.n, y.n HAVING 100 * count(*) >= 75 * (x.n + y.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, finish FROM reached JOIN links ON start = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it has and loses as repeats, and a digest of what remains."""
@@ -40,3 +66,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         line_dedup.dropped_count(keep).alias("n_dropped"),
         F.sha2(line_dedup.kept_text(text, keep), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose five-word shingles overlap by 75% or more."""
+    return jaccard_groups(documents(spark, data_dir), threshold=0.75, width=5)
