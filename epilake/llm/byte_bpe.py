@@ -1,19 +1,18 @@
 """A byte-level BPE tokenizer for Arrow arrays, from a ``tiktoken`` rank file."""
 
 import base64
-import os
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
 from epilake.llm.batches import list_array, map_distinct_fragments, offsets_of, raw_bytes
+from epilake.llm.tokenizer_files import read_tokenizer_file
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The public pattern by which such vocabularies cut text before merging.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -24,7 +23,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.end_id = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._token_bytes = np.zeros(self.end_id, np.int32)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
@@ -32,8 +31,7 @@ class ByteBpe:
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":
         """Read a local rank file, by default `DEFAULT_RANKS` in the folder ``TOKENIZER_DIR``."""
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes()
-        entries = map(bytes.split, lines.splitlines())
+        entries = map(bytes.split, read_tokenizer_file(path, DEFAULT_RANKS).splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> pa.Array:

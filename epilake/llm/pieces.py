@@ -5,11 +5,9 @@ The ``sentencepiece`` library only reads the model and normalises text. The piec
 library gives. User-defined symbols count as ordinary pieces.
 """
 
-import os
 import re
 from functools import cached_property
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +30,7 @@ from epilake.llm.batches import (
 from epilake.llm.columns import spare_name, text_or_empty
 from epilake.llm.piece_lattice import Lattice
 from epilake.llm.piece_merges import Merges
+from epilake.llm.tokenizer_files import read_tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space, and how far below the worst piece it scores an unknown letter.
@@ -68,7 +67,7 @@ class PieceCodec:
     @classmethod
     def load(cls, path: str | None = None) -> "PieceCodec":
         """Read a local model file, by default `DEFAULT_MODEL` in the folder ``TOKENIZER_DIR``."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        return cls(read_tokenizer_file(path, DEFAULT_MODEL))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of piece ids of each text, none of which is null."""
