@@ -5,13 +5,11 @@ Fitted clusters are numbered in the order of their centres, which makes reruns c
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +25,6 @@ from epilake.operators.scaling import (
 )
 from epilake.runtime import cached, cut_lineage
 
-# MLlib's seeded start depends on how the points are partitioned and ordered. Both are therefore
-# derived from the data alone, never from the cluster's size.
-_POINTS_PER_TASK = 500_000
-_MIN_TASKS = 4
-
 # At most this many groups' centres are in a plan at once; further groups follow in later batches.
 MODELS_PER_PASS = 1_000
 
@@ -40,9 +33,9 @@ MODELS_PER_PASS = 1_000
 class KMeansSettings:
     """How to fit.
 
-    A single fit stops once no centre moves further than ``tolerance``. Fits of many models stop
-    each one once a step gains at most ``min_gain`` of its cost. Data with fewer than
-    ``min_rows`` rows is not clustered.
+    A fit stops once a step gains at most ``min_gain`` of its cost, and a run from given centres
+    once no centre moves further than ``tolerance``. Data with fewer than ``min_rows`` rows is not
+    clustered.
     """
 
     k: int = 4
@@ -85,22 +78,28 @@ def given_centres(
 def fit_clusters(
     points: DataFrame, features: Sequence[str], settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> ClusterModel:
-    """Fit scaling and centres with MLlib: ``k`` non-empty clusters, or one per distinct point."""
+    """Fit scaling and centres: ``k`` non-empty clusters, or one per distinct point.
+
+    The start is drawn by weight from hashes of the points, so neither the size of the data nor its
+    partitioning or order changes the steps or the result.
+    """
     distinct = cut_lineage(points.groupBy(*features).agg(F.sum(WEIGHT).alias(WEIGHT)))
     scaling = fit_scaling(distinct, features)
     if scaling.rows < settings.min_rows:
         return ClusterModel(scaling, ())
+    sets = _single_set(_as_only_model(distinct, features), scaling)
+    return ClusterModel(scaling, _fit_each_model(sets, [0], settings)[0])
 
-    centres, iterations = (), 0
-    if scaling.points > settings.k:
-        centres, iterations = _fit_with_mllib(distinct, scaling, settings)
-    if len(centres) < settings.k:
-        # MLlib fails on a single point, and finds too few centres when a few extreme points absorb
-        # all draws of its start.
-        sets = _single_set(_as_only_model(distinct, features), scaling)
-        sizes, remaining = {0: settings.k}, settings.max_iterations - iterations
-        centres = sets.converge({0: centres}, sizes, settings.seed, settings.min_gain, remaining)[0]
-    return ClusterModel(scaling, centres)
+
+def refit_clusters(
+    points: DataFrame, previous: ClusterModel, settings: KMeansSettings = DEFAULT_SETTINGS
+) -> ClusterModel:
+    """Fit new points, starting from the centres of a ``previous`` model if that has any."""
+    features = previous.scaling.features
+    if not previous.centres:
+        return fit_clusters(points, features, settings)
+    start = given_centres(points, features, list(map(previous.scaling.unscale, previous.centres)))
+    return refine_centres(points, start, settings)[0]
 
 
 def refine_centres(
@@ -176,34 +175,6 @@ def cluster_per_group(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _fit_with_mllib(
-    points: DataFrame, scaling: Scaling, settings: KMeansSettings
-) -> tuple[Centres, int]:
-    """The sorted centres of the non-empty clusters, and the number of iterations used."""
-    features = list(scaling.features)
-    tasks = max(_MIN_TASKS, math.ceil(scaling.points / _POINTS_PER_TASK))
-    arranged = (
-        points.repartition(tasks, *features)
-        .sortWithinPartitions(*features)
-        .withColumns(dict(zip(features, scaling.columns())))
-    )
-    vectors = VectorAssembler(inputCols=features, outputCol=SCALED).transform(arranged)
-    estimator = KMeans(
-        featuresCol=SCALED,
-        weightCol=WEIGHT,
-        k=settings.k,
-        seed=settings.seed,
-        maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-    )
-    with cached(vectors.select(SCALED, WEIGHT)) as held:
-        fitted = estimator.fit(held)
-        summary = fitted.summary
-        sized = zip(fitted.clusterCenters(), summary.clusterSizes)
-    centres = sorted(tuple(centre.tolist()) for centre, size in sized if size)
-    return tuple(centres), summary.numIter
-
-
 def _as_only_model(points: DataFrame, features: Sequence[str]) -> DataFrame:
     return points.select(*features, WEIGHT, F.lit(0).alias(MODEL))
 
@@ -218,9 +189,14 @@ def _cluster_each_model(
 ) -> DataFrame:
     scalings = fit_scalings(points, features)
     scaled = points.withColumn(SCALED, F.array(*scaled_by_model(scalings, features)))
-    sets, seed = PointSets(scaled, features), settings.seed
-    outlines = sets.outline(scalings, seed)
-    starts = {model: outline.best_start(settings.k, seed) for model, outline in outlines.items()}
-    sizes = dict.fromkeys(starts, settings.k)
-    centres = sets.converge(starts, sizes, seed, settings.min_gain, settings.max_iterations)
-    return sets.label(centres)
+    sets = PointSets(scaled, features)
+    return sets.label(_fit_each_model(sets, scalings, settings))
+
+
+def _fit_each_model(
+    sets: PointSets, models: Iterable[int], settings: KMeansSettings
+) -> dict[int, Centres]:
+    k, seed = settings.k, settings.seed
+    starts = {model: each.best_start(k, seed) for model, each in sets.outline(models, seed).items()}
+    sizes = dict.fromkeys(starts, k)
+    return sets.converge(starts, sizes, seed, settings.min_gain, settings.max_iterations)

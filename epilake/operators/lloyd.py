@@ -1,8 +1,8 @@
 """k-means steps as aggregations, for what MLlib's ``KMeans`` doesn't offer.
 
-That is: starting from given centres, and fitting many models in each pass over the data. The
-points stay on the executors. Centres go out as a constant in the plan, and one row per model
-and cluster comes back.
+That is: a start that heeds weights and ignores partitioning, starting from given centres, and
+fitting many models in each pass over the data. The points stay on the executors. Centres go out as
+a constant in the plan, and one row per model and cluster comes back.
 """
 
 import math
@@ -23,7 +23,7 @@ SCALED = "scaled"
 # A model's start is chosen among at most _DRAW_PASSES * _DRAWS_PER_PASS small clusters.
 _DRAW_PASSES = 3
 _DRAWS_PER_PASS = 12
-_START_ATTEMPTS = 20
+_START_ATTEMPTS, _START_ROUNDS = 20, 5
 
 Centres = tuple[Point, ...]
 
@@ -71,7 +71,7 @@ class Assignment:
         return tuple(means.get(number, centre) for number, centre in enumerate(self.centres))
 
     def best_start(self, k: int, seed: int) -> Centres:
-        """Up to ``k`` of the clusters' means: the cheapest of several weighted k-means++ draws."""
+        """Up to ``k`` centres: the best of several weighted k-means++ runs on the clusters' means."""
         means = np.array([cluster.mean for cluster in self.clusters.values()])
         rows = np.array([cluster.rows for cluster in self.clusters.values()])
         costs = rows * ((means[:, None] - means) ** 2).sum(axis=2)
@@ -84,10 +84,17 @@ class Assignment:
                 odds = costs[chosen].min(axis=0)
             return chosen
 
-        # Single precision keeps the order of Spark's sums from deciding between equal costs.
-        draws = [draw() for _ in range(_START_ATTEMPTS)]
-        best = min(draws, key=lambda chosen: np.float32(costs[chosen].min(axis=0).sum()))
-        return tuple(map(tuple, means[best].tolist()))
+        def settled(centres: np.ndarray) -> tuple[float, np.ndarray]:
+            for _ in range(_START_ROUNDS):
+                distances = ((means[:, None] - centres) ** 2).sum(axis=2)
+                members = rows * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
+                used = members.any(axis=1)
+                centres[used] = members[used] @ means / members[used].sum(axis=1, keepdims=True)
+            # Single precision keeps the order of Spark's sums from deciding between equal costs.
+            return np.float32(rows @ distances.min(axis=1)), centres
+
+        runs = [settled(means[draw()]) for _ in range(_START_ATTEMPTS)]
+        return tuple(map(tuple, min(runs, key=lambda run: run[0])[1].tolist()))
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,10 @@ class Scaling:
             for value, deviation in zip(point, self.deviations, strict=True)
         )
 
+    def unscale(self, point: Sequence[float]) -> Point:
+        """A scaled point in the features' own units; a constant feature stays 0."""
+        return tuple(map(math.prod, zip(point, self.deviations, strict=True)))
+
 
 def as_points(rows: DataFrame) -> DataFrame:
     """Plain rows as points that each count once."""
