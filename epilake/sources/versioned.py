@@ -6,48 +6,49 @@ the table as it was. That file also records which changes the version includes,
 is delivered twice is applied once. Only one writer may run at a time.
 """
 
-from collections import deque
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epilake.sources import files
-from epilake.sources.parquet import read_parquet
 
 _RECORD = "_version.json"
 
-# The version before the current one stays, for readers that are still using it.
-_VERSIONS_KEPT = 2
+# A folder's name, and how many rows were appended to make it.
+Part = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class _Version:
-    folder: str
-    number: int
-    schema: Mapping
-    applied: Mapping[str, int]
+    """The rows of a version are those of its ``parts``, of which it wrote the last."""
+
+    number: int = 0
+    schema: Mapping | None = None
+    applied: Mapping[str, int] = field(default_factory=dict)
+    parts: Sequence[Part] = ()
 
 
 class VersionedTable:
     """The table in the folder ``path``.
 
-    A writer discards the superseded versions that it wrote itself. Those of earlier runs are
-    left to the storage's retention rules; only the newest complete version is ever read.
+    A writer discards the superseded folders that it wrote itself, but keeps the version before the
+    current one for readers that still use it. Those of earlier runs are left to the storage's
+    retention rules; ``superseded`` lists them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._written: deque[files.OwnFolder] = deque()
+        self._written: dict[str, files.OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
         current = self._current()
-        if current is None:
+        if not current.parts:
             raise FileNotFoundError(f"{self.path} holds no complete version")
-        return self._rows(current)
+        return self._rows(current, current.parts)
 
     def update(
         self, source: str, change: Callable[[DataFrame | None], DataFrame], sequence: int = 0
@@ -58,32 +59,54 @@ class VersionedTable:
         the table already includes this one, nothing happens and the result is False.
         """
         current = self._current()
-        applied = current.applied if current else {}
-        if applied.get(source, -1) >= sequence:
-            return False
+        if is_new := current.applied.get(source, -1) < sequence:
+            rows = change(self._rows(current, current.parts) if current.parts else None)
+            self._commit(current, {source: sequence}, [], rows, size=0)
+        return is_new
+
+    def append(
+        self, source: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], sequence: int = 0
+    ) -> bool:
+        """Like ``update``, but add ``rows`` without rewriting the table. Readers apply ``merge``.
 
-        rows = change(self._rows(current) if current else None)
-        number = current.number + 1 if current else 1
-        folder = files.OwnFolder(self.spark, f"{self.path}/v{number:010d}")
+        The new rows are merged with the latest parts that are at most twice their size. A row is
+        thus rewritten, and the table is split, only a logarithmic number of times.
+        """
+        current = self._current()
+        if is_new := current.applied.get(source, -1) < sequence:
+            kept, size = list(current.parts), rows.count()
+            while kept and kept[-1][1] <= 2 * size:
+                size += kept[-1][1]
+                rows = rows.unionByName(self._rows(current, [kept.pop()]))
+            self._commit(current, {source: sequence}, kept, merge(rows), size)
+        return is_new
+
+    def superseded(self) -> list[str]:
+        """The folders from before the current version that are no part of it."""
+        used = [name for name, _ in self._current().parts]
+        names = files.list_names(self.spark, self.path)
+        unused = [name for name in names if name not in used and "v" < name < max(used, default="")]
+        return [f"{self.path}/{name}" for name in unused]
+
+    def _commit(
+        self, current: _Version, applied: dict, kept: list[Part], rows: DataFrame, size: int
+    ) -> None:
+        folder = files.OwnFolder(self.spark, f"{self.path}/v{current.number + 1:010d}")
         rows.write.parquet(folder.path)
-        record = {
-            "number": number,
-            "schema": rows.schema.jsonValue(),
-            "applied": {**applied, source: sequence},
-        }
-        files.create_json(self.spark, f"{folder.path}/{_RECORD}", record)
-
-        self._written.append(folder)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.popleft().discard()
-        return True
-
-    def _current(self) -> _Version | None:
+        parts = [*kept, (folder.path.rpartition("/")[2], size)]
+        version = _Version(current.number + 1, rows.schema.jsonValue(), current.applied | applied, parts)
+        files.create_json(self.spark, f"{folder.path}/{_RECORD}", asdict(version))
+
+        self._written[parts[-1][0]] = folder
+        for name in self._written.keys() - dict([*current.parts, *parts]):
+            self._written.pop(name).discard()
+
+    def _current(self) -> _Version:
         for name in reversed(files.list_names(self.spark, self.path)):
-            folder = f"{self.path}/{name}"
-            if files.exists(self.spark, f"{folder}/{_RECORD}"):
-                return _Version(folder, **files.read_json(self.spark, f"{folder}/{_RECORD}"))
-        return None
+            if files.exists(self.spark, record := f"{self.path}/{name}/{_RECORD}"):
+                return _Version(**{"parts": [(name, 0)], **files.read_json(self.spark, record)})
+        return _Version()
 
-    def _rows(self, version: _Version) -> DataFrame:
-        return read_parquet(self.spark, version.folder, StructType.fromJson(version.schema))
+    def _rows(self, version: _Version, parts: Sequence[Part]) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name, _ in parts]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
