@@ -21,7 +21,7 @@ from epilake.plans.segments import fit_on_rows
 from epilake.schemas import CASES, COUNTRIES, COUNTRY_LINES
 from epilake.session import build_session
 from epilake.sources.csv import read_csv, read_numbered_csv
-from epilake.sources.jdbc import DatabaseTable
+from epilake.sources.jdbc import KEY_LENGTH, DatabaseTable
 from epilake.sources.models import load_model, save_model
 from epilake.sources.parquet import read_parquet
 from epilake.sources.versioned import VersionedTable
@@ -30,6 +30,7 @@ from epilake.streaming.inbox import catch_up, read_inbox
 
 _SOURCE_HELP = "Parquet dataset, or CSV if the path ends in .csv"
 _COUNTRIES_HELP = f"{_SOURCE_HELP}, or a jdbc: URL"
+_SPLIT_HELP = "read each CSV file in many tasks; its values must not hold line breaks"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -94,7 +95,7 @@ def load_countries(spark: SparkSession, args: Namespace) -> None:
     """Add the new locations of an indicator CSV file to the country table."""
     lines = read_numbered_csv(spark, args.file, "line_no")
     if args.countries.startswith("jdbc:"):
-        print(countries.load_countries_into_database(lines, _database_table(args)))
+        print(countries.load_countries_into_database(lines, _database_table(args), args.key_length))
     else:
         print(countries.load_countries(lines, args.countries))
 
@@ -106,12 +107,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Apply one download to the stored current rows and the stored continent roll-up."""
-    download = _read(spark, args.cases, CASES)
+    download = _read(spark, args, args.cases, CASES)
     snapshot, rollup = VersionedTable(spark, args.snapshot), VersionedTable(spark, args.rollup)
     incremental.merge_snapshot(snapshot, download, args.download_id)
     incremental.add_to_rollup(rollup, download, _read_countries(spark, args), args.download_id)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a merged or streamed table that are safe to expire."""
+    for folder in VersionedTable(spark, args.table).superseded():
+        print(folder)
+
+
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit the segment model on the trusted rows and save it."""
     model = fit_on_rows(trusted.read_joined(spark, args.trusted))
@@ -174,7 +181,8 @@ def build_parser() -> ArgumentParser:
         gives_rows.add_argument("--output", help="new Parquet folder; without it, show some rows")
 
     command(export, trusted=zones["trusted"], output="new folder for the records")
-    command(load_countries, file="indicator CSV file", countries="Parquet table or jdbc: URL")
+    loading = command(load_countries, file="indicator CSV file", countries="Parquet or jdbc: URL")
+    loading.add_argument("--key_length", type=int, default=KEY_LENGTH, help="in a new database table")
     command(backfill, trusted=zones["trusted"], countries=_COUNTRIES_HELP)
     command(
         merge,
@@ -183,6 +191,7 @@ def build_parser() -> ArgumentParser:
         snapshot="folder of the table of current rows",
         rollup="folder of the running roll-up",
     )
+    command(superseded, table="folder of the table")
     command(fit, trusted=zones["trusted"], model="new folder for the model")
     _add_streaming_jobs(command(stream))
     return parser
@@ -212,8 +221,6 @@ def _add_streaming_jobs(parser: ArgumentParser) -> None:
         # Cutting a delivery of indicator lines in two could let a later line win.
         if name != "countries":
             job.add_argument("--max_batch_bytes", type=int, help="cut a backlog into batches")
-        if "countries" in own:
-            job.add_argument("--history", help="held reports, to find the busiest locations")
 
 
 def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
@@ -229,16 +236,14 @@ def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
         return jobs.append_first_arrivals(cases, args.target, args.checkpoint)
 
     listed = _read_countries(spark, args)
-    history = _read(spark, args.history, CASES) if args.history else cases
-    hot = trusted.hot_locations(history, listed)
     if args.job == "trusted":
-        return jobs.append_trusted(cases, listed, args.target, args.checkpoint, hot)
+        return jobs.append_trusted(cases, listed, args.target, args.checkpoint)
     if args.job == "rollup":
-        return jobs.maintain_rollup(cases, listed, table, args.checkpoint, hot)
+        return jobs.maintain_rollup(cases, listed, table, args.checkpoint)
     if args.job == "intake":
-        return jobs.maintain_intake(cases, listed, table, args.checkpoint, hot)
+        return jobs.maintain_intake(cases, listed, table, args.checkpoint)
     model = load_model(spark, args.model)
-    return jobs.append_segments(cases, listed, model, args.target, args.checkpoint, hot)
+    return jobs.append_segments(cases, listed, model, args.target, args.checkpoint)
 
 
 def _with_options(parser: ArgumentParser, **required: str) -> ArgumentParser:
@@ -247,17 +252,20 @@ def _with_options(parser: ArgumentParser, **required: str) -> ArgumentParser:
     if "countries" in required:
         parser.add_argument("--jdbc_table", default="country_data", help="table in the database")
         parser.add_argument("--jdbc_properties", type=Path, help="JSON file with user and password")
+        parser.add_argument("--split_csv", action="store_true", help=_SPLIT_HELP)
     return parser
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_csv(spark, path, schema) if path.endswith(".csv") else read_parquet(spark, path)
+def _read(spark: SparkSession, args: Namespace, path: str, schema: StructType) -> DataFrame:
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema, line_breaks=not args.split_csv)
+    return read_parquet(spark, path)
 
 
 def _sources_as_received(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     """Cases and countries, with the cells of CSV sources left as text."""
     untyped = StructType()
-    return _read(spark, args.cases, untyped), _read_countries(spark, args, untyped)
+    return _read(spark, args, args.cases, untyped), _read_countries(spark, args, untyped)
 
 
 def _read_countries(
@@ -265,7 +273,7 @@ def _read_countries(
 ) -> DataFrame:
     if args.countries.startswith("jdbc:"):
         return conform(_database_table(args).read(spark), schema)
-    return _read(spark, args.countries, schema).drop("line_no")
+    return _read(spark, args, args.countries, schema).drop("line_no")
 
 
 def _database_table(args: Namespace) -> DatabaseTable:

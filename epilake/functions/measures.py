@@ -1,12 +1,10 @@
-"""Rates, bands and correlations that are null where they are undefined."""
+"""Rates and bands that are null where they are undefined."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epilake.functions.literals import quoted
-
 
 def rate(numerator: Column | str, denominator: Column | str, per: int = 1000) -> Column:
     """``numerator / denominator * per``; null if the denominator is 0."""
@@ -24,17 +22,3 @@ def band(value: Column, labels_from: Mapping[float, str], below: str) -> Column:
 def is_whole(value: Column) -> Column:
     """Whether a double has no fraction."""
     return F.rint(value) == value
-
-
-def pearson(first: str, second: str) -> Column:
-    """Aggregate: the correlation of two columns without nulls; null if either is constant.
-
-    Spark's ``corr`` raises on a constant column in ANSI mode, and merging partial results can
-    leave such a column a tiny false variance, so constancy is decided by minimum and maximum.
-    """
-    x, y = quoted(first), quoted(second)
-    return F.expr(f"""
-        CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-          THEN nanvl(try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)
-        END
-    """)

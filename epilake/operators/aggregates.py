@@ -1,6 +1,7 @@
 """Grouped summaries. Each is one aggregation, combined within tasks before the shuffle.
 
-Mappings go from the name of an output column to the input column that it summarises.
+The input may be plain rows or ``summaries`` of them. Mappings go from the name of an output
+column to the input column that it summarises.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,33 +9,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.operators.summaries import Summaries
 
-def means_of(means: Mapping[str, str]) -> list[Column]:
-    """Named, unweighted means that skip nulls."""
-    return [F.avg(column).alias(name) for name, column in means.items()]
+
+def means_of(df: DataFrame, means: Mapping[str, str] | None) -> list[Column]:
+    """Named means over the rows behind ``df``, which skip nulls."""
+    summaries = Summaries(df)
+    return [summaries.mean(column).alias(name) for name, column in (means or {}).items()]
 
 
 def group_totals(
     df: DataFrame, by: Sequence[str], sums: Sequence[str], means: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Per group, the null group included: sums under their own names, then means."""
-    totals = [F.sum(column).alias(column) for column in sums]
-    return df.groupBy(*by).agg(*totals, *means_of(means or {}))
+    totals = [Summaries(df).total(column).alias(column) for column in sums]
+    return df.groupBy(*by).agg(*totals, *means_of(df, means))
 
 
 def group_profile(
     df: DataFrame, by: Sequence[Column | str], count_as: str, means: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Per group, the null group included: the number of rows, then means."""
-    return df.groupBy(*by).agg(F.count("*").alias(count_as), *means_of(means or {}))
+    return df.groupBy(*by).agg(Summaries(df).row_count().alias(count_as), *means_of(df, means))
 
 
 def mean_and_max(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: ``total_records``, then ``avg_`` and ``max_`` of each column."""
-    measures = []
+    summaries = Summaries(df)
+    measures = [summaries.row_count().alias("total_records")]
     for column in columns:
-        measures += [F.avg(column).alias(f"avg_{column}"), F.max(column).alias(f"max_{column}")]
-    return df.agg(F.count("*").alias("total_records"), *measures)
+        measures.append(summaries.mean(column).alias(f"avg_{column}"))
+        measures.append(summaries.maximum(column).alias(f"max_{column}"))
+    return df.agg(*measures)
 
 
 def weighted_mean(value: Column | str, weight: str) -> Column:

@@ -2,16 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.literals import nested_literal, quoted
-from epilake.functions.measures import pearson
-from epilake.operators.aggregates import means_of
-from epilake.operators.columns import complete_cases
-from epilake.operators.joins import balanced_join
+from epilake.operators.columns import complete_cases, present
 from epilake.operators.ranks import centred_ranks
-from epilake.runtime import cut_lineage
+from epilake.operators.summaries import ROWS, Summaries, group_moments, statistic
 
 
 def group_correlations(
@@ -24,14 +21,16 @@ def group_correlations(
 ) -> DataFrame:
     """Per group: each feature's correlation with ``target``, the number of rows, and means.
 
-    ``features`` and ``means`` map output names to columns. A row that lacks the target or any
-    feature is left out of every measure, so that all of them describe the same rows.
+    ``features`` and ``means`` map output names to columns, and ``means`` only to features. A row
+    that lacks the target or any feature is left out of every measure, so that all of them describe
+    the same rows. ``df`` may hold summaries within which only the target varies.
     """
-    correlations = [pearson(column, target).alias(name) for name, column in features.items()]
-    return (
-        complete_cases(df, [target, *features.values()])
-        .groupBy(*by)
-        .agg(*correlations, F.count("*").alias(count_as), *means_of(means or {}))
+    variables = [*features.values(), target]
+    return group_moments(complete_cases(df, variables), by, variables).select(
+        *by,
+        *(_correlation(i, len(features)).alias(name) for i, name in enumerate(features)),
+        F.col("row_count").alias(count_as),
+        *(F.col(f"_mean_{variables.index(x)}").alias(name) for name, x in (means or {}).items()),
     )
 
 
@@ -44,62 +43,63 @@ def column_correlations(
     """One row per group and pair of columns: their names, ``pairs`` and ``correlation``.
 
     Each pair uses all rows in which both of its columns have a value; ``pairs`` counts those.
-    The values are stacked and summed up inside the scan's tasks. That keeps the aggregation small
-    enough for code generation, and a task shuffles one row per group and pair.
+    ``df`` may hold summaries within which only each pair's second column varies. The pairs are
+    stacked and summed up before the shuffle, which keeps the aggregation small enough to compile.
     """
-    stacked = ", ".join(
-        f"{number}, double({quoted(x)}), double({quoted(y)})"
-        for number, (x, y) in enumerate(column_pairs)
-    )
+    summaries, kinds = Summaries(df), ("count", "min", "max", "var_pop")
+    cells = []
+    for number, (x, y) in enumerate(column_pairs):
+        count, *spread = (summaries.each(kind, y) for kind in kinds)
+        values = [f"double({value})" for value in (*spread, quoted(x), quoted(y))]
+        cells += [str(number), f"bigint({count})", *values]
+    columns = ["_pair", *(statistic(kind, "_y") for kind in kinds), "_x", "_y"]
     if not by:
         # A row of nulls adds nothing to any pair, and gives an empty table its result rows.
         df = df.unionByName(df.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
-    values = df.select(*by, F.expr(f"stack({len(column_pairs)}, {stacked}) AS (_pair, _x, _y)"))
-    complete = values.withColumns(
-        {"_x": F.expr("nvl2(_y, _x, NULL)"), "_y": F.expr("nvl2(_x, _y, NULL)")}
-    )
-    measured = complete.groupBy(*by, "_pair").agg(
-        F.count("_x").alias("pairs"), pearson("_x", "_y").alias("correlation")
-    )
+    stacked = F.expr(f"stack({len(column_pairs)}, {', '.join(cells)})").alias(*columns)
+    by_pair = df.select(*by, *present(df, [ROWS]), stacked)
+    measured = group_moments(by_pair, [*by, "_pair"], ["_x", "_y"])
+
     pair = nested_literal(column_pairs, "array<array<string>>")[F.col("_pair")]
     names = [pair[side].alias(name) for side, name in enumerate(names_as)]
-    return measured.select(*by, *names, "pairs", "correlation")
+    results = [F.col("row_count").alias("pairs"), _correlation(0, 1).alias("correlation")]
+    return measured.select(*by, *names, *results)
 
 
 def rank_correlations(
     df: DataFrame, by: Sequence[str], target: str, features: Mapping[str, str], count_as: str
 ) -> DataFrame:
-    """``group_correlations`` on exact ranks (Spearman); tied values share their mean rank."""
-    observations = cut_lineage(
-        complete_cases(df, [target, *features.values()])
-        .groupBy(F.struct(*by).alias("_by"), target, *features.values())
-        .agg(F.count("*").alias("_n"))
-    )
-    target_counts = observations.groupBy("_by", target).agg(F.sum("_n").alias("_n"))
-    target_ranks = centred_ranks(target_counts, ["_by"], target, "_n", "_y").drop("_n")
-
-    # Summing the target's ranks per feature value spares a join back for every feature.
-    feature_counts = (
-        balanced_join(observations, target_ranks, ["_by", target])
-        .unpivot(["_by", "_n", "_y"], list(features.values()), "_feature", "_value")
-        .groupBy("_by", "_feature", "_value")
-        .agg(
-            F.expr("sum(_n) AS _n"),
-            F.expr("sum(_n * _y) AS _sum_y"),
-            F.expr("sum(_n * _y * _y) AS _sum_yy"),
-        )
+    """``group_correlations`` on exact ranks (Spearman); tied values share their mean rank.
+
+    The target is ranked on the distinct rows. Its ranks are then summed for each combination of
+    features, so that ranking those takes far fewer rows and no join back.
+    """
+    columns = list(features.values())
+    observations = (
+        complete_cases(df, [target, *columns])
+        .groupBy(*by, target, *columns)
+        .agg(Summaries(df).row_count().alias("_n"))
     )
-    per_feature = (
-        centred_ranks(feature_counts, ["_by", "_feature"], "_value", "_n", "_x")
-        .groupBy("_by", "_feature")
-        .agg(
-            F.expr("try_divide(sum(_x * _sum_y), sqrt(sum(_n * _x * _x) * sum(_sum_yy))) AS _r"),
-            F.expr("sum(_n) AS _n"),
-        )
+    combinations = (
+        centred_ranks(observations, by, target, "_n", "_y")
+        .groupBy(*by, *columns)
+        .agg(*map(F.expr, ["sum(_n) AS _n", "sum(_n * _y) AS _ys", "sum(_n * _y * _y) AS _yy"]))
     )
+    values = combinations.unpivot([*by, "_n", "_ys", "_yy"], columns, "_feature", "_value")
+    ranked = centred_ranks(values, [*by, "_feature"], "_value", "_n", "_x")
+
+    def total(value: str, column: str) -> Column:
+        return F.sum(F.when(F.col("_feature") == column, F.expr(value)))
+
     correlations = [
-        F.max(F.when(F.col("_feature") == column, F.col("_r"))).alias(name)
-        for name, column in features.items()
+        F.try_divide(total("_x * _ys", x), F.sqrt(total("_n * _x * _x", x) * total("_yy", x)))
+        for x in columns
     ]
-    wide = per_feature.groupBy("_by").agg(*correlations, F.max("_n").alias(count_as))
-    return wide.select("_by.*", *features, count_as)
+    measured = ranked.groupBy(*by).agg(*correlations, total("_n", columns[0]))
+    return measured.toDF(*by, *features, count_as)
+
+
+def _correlation(i: int, j: int) -> Column:
+    """The correlation of two variables of ``group_moments``."""
+    spreads = f"sqrt(_variance_{i}) * sqrt(_variance_{j})"
+    return F.expr(f"nanvl(try_divide(_cell_{i}_{j}, {spreads}), NULL)")

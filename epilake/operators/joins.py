@@ -1,8 +1,8 @@
 """Joins of a large, skewed table with a keyed one that may be too large to broadcast.
 
-Nothing here forces a broadcast. While a side is under ``spark.sql.autoBroadcastJoinThreshold``
-the join is a plain one. Beyond that, keys that hold a large share of the rows are salted over
-all shuffle partitions, and adaptive execution splits whatever milder skew remains.
+Nothing here forces a broadcast, and the steps are the same at every size. Keys that hold a large
+share of the rows are salted over all shuffle partitions, and adaptive execution splits whatever
+milder skew remains. Spark still broadcasts the keyed table while it is under its own threshold.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ from epilake.operators.sketches import frequent_values
 
 # Keys with this share of the rows are salted. At most 2 / HOT_SHARE keys can be reported as hot.
 HOT_SHARE = 0.002
+# Whatever its share, a key with fewer rows overloads no task.
+_HOT_ROWS = 1_000
 
 # For a left side that is known to be even, such as one with a single row per key.
 NO_HOT_KEYS: Sequence[int] = ()
@@ -22,15 +24,10 @@ _SALT = "_salt"
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Sequence[int]:
-    """Hashes of the keys of ``left``, null included, that would overload a task of the join.
-
-    This scans the key columns once, unless a side is small or ``left`` is a stream.
-    """
-    if left.isStreaming or _is_small(right) or _is_small(left):
-        return NO_HOT_KEYS
-    hashes = left.select(F.xxhash64(*on).alias("key"))
-    return sorted(row.key for row in frequent_values(hashes, "key", HOT_SHARE).collect())
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> Sequence[int]:
+    """Hashes of the keys, null included, that would overload a task. This scans the key columns."""
+    frequent = frequent_values(rows.select(F.xxhash64(*on).alias("key")), "key", HOT_SHARE)
+    return sorted(row.key for row in frequent.collect() if row.approx_rows >= _HOT_ROWS)
 
 
 def balanced_join(
@@ -42,8 +39,8 @@ def balanced_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` in which no task gets all rows of a hot key of ``left``.
 
-    ``hot`` is a result of ``hot_keys`` and is measured if not given. A stream can't be measured,
-    so pass the hot keys of its history. They only affect the balance, never the result.
+    ``hot`` is a result of ``hot_keys`` and is measured if not given. It only affects the
+    balance, never the result.
     """
     if how not in _SALTABLE_JOINS:
         raise ValueError(f"how must be one of {', '.join(_SALTABLE_JOINS)}, not {how!r}")
@@ -51,7 +48,7 @@ def balanced_join(
     if any(left_schema[key].dataType != right_schema[key].dataType for key in on):
         raise ValueError(f"The join keys {', '.join(on)} must have the same types on both sides")
     if hot is None:
-        hot = hot_keys(left, right, on)
+        hot = hot_keys(left, on)
     if not hot:
         return left.join(right, list(on), how)
 
@@ -74,9 +71,3 @@ def enrich(
     """
     replaced = [name for name in dimension.columns if name not in on]
     return balanced_join(facts.drop(*replaced), dimension, on, "left", hot)
-
-
-def _is_small(df: DataFrame) -> bool:
-    """Whether Spark's own size estimate is under its broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

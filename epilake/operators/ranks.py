@@ -13,19 +13,36 @@ from pyspark.sql import functions as F
 from epilake.runtime import cut_lineage
 
 _SLICE_KEY = ["_group", "_slice"]
+_UNBOUNDED = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def centred_ranks(
-    counts: DataFrame, by: Sequence[str], value: str, weight: str, name: str
+    rows: DataFrame, by: Sequence[str], value: str, weight: str, name: str
 ) -> DataFrame:
-    """Add each value's rank in its group, less the group's mean rank.
+    """Add each row's rank by ``value`` in its group, less the group's mean rank.
 
-    ``counts`` has one row per group and value, standing for ``weight`` tied rows that share the
-    mean of their ranks. The result is a multiple of 0.5, and exactly 0 in a constant group.
+    A row stands for ``weight`` rows, and tied rows share the mean of their ranks. The result is a
+    multiple of 0.5, and exactly 0 in a constant group.
+
+    A large tie spreads over several slices, at whose edges it then lies. Each slice is therefore
+    counted in pieces: its lowest value, its highest, and all that lies between.
     """
-    last = _last_position(value, weight)
-    rank = (2 * last - F.col(weight) - F.col("_group_rows")) / 2
-    return _sliced(counts, by, value, weight).select(*counts.columns, rank.alias(name))
+    slices = _slices(rows, by, [F.col(value), F.xxhash64(*rows.columns)])
+    whole_slice = Window.partitionBy(*_SLICE_KEY).orderBy(value).rowsBetween(*_UNBOUNDED)
+    ends = [end(value).over(whole_slice) for end in (F.min, F.max)]
+    is_edge = F.col(value).isin(ends)
+    # Edges of equal value are one piece, in however many slices they lie.
+    piece = F.struct(F.when(is_edge, F.col(value)).otherwise(ends[0]), ~is_edge)
+    pieced = slices.withColumn("_piece", piece)
+    offsets = _offsets(pieced, "_piece", weight)
+
+    inner_rows = F.sum(F.when(F.col("_piece.col2"), F.col(weight)))
+    up_to_value = Window.partitionBy(*_SLICE_KEY).orderBy(value)
+    ties = up_to_value.rangeBetween(Window.currentRow, Window.currentRow)
+    in_piece = 2 * inner_rows.over(up_to_value) - inner_rows.over(ties)
+    placed = pieced.withColumn("_twice_middle", F.when(F.col("_piece.col2"), in_piece))
+    rank = "_rows_before + (coalesce(_twice_middle, _own_rows) - _group_rows) / 2"
+    return placed.join(offsets, ["_group", "_piece"]).select(*rows.columns, F.expr(rank).alias(name))
 
 
 def group_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
@@ -33,7 +50,7 @@ def group_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> Da
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n"))
     middle = (
         _sliced(counts, by, value, "_n")
-        .where(_covers_middle(F.col("_rows_before") + F.col("_slice_rows"), F.col("_slice_rows")))
+        .where(_covers_middle(F.col("_rows_before") + F.col("_own_rows"), F.col("_own_rows")))
         .withColumn("_last", _last_position(value, "_n"))
         .where(_covers_middle(F.col("_last"), F.col("_n")))
     )
@@ -42,22 +59,30 @@ def group_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> Da
 
 def _sliced(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """``counts`` with each row's slice and the rows before it, in it and in its whole group."""
+    slices = _slices(counts, by, [value])
+    return slices.join(_offsets(slices, "_slice", weight), _SLICE_KEY)
+
+
+def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries differ from one evaluation to the next, so the slices must be fixed before
     # they are used twice. The group is packed in a struct, in which null keys join as equal.
-    slices = cut_lineage(
-        counts.repartitionByRange(*by, value).withColumns(
+    return cut_lineage(
+        rows.repartitionByRange(*by, *order).withColumns(
             {"_group": F.struct(*by), "_slice": F.spark_partition_id()}
         )
     )
+
+
+def _offsets(rows: DataFrame, part: str, weight: str) -> DataFrame:
+    """For each ``part`` of each group: the rows in it, before it and in the whole group."""
     group = Window.partitionBy("_group")
-    rows_so_far = F.sum("_slice_rows").over(group.orderBy("_slice"))
-    offsets = (
-        slices.groupBy(*_SLICE_KEY)
-        .agg(F.sum(weight).alias("_slice_rows"))
-        .withColumn("_rows_before", rows_so_far - F.col("_slice_rows"))
-        .withColumn("_group_rows", F.sum("_slice_rows").over(group))
+    rows_so_far = F.sum("_own_rows").over(group.orderBy(part))
+    return (
+        rows.groupBy("_group", part)
+        .agg(F.sum(weight).alias("_own_rows"))
+        .withColumn("_rows_before", rows_so_far - F.col("_own_rows"))
+        .withColumn("_group_rows", F.sum("_own_rows").over(group))
     )
-    return slices.join(offsets, _SLICE_KEY)
 
 
 def _last_position(value: str, weight: str) -> Column:

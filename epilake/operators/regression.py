@@ -1,4 +1,4 @@
-"""Ordinary least squares for every group in one aggregation."""
+"""Ordinary least squares for every group in one pass, over plain rows or ``summaries``."""
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
@@ -6,8 +6,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.functions.literals import quoted
 from epilake.operators.columns import complete_cases
+from epilake.operators.summaries import group_moments
 
 # A feature counts as a linear function of the others if they leave less than this share of its
 # variance unexplained: that little is indistinguishable from rounding error.
@@ -26,7 +26,7 @@ def group_regression(
     """
     variables = [*features.values(), target]
     inputs, outcome = range(len(features)), len(features)
-    fit = complete_cases(df, variables).groupBy(*by).agg(*_moments(variables))
+    fit = group_moments(complete_cases(df, variables), by, variables)
     for pivot in inputs:
         fit = fit.withColumns(_sweep(pivot, len(variables)))
 
@@ -51,18 +51,6 @@ def _cell(i: int, j: int) -> str:
     return f"_cell_{min(i, j)}_{max(i, j)}"
 
 
-def _moments(variables: Sequence[str]) -> list[Column]:
-    """Row count, means, covariances, and variances that are null for a constant variable."""
-    names = [quoted(name) for name in variables]
-    moments = ["count(*) AS row_count"]
-    for i, x in enumerate(names):
-        moments.append(f"avg({x}) AS _mean_{i}")
-        moments.append(f"if(min({x}) < max({x}), covar_pop({x}, {x}), NULL) AS _variance_{i}")
-    for i, j in combinations_with_replacement(range(len(names)), 2):
-        moments.append(f"covar_pop({names[i]}, {names[j]}) AS {_cell(i, j)}")
-    return [F.expr(moment) for moment in moments]
-
-
 def _sweep(pivot: int, size: int) -> dict[str, Column]:
     """The cells of the matrix after the variable ``pivot`` has entered the model."""
     diagonal = _cell(pivot, pivot)

@@ -2,18 +2,22 @@
 
 Unmatched rows have no continent, so they all lie in one folder, and only that folder is joined and
 rewritten; the roll-up is then recomputed. The new rows are staged in full before anything is
-changed. Publishing can be repeated, and the next backfill completes one that was interrupted.
+changed. While they are moved into place some are there twice, so ``read_joined`` refuses the
+dataset. Publishing can be repeated, and the next backfill completes one that was interrupted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.literals import quoted
-from epilake.operators.columns import empty_frame
+from epilake.operators.columns import clean, empty_frame
 from epilake.plans.trusted import (
+    BACKFILL_PREFIX,
+    BACKFILL_PUBLISHED,
     JOINED_FOLDER,
     ROLLUP_FOLDER,
     read_joined,
+    unfinished_backfills,
     with_country,
     write_rollup,
 )
@@ -22,46 +26,39 @@ from epilake.sources.parquet import (
     null_folder,
     partition_folders,
     read_parquet,
+    read_partitioned,
     write_parquet,
     write_partitioned,
 )
 
-# Staging folders lie inside the dataset: readers skip them, and a rebuild replaces them with it.
-_STAGING_PREFIX = "_backfill"
-_PUBLISHED = "_published.json"
 _NO_CONTINENT = null_folder("continent")
 
 
 def backfill_countries(spark: SparkSession, trusted: str, countries: DataFrame) -> int:
     """Enrich the unmatched rows from the enlarged country table. Return how many gained values."""
-    if files.exists(spark, f"{trusted}/{JOINED_FOLDER}/_spark_metadata"):
-        # Readers of such a folder see only the files in the stream's own log.
+    if _is_streamed(spark, f"{trusted}/{JOINED_FOLDER}"):
         raise ValueError(f"{trusted} is written by a stream and can't be backfilled in place")
-    _complete_interrupted(spark, trusted)
+    for interrupted in unfinished_backfills(spark, f"{trusted}/{JOINED_FOLDER}"):
+        _publish(spark, interrupted, trusted)
     stored = read_joined(spark, trusted, continents=[None])
     attributes = [quoted(name) for name in countries.columns if name != "location"]
     is_bare = F.expr(" AND ".join(f"{name} IS NULL" for name in attributes))
-    enriched = with_country(stored.withColumn("_was_bare", is_bare), countries)
+    bare_rows = stored.where(is_bare).groupBy("location").count()
+    gaining = bare_rows.join(clean(countries).where(~is_bare), "location", "semi")
 
-    gained = enriched.where(F.col("_was_bare") & ~is_bare).count()
-    if gained:
-        staging = files.OwnFolder(spark, f"{trusted}/{JOINED_FOLDER}/{_STAGING_PREFIX}")
+    if gained := gaining.agg(F.zeroifnull(F.sum("count"))).first()[0]:
+        enriched = with_country(stored, countries)
+        staging = files.OwnFolder(spark, f"{trusted}/{JOINED_FOLDER}/{BACKFILL_PREFIX}")
         write_partitioned(enriched.to(stored.schema), staging.path, "continent")
         _publish(spark, staging.path, trusted)
         staging.discard()
     return gained
 
 
-def _complete_interrupted(spark: SparkSession, trusted: str) -> None:
-    dataset = f"{trusted}/{JOINED_FOLDER}"
-    for name in files.list_names(spark, dataset):
-        staged = f"{dataset}/{name}"
-        if (
-            name.startswith(_STAGING_PREFIX)
-            and files.is_complete(spark, staged)
-            and not files.exists(spark, f"{staged}/{_PUBLISHED}")
-        ):
-            _publish(spark, staged, trusted)
+def _is_streamed(spark: SparkSession, dataset: str) -> bool:
+    """Whether a stream keeps a log of the dataset's files, or a folder for each of its batches."""
+    names = files.list_names(spark, dataset) + files.list_names(spark, f"{dataset}/{_NO_CONTINENT}")
+    return any(name.startswith(("_spark_metadata", "batch=")) for name in names)
 
 
 def _publish(spark: SparkSession, staged: str, trusted: str) -> None:
@@ -76,8 +73,8 @@ def _publish(spark: SparkSession, staged: str, trusted: str) -> None:
     if _NO_CONTINENT in folders:
         remaining = read_parquet(spark, f"{staged}/{_NO_CONTINENT}")
     else:
-        remaining = empty_frame(spark, read_joined(spark, trusted).drop("continent").schema)
+        remaining = empty_frame(spark, read_parquet(spark, dataset).drop("continent").schema)
     write_parquet(remaining, f"{dataset}/{_NO_CONTINENT}")
     if files.exists(spark, f"{trusted}/{ROLLUP_FOLDER}"):
-        write_rollup(read_joined(spark, trusted), trusted)
-    files.create_json(spark, f"{staged}/{_PUBLISHED}", folders)
+        write_rollup(read_partitioned(spark, dataset, "continent"), trusted)
+    files.create_json(spark, f"{staged}/{BACKFILL_PUBLISHED}", folders)

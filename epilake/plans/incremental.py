@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from epilake.operators.aggregates import group_totals
 from epilake.operators.keys import greatest_on_each_side
+from epilake.operators.summaries import ROWS, statistic
 from epilake.plans.history import CURRENT_COLUMNS, RECENCY, located_reports
-from epilake.plans.trusted import joined_places
+from epilake.plans.trusted import RATED_ROWS, joined_places
 from epilake.schemas import RATE
 from epilake.sources.versioned import VersionedTable
 
@@ -40,9 +41,13 @@ def merge_snapshot(table: VersionedTable, download: DataFrame, download_id: str)
 
 
 def add_to_rollup(
-    table: VersionedTable, download: DataFrame, countries: DataFrame, download_id: str
+    table: VersionedTable,
+    download: DataFrame,
+    countries: DataFrame,
+    download_id: str,
+    sequence: int = 0,
 ) -> bool:
-    """Add a download's rows to the continent roll-up; False if it was added before.
+    """Add a download, or a stream's batch ``sequence``, to the roll-up; False if it was before.
 
     The table keeps the rates' sum and count in place of their mean, so everything in it adds up.
     """
@@ -50,16 +55,16 @@ def add_to_rollup(
     def extended(stored: DataFrame | None) -> DataFrame:
         rows = joined_places(download, countries).selectExpr(
             "continent",
-            "case_sum AS total_cases",
-            "death_sum AS total_deaths",
-            f"{RATE} * rated_rows AS rate_sum",
-            "rated_rows",
-            "report_rows AS row_count",
+            f"{statistic('sum', 'total_cases')} AS total_cases",
+            f"{statistic('sum', 'total_deaths')} AS total_deaths",
+            f"{statistic('sum', RATE)} AS rate_sum",
+            f"{RATED_ROWS} AS rated_rows",
+            f"{ROWS} AS row_count",
         )
         both = rows if stored is None else rows.unionByName(stored)
         return group_totals(both, ["continent"], sums=rows.columns[1:])
 
-    return table.update(download_id, extended)
+    return table.update(download_id, extended, sequence)
 
 
 def read_running_rollup(table: VersionedTable) -> DataFrame:

@@ -9,10 +9,11 @@ from epilake.functions.cleaning import blank_to_null, finite
 from epilake.functions.dates import parse_date, utc_date, utc_month
 from epilake.functions.measures import is_whole, rate
 from epilake.operators.aggregates import weighted_mean
-from epilake.operators.columns import all_filled, all_positive, complete_cases
+from epilake.operators.columns import all_filled, all_positive
 from epilake.operators.kmeans import DEFAULT_SETTINGS
+from epilake.operators.summaries import ROWS, statistic
 from epilake.plans.reports import hdi_band
-from epilake.plans.trusted import joined_places
+from epilake.plans.trusted import RATED_ROWS, joined_places
 from epilake.schemas import DEATH_RATE, FEATURES, HDI, INDICATORS, RATE, REPORT_DATE
 
 LATE_AFTER_DAYS = 7
@@ -38,14 +39,14 @@ def row_funnel(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """One row that counts the joined rows which pass each report's filter."""
     complete = all_filled([RATE, *FEATURES])
     stages = {
-        "total_rows": F.col("report_rows"),
-        "matched_rows": F.when(all_filled(["matched"]), F.col("report_rows")),
-        "with_continent": F.when(all_filled(["continent"]), F.col("report_rows")),
-        "with_cases": F.col("rows_with_cases"),
-        "with_rate": F.col("rated_rows"),
-        "with_hdi": F.when(all_filled([HDI]), F.col("report_rows")),
-        "complete_rows": F.when(complete, F.col("rated_rows")),
-        "valid_rows": F.when(complete & all_positive(FEATURES), F.col("rated_rows")),
+        "total_rows": F.col(ROWS),
+        "matched_rows": F.when(all_filled(["matched"]), F.col(ROWS)),
+        "with_continent": F.when(all_filled(["continent"]), F.col(ROWS)),
+        "with_cases": F.col(statistic("count", "total_cases")),
+        "with_rate": F.col(RATED_ROWS),
+        "with_hdi": F.when(all_filled([HDI]), F.col(ROWS)),
+        "complete_rows": F.when(complete, F.col(RATED_ROWS)),
+        "valid_rows": F.when(complete & all_positive(FEATURES), F.col(RATED_ROWS)),
     }
     counts = joined_places(cases, countries.withColumn("matched", F.lit(True))).agg(
         *[F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in stages.items()]
@@ -185,11 +186,11 @@ def hdi_repair_impact(cases: DataFrame, countries: DataFrame) -> DataFrame:
     lost_point = is_whole(index) & (index > 1) & (index <= LOST_POINT_FACTOR)
     repaired = F.when(lost_point, index / LOST_POINT_FACTOR).otherwise(index)
     return (
-        complete_cases(joined_places(cases, countries), [HDI])
+        joined_places(cases, countries, having=[HDI])
         .groupBy(hdi_band(index).alias("band_as_given"), hdi_band(repaired).alias("band_repaired"))
         .agg(
-            F.sum("report_rows").alias("row_count"),
+            F.sum(ROWS).alias("row_count"),
             F.count("*").alias("locations"),
-            weighted_mean(RATE, "rated_rows").alias(f"avg_{RATE}"),
+            weighted_mean(RATE, RATED_ROWS).alias(f"avg_{RATE}"),
         )
     )

@@ -14,14 +14,17 @@ from epilake.operators.columns import clean, conform, empty_frame, present
 from epilake.operators.scaling import as_points
 from epilake.plans.reports import REPORTS, Report
 from epilake.plans.segments import fit_on_rows, label_rows
+from epilake.plans.trusted import read_joined_dataset
 from epilake.runtime import cached, run_together
 from epilake.schemas import REPORT_INPUTS
 from epilake.sources import files
+from epilake.sources.catalog import refresh_tables_named
 from epilake.sources.csv import csv_header, read_written_csv, write_csv
-from epilake.sources.parquet import read_partitioned
 
 log = logging.getLogger(__name__)
 
+_WITHDRAWN = "_withdrawn.json"
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -48,7 +51,7 @@ def build_refined(
     Each report reads only its own few Parquet columns. ``cache`` reads them once for all reports
     instead, which pays when storage is slow and the columns fit on the executors.
     """
-    joined = read_partitioned(spark, data_source, "continent")
+    joined = read_joined_dataset(spark, data_source)
     skipped = {}
     for report in REPORTS:
         if missing := report.missing_inputs(joined.columns):
@@ -71,9 +74,13 @@ def build_refined(
 
 
 def publish_report(report: Report, rows: DataFrame, output_uri: str) -> DataFrame:
-    """Build one report from its input rows, replace its folder, and return it as stored."""
+    """Build one report from its input rows, replace its folder, and return it as stored.
+
+    Tables that are registered over the folder show the new rows at once.
+    """
     built, path = report.build(rows), f"{output_uri}/{report.folder}"
     write_csv(built, path, single_file=not report.grows)
+    refresh_tables_named(rows.sparkSession, report.name)
     return read_written_csv(rows.sparkSession, path, built.schema)
 
 
@@ -82,6 +89,13 @@ def withdraw_report(spark: SparkSession, report: Report, output_uri: str) -> Non
     path = f"{output_uri}/{report.folder}"
     if files.exists(spark, path):
         write_csv(empty_frame(spark, report.schema), path, single_file=True)
+        files.create_json(spark, f"{path}/{_WITHDRAWN}", report.name)
+        refresh_tables_named(spark, report.name)
+
+
+def is_withdrawn(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds what ``withdraw_report`` left, and not a report without rows."""
+    return files.exists(spark, f"{folder}/{_WITHDRAWN}")
 
 
 def stored_schema(spark: SparkSession, report: Report, output_uri: str) -> StructType:

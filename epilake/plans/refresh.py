@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.plans.raw import land_raw
-from epilake.plans.refined import Outcome, build_refined, read_report, withdraw_report
+from epilake.plans.refined import Outcome, build_refined, is_withdrawn, read_report, withdraw_report
 from epilake.plans.reports import CONTINENT_STATS, REPORTS
 from epilake.plans.serving import DEFAULT_DATABASE, register_reports
 from epilake.plans.trusted import (
@@ -91,7 +91,8 @@ def run_refresh(
 def inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per trusted and refined dataset: is it ``complete``, its rows and a control total.
 
-    Completeness is settled when this is called. Both numbers are null for an incomplete dataset.
+    Completeness is settled when this is called. Both numbers are null for an incomplete dataset,
+    which includes a report that the last run skipped.
     """
     datasets = [
         (JOINED_FOLDER, "trusted", JOINED_FOLDER, partial(read_joined, spark, lake.trusted)),
@@ -103,7 +104,8 @@ def inventory(spark: SparkSession, lake: Lake) -> DataFrame:
 
     described = []
     for name, zone, folder, read in datasets:
-        complete = files.is_complete(spark, f"{lake.root}/{zone}/{folder}")
+        path = f"{lake.root}/{zone}/{folder}"
+        complete = files.is_complete(spark, path) and not is_withdrawn(spark, path)
         if complete:
             totals = read().selectExpr("count(*)", f"coalesce({_CONTROL_TOTALS[name]}, 0)")
         else:

@@ -102,7 +102,8 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
 class Report:
     """A report's definition.
 
-    ``build`` takes the joined rows or, if ``clustered``, points with their ``cluster``.
+    ``build`` takes the joined rows or, if ``clustered``, points with their ``cluster``. The four
+    reports that only aggregate also take the rows' summaries from ``trusted.joined_places``.
     A report that ``narrows`` is built from whichever of its inputs exist; the others need them all.
     One that ``grows`` with the input is written by many tasks instead of as one file.
     """

@@ -4,21 +4,20 @@ Segments are defined over report rows, so a place weighs as much as it reports.
 place share its features, which lets most of the work run on one weighted row per place.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import permutations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.functions.literals import numbered_literal
+from epilake.functions.measures import rate
 from epilake.operators import kmeans
-from epilake.operators.columns import first_present, valid_features
-from epilake.operators.kmeans import DEFAULT_SETTINGS, ClusterModel
+from epilake.operators.columns import complete_cases, first_present, valid_features
+from epilake.operators.joins import balanced_join
+from epilake.operators.kmeans import ClusterModel
 from epilake.operators.lloyd import SCALED
 from epilake.operators.scaling import WEIGHT, as_points, fit_scaling
-from epilake.plans.trusted import joined_places
-from epilake.runtime import cut_lineage, run_together
+from epilake.plans.trusted import RATED_ROWS, joined_places, prepare_cases
+from epilake.runtime import cut_lineage
 from epilake.schemas import DEATH_RATE, FEATURE_BY_LABEL, FEATURES, RATE
 
 # Fixed segment centres (development index, GDP, density), which stay comparable between runs.
@@ -42,9 +41,16 @@ def valid_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
 
     Every use reads it more than once, so it is computed here and checkpointed.
     """
-    places = valid_rows(joined_places(cases, countries))
-    weight = F.col("rated_rows").alias(WEIGHT)
-    return cut_lineage(places.select("location", "continent", *FEATURES, RATE, weight))
+    places = valid_rows(joined_places(cases, countries, having=[RATE, *FEATURES]))
+    columns = ["location", "continent", "population", *FEATURES, RATE]
+    return cut_lineage(places.select(*columns, F.col(RATED_ROWS).alias(WEIGHT)))
+
+
+def rows_of_places(places: DataFrame, cases: DataFrame) -> DataFrame:
+    """The valid rows behind ``valid_places``, each with its own rate and its place's columns."""
+    reports = prepare_cases(complete_cases(cases, ["location", "total_cases"]))
+    joined = balanced_join(reports, places.drop(RATE, WEIGHT), ["location"])
+    return joined.withColumn(RATE, rate("total_cases", "population"))
 
 
 def fit_segments(points: DataFrame) -> ClusterModel:
@@ -67,15 +73,15 @@ def label_rows(joined: DataFrame, model: ClusterModel) -> DataFrame:
     return model.assign(valid_rows(joined)).withColumn("distance", F.sqrt("squared_distance"))
 
 
-def scale_features(joined: DataFrame) -> DataFrame:
+def scale_features(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """The valid rows with scaled features, their case rate and a measure of deaths.
 
     That measure is deaths per million, or total deaths if the dataset has no such column.
     """
-    valid = valid_rows(joined)
-    scaled = valid.withColumn(SCALED, F.array(*fit_scaling(as_points(valid), FEATURES).columns()))
-    deaths = F.col(first_present(joined, [DEATH_RATE, "total_deaths"])).alias("deaths_measure")
-    return scaled.select("location", "continent", *_scaled(), RATE, deaths)
+    places = valid_places(cases, countries)
+    scaled = places.withColumn(SCALED, F.array(*fit_scaling(places, FEATURES).columns()))
+    deaths = F.col(first_present(cases, [DEATH_RATE, "total_deaths"])).alias("deaths_measure")
+    return rows_of_places(scaled, cases).select("location", "continent", *_scaled(), RATE, deaths)
 
 
 def score_rows(joined: DataFrame, model: ClusterModel) -> DataFrame:
@@ -113,47 +119,34 @@ def segments_per_continent(places: DataFrame) -> DataFrame:
 
 
 def segment_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Fit two sets of places, each on its own, and list the places whose segment changed.
+    """Fit the previous places, refit on the current ones, and list those whose segment changed.
 
-    ``change`` is moved, or entered or left for a place that has a segment in only one set. The new
-    segments take the numbers of the old ones in the way that keeps most places where they were, so
-    a mere renumbering never shows as a move.
+    ``change`` is moved, or entered or left for a place that has a segment in only one set. The refit
+    starts from the previous centres, so each segment keeps its number and a place moves only if the
+    data moves it, never because a fresh start found another optimum.
     """
-    old, new = run_together(
-        previous.sparkSession,
-        [partial(_segment_of_each, previous, "old"), partial(_segment_of_each, current, "new")],
-    )
-    both = cut_lineage(old.join(new, "location", "full"))
-    overlap = both.groupBy("old.cluster", "new.cluster").count().collect()
-    numbers = match_segments({(before, after): places for before, after, places in overlap})
+    fitted = fit_segments(previous)
+    old = _segment_of_each(previous, fitted, "old")
+    new = _segment_of_each(current, kmeans.refit_clusters(current, fitted), "new")
 
     before, after = F.col("previous_cluster"), F.col("current_cluster")
     change = F.when(before.isNull(), "entered").when(after.isNull(), "left").otherwise("moved")
     return (
-        both.select(
+        old.join(new, "location", "full")
+        .select(
             "location",
             F.coalesce("new.continent", "old.continent").alias("continent"),
             F.col("old.cluster").alias("previous_cluster"),
-            numbered_literal(numbers, "int", "new.cluster").alias("current_cluster"),
+            F.col("new.cluster").alias("current_cluster"),
         )
         .where(~before.eqNullSafe(after))
         .withColumn("change", change)
     )
 
 
-def match_segments(overlap: Mapping[tuple[int, int], int]) -> dict[int, int]:
-    """The old number for each new segment, given how many places each (old, new) pair shares."""
-
-    def places_kept(old_numbers: Sequence[int]) -> int:
-        return sum(overlap.get((old, new), 0) for new, old in enumerate(old_numbers))
-
-    return dict(enumerate(max(permutations(range(DEFAULT_SETTINGS.k)), key=places_kept)))
-
-
-def _segment_of_each(places: DataFrame, name: str) -> DataFrame:
-    """Each location with a struct of its continent and its segment in a fit on these places."""
-    assigned = fit_segments(places).assign(places)
-    return assigned.select("location", F.struct("continent", "cluster").alias(name))
+def _segment_of_each(places: DataFrame, model: ClusterModel, name: str) -> DataFrame:
+    """Each location with a struct of its continent and its segment."""
+    return model.assign(places).select("location", F.struct("continent", "cluster").alias(name))
 
 
 def _scaled() -> list[Column]:

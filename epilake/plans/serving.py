@@ -66,7 +66,7 @@ def fetch_report(
 ) -> DataFrame:
     """Up to ``limit`` current rows of a report. Any other name raises ``UnknownReportError``."""
     table = table_name(database, report_named(name).name)
-    # A session remembers a table's files, and the report may have been rewritten since.
+    # A session remembers a table's files, and another application may have rewritten the report.
     spark.catalog.refreshTable(table)
     return spark.table(table).limit(limit)
 

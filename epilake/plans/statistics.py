@@ -1,4 +1,7 @@
-"""Analyses that go deeper than the published reports into how indicators and outcomes relate."""
+"""Analyses that go deeper than the published reports into how indicators and outcomes relate.
+
+Linear correlations, regression and subtotals also take ``trusted.joined_places`` as ``joined``.
+"""
 
 from itertools import combinations, product
 
@@ -12,6 +15,7 @@ from epilake.operators.correlation import column_correlations, rank_correlations
 from epilake.operators.profile import describe_columns
 from epilake.operators.regression import group_regression
 from epilake.operators.sketches import distinct_estimates, frequent_values, quantile_estimates
+from epilake.operators.summaries import Summaries
 from epilake.plans.reports import BAND_MEANS, hdi_band
 from epilake.plans.segments import valid_rows
 from epilake.schemas import COUNTRY_NUMBERS, DEATH_RATE, FEATURE_BY_LABEL, HDI, INDICATORS, RATE
@@ -54,11 +58,12 @@ def band_subtotals(joined: DataFrame) -> DataFrame:
     ``level`` tells a subtotal's null apart from the real group of rows without a continent.
     """
     level = F.lit(["both", "continent", "band", "total"])[F.grouping_id().cast("int")]
+    rows = Summaries(joined).row_count()
     return (
         complete_cases(joined, [HDI])
         .withColumn("hdi_category", hdi_band(F.col(HDI)))
         .cube("continent", "hdi_category")
-        .agg(level.alias("level"), F.count("*").alias("countries"), *means_of(BAND_MEANS))
+        .agg(level.alias("level"), rows.alias("countries"), *means_of(joined, BAND_MEANS))
         .select("level", "continent", "hdi_category", "countries", *BAND_MEANS)
     )
 

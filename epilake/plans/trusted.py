@@ -12,15 +12,24 @@ from pyspark.sql.types import StructType
 from epilake.functions.dates import parse_date
 from epilake.functions.measures import rate
 from epilake.operators.aggregates import group_totals
-from epilake.operators.columns import clean
-from epilake.operators.joins import NO_HOT_KEYS, enrich, hot_keys
-from epilake.plans.raw import read_raw_cases, read_raw_countries
-from epilake.schemas import RATE, REPORT_DATE
+from epilake.operators.columns import clean, complete_cases, present
+from epilake.operators.joins import NO_HOT_KEYS, enrich
+from epilake.operators.summaries import statistic, summarise, with_rate
+from epilake.plans.raw import landed_hot_locations, read_raw_cases, read_raw_countries
+from epilake.schemas import DEATH_RATE, RATE, REPORT_DATE
+from epilake.sources import files
 from epilake.sources.parquet import read_parquet, read_partitioned, write_parquet, write_partitioned
 
 JOINED_FOLDER = "joined"
 ROLLUP_FOLDER = "analytics"
 
+# How many of a place's rows have a rate, in the summaries of ``joined_places``.
+RATED_ROWS = statistic("count", RATE)
+
+# A backfill stages its rows inside the joined dataset, where readers skip them and a rebuild
+# replaces them, and marks them once they are all in place.
+BACKFILL_PREFIX, BACKFILL_PUBLISHED = "_backfill", "_published.json"
+
 
 def prepare_cases(cases: DataFrame) -> DataFrame:
     """Case reports with a parsed date and null for whatever is missing.
@@ -49,28 +58,22 @@ def joined_rows(
     return with_country(prepare_cases(cases), countries, hot)
 
 
-def hot_locations(cases: DataFrame, countries: DataFrame) -> Sequence[int]:
-    """The ``hot`` argument of ``joined_rows``, measured on held reports for use on a stream."""
-    return hot_keys(clean(cases.select("location")), countries, ["location"])
-
-
-def joined_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
-    """``joined_rows`` reduced to one row per location before the join.
+def joined_places(cases: DataFrame, countries: DataFrame, having: Sequence[str] = ()) -> DataFrame:
+    """``joined_rows`` reduced to a summary per location before the join, which then has no hot key.
 
-    The join then has no hot key. ``report_rows`` counts a location's rows, ``rows_with_cases``
-    those with a total and ``rated_rows`` those with a rate. ``total_cases`` and the rate are means;
-    ``case_sum`` and ``death_sum`` are sums.
+    The aggregating reports take these in place of the rows. Only rows with all the columns in
+    ``having`` count, and both scans already skip the others.
     """
-    prepared = prepare_cases(cases.select("location", "total_cases", "total_deaths"))
-    places = prepared.groupBy("location").agg(
-        F.expr("count(*) AS report_rows"),
-        F.expr("count(total_cases) AS rows_with_cases"),
-        F.expr("avg(total_cases) AS total_cases"),
-        F.expr("sum(total_cases) AS case_sum"),
-        F.expr("sum(total_deaths) AS death_sum"),
-    )
-    rated_rows = F.expr(f"nvl2({RATE}, rows_with_cases, 0)")
-    return with_country(places, countries, NO_HOT_KEYS).withColumn("rated_rows", rated_rows)
+    needed = [*having, *(["total_cases", "population"] if RATE in having else [])]
+    from_country = present(countries, needed)
+    from_cases = [name for name in present(cases, needed) if name not in from_country]
+    cases = complete_cases(cases, [*from_cases, "location"] if from_country else from_cases)
+
+    measures = present(cases, ["total_cases", "total_deaths", DEATH_RATE])
+    prepared = complete_cases(clean(cases.select("location", *measures)), from_cases)
+    listed = clean(complete_cases(countries, from_country))
+    places = enrich(summarise(prepared, ["location"], measures), listed, ["location"], NO_HOT_KEYS)
+    return complete_cases(with_rate(places, RATE, "total_cases", "population"), having)
 
 
 def continent_rollup(joined: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def write_joined(joined: DataFrame, trusted: str, rebalance: bool = False) -> Da
 
 
 def write_rollup(joined: DataFrame, trusted: str) -> DataFrame:
-    """Replace the continent roll-up and return it as stored."""
+    """Replace the roll-up with that of joined rows or places, and return it as stored."""
     rollup, path = continent_rollup(joined), f"{trusted}/{ROLLUP_FOLDER}"
     write_parquet(rollup, path)
     return read_parquet(joined.sparkSession, path, rollup.schema)
@@ -99,7 +102,26 @@ def read_joined(
     schema: StructType | None = None,
 ) -> DataFrame:
     """The joined dataset, or only the folders of ``continents``; None names the null continent."""
-    return read_partitioned(spark, f"{trusted}/{JOINED_FOLDER}", "continent", continents, schema)
+    return read_joined_dataset(spark, f"{trusted}/{JOINED_FOLDER}", continents, schema)
+
+
+def read_joined_dataset(
+    spark: SparkSession,
+    path: str,
+    continents: Sequence[str | None] | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """``read_joined`` by the dataset's own path. It refuses one that may hold rows twice."""
+    if unfinished_backfills(spark, path):
+        raise RuntimeError(f"A backfill of {path} is under way or was interrupted; let one finish")
+    return read_partitioned(spark, path, "continent", continents, schema)
+
+
+def unfinished_backfills(spark: SparkSession, path: str) -> list[str]:
+    """The staging folders in a joined dataset whose rows are complete but not all in place."""
+    names = [name for name in files.list_names(spark, path) if name.startswith(BACKFILL_PREFIX)]
+    staged = [f"{path}/{name}" for name in names if files.is_complete(spark, f"{path}/{name}")]
+    return [each for each in staged if not files.exists(spark, f"{each}/{BACKFILL_PUBLISHED}")]
 
 
 def read_rollup(spark: SparkSession, trusted: str) -> DataFrame:
@@ -113,8 +135,9 @@ def build_trusted(
     """The ETL job: replace both trusted datasets with what the raw zone holds.
 
     ``infer_types`` spends an extra pass to type undeclared columns too, and a column of ISO dates.
-    The roll-up reads four columns of the Parquet just written instead of parsing and joining again.
+    Otherwise the CSV is parsed once: landing has noted its busiest locations, and the roll-up reads
+    four columns of the Parquet just written.
     """
-    cases = read_raw_cases(spark, raw, infer_types)
-    joined = joined_rows(cases, read_raw_countries(spark, raw, infer_types))
+    cases, hot = read_raw_cases(spark, raw, infer_types), landed_hot_locations(spark, raw)
+    joined = joined_rows(cases, read_raw_countries(spark, raw, infer_types), hot)
     write_rollup(write_joined(joined, trusted, rebalance), trusted)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epilake.plans.refresh import Lake
-from epilake.plans.trusted import joined_rows
+from epilake.plans.trusted import joined_places, joined_rows
 from epilake.runtime import new_work_folder
 from epilake.schemas import ARCHIVE_LINES, CASES, COUNTRIES, COUNTRY_LINES
 from epilake.sources.catalog import ensure_database
@@ -53,6 +53,10 @@ class Inputs:
         """All case reports with their country's attributes and rate."""
         return joined_rows(self.cases, self.countries)
 
+    def places(self, *having: str) -> DataFrame:
+        """The joined rows that have all the given columns, as one summary per location."""
+        return joined_places(self.cases, self.countries, having)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, f"{self.data_dir}/{table}.parquet", schema)
 

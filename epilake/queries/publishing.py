@@ -6,7 +6,7 @@ from epilake.plans import serving
 from epilake.plans.refined import Outcome, build_refined, describe_outcomes, publish_report
 from epilake.plans.refresh import Lake, inventory, reconcile_continents, run_refresh
 from epilake.plans.reports import CLUSTERS, CONTINENT_STATS
-from epilake.plans.segments import fit_on_rows, label_rows
+from epilake.plans.segments import fit_segments, rows_of_places, valid_places
 from epilake.plans.trusted import JOINED_FOLDER, write_joined
 from epilake.queries.inputs import Inputs, new_lake
 from epilake.queries.shared_sql import ROLLUP_MEASURES, WITH_TABLES, joined_sql
@@ -90,7 +90,7 @@ FROM numbered JOIN datasets USING (dataset)"""
 def report_serve_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the continent report, request it by name, and return it as JSON records."""
     lake = new_lake(spark)
-    publish_report(CONTINENT_STATS, Inputs(spark, data_dir).joined, lake.refined)
+    publish_report(CONTINENT_STATS, Inputs(spark, data_dir).places("continent"), lake.refined)
     serving.register_reports(spark, lake.refined, lake.database, [CONTINENT_STATS])
     served = serving.fetch_report(spark, lake.database, "continent_stats")
     return serving.as_records(served, keep=["continent"])
@@ -104,8 +104,10 @@ FROM joined WHERE continent IS NOT NULL GROUP BY continent"""
 
 def report_fetch_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole clusters report and request it by name, which the serving cap limits."""
-    lake, joined = new_lake(spark), Inputs(spark, data_dir).joined
-    publish_report(CLUSTERS, label_rows(joined, fit_on_rows(joined)), lake.refined)
+    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    places = valid_places(inputs.cases, inputs.countries)
+    labelled = rows_of_places(fit_segments(places).assign(places), inputs.cases)
+    publish_report(CLUSTERS, labelled, lake.refined)
     serving.register_reports(spark, lake.refined, lake.database, [CLUSTERS])
     return serving.fetch_report(spark, lake.database, "clusters")
 

@@ -7,16 +7,17 @@ from epilake.operators.joins import NO_HOT_KEYS
 from epilake.operators.kmeans import ClusterModel
 from epilake.plans import reports
 from epilake.plans.refined import publish_report
-from epilake.plans.segments import fit_on_rows, fit_segments, label_rows, valid_places
+from epilake.plans.segments import fit_segments, rows_of_places, valid_places
 from epilake.plans.trusted import prepare_cases, with_country
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import BAND_MEASURES, WITH_TABLES, correlation_sql
 from epilake.runtime import new_work_folder
+from epilake.schemas import FEATURES, HDI, RATE
 
 
 def continent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of joined rows per continent."""
-    return _published(reports.CONTINENT_STATS, Inputs(spark, data_dir).joined)
+    return _published(reports.CONTINENT_STATS, Inputs(spark, data_dir).places("continent"))
 
 
 CONTINENT_STATS_SQL = f"""{WITH_TABLES}
@@ -26,7 +27,7 @@ FROM joined WHERE continent IS NOT NULL GROUP BY continent"""
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count, and mean and maximum of cases, deaths, population and rate."""
-    return _published(reports.NUMERIC_SUMMARY, Inputs(spark, data_dir).joined)
+    return _published(reports.NUMERIC_SUMMARY, Inputs(spark, data_dir).places())
 
 
 NUMERIC_SUMMARY_SQL = f"""{WITH_TABLES}
@@ -54,7 +55,7 @@ FROM joined WHERE total_cases IS NOT NULL ORDER BY total_cases DESC, location NU
 
 def correlation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent, how development index, GDP and density correlate with the case rate."""
-    return _published(reports.CORRELATION_ANALYSIS, Inputs(spark, data_dir).joined)
+    return _published(reports.CORRELATION_ANALYSIS, Inputs(spark, data_dir).places(RATE, *FEATURES))
 
 
 CORRELATION_ANALYSIS_SQL = f"""{WITH_TABLES}
@@ -68,7 +69,7 @@ FROM complete GROUP BY continent"""
 
 def hdi_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean case rate and mean deaths per million of each development band."""
-    return _published(reports.HDI_ANALYSIS, Inputs(spark, data_dir).joined)
+    return _published(reports.HDI_ANALYSIS, Inputs(spark, data_dir).places(HDI))
 
 
 HDI_ANALYSIS_SQL = f"""{WITH_TABLES}
@@ -77,15 +78,19 @@ SELECT hdi_category, {BAND_MEASURES} FROM banded GROUP BY hdi_category"""
 
 def clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid row with its k-means segment; no rows if too few are valid."""
-    joined = Inputs(spark, data_dir).joined
-    return _published_clustered(reports.CLUSTERS, joined, fit_on_rows(joined))
+    inputs = Inputs(spark, data_dir)
+    places = valid_places(inputs.cases, inputs.countries)
+    model = fit_segments(places)
+    labelled = rows_of_places(model.assign(places), inputs.cases)
+    return _published_clustered(reports.CLUSTERS, labelled, model)
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean indicators of the segments that ``clusters`` returns."""
     inputs = Inputs(spark, data_dir)
     places = valid_places(inputs.cases, inputs.countries)
-    return _published_clustered(reports.CLUSTER_SUMMARY, places, fit_segments(places))
+    model = fit_segments(places)
+    return _published_clustered(reports.CLUSTER_SUMMARY, model.assign(places), model)
 
 
 def _published(report: reports.Report, rows: DataFrame) -> DataFrame:
@@ -95,4 +100,4 @@ def _published(report: reports.Report, rows: DataFrame) -> DataFrame:
 def _published_clustered(report: reports.Report, rows: DataFrame, model: ClusterModel) -> DataFrame:
     if not model.centres:
         return empty_frame(rows.sparkSession, report.schema)
-    return _published(report, label_rows(rows, model))
+    return _published(report, rows)

@@ -36,7 +36,8 @@ nearest AS (
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering input: every valid row with its three features scaled."""
-    return segments.scale_features(Inputs(spark, data_dir).joined)
+    inputs = Inputs(spark, data_dir)
+    return segments.scale_features(inputs.cases, inputs.countries)
 
 
 SCALED_FEATURES_SQL = f"""{WITH_NEAREST}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epilake.plans import statistics
 from epilake.queries.inputs import Inputs
 from epilake.queries.shared_sql import BAND_MEASURES, WITH_TABLES, correlation_sql
-from epilake.schemas import COUNTRY_NUMBERS, INDICATORS
+from epilake.schemas import COUNTRY_NUMBERS, FEATURES, HDI, INDICATORS, RATE
 
 _EACH_INDICATOR = f"""unnest({list(INDICATORS)}) AS indicator,
     unnest([{", ".join(INDICATORS)}]) AS x"""
@@ -28,7 +28,7 @@ GROUP BY ALL"""
 
 def continent_hdi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continents crossed with development bands, with subtotals and a grand total."""
-    return statistics.band_subtotals(Inputs(spark, data_dir).joined)
+    return statistics.band_subtotals(Inputs(spark, data_dir).places(HDI))
 
 
 CONTINENT_HDI_SUBTOTALS_SQL = f"""{WITH_TABLES}
@@ -40,7 +40,7 @@ UNION ALL SELECT 'total', NULL, NULL, {BAND_MEASURES} FROM banded HAVING count(*
 
 def indicator_outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent, every indicator's correlation with the case rate and the death rate."""
-    return statistics.outcome_correlations(Inputs(spark, data_dir).joined)
+    return statistics.outcome_correlations(Inputs(spark, data_dir).places())
 
 
 INDICATOR_OUTCOME_CORRELATIONS_SQL = f"""{WITH_TABLES}
@@ -89,7 +89,7 @@ FROM (SELECT continent, {_MEAN_RANKS} FROM complete) GROUP BY continent"""
 
 def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent, least squares of the case rate on development index, GDP and density."""
-    return statistics.rate_regression(Inputs(spark, data_dir).joined)
+    return statistics.rate_regression(Inputs(spark, data_dir).places(RATE, *FEATURES))
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epilake.operators.joins import NO_HOT_KEYS
 from epilake.plans.countries import create_country_table, read_loaded_countries
+from epilake.plans.incremental import read_running_rollup
 from epilake.plans.segments import standard_segments, valid_places
-from epilake.plans.trusted import hot_locations, joined_rows
+from epilake.plans.trusted import joined_rows
 from epilake.queries.inputs import Inputs, new_table
 from epilake.queries.segments import WITH_NEAREST
 from epilake.queries.shared_sql import (
@@ -34,8 +35,7 @@ from epilake.streaming.inbox import replay
 def stream_trusted_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich case reports as they arrive and append each to the trusted rows exactly once."""
     inputs, target = Inputs(spark, data_dir), new_work_folder(spark, "trusted/joined")
-    hot = hot_locations(inputs.cases, inputs.countries)
-    _run(jobs.append_trusted, inputs.cases, countries=inputs.countries, target=target, hot=hot)
+    _run(jobs.append_trusted, inputs.cases, countries=inputs.countries, target=target)
     schema = joined_rows(inputs.cases, inputs.countries, NO_HOT_KEYS).schema
     return read_parquet(spark, target, schema).select(*MAIN_COLUMNS, "fetched_at")
 
@@ -47,9 +47,8 @@ SELECT {", ".join(MAIN_COLUMNS)}, fetched_at FROM joined"""
 def stream_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the continent roll-up current as case reports arrive."""
     inputs, table = Inputs(spark, data_dir), new_table(spark, "rollup")
-    hot = hot_locations(inputs.cases, inputs.countries)
-    _run(jobs.maintain_rollup, inputs.cases, countries=inputs.countries, table=table, hot=hot)
-    return table.read()
+    _run(jobs.maintain_rollup, inputs.cases, countries=inputs.countries, table=table)
+    return read_running_rollup(table)
 
 
 STREAM_CONTINENT_ROLLUP_SQL = f"""{WITH_TABLES}
@@ -60,7 +59,7 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per location while reports arrive late, repeated and out of order."""
     table = new_table(spark, "snapshot")
     _run(jobs.maintain_snapshot, Inputs(spark, data_dir).cases, table=table)
-    return table.read()
+    return jobs.read_snapshot(table)
 
 
 STREAM_LATEST_SNAPSHOT_SQL = f"""{WITH_TABLES},
@@ -95,8 +94,7 @@ STREAM_COUNTRY_LOAD_SQL = f"{WITH_IMPORT} SELECT * FROM added"
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per download hour, the arriving rows and the unmatched, undated and empty ones."""
     inputs, table = Inputs(spark, data_dir), new_table(spark, "hourly_intake")
-    hot = hot_locations(inputs.cases, inputs.countries)
-    _run(jobs.maintain_intake, inputs.cases, countries=inputs.countries, table=table, hot=hot)
+    _run(jobs.maintain_intake, inputs.cases, countries=inputs.countries, table=table)
     return table.read()
 
 
@@ -119,9 +117,8 @@ def stream_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         countries=inputs.countries,
         model=standard_segments(valid_places(inputs.cases, inputs.countries)),
         target=target,
-        hot=hot_locations(inputs.download, inputs.countries),
     )
-    return read_parquet(spark, target, jobs.SEGMENT_LABELS)
+    return read_parquet(spark, target, jobs.SEGMENT_LABELS).drop("batch")
 
 
 STREAM_CLUSTER_SCORING_SQL = f"""{WITH_NEAREST}

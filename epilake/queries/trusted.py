@@ -38,7 +38,7 @@ TRUSTED_JOINED_BUILD_SQL = f"{WITH_TABLES} SELECT * FROM joined"
 
 def trusted_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cases, deaths and mean rate per continent, and return them as stored."""
-    return trusted.write_rollup(Inputs(spark, data_dir).joined, new_work_folder(spark, "trusted"))
+    return trusted.write_rollup(Inputs(spark, data_dir).places(), new_work_folder(spark, "trusted"))
 
 
 TRUSTED_CONTINENT_ROLLUP_SQL = f"""{WITH_TABLES}
@@ -72,9 +72,9 @@ def trusted_adhoc_sql(
     spark: SparkSession, data_dir: str, question: str = LOCATION_SHARES_QUESTION
 ) -> DataFrame:
     """Answer a question given as SQL text over the joined rows and the stored roll-up."""
-    joined = Inputs(spark, data_dir).joined
-    rollup = trusted.write_rollup(joined, new_work_folder(spark, "trusted"))
-    return answer_question(question, joined, rollup)
+    inputs = Inputs(spark, data_dir)
+    rollup = trusted.write_rollup(inputs.places(), new_work_folder(spark, "trusted"))
+    return answer_question(question, inputs.joined, rollup)
 
 
 TRUSTED_ADHOC_SQL = f"""{WITH_TABLES}

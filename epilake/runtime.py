@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,6 @@ from epilake.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spreading a small source over more tasks than this would only make tiny files.
-_ENOUGH_TASKS = 16
-
 Result = TypeVar("Result")
 
 
@@ -48,9 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is compressed, is read column by column, and has a known size
     from which Spark can decide whether to broadcast it.
     """
-    path = new_work_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, new_work_folder(df.sparkSession, "table"))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -61,13 +57,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(source: DataFrame) -> DataFrame:
-    """Deal out a source that comes in only a few pieces, ahead of costly work on each row.
-
-    A large source has many partitions and is returned as it is, without a shuffle.
-    """
-    tasks = min(source.sparkSession.sparkContext.defaultParallelism, _ENOUGH_TASKS)
-    return source.repartition(tasks) if 2 * source.rdd.getNumPartitions() <= tasks else source
+@contextmanager
+def staged(*sources: DataFrame) -> Iterator[list[DataFrame]]:
+    """Complete copies of ``sources`` for the length of a block, which starts only if all were read."""
+    spark = sources[0].sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/epilake")
+    copies = [partial(_store, df, f"{folder.path}/{number}") for number, df in enumerate(sources)]
+    try:
+        yield run_together(spark, copies)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -88,3 +87,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -45,6 +45,13 @@ def register_csv_table(
     spark.catalog.createTable(name, location, "csv", schema, **READ_OPTIONS)
 
 
+def refresh_tables_named(spark: SparkSession, table: str) -> None:
+    """Make the session forget which files it found for the tables of this name, in any database."""
+    for (database,) in spark.sql("SHOW DATABASES").collect():
+        if spark.catalog.tableExists(name := f"{database}.{quoted(table)}"):
+            spark.catalog.refreshTable(name)
+
+
 def query_named(spark: SparkSession, question: str, **tables: DataFrame) -> DataFrame:
     """Answer an SQL query in which each DataFrame is available under its keyword's name.
 

@@ -28,15 +28,22 @@ _MAX_ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    sep: str = ",",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV from any producer. The header decides which columns there are, and their order.
 
     Columns that ``schema`` declares are converted with ``conform``, so ``120.0`` is a valid count
     and an unreadable cell is null; the others stay text. Without a schema Spark infers the types,
     which costs one more pass over the data.
+
+    A file whose values may hold ``line_breaks`` is read by one task. Where they never do, say so,
+    and a large file is split between many.
     """
-    reader = _reader(spark).option("sep", sep)
+    reader = _reader(spark).options(sep=sep, multiLine=line_breaks)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return conform(reader.csv(path), schema)
@@ -63,14 +70,22 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the dataset at ``path``.
+def rows_per_file(stored: DataFrame) -> int:
+    """A file size for these rows at which every core of the cluster gets a file to read."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return min(stored.count() // cores + 1, _MAX_ROWS_PER_FILE)
+
+
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, max_rows: int = _MAX_ROWS_PER_FILE
+) -> None:
+    """Replace the dataset at ``path`` with files of at most ``max_rows`` rows.
 
     ``single_file`` keeps the order of the rows and writes them from one task, so it is meant for
     results that don't grow with the input.
     """
     files.check_replaceable(df.sparkSession, path)
-    rows, limit = (df.coalesce(1), 0) if single_file else (df, _MAX_ROWS_PER_FILE)
+    rows, limit = (df.coalesce(1), 0) if single_file else (df, max_rows)
     rows.write.options(**_DIALECT, maxRecordsPerFile=limit).csv(path, mode="overwrite")
 
 

@@ -3,11 +3,11 @@
 Reports arrive months late and must still count, so no job has a watermark. After a failure Spark
 delivers the unfinished batch again; every sink here applies a batch only once.
 
-A stream's skew can't be measured in advance. Jobs that join take ``hot``, which
-``plans.trusted.hot_locations`` measures on the held reports.
+A stream's skew can't be known in advance, so joins happen batch by batch: jobs that aggregate first
+reduce the batch per location, and jobs that keep rows measure its busiest locations and salt them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +15,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from epilake.functions.dates import utc_hour
+from epilake.operators.aggregates import group_totals
 from epilake.operators.columns import clean
-from epilake.operators.joins import NO_HOT_KEYS
 from epilake.operators.keys import greatest_per_key
 from epilake.operators.kmeans import ClusterModel
 from epilake.plans.countries import load_countries, rejected_lines
 from epilake.plans.history import CURRENT_COLUMNS, RECENCY, located_reports
+from epilake.plans.incremental import add_to_rollup
 from epilake.plans.segments import label_rows
-from epilake.plans.trusted import joined_rows
-from epilake.schemas import BIGINT, CASES, DOUBLE, INT, RATE, REPORT_DATE, TEXT, schema_of
+from epilake.plans.trusted import joined_rows, prepare_cases
+from epilake.schemas import BIGINT, CASES, DOUBLE, INT, REPORT_DATE, TEXT, schema_of
 from epilake.sources.parquet import read_parquet, write_parquet
 from epilake.sources.versioned import VersionedTable
 
@@ -34,120 +35,93 @@ SEGMENT_LABELS = schema_of(location=TEXT, total_cases=BIGINT, cluster=INT, dista
 
 
 def append_trusted(
-    cases: DataFrame,
-    countries: DataFrame,
-    target: str,
-    checkpoint: str,
-    hot: Sequence[int] = NO_HOT_KEYS,
+    cases: DataFrame, countries: DataFrame, target: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Enrich each arriving report and append it to ``target``, one folder per continent."""
-    joined = joined_rows(cases, countries, hot)
-    return _append_to(joined, target, checkpoint).partitionBy("continent")
+    """Enrich each arriving report and append it to ``target``, by continent and then by batch."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        joined = joined_rows(batch, countries).withColumn("batch", F.lit(batch_id))
+        writer = joined.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(target, mode="overwrite", partitionBy=["continent", "batch"])
+
+    return _for_each_batch(cases, checkpoint, append)
 
 
 def append_segments(
-    cases: DataFrame,
-    countries: DataFrame,
-    model: ClusterModel,
-    target: str,
-    checkpoint: str,
-    hot: Sequence[int] = NO_HOT_KEYS,
+    cases: DataFrame, countries: DataFrame, model: ClusterModel, target: str, checkpoint: str
 ) -> DataStreamWriter:
     """Label each valid arriving report with its segment and append it to ``target``."""
-    labelled = label_rows(joined_rows(cases, countries, hot), model)
-    return _append_to(labelled.select(SEGMENT_LABELS.names), target, checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        labelled = label_rows(joined_rows(batch, countries), model)
+        write_parquet(labelled.select(SEGMENT_LABELS.names), f"{target}/batch={batch_id}")
+
+    return _for_each_batch(cases, checkpoint, append)
 
 
 def append_first_arrivals(cases: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Pass each distinct report on once, however much later its copies come.
 
-    ``dropDuplicates`` would send all copies of a report to one task. An aggregation merges them
-    before the shuffle, and a report is new while all its copies stem from a single batch.
+    Copies are first dropped apart for each input partition, so that no task gets all of a report's.
     """
-    # In a stream, the current timestamp is fixed for each batch, even if the batch is rerun.
-    seen = (
+    distinct = (
         clean(cases.select(*REPORT_IDENTITY))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORT_IDENTITY)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .withColumn("partition", F.spark_partition_id())
+        .dropDuplicates()
+        .drop("partition")
+        .dropDuplicates()
     )
-
-    def append(changed: DataFrame, batch_id: int) -> None:
-        write_parquet(changed.where("is_new").drop("is_new"), f"{target}/batch={batch_id}")
-
-    return _for_each_batch(seen, "update", checkpoint, append)
+    return distinct.writeStream.format("parquet").options(path=target, checkpointLocation=checkpoint)
 
 
 def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
     """All reports that ``append_first_arrivals`` has passed on."""
-    schema = StructType([CASES[name] for name in REPORT_IDENTITY])
-    return read_parquet(spark, target, schema).select(*REPORT_IDENTITY)
+    return read_parquet(spark, target, StructType([CASES[name] for name in REPORT_IDENTITY]))
 
 
 def maintain_rollup(
-    cases: DataFrame,
-    countries: DataFrame,
-    table: VersionedTable,
-    checkpoint: str,
-    hot: Sequence[int] = NO_HOT_KEYS,
+    cases: DataFrame, countries: DataFrame, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Publish the continent roll-up of all reports so far after every batch."""
-    rollup = (
-        joined_rows(cases, countries, hot)
-        .groupBy("continent")
-        .agg(
-            F.sum("total_cases").alias("total_cases"),
-            F.sum("total_deaths").alias("total_deaths"),
-            F.avg(RATE).alias(f"avg_{RATE}"),
-            F.count("*").alias("row_count"),
-        )
-    )
-    return _update_table(rollup, "complete", table, checkpoint, lambda current, _: current)
+    """Add every batch to the continent roll-up, which ``read_running_rollup`` then shows."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_to_rollup(table, batch, countries, checkpoint, batch_id)
+
+    return _for_each_batch(cases, checkpoint, add)
 
 
 def maintain_snapshot(cases: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each location's latest report and its number of ``rows_seen`` in a table.
+    """Keep each location's latest report and its number of ``rows_seen``, for ``read_snapshot``.
 
-    The table itself is the state, so the stream keeps none. Each batch rewrites the table, which
-    suits downloads that name most locations and calls for a slow trigger otherwise.
+    The table itself is the state. A batch writes only the locations that it names.
     """
 
-    def upsert(reports: DataFrame, stored: DataFrame) -> DataFrame:
-        rows_seen = F.sum("rows_seen").alias("rows_seen")
-        latest = greatest_per_key(reports.unionByName(stored), ["location"], RECENCY, rows_seen)
-        return latest.select(*CURRENT_COLUMNS, "rows_seen")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        counted = located_reports(batch).withColumn("rows_seen", F.lit(1))
+        table.append(checkpoint, counted, _latest_with_count, batch_id)
+
+    return _for_each_batch(cases, checkpoint, upsert)
+
 
-    counted = located_reports(cases).withColumn("rows_seen", F.lit(1))
-    return _update_table(counted, "append", table, checkpoint, upsert)
+def read_snapshot(table: VersionedTable) -> DataFrame:
+    """The current row of each location in the table of ``maintain_snapshot``."""
+    return _latest_with_count(table.read())
 
 
 def maintain_intake(
-    cases: DataFrame,
-    countries: DataFrame,
-    table: VersionedTable,
-    checkpoint: str,
-    hot: Sequence[int] = NO_HOT_KEYS,
+    cases: DataFrame, countries: DataFrame, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
     """Keep, per download hour, the number of rows and of unmatched, undated and empty ones."""
-    listed = countries.select("location", "population", F.lit(True).alias("matched"))
-    hours = (
-        joined_rows(cases, listed, hot)
-        .groupBy(utc_hour("fetched_at").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(matched IS NULL) AS unmatched_rows"),
-            F.expr(f"count_if({REPORT_DATE} IS NULL) AS undated_rows"),
-            F.expr("count_if(total_cases IS NULL) AS rows_without_cases"),
-        )
-    )
 
-    def upsert(changed: DataFrame, stored: DataFrame) -> DataFrame:
-        # Counts only grow, so an hour's greatest row is its newest.
-        newest = greatest_per_key(changed.unionByName(stored), ["hour_start"], changed.columns[1:])
-        # The table gains under 9,000 rows a year, whatever the volume, so one file holds it.
-        return newest.coalesce(1)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        def extended(stored: DataFrame | None) -> DataFrame:
+            counts = _intake_counts(batch, countries)
+            both = counts if stored is None else counts.unionByName(stored)
+            return group_totals(both, ["hour_start"], sums=counts.columns[1:])
+
+        table.update(checkpoint, extended, batch_id)
 
-    return _update_table(hours, "update", table, checkpoint, upsert)
+    return _for_each_batch(cases, checkpoint, add)
 
 
 def load_arriving_countries(
@@ -162,35 +136,31 @@ def load_arriving_countries(
         if load_countries(batch, table).rejected:
             write_parquet(rejected_lines(batch), f"{rejects}/batch={batch_id}")
 
-    return _for_each_batch(lines, "append", checkpoint, load)
+    return _for_each_batch(lines, checkpoint, load)
 
 
-def _append_to(rows: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(path=target, checkpointLocation=checkpoint)
+def _latest_with_count(reports: DataFrame) -> DataFrame:
+    rows_seen = F.sum("rows_seen").alias("rows_seen")
+    latest = greatest_per_key(reports, ["location"], RECENCY, rows_seen)
+    return latest.select(*CURRENT_COLUMNS, "rows_seen")
 
 
-def _for_each_batch(
-    rows: DataFrame, mode: str, checkpoint: str, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(apply)
+def _intake_counts(batch: DataFrame, countries: DataFrame) -> DataFrame:
+    """A batch's counts by hour and location. The calendar bounds a location's rows in the join."""
+    hour = utc_hour("fetched_at").alias("hour_start")
+    counted = prepare_cases(batch).groupBy(hour, "location").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if({REPORT_DATE} IS NULL) AS undated_rows"),
+        F.expr("count_if(total_cases IS NULL) AS rows_without_cases"),
+    )
+    listed = countries.select("location", F.lit(True).alias("matched"))
+    unmatched = F.expr("if(matched, 0, row_count) AS unmatched_rows")
+    return counted.join(listed, "location", "left").select(
+        "hour_start", "row_count", unmatched, "undated_rows", "rows_without_cases"
+    )
 
 
-def _update_table(
-    rows: DataFrame,
-    mode: str,
-    table: VersionedTable,
-    checkpoint: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+def _for_each_batch(
+    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """After each batch, make ``merge(batch, stored rows)`` the table's next version."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame | None) -> DataFrame:
-            return merge(batch, batch.limit(0) if stored is None else stored)
-
-        if not table.update(checkpoint, merged, batch_id):
-            # The table has this batch already, but the stream's state advances only if it is read.
-            batch.write.save(format="noop", mode="append")
-
-    return _for_each_batch(rows, mode, checkpoint, apply)
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)

@@ -88,11 +88,14 @@ def test_a_retried_merge_counts_the_download_once(spark, tmp_path, run):
     rollup = VersionedTable(spark, str(tmp_path / "rollup")).read()
     assert sorted(row.row_count for row in rollup.collect()) == [1, 12]
 
+    run(f"merge {sources} --download_id evening --snapshot ~/snapshot --rollup ~/rollup")
+    assert run("superseded --table ~/rollup").split() == [str(min((tmp_path / "rollup").iterdir()))]
+
 
 @pytest.mark.parametrize(
     ("job", "rows"),
     [
-        ("trusted --countries ~/countries.csv --history ~/cases.csv", 3),
+        ("trusted --countries ~/countries.csv --split_csv", 3),
         ("rollup --countries ~/countries.csv", 2),
         ("intake --countries ~/countries.csv", 1),
         ("snapshot", 2),

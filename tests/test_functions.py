@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from epilake.functions.cleaning import decimal_number, whole_number
 from epilake.functions.dates import parse_date, utc_date, utc_hour, utc_month
-from epilake.functions.measures import pearson, rate
+from epilake.functions.measures import rate
 from epilake.functions.text import csv_field, csv_fields, json_record
+from epilake.operators.correlation import group_correlations
 from epilake.plans.reports import hdi_band
 from tests.rows import frame, tuples
 
@@ -121,8 +122,8 @@ def test_a_band_includes_its_lower_limit(spark):
 def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
     numbers = spark.range(0, 1000, numPartitions=7)
     df = numbers.selectExpr("id", "0.1D AS constant", "-2 * id AS line")
-    result = df.agg(pearson("id", "constant"), pearson("id", "line"))
-    assert tuples(result) == [(None, pytest.approx(-1))]
+    result = group_correlations(df, [], "id", {"a": "constant", "b": "line"}, "rows")
+    assert tuples(result) == [(None, pytest.approx(-1), 1000)]
 
 
 @a_few_batches

@@ -5,11 +5,38 @@ import re
 import pytest
 
 from epilake.plans import reports, trusted
-from epilake.queries import archive, countries, history, quality, raw, segments, statistics
+from epilake.plans.statistics import band_subtotals, outcome_correlations, rate_regression
+from epilake.queries import (
+    archive,
+    countries,
+    history,
+    publishing,
+    quality,
+    raw,
+    segments,
+    statistics,
+)
+from epilake.queries import reports as published
 from epilake.queries.inputs import Inputs
+from epilake.queries.trusted import trusted_adhoc_sql, trusted_continent_rollup
+from epilake.schemas import FEATURES, HDI, RATE
+from tests.comparison import assert_same_rows
+from tests.rows import tuples
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
+AGGREGATING_QUERIES = [
+    trusted_continent_rollup,
+    published.continent_stats,
+    published.numeric_summary,
+    published.correlation_analysis,
+    published.hdi_analysis,
+    publishing.report_serve_json,
+    statistics.continent_hdi_subtotals,
+    statistics.indicator_outcome_correlations,
+    statistics.rate_regression,
+]
+
 
 @pytest.fixture
 def plan_of(capsys, configure):
@@ -61,6 +88,46 @@ def test_the_rollup_reads_only_the_columns_it_needs(spark, plan_of, small_dir):
     ]
 
 
+@pytest.mark.parametrize(
+    ("build", "having", "pushed"),
+    [
+        (trusted.continent_rollup, [], []),
+        (reports.numeric_summary, [], []),
+        (reports.continent_stats, ["continent"], ["continent"]),
+        (reports.hdi_analysis, [HDI], [HDI]),
+        (reports.correlation_analysis, [RATE, *FEATURES], ["total_cases", "population", *FEATURES]),
+        (band_subtotals, [HDI], [HDI]),
+        (outcome_correlations, [], []),
+        (rate_regression, [RATE, *FEATURES], ["total_cases", "population", *FEATURES]),
+    ],
+)
+def test_aggregates_reduce_and_filter_before_joining(spark, plan_of, odd_dir, build, having, pushed):
+    inputs = Inputs(spark, odd_dir)
+    reduced = build(inputs.places(*having))
+    _, below_join = re.split("SortMergeJoin|ShuffledHashJoin", plan_of(reduced))
+    assert "HashAggregate(keys=[location" in below_join and "_salt" not in below_join
+    assert all(f"IsNotNull({name})" in below_join for name in pushed)
+    assert_same_rows(tuples(reduced), tuples(build(inputs.joined)))
+
+
+@pytest.mark.parametrize(
+    ("query", "joins"),
+    [
+        *((query, 0) for query in AGGREGATING_QUERIES),
+        (published.clusters, 1),
+        (publishing.report_fetch_capped, 1),
+        (segments.scaled_features, 1),
+        (statistics.rank_correlation_analysis, 1),
+        (trusted_adhoc_sql, 1),
+    ],
+)
+def test_case_rows_are_joined_at_most_once(spark, monkeypatch, small_dir, query, joins):
+    measured = []
+    monkeypatch.setattr("epilake.operators.joins.hot_keys", lambda *_: measured.append(query) or ())
+    query(spark, small_dir)
+    assert len(measured) == joins
+
+
 def test_the_top_ten_need_no_full_sort(spark, plan_of, small_dir):
     plan = plan_of(reports.top_countries(Inputs(spark, small_dir).joined))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -1,11 +1,13 @@
 """What is written comes back the same, and a failed or repeated write does no harm."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, SparkRuntimeException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.plans.countries import (
@@ -15,7 +17,7 @@ from epilake.plans.countries import (
     read_country_table,
 )
 from epilake.plans.raw import extract_countries, read_raw_countries
-from epilake.schemas import CASES, COUNTRIES, COUNTRY_LINES
+from epilake.schemas import CASES, COUNTRIES, COUNTRY_LINES, COUNTRY_NUMBERS
 from epilake.sources.catalog import ensure_database, query_named, register_csv_table
 from epilake.sources.csv import read_csv, read_numbered_csv, read_written_csv, write_csv
 from epilake.sources.jdbc import DatabaseTable
@@ -74,6 +76,15 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert inferred == "struct<a:int,b:double,c:date,d:string>"
 
 
+def test_a_large_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    path = tmp_path / "download.csv"
+    path.write_text("location,total_cases\n" + "".join(f'"A, {n}",{n}\n' for n in range(1000)))
+    whole, split = (read_csv(spark, str(path), CASES, line_breaks=each) for each in (True, False))
+    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 10
+    assert_same_rows(tuples(split), tuples(whole))
+
+
 def test_line_numbers_follow_the_file_when_it_is_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     (tmp_path / "one.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(1000)))
@@ -142,7 +153,44 @@ def test_a_load_into_a_database_adds_each_location_once(spark, database_table):
     assert load_countries_into_database(lines, database_table) == LoadResult(0, rejected=1)
     assert tuples(database_table.read(spark).select("location", "population")) == [("A", 1000)]
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        fill(database_table, frame(spark, COUNTRIES, [country("A")]))
+        repeated = frame(spark, COUNTRIES, [country("A")])
+        fill(database_table, repeated.withColumn("_key_length", F.length("location")))
+
+
+def test_a_database_keeps_apart_names_that_differ_in_trailing_spaces(spark, database_table):
+    names = ["Twin", "Twin ", "Twin  ", "twin", "\U0001f30d" * 9]
+    for some in (names[:2], names):
+        lines = frame(spark, COUNTRY_LINES, [line(n, name) for n, name in enumerate(some)])
+        load_countries_into_database(lines, database_table)
+    assert sorted(row.location for row in database_table.read(spark).collect()) == names
+
+
+def test_a_name_beyond_the_key_length_fails_the_whole_load(spark, database_table):
+    lines = frame(spark, COUNTRY_LINES, [line(n, "x" * n) for n in (*range(1, 40), 2500)])
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        load_countries_into_database(lines, database_table)
+    assert database_table.read(spark).isEmpty()
+    wider = replace(database_table, name="wider")
+    assert load_countries_into_database(lines, wider, key_length=2500).added == 40
+
+
+def test_decimal_columns_are_extracted_as_the_declared_numbers(spark, tmp_path, database_table):
+    rows = [country("A", population=7_975_105_024, features=(0.511, 1803.987, 1e-7)), country("B")]
+    countries = frame(spark, COUNTRIES, rows)
+    decimals = {name: F.col(name).cast("decimal(24, 9)") for name in COUNTRY_NUMBERS}
+    fill(database_table, countries.withColumns(decimals))
+    extract_countries(spark, database_table, str(tmp_path))
+    assert_same_rows(tuples(read_raw_countries(spark, str(tmp_path))), tuples(countries))
+
+
+def test_an_extract_that_fails_midway_leaves_the_zone_untouched(spark, tmp_path, database_table):
+    fill(database_table, frame(spark, COUNTRIES, [country(f"{n}", population=n) for n in range(99)]))
+    extract_countries(spark, database_table, str(tmp_path))
+    before = {path: path.read_bytes() for path in tmp_path.glob("*/*")}
+    failing = '(SELECT "location", 1 / ("population" - 70) AS "n" FROM country_data) failing'
+    with pytest.raises(Py4JJavaError, match="divide by zero"):
+        extract_countries(spark, replace(database_table, name=failing, connections=1), str(tmp_path))
+    assert {path: path.read_bytes() for path in tmp_path.glob("*/*")} == before
 
 
 def test_a_database_is_read_in_even_ranges_of_its_key(spark, database_table):
@@ -225,3 +273,14 @@ def test_a_writer_discards_only_its_own_old_versions(spark, tmp_path):
     for batch in range(4):
         table.update("stream", lambda stored: stored, batch)
     assert sorted(int(folder.name[1:11]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+
+
+def test_appended_parts_stay_few_and_a_large_one_is_rarely_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append("stream", spark.range(1000), DataFrame.distinct)
+    large = set(table.read().inputFiles())
+    for batch in (*range(1, 13), 12):
+        table.append("stream", spark.range(-batch, 1 - batch), DataFrame.distinct, batch)
+    assert sorted(tuples(table.read())) == [(n,) for n in range(-12, 1000)]
+    assert large < set(table.read().inputFiles())
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= 4

@@ -1,21 +1,24 @@
 """Streaming jobs give the batch result whatever the order, the batches and the restarts."""
 
+import re
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from epilake.plans.countries import create_country_table, read_loaded_countries
+from epilake.plans.incremental import read_running_rollup
 from epilake.plans.segments import standard_segments, valid_places
 from epilake.queries import streams
 from epilake.queries.inputs import Inputs
 from epilake.queries.trusted import MAIN_COLUMNS
-from epilake.schemas import CASES
+from epilake.schemas import CASES, COUNTRIES
 from epilake.sources.versioned import VersionedTable
 from epilake.streaming import inbox, jobs
 from tests.comparison import assert_matches_sql
-from tests.rows import case, frame, tuples
+from tests.rows import case, country, frame, tuples
 
 NEWEST_FIRST = "-unix_seconds(fetched_at)"
 SCATTERED = "hash(monotonically_increasing_id())"
@@ -65,21 +68,50 @@ def test_trusted_rows_are_appended_exactly_once(spark, run_with_crashes, inputs,
     assert Path(target, "continent=Velmora").is_dir()
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(jobs.maintain_rollup, streams.STREAM_CONTINENT_ROLLUP_SQL, id="rollup"),
-        pytest.param(jobs.maintain_intake, streams.STREAM_HOURLY_INTAKE_SQL, id="intake"),
-    ],
-)
-def test_aggregates_count_late_and_redelivered_rows_once(run_with_crashes, inputs, table, job, sql):
-    run_with_crashes(job, inputs.cases, SCATTERED, countries=inputs.countries, table=table)
-    assert_matches_sql(table.read(), sql, inputs.data_dir)
+def test_the_rollup_counts_late_and_redelivered_rows_once(run_with_crashes, inputs, table):
+    arguments = {"countries": inputs.countries, "table": table}
+    run_with_crashes(jobs.maintain_rollup, inputs.cases, SCATTERED, **arguments)
+    rollup = read_running_rollup(table)
+    assert_matches_sql(rollup, streams.STREAM_CONTINENT_ROLLUP_SQL, inputs.data_dir)
+
+
+def test_the_intake_counts_late_and_redelivered_rows_once(run_with_crashes, inputs, table):
+    arguments = {"countries": inputs.countries, "table": table}
+    run_with_crashes(jobs.maintain_intake, inputs.cases, SCATTERED, **arguments)
+    assert_matches_sql(table.read(), streams.STREAM_HOURLY_INTAKE_SQL, inputs.data_dir)
 
 
 def test_an_older_report_never_replaces_a_newer_one(run_with_crashes, inputs, table):
     run_with_crashes(jobs.maintain_snapshot, inputs.cases, NEWEST_FIRST, table=table)
-    assert_matches_sql(table.read(), streams.STREAM_LATEST_SNAPSHOT_SQL, inputs.data_dir)
+    snapshot = jobs.read_snapshot(table)
+    assert_matches_sql(snapshot, streams.STREAM_LATEST_SNAPSHOT_SQL, inputs.data_dir)
+
+
+def test_a_small_batch_leaves_the_stored_snapshot_s_files_alone(spark, tmp_path, table):
+    folder, stored = str(tmp_path / "inbox"), []
+    for hours, places in enumerate([500, 2, 1]):
+        reports = [case(f"Place {n}", hours, hours=hours) for n in range(places)]
+        frame(spark, CASES, reports).write.parquet(folder, mode="append")
+        arriving = inbox.read_inbox(spark, folder, CASES)
+        inbox.catch_up(jobs.maintain_snapshot(arriving, table, str(tmp_path / "checkpoint")))
+        stored.append(set(table.read().inputFiles()))
+    assert stored[0] < stored[2] and table.read().count() == 502
+    changed = jobs.read_snapshot(table).where("rows_seen > 1").select("total_cases", "rows_seen")
+    assert sorted(tuples(changed)) == [(1, 2), (2, 3)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_location_that_floods_a_batch_is_spread_over_tasks(spark, configure, tmp_path, target):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "16"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    folder, names = str(tmp_path / "inbox"), "if(id % 2 = 0, 'Busy', string(id)) AS location"
+    spark.range(0, 16_000, numPartitions=16).selectExpr(names).write.parquet(folder)
+    countries = frame(spark, COUNTRIES, [country("Busy")])
+    arriving = inbox.read_inbox(spark, folder, CASES)
+    inbox.catch_up(jobs.append_trusted(arriving, countries, target, str(tmp_path / "checkpoint")))
+    busy = spark.read.parquet(target).where("continent = 'Velmora'")
+    rows_by_task = [rows for _, rows in tuples(busy.groupBy("_metadata.file_name").count())]
+    assert sum(rows_by_task) == 8_000 and max(rows_by_task) <= 2_500
 
 
 def test_copies_in_later_batches_are_suppressed(spark, run_with_crashes, inputs, target):
@@ -101,7 +133,7 @@ def test_segment_labels_are_appended_exactly_once(spark, run_with_crashes, input
     model = standard_segments(valid_places(inputs.cases, inputs.countries))
     arguments = {"countries": inputs.countries, "model": model, "target": target}
     run_with_crashes(jobs.append_segments, inputs.download, SCATTERED, **arguments)
-    stored = spark.read.parquet(target)
+    stored = spark.read.parquet(target).drop("batch")
     assert_matches_sql(stored, streams.STREAM_CLUSTER_SCORING_SQL, inputs.data_dir)
 
 
@@ -112,5 +144,27 @@ def test_a_size_limit_cuts_a_backlog_into_batches_within_one_run(spark, tmp_path
         delivery.coalesce(1).write.parquet(folder, mode="append")
     arriving = inbox.read_inbox(spark, folder, CASES, max_batch_bytes=1)
     inbox.catch_up(jobs.append_first_arrivals(arriving, target, str(tmp_path / "checkpoint")))
-    passed_on = spark.read.parquet(target).select("location", "batch")
-    assert sorted(tuples(passed_on)) == [("A", 0), ("B", 0), ("C", 1), ("D", 2)]
+    assert sorted(row.location for row in spark.read.parquet(target).collect()) == list("ABCD")
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_copies_are_suppressed_even_if_two_batches_get_the_same_time(spark, tmp_path, target):
+    folder, checkpoint = tmp_path / "inbox", tmp_path / "checkpoint"
+
+    def run():
+        arriving = inbox.read_inbox(spark, str(folder), CASES)
+        inbox.catch_up(jobs.append_first_arrivals(arriving, target, str(checkpoint)))
+
+    frame(spark, CASES, [case("A")]).coalesce(1).write.parquet(str(folder))
+    (first,) = folder.glob("*.parquet")
+    run()
+    # An unreadable file, made up for the test, stops the second batch once its time is logged.
+    (folder / "copy.parquet").write_text("unreadable")
+    with pytest.raises(StreamingQueryException):
+        run()
+    logs, time = checkpoint / "offsets", re.compile(r'"batchTimestampMs":\d+')
+    (logs / "1").write_text(time.sub(time.search((logs / "0").read_text())[0], (logs / "1").read_text()))
+    (logs / ".1.crc").unlink()
+    (folder / "copy.parquet").write_bytes(first.read_bytes())
+    run()
+    assert jobs.read_first_arrivals(spark, target).count() == 1

@@ -19,6 +19,7 @@ from epilake.queries.publishing import store_and_report
 from epilake.queries.raw import raw_inferred_types
 from epilake.schemas import CASES, COUNTRIES
 from epilake.sources import files
+from epilake.sources.parquet import null_folder
 from tests.comparison import assert_same_rows
 from tests.rows import case, country, frame, tuples, varied_places
 
@@ -70,24 +71,50 @@ def test_an_unreadable_source_leaves_the_zone_untouched(spark, tmp_path, lake, c
     assert contents(lake.raw) == before
 
 
+def test_one_bad_file_among_good_ones_leaves_the_zone_untouched(tmp_path, lake, cases, countries):
+    raw.land_raw(cases, countries, lake.raw)
+    before = contents(lake.raw)
+    cases.repartition(4).write.parquet(str(tmp_path / "download"))
+    # A file that was cut short, made up for the test.
+    (tmp_path / "download" / "part-9.parquet").write_text("PAR1")
+    damaged = cases.sparkSession.read.schema(CASES).parquet(str(tmp_path / "download"))
+    with pytest.raises(Py4JJavaError):
+        raw.land_raw(damaged, countries.limit(1), lake.raw)
+    assert contents(lake.raw) == before
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_etl_parses_the_raw_cases_once_and_still_salts(spark, monkeypatch, lake, countries):
+    busy = frame(spark, CASES, [case("Velmora 0")] * 1500 + [case("Velmora 1")])
+    raw.land_raw(busy, countries, lake.raw)
+    assert len(raw.landed_hot_locations(spark, lake.raw)) == 1
+
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda name: parsed.add(1) or name).asNondeterministic()
+    watched = raw.read_raw_cases(spark, lake.raw).withColumn("location", counted("location"))
+    monkeypatch.setattr(trusted, "read_raw_cases", lambda *_: watched)
+    trusted.build_trusted(spark, lake.raw, lake.trusted)
+    assert parsed.value == trusted.read_joined(spark, lake.trusted).count() == 1501
+
+
 def test_inferred_types_show_where_the_source_has_changed(spark, lake, cases, countries):
     changed = cases.withColumns({"total_deaths": F.lit("<5"), "new.column": F.lit(0.5)})
     raw.land_raw(changed, countries, lake.raw)
     found = {row[:2]: row[2:] for row in tuples(raw.inferred_types(spark, lake.raw))}
-    assert found["covid_data", "total_cases"] == ("bigint", "int", 18)
-    assert found["covid_data", "total_deaths"] == ("bigint", "string", 18)
-    assert found["covid_data", "new.column"] == (None, "double", 18)
-    assert found["country_data", "median_age"] == ("double", "string", 0)
+    assert found["covid_data", "total_cases"] == ("bigint", "int", 18, True)
+    assert found["covid_data", "total_deaths"] == ("bigint", "string", 18, False)
+    assert found["covid_data", "new.column"] == (None, "double", 18, False)
+    assert found["country_data", "median_age"] == ("double", "string", 0, True)
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
-def test_inference_on_the_raw_zone_sees_every_value(spark, request, data):
+def test_an_unchanged_source_fits_and_every_value_is_seen(spark, request, data):
     inputs, expected = Inputs(spark, request.getfixturevalue(data)), []
     for dataset, df in (("covid_data", inputs.cases), ("country_data", inputs.countries)):
         rows = df.collect()
         for name, declared in df.dtypes:
             values = sum(row[name] not in (None, "") for row in rows)
-            expected.append((dataset, name, declared, values))
+            expected.append((dataset, name, declared, values, True))
     result = raw_inferred_types(spark, inputs.data_dir)
     assert_same_rows(tuples(result.drop("inferred_type")), expected)
 
@@ -194,6 +221,15 @@ def test_a_rewritten_report_is_served_without_registering_again(spark, lake, joi
         assert tuples(served) == [(f'{{"continent":"{continent}","countries":"{rows}"}}',)]
 
 
+def test_rebuilt_reports_show_through_plain_sql(spark, lake, joined):
+    question = f"SELECT * FROM {lake.database}.continent_stats"
+    store_and_report(joined, lake)
+    serving.register_reports(spark, lake.refined, lake.database)
+    assert tuples(spark.sql(question)) == [("Velmora", 12), ("Ombrasia", 5)]
+    store_and_report(joined.where("continent = 'Ombrasia'"), lake)
+    assert tuples(spark.sql(question)) == [("Ombrasia", 5)]
+
+
 def test_a_smaller_download_leaves_nothing_of_the_run_before(spark, lake, cases, countries):
     assert skipped(run_refresh(cases, countries, lake)) == {}
     outcomes = run_refresh(cases.where("location LIKE 'Ombrasia%'"), countries, lake)
@@ -202,6 +238,8 @@ def test_a_smaller_download_leaves_nothing_of_the_run_before(spark, lake, cases,
     assert not any(b"Velmora" in content for content in contents(lake.refined).values())
     assert spark.table(f"{lake.database}.cluster_summary").count() == 0
     assert tuples(spark.table(f"{lake.database}.continent_stats")) == [("Ombrasia", 5)]
+    withdrawn = inventory(spark, lake).where("dataset LIKE 'cluster%'").drop("dataset")
+    assert tuples(withdrawn) == [("refined", False, None, None)] * 2
 
 
 def test_a_run_that_fails_among_the_reports_restarts(spark, tmp_path, lake, cases, countries):
@@ -253,8 +291,17 @@ class TestBackfill:
         assert backfill.backfill_countries(spark, lake.trusted, enlarged) == 0
         assert contents(lake.trusted) == after
 
-    def test_a_folder_that_a_stream_writes_is_refused(self, spark, lake, countries):
-        Path(lake.trusted, "joined", "_spark_metadata").mkdir(parents=True)
+    def test_no_reader_sees_rows_twice(self, spark, monkeypatch, lake, cases, countries, enlarged):
+        trusted.write_joined(trusted.joined_rows(cases, countries), lake.trusted)
+        monkeypatch.setattr(backfill, "write_parquet", lambda *_: trusted.read_joined(spark, lake.trusted))
+        with pytest.raises(RuntimeError, match="backfill"):
+            backfill.backfill_countries(spark, lake.trusted, enlarged)
+        with pytest.raises(RuntimeError, match="backfill"):
+            build_refined(spark, f"{lake.trusted}/joined", lake.refined)
+
+    @pytest.mark.parametrize("sign", ["_spark_metadata", f"{null_folder('continent')}/batch=0"])
+    def test_a_folder_that_a_stream_writes_is_refused(self, spark, lake, countries, sign):
+        Path(lake.trusted, "joined", sign).mkdir(parents=True)
         with pytest.raises(ValueError, match="written by a stream"):
             backfill.backfill_countries(spark, lake.trusted, countries)
 
