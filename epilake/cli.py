@@ -182,7 +182,7 @@ def build_parser() -> ArgumentParser:
 
     command(export, trusted=zones["trusted"], output="new folder for the records")
     loading = command(load_countries, file="indicator CSV file", countries="Parquet or jdbc: URL")
-    loading.add_argument("--key_length", type=int, default=KEY_LENGTH, help="in a new database table")
+    loading.add_argument("--key_length", type=int, default=KEY_LENGTH, help="for a new JDBC table")
     command(backfill, trusted=zones["trusted"], countries=_COUNTRIES_HELP)
     command(
         merge,

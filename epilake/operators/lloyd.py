@@ -71,7 +71,7 @@ class Assignment:
         return tuple(means.get(number, centre) for number, centre in enumerate(self.centres))
 
     def best_start(self, k: int, seed: int) -> Centres:
-        """Up to ``k`` centres: the best of several weighted k-means++ runs on the clusters' means."""
+        """Up to ``k`` centres: the best of several weighted k-means++ runs on the cluster means."""
         means = np.array([cluster.mean for cluster in self.clusters.values()])
         rows = np.array([cluster.rows for cluster in self.clusters.values()])
         costs = rows * ((means[:, None] - means) ** 2).sum(axis=2)

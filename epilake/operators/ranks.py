@@ -42,7 +42,8 @@ def centred_ranks(
     in_piece = 2 * inner_rows.over(up_to_value) - inner_rows.over(ties)
     placed = pieced.withColumn("_twice_middle", F.when(F.col("_piece.col2"), in_piece))
     rank = "_rows_before + (coalesce(_twice_middle, _own_rows) - _group_rows) / 2"
-    return placed.join(offsets, ["_group", "_piece"]).select(*rows.columns, F.expr(rank).alias(name))
+    joined = placed.join(offsets, ["_group", "_piece"])
+    return joined.select(*rows.columns, F.expr(rank).alias(name))
 
 
 def group_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -31,8 +31,10 @@ def statistic(kind: str, measure: str) -> str:
     return f"_{kind}_{measure}"
 
 
-def with_rate(summaries: DataFrame, name: str, measure: str, base: str, per: int = 1000) -> DataFrame:
-    """Add the measure ``measure / base * per``, for a ``base`` that is constant within a summary."""
+def with_rate(
+    summaries: DataFrame, name: str, measure: str, base: str, per: int = 1000
+) -> DataFrame:
+    """Add the measure ``measure / base * per``, for a ``base`` that is constant in a summary."""
 
     def scaled(value: str) -> str:
         return f"try_divide({value}, {base}) * {per}"

@@ -121,9 +121,9 @@ def segments_per_continent(places: DataFrame) -> DataFrame:
 def segment_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Fit the previous places, refit on the current ones, and list those whose segment changed.
 
-    ``change`` is moved, or entered or left for a place that has a segment in only one set. The refit
-    starts from the previous centres, so each segment keeps its number and a place moves only if the
-    data moves it, never because a fresh start found another optimum.
+    ``change`` is moved, or entered or left for a place that has a segment in only one set. The
+    refit starts from the previous centres, so each segment keeps its number and a place moves only
+    if the data moves it, never because a fresh start found another optimum.
     """
     fitted = fit_segments(previous)
     old = _segment_of_each(previous, fitted, "old")

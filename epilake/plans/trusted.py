@@ -6,7 +6,6 @@ Values are typed but otherwise taken as given: nothing is deduplicated or repair
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epilake.functions.dates import parse_date

@@ -59,7 +59,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(*sources: DataFrame) -> Iterator[list[DataFrame]]:
-    """Complete copies of ``sources`` for the length of a block, which starts only if all were read."""
+    """Complete copies of ``sources`` for one block, which starts only if all could be read."""
     spark = sources[0].sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/epilake")
     copies = [partial(_store, df, f"{folder.path}/{number}") for number, df in enumerate(sources)]

@@ -65,7 +65,11 @@ class VersionedTable:
         return is_new
 
     def append(
-        self, source: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], sequence: int = 0
+        self,
+        source: str,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        sequence: int = 0,
     ) -> bool:
         """Like ``update``, but add ``rows`` without rewriting the table. Readers apply ``merge``.
 
@@ -94,7 +98,8 @@ class VersionedTable:
         folder = files.OwnFolder(self.spark, f"{self.path}/v{current.number + 1:010d}")
         rows.write.parquet(folder.path)
         parts = [*kept, (folder.path.rpartition("/")[2], size)]
-        version = _Version(current.number + 1, rows.schema.jsonValue(), current.applied | applied, parts)
+        schema = rows.schema.jsonValue()
+        version = _Version(current.number + 1, schema, current.applied | applied, parts)
         files.create_json(self.spark, f"{folder.path}/{_RECORD}", asdict(version))
 
         self._written[parts[-1][0]] = folder

@@ -71,7 +71,8 @@ def append_first_arrivals(cases: DataFrame, target: str, checkpoint: str) -> Dat
         .drop("partition")
         .dropDuplicates()
     )
-    return distinct.writeStream.format("parquet").options(path=target, checkpointLocation=checkpoint)
+    writer = distinct.writeStream.format("parquet")
+    return writer.options(path=target, checkpointLocation=checkpoint)
 
 
 def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:

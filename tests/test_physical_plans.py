@@ -101,7 +101,7 @@ def test_the_rollup_reads_only_the_columns_it_needs(spark, plan_of, small_dir):
         (rate_regression, [RATE, *FEATURES], ["total_cases", "population", *FEATURES]),
     ],
 )
-def test_aggregates_reduce_and_filter_before_joining(spark, plan_of, odd_dir, build, having, pushed):
+def test_aggregates_reduce_and_filter_first(spark, plan_of, odd_dir, build, having, pushed):
     inputs = Inputs(spark, odd_dir)
     reduced = build(inputs.places(*having))
     _, below_join = re.split("SortMergeJoin|ShuffledHashJoin", plan_of(reduced))

@@ -76,7 +76,7 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert inferred == "struct<a:int,b:double,c:date,d:string>"
 
 
-def test_a_large_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, configure, tmp_path):
+def test_one_large_file_can_be_read_by_many_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     path = tmp_path / "download.csv"
     path.write_text("location,total_cases\n" + "".join(f'"A, {n}",{n}\n' for n in range(1000)))
@@ -184,12 +184,13 @@ def test_decimal_columns_are_extracted_as_the_declared_numbers(spark, tmp_path,
 
 
 def test_an_extract_that_fails_midway_leaves_the_zone_untouched(spark, tmp_path, database_table):
-    fill(database_table, frame(spark, COUNTRIES, [country(f"{n}", population=n) for n in range(99)]))
+    rows = [country(f"Place {n}", population=n) for n in range(99)]
+    fill(database_table, frame(spark, COUNTRIES, rows))
     extract_countries(spark, database_table, str(tmp_path))
     before = {path: path.read_bytes() for path in tmp_path.glob("*/*")}
     failing = '(SELECT "location", 1 / ("population" - 70) AS "n" FROM country_data) failing'
     with pytest.raises(Py4JJavaError, match="divide by zero"):
-        extract_countries(spark, replace(database_table, name=failing, connections=1), str(tmp_path))
+        extract_countries(spark, replace(database_table, name=failing, connections=1), tmp_path)
     assert {path: path.read_bytes() for path in tmp_path.glob("*/*")} == before
 
 

@@ -163,7 +163,8 @@ def test_copies_are_suppressed_even_if_two_batches_get_the_same_time(spark, tmp_
     with pytest.raises(StreamingQueryException):
         run()
     logs, time = checkpoint / "offsets", re.compile(r'"batchTimestampMs":\d+')
-    (logs / "1").write_text(time.sub(time.search((logs / "0").read_text())[0], (logs / "1").read_text()))
+    first_time = time.search((logs / "0").read_text())[0]
+    (logs / "1").write_text(time.sub(first_time, (logs / "1").read_text()))
     (logs / ".1.crc").unlink()
     (folder / "copy.parquet").write_bytes(first.read_bytes())
     run()

@@ -32,7 +32,8 @@ def indexed(location, index, continent="Velmora"):
 def test_import_outcomes(run):
     names = {9: "New", 2: "New", 3: "New ", 4: "Held", 5: "Held", 6: "held", 7: "", 8: None}
     lines = [line(number, name) for number, name in names.items()]
-    result = run(countries.country_import_outcomes, country_import=lines, country_data=[country("Held")])
+    held = [country("Held")]
+    result = run(countries.country_import_outcomes, country_import=lines, country_data=held)
     assert sorted(tuples(result)) == [
         (2, "New", "new", 2),
         (3, "New ", "new", 3),
@@ -98,11 +99,13 @@ def test_copies_of_reports(run):
     ]
     result = run(raw.raw_deduplicate, covid_data=rows).toArrow().to_pylist()
     found = {(row["location"], row["fetched_at"] - FIRST_FETCH, row["copies"]) for row in result}
-    assert found == {("A", timedelta(hours=2), 2), ("A", timedelta(0), 1), (None, timedelta(hours=1), 2)}
+    hour = timedelta(hours=1)
+    assert found == {("A", 2 * hour, 2), ("A", 0 * hour, 1), (None, hour, 2)}
 
 
 def test_a_lag_of_seven_days_is_on_time_and_one_of_eight_is_late(run):
-    dates = ["2024/03/1", "2024/02/23", "2024/02/22", "2024/03/2", "2024/3/1", "2023/02/29", "", None]
+    dates = ["2024/03/1", "2024/02/23", "2024/02/22", "2024/03/2"]
+    dates += ["2024/3/1", "2023/02/29", "", None]
     rows = [case("A", date=text) for text in dates] + [case("A", date="2024/03/1", hours=-12.001)]
     march = date(2024, 3, 1)
     assert sorted(tuples(run(quality.report_date_audit, covid_data=rows))) == [
@@ -124,7 +127,8 @@ def test_the_row_funnel(run):
     ]
     rows = [case("Valid", -1), case("Valid", None), case("Unlisted"), case(None, None)]
     rows += [case(name) for name in ("Empty", "Zero GDP", "Zero GDP", "No index")]
-    assert run(quality.report_row_funnel, covid_data=rows, country_data=listed).first().asDict() == {
+    funnel = run(quality.report_row_funnel, covid_data=rows, country_data=listed)
+    assert funnel.first().asDict() == {
         "total_rows": 8,
         "matched_rows": 6,
         "with_continent": 4,

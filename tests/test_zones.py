@@ -293,7 +293,8 @@ class TestBackfill:
 
     def test_no_reader_sees_rows_twice(self, spark, monkeypatch, lake, cases, countries, enlarged):
         trusted.write_joined(trusted.joined_rows(cases, countries), lake.trusted)
-        monkeypatch.setattr(backfill, "write_parquet", lambda *_: trusted.read_joined(spark, lake.trusted))
+        read_midway = partial(trusted.read_joined, spark, lake.trusted)
+        monkeypatch.setattr(backfill, "write_parquet", lambda *_: read_midway())
         with pytest.raises(RuntimeError, match="backfill"):
             backfill.backfill_countries(spark, lake.trusted, enlarged)
         with pytest.raises(RuntimeError, match="backfill"):
