@@ -1,4 +1,4 @@
-"""Best-fit-decreasing bin packing (Ding and others, "Fewer Truncations Improve Language Modeling")."""
+"""Best-fit-decreasing packing (Ding et al., "Fewer Truncations Improve Language Modeling")."""
 
 import numpy as np
 

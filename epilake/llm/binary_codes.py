@@ -29,7 +29,8 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, seed: int) -> "Quantiser":
         """A quantiser around the mean of some unit vectors."""
         bits = math.ceil(sample.shape[1] / _CODE_WORD_BITS) * _CODE_WORD_BITS
-        axes, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, sample.shape[1])))
+        directions = np.random.default_rng(seed).normal(size=(bits, sample.shape[1]))
+        axes, triangle = np.linalg.qr(directions)
         rotation = (axes * np.sign(np.diag(triangle))).T
         return cls(sample.mean(axis=0), rotation.astype(np.float32))
 
@@ -41,9 +42,11 @@ class Quantiser:
         """Each vector's packed code, and its factors: the estimate's scale, offset and spread."""
         rotated = self.rotate(units)
         squares, sums = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
-        scale, bits = np.divide(squares, sums, np.zeros_like(sums), where=sums > 0), rotated.shape[1]
+        scale = np.divide(squares, sums, out=np.zeros_like(sums), where=sums > 0)
+        bits = rotated.shape[1]
         spread = np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1))
-        return np.packbits(rotated > 0, axis=1), np.column_stack([scale, self._offset(units), spread])
+        factors = np.column_stack([scale, self._offset(units), spread])
+        return np.packbits(rotated > 0, axis=1), factors
 
     def estimate(
         self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray, confidence: float = 0
@@ -105,7 +108,7 @@ class CellIndex:
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """The rows as doubles, each scaled by a power of two so that no square overflows or vanishes."""
+    """The rows as doubles, scaled by powers of two so that no square overflows or vanishes."""
     exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
     return np.ldexp(vectors.astype(np.float64), -exponents)
 

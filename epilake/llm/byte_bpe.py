@@ -37,7 +37,8 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text, none of which is null."""
         data, bounds = raw_bytes(texts)
-        return map_distinct_fragments(data, bounds, _starts_word(data, bounds)[1:], self._encode_words)
+        cuts = _starts_word(data, bounds)[1:]
+        return map_distinct_fragments(data, bounds, cuts, self._encode_words)
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, none of which is ``end_id``."""

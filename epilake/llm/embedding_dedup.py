@@ -30,10 +30,11 @@ _VALUES_AT_A_TIME = 1 << 17
 class SearchSettings:
     """How widely and how surely neighbours are sought.
 
-    The index is fitted on a sample of at most ``sample_values`` components, picked by hash, and then
-    holds every vector. Cells have about ``cell_rows`` vectors, and so many are probed that ``recall``
-    of the pairs right at the threshold meet; closer pairs meet more surely. A pair is recomputed if
-    its estimate is within ``confidence`` error spreads. A tile's side has about ``block_rows``.
+    The index is fitted on a sample of at most ``sample_values`` components, picked by hash, and
+    then holds every vector. Cells have about ``cell_rows`` vectors, and so many are probed that
+    ``recall`` of the pairs right at the threshold meet; closer pairs meet more surely. A pair is
+    recomputed if its estimate is within ``confidence`` error spreads. A tile's side has about
+    ``block_rows``.
     """
 
     recall: float = 0.99
@@ -50,8 +51,8 @@ def embedding_groups(
     """Per row: ``vec_id``, ``n_links``, ``component_id``, and whether it is ``kept``.
 
     Rows link if their cosine, in double precision, is ``threshold`` or more; no other pair ever
-    does. ``n_links`` counts the rows linked directly, ``component_id`` is the smallest id that can be
-    reached, and the row with that id is kept.
+    does. ``n_links`` counts the rows linked directly, ``component_id`` is the smallest id that can
+    be reached, and the row with that id is kept.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing.
     Shorter vectors count as filled with zeros. Repeated rows link with each other and get the same
@@ -63,7 +64,9 @@ def embedding_groups(
     has_direction = is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     hashes = F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     rows = vectors.select(
-        F.col("vec_id").cast("long"), "embedding", F.when(has_direction, hashes).alias("fingerprint")
+        F.col("vec_id").cast("long"),
+        "embedding",
+        F.when(has_direction, hashes).alias("fingerprint"),
     )
     distinct = materialize(
         rows.where(F.isnotnull("fingerprint"))
@@ -115,7 +118,7 @@ def _neighbours(distinct: DataFrame, threshold: float, settings: SearchSettings)
 
 @dataclass(frozen=True)
 class _Matcher:
-    """The work of the tasks. A tile's left rows are visitors, and its right rows live in the cell."""
+    """The work of the tasks. A tile's left rows visit its cell, and its right rows live there."""
 
     quantiser: Quantiser
     index: CellIndex
@@ -164,7 +167,8 @@ class _Matcher:
         visitors, residents = tile.filter(is_left), tile.filter(~is_left)
         codes = raw_bytes(visitors["code"].combine_chunks())[0].reshape(len(visitors), -1)
         units = unit_rows(self._vectors(residents))
-        highest = self.quantiser.estimate(codes, as_matrix(visitors["factors"]), units, self.confidence)
+        factors = as_matrix(visitors["factors"])
+        highest = self.quantiser.estimate(codes, factors, units, self.confidence)
         is_other = visitors["node"].to_numpy()[:, None] != residents["node"].to_numpy()
         return visitors, residents, is_other & (highest >= self.threshold - _ROUNDING)
 

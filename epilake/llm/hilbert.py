@@ -43,7 +43,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 
 def _move(dimensions: int, entry: int, axis: int, corner: int) -> tuple[int, int]:
-    """When a curve that runs from ``entry`` along ``axis`` visits ``corner``, and its pose there."""
+    """When a curve from ``entry`` along ``axis`` visits ``corner``, and its pose there."""
     turn = (axis + 1) % dimensions
     order = [entry ^ _rotate(_gray(step), turn, dimensions) for step in range(1 << dimensions)]
     visit = order.index(corner)

@@ -69,7 +69,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``rare_counts`` holds the ``count`` of each ``token`` outside the vocabulary."""
+    """A trained model. ``rare_counts`` has the ``count`` of each ``token`` that isn't frequent."""
 
     train_tokens: int
     distinct_tokens: int
@@ -103,7 +103,9 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings()
+) -> LanguageModel:
     """Learn from the whole text of every row; repeated rows count as often as they occur.
 
     Neither partitioning nor reruns change the model. Trained on an empty table, it knows only the
@@ -116,14 +118,16 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
 
     is_frequent = (F.col("count") >= total / settings.max_frequent) | (F.col("token") == _END)
     vocabulary = _vocabulary(counts.where(is_frequent).toArrow(), settings.symbols)
-    network = Network.untrained(vocabulary.symbols, settings.context, settings.dimensions, settings.seed)
+    shape = (vocabulary.symbols, settings.context, settings.dimensions)
+    network = Network.untrained(*shape, settings.seed)
     if total:
         shards = _training_shards(docs, vocabulary, total, settings)
         for number in range(settings.rounds):
             part = shards.where(F.col("shard") % settings.rounds == number)
             network = _averaged_round(network, part, settings.learning_rate / (number + 1))
 
-    own = (vocabulary.counts[: vocabulary.symbols - 1] + _SMOOTHING) / _smoothed_total(total, distinct)
+    own_counts = vocabulary.counts[: vocabulary.symbols - 1]
+    own = (own_counts + _SMOOTHING) / _smoothed_total(total, distinct)
     normalised = Normalised(network, np.append(own, 1 - own.sum()), settings.classes)
     return LanguageModel(total, distinct, vocabulary, counts.where(~is_frequent), normalised)
 
@@ -166,7 +170,8 @@ def _training_shards(
     shards = settings.rounds * math.ceil(total / settings.rounds / settings.shard_tokens)
     key = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     symbols = sliced_udf(packed_symbols, "binary")(text_or_empty())
-    return materialize(docs.select(key, F.pmod(key, shards), symbols).toDF("key", "shard", "symbols"))
+    keyed = docs.select(key, F.pmod(key, shards), symbols)
+    return materialize(keyed.toDF("key", "shard", "symbols"))
 
 
 def _averaged_round(network: Network, shards: DataFrame, rate: float) -> Network:
@@ -207,4 +212,5 @@ def _text_measures(vocabulary: Vocabulary, network: Normalised):
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return sliced_udf(measure, "n_tokens long, known long, lift double, gain double, rare array<long>")
+    schema = "n_tokens long, known long, lift double, gain double, rare array<long>"
+    return sliced_udf(measure, schema)

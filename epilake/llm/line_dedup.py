@@ -99,7 +99,8 @@ def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
         "document", F.posexplode(lines(F.col("text"))).alias("line", "content")
     )
     stripped = F.btrim("content", F.lit(WHITESPACE))
-    keyed = numbered.where(F.length(stripped) >= min_length).withColumn("key", lower_ascii(stripped))
+    long_enough = numbered.where(F.length(stripped) >= min_length)
+    keyed = long_enough.withColumn("key", lower_ascii(stripped))
     return keyed.select(
         F.xxhash64("key").alias("hash"),
         F.xxhash64(F.lit(1), "key").alias("second_hash"),

@@ -32,7 +32,8 @@ class Contexts:
         """Contexts that never reach back across ``offsets``, where the texts start."""
         padded = np.insert(symbols, np.repeat(offsets[:-1], width), BOUNDARY)
         starts = offsets[:-1] + width * np.arange(len(offsets) - 1)
-        return cls(sliding_window_view(padded, width + 1), concatenated_ranges(starts, np.diff(offsets)))
+        rows = concatenated_ranges(starts, np.diff(offsets))
+        return cls(sliding_window_view(padded, width + 1), rows)
 
     def batch(self, start: int) -> tuple[np.ndarray, np.ndarray]:
         """The contexts and the symbols of a batch of rows."""
@@ -64,7 +65,8 @@ class Network:
         cuts = np.cumsum([self.symbols * self.dimensions, self.width * self.dimensions**2])
         inputs, mixing, outputs = np.split(flat, cuts)
         by_symbol = (self.symbols, -1)
-        return inputs.reshape(by_symbol), mixing.reshape(-1, self.dimensions), outputs.reshape(by_symbol)
+        mixing = mixing.reshape(-1, self.dimensions)
+        return inputs.reshape(by_symbol), mixing, outputs.reshape(by_symbol)
 
     def trained(self, contexts: Contexts, rate: float, seed: int) -> np.ndarray:
         """The weights after one shuffled pass of Adagrad over the contrastive loss.

@@ -147,7 +147,7 @@ def _capped_targets(sources: DataFrame, share: float, max_epochs: float) -> Data
 
 
 def _with_cuts(budgets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add each source's ``cut``: the key at which its ``rest`` is spent, and what that key gives."""
+    """Add each source's ``cut``: the key at which its ``rest`` is spent, and what that gives."""
     prefixes = running_totals(sizes, ["key"], ["size"], group=["source"])
     prefixes = prefixes.withColumnRenamed("source", "cut_source")
     same_source = F.col("source").eqNullSafe(F.col("cut_source"))

@@ -64,7 +64,7 @@ class Packer:
         return texts.toDF("doc_id", "text").mapInArrow(self._pack_partition, PACKED)
 
     def write(self, docs: DataFrame, path: str) -> DataFrame:
-        """Store the packed table as Parquet in the new folder ``path``, and return it from there."""
+        """Store the packed table as Parquet in the new folder ``path``, and read it from there."""
         self.pack(docs).write.option("parquet.enable.dictionary", False).parquet(path)
         return docs.sparkSession.read.schema(PACKED).parquet(path)
 

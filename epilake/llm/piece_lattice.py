@@ -18,9 +18,10 @@ from epilake.llm.batches import concatenated_ranges, run_starts
 class Lattice:
     """A vocabulary, with its rule for choosing among the edges that end at one position.
 
-    ``letters`` has a row of code points for each piece, of which the first ``lengths`` count; pieces
-    that never match text have length 0. With ``may_follow``, an edge is taken if it may follow the
-    piece before it, which is true of exactly one. Otherwise the highest sum of ``scores`` wins.
+    ``letters`` has a row of code points for each piece, of which the first ``lengths`` count;
+    pieces that never match text have length 0. With ``may_follow``, an edge is taken if it may
+    follow the piece before it, which is true of exactly one. Otherwise the highest sum of
+    ``scores`` wins.
     """
 
     letters: np.ndarray
@@ -60,7 +61,7 @@ class Lattice:
         return np.append(starts, gaps), np.append(pieces, np.full(len(gaps), self.unknown))
 
     def _occurrence_ranges(self, text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-        """Where the suffixes that start with each piece begin and end, narrowed letter by letter."""
+        """The range of suffixes that start with each piece, narrowed letter by letter."""
         padded = np.append(text, np.full(self.letters.shape[1], -1))
         ranges = np.stack([np.zeros_like(self.lengths), np.where(self.lengths, len(text), 0)])
         for depth, letters in enumerate(self.letters.T):
@@ -87,7 +88,8 @@ class Lattice:
         for edges in np.split(order, np.flatnonzero(run_starts(reach[order]))[1:]):
             start, end, piece = starts[edges], ends[edges], pieces[edges]
             if self.may_follow:
-                taken = self.may_follow(np.where(is_inside[start], last[start], self.unknown), piece)
+                before = np.where(is_inside[start], last[start], self.unknown)
+                taken = self.may_follow(before, piece)
             else:
                 total = np.where(is_inside[start], totals[start], 0) + self.scores[piece]
                 best_first = np.lexsort((start, -total, end))
@@ -98,7 +100,7 @@ class Lattice:
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of ``text`` sorted by at least the next ``depth`` symbols, by prefix doubling."""
+    """The positions of ``text`` sorted by the next ``depth`` symbols or more: prefix doubling."""
     ranks, span = np.cumsum(np.bincount(text) > 0)[text], 1
     while span < depth:
         # Ranks are made consecutive again only when a pair of them would overflow.

@@ -17,7 +17,7 @@ _MEMO_BITS = 20
 
 
 class Merges:
-    """How each piece comes about: its first and last symbol at each step, and the merge due next."""
+    """How each piece comes about: its first and last symbol at each step, and the merge due."""
 
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray):
         shape = (len(scores), max(map(len, ids)))

@@ -113,7 +113,8 @@ class PieceCodec:
         ids, ends = self._lattice.segment(text)
 
         is_piece = text[ends - 1] != _SEPARATOR
-        ids, byte_ends = ids[is_piece], np.insert(letter_offsets[1:], word_ends, 0)[ends[is_piece] - 1]
+        letter_ends = np.insert(letter_offsets[1:], word_ends, 0)
+        ids, byte_ends = ids[is_piece], letter_ends[ends[is_piece] - 1]
         if len(self._byte_ids):
             is_unknown = ids == self._lattice.unknown
             counts = np.where(is_unknown, np.diff(byte_ends, prepend=0), 1)
@@ -126,10 +127,10 @@ class PieceCodec:
 def encode_documents(docs: DataFrame, codec: PieceCodec, verify: bool = False) -> DataFrame:
     """Add the piece ``ids`` of each row's whole text, without a shuffle.
 
-    With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text. It
-    doesn't where the model's normalisation changes it, or where it holds the model's own sign for a
-    space, U+2581. Null and empty texts have no ids. Every row stays, repeated or not, and columns
-    that already have the new names are replaced.
+    With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text.
+    It doesn't where the model's normalisation changes it, or where it holds the model's own sign
+    for a space, U+2581. Null and empty texts have no ids. Every row stays, repeated or not, and
+    columns that already have the new names are replaced.
     """
     if not verify:
         encode = sliced_udf(codec.encode, "array<int>", _SLICE_BYTES)
@@ -162,7 +163,8 @@ def _lattice(reader: SentencePieceProcessor, ids: dict[str, int]) -> Lattice:
     if _is_unigram(reader):
         return Lattice(letters, lengths, scores, reader.unk_id(), None)
     merges = Merges(ids, scores)
-    return Lattice(letters, lengths * merges.is_reachable, scores, reader.unk_id(), merges.may_follow)
+    lengths[~merges.is_reachable] = 0
+    return Lattice(letters, lengths, scores, reader.unk_id(), merges.may_follow)
 
 
 def _is_unigram(reader: SentencePieceProcessor) -> bool:
@@ -186,7 +188,8 @@ def _free_byte_pairs(ids: dict[str, int]) -> np.ndarray:
 def _without_repeats(lists: pa.Array, unknown: int) -> pa.Array:
     """The lists with one ``unknown`` for each run of them."""
     ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-    repeats = np.setdiff1d(np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1, offsets)
+    after_unknown = np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1
+    repeats = np.setdiff1d(after_unknown, offsets)
     return list_array(np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets))
 
 

@@ -24,7 +24,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Feature weights, and the least strength that is accepted. Without weights, all strengths are 0."""
+    """Feature weights, and the least accepted strength. Without weights, all strengths are 0."""
 
     weights: tuple[float, ...] = ()
     threshold: float = -math.inf
@@ -55,8 +55,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_pairs: int = 50_000
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
     The ranking is fitted on at most ``max_pairs`` pairs of a good and a bad document. The threshold
-    uses no sample: it is the quantile of all labelled documents' strengths at the share of them that
-    is bad.
+    uses no sample: it is the quantile of all labelled documents' strengths at the share of them
+    that is bad.
 
     Labels that are null, contradict each other or match no document are ignored, and so are
     documents with a null id. Every row with a labelled id bears its label. Unless both classes

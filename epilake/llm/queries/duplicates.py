@@ -34,7 +34,7 @@ NEAR_DUPLICATE_TEXTS_SQL = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
     ) AS shingle
     FROM split WHERE len(words) > 0
 ),

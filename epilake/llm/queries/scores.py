@@ -22,7 +22,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality from 0 to 1, and whether that reaches the cutoff."""
     score = standard_classifier(spark, data_dir).score(QUALITY_CUTOFF)
     held_out = fold(FOLDS) == QUALITY_FOLD
-    scored = documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    docs = documents(spark, data_dir)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
 
 

@@ -11,9 +11,10 @@ from epilake.runtime import new_work_folder
 
 
 def verified_piece_ids(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, its piece ``ids`` and their number, and whether they decode to its text."""
+    """Each row's ``doc_id``, its piece ``ids``, their number, and if they decode to its text."""
     encoded = encode_documents(docs.select("doc_id", "text"), PieceCodec.load(), verify=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from epilake.llm.words import scramble
 _SLICE_BYTES = 4 << 20
 _SHINGLES_PER_BUCKET = 1 << 21
 _SUMMARY = (
-    "fingerprint binary, n_shingles long, slots array<struct<slot: long, band: int, may_share: int>>"
+    "fingerprint binary, n_shingles long, "
+    "slots array<struct<slot: long, band: int, may_share: int>>"
 )
 _SLOT = pa.struct({"slot": pa.int64(), "band": pa.int32(), "may_share": pa.int32()})
 _ARROW_SUMMARY = pa.struct(

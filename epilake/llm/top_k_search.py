@@ -50,7 +50,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    elements = [df.select("embedding").schema[0].dataType.elementType for df in (queries, candidates)]
+    elements = [df.schema["embedding"].dataType.elementType for df in (queries, candidates)]
     number = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
     stored = materialize(_with_length(candidates, number))
     tiers = stored.groupBy("tier").agg(F.max("length"), F.max(F.size("embedding"))).collect()
@@ -66,7 +66,8 @@ def top_inner_products(
     reach = F.col("length") * (1 + _SLACK)
     promising = F.filter(ceilings, lambda tier: reach * tier["length"] >= F.col("floor"))["tier"]
     visitors = floored.withColumns({"tier": F.explode(promising), "is_left": F.lit(True)})
-    rows = visitors.unionByName(stored.withColumn("is_left", F.lit(False)), allowMissingColumns=True)
+    residents = stored.withColumn("is_left", F.lit(False))
+    rows = visitors.unionByName(residents, allowMissingColumns=True)
 
     def search(tile: pa.Table) -> pa.Table:
         is_query, ids = tile["is_left"].to_numpy(), tile["vec_id"].to_numpy()
@@ -114,7 +115,8 @@ def scan(
             if not len(rows):
                 break
             needed = floors[rows] - _SLACK * query_lengths[rows] * lengths[block[0]]
-            in_rows, in_block = np.nonzero(reduced_queries[rows] @ reduced[block].T >= needed[:, None])
+            upper_bounds = reduced_queries[rows] @ reduced[block].T
+            in_rows, in_block = np.nonzero(upper_bounds >= needed[:, None])
             query, found = rows[in_rows], block[in_block]
             scores = _exact_scores(queries, query, candidates, found)
             counts = (scores >= floors[query]) & (query_ids[query] != ids[found])
@@ -174,7 +176,7 @@ def _exact_scores(
     """The inner products of the paired rows, in the vectors' own type."""
     parts = len(query) * queries.shape[1] // _VALUES_AT_A_TIME + 1
     pairs = zip(np.array_split(query, parts), np.array_split(found, parts))
-    return np.concatenate([_row_products(queries[left], candidates[right]) for left, right in pairs])
+    return np.concatenate([_row_products(queries[q], candidates[c]) for q, c in pairs])
 
 
 def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -183,7 +185,8 @@ def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     if left.dtype.kind == "f":
         return rounded
     limits, wrapped = np.iinfo(np.int64), np.einsum("ij,ij->i", left, right)
-    return np.select([rounded >= limits.max, rounded <= limits.min], [limits.max, limits.min], wrapped)
+    overflows = [rounded >= limits.max, rounded <= limits.min]
+    return np.select(overflows, [limits.max, limits.min], wrapped)
 
 
 def _keep_best(hits: Hits, ids: np.ndarray, k: int, floors: np.ndarray) -> Hits:

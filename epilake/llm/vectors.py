@@ -41,6 +41,6 @@ def fit_centres(
         parts = np.array_split(points, len(points) * len(centres) // (1 << 22) + 1)
         nearest = np.concatenate([closeness(part, centres).argmax(axis=1) for part in parts])
         totals = np.bincount(nearest, weights, len(centres))
-        sums = np.stack([np.bincount(nearest, weights * axis, len(centres)) for axis in points.T], 1)
+        sums = np.array([np.bincount(nearest, weights * axis, len(centres)) for axis in points.T]).T
         centres[totals > 0] = sums[totals > 0] / totals[totals > 0, None]
     return centres

@@ -16,7 +16,7 @@ from epilake.llm.packing import Packer
 from epilake.llm.tokenizer_files import read_tokenizer_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
-from tests.rows import tuples
+from tests.rows import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, library
 
 def test_a_hand_worked_pool(spark):
     packer = Packer(ByteBpe({bytes([byte]): byte for byte in range(256)}), length=6)
-    docs = spark.createDataFrame(enumerate(["a", "bbb", "cccccccc", ""]), "doc_id long, text string")
+    docs = frame(spark, "doc_id long, text string", list(enumerate(["a", "bbb", "cccccccc", ""])))
     packed = packer.pack(docs.coalesce(1)).toArrow().combine_chunks()
     spelled = [
         "".join("." if token == 256 else chr(token) for token in row)

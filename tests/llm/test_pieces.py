@@ -38,7 +38,8 @@ def unigram_model(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + kind)
+        numbers = b"\x15" + struct.pack("<f", score) + b"\x18" + kind
+        return field(1, field(1, text.encode()) + numbers)
 
     normal = (piece(text, score, b"\x01") for text, score in scores.items())
     return piece("<unk>", 0, b"\x02") + b"".join(normal)

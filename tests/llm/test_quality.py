@@ -62,7 +62,8 @@ def test_a_ranking_is_learned_from_preferences_alone(spark, docs):
     pairs = [tuple(sorted(pair, key=lengths.__getitem__)) for pair in drawn] + [(None, 1), (1, -1)]
     ranking = fit_ranking(docs, frame(spark, "winner long, loser long", pairs))
     strengths = dict(tuples(docs.select("doc_id", ranking.strength())))
-    unseen = [sorted(chance.sample(range(300, 600), 2), key=lengths.__getitem__) for _ in range(500)]
+    drawn = (chance.sample(range(300, 600), 2) for _ in range(500))
+    unseen = [sorted(pair, key=lengths.__getitem__) for pair in drawn]
     assert np.mean([strengths[short] > strengths[long] for short, long in unseen]) > 0.95
 
 
@@ -73,7 +74,9 @@ def test_pairs_are_bounded_and_always_set_good_above_bad(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("share", "cut"), [(0, -math.inf), (0.25, 49.5), (0.8, 99.5), (1, math.inf)])
+@pytest.mark.parametrize(
+    ("share", "cut"), [(0, -math.inf), (0.25, 49.5), (0.8, 99.5), (1, math.inf)]
+)
 def test_the_quantile_is_exact_and_never_parts_ties(spark, share, cut):
     values = spark.range(201).select(F.expr("if(id < 200, double(least(id, 100)), NULL) AS x"))
     assert quantile_cut(values, "x", share) == cut

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from epilake.llm.queries import duplicates, layout, neighbours, scores, tokens
+from epilake.llm.queries.duplicates import NEAR_DUPLICATE_TEXTS_SQL, REPEATED_LINES_SQL
+from epilake.llm.queries.neighbours import BEST_INNER_PRODUCTS_SQL
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import words_of
 
@@ -28,9 +30,9 @@ def folds_of(ids):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(duplicates.repeated_lines, duplicates.REPEATED_LINES_SQL, id="lines"),
-        pytest.param(duplicates.near_duplicate_texts, duplicates.NEAR_DUPLICATE_TEXTS_SQL, id="texts"),
-        pytest.param(neighbours.best_inner_products, neighbours.BEST_INNER_PRODUCTS_SQL, id="search"),
+        pytest.param(duplicates.repeated_lines, REPEATED_LINES_SQL, id="lines"),
+        pytest.param(duplicates.near_duplicate_texts, NEAR_DUPLICATE_TEXTS_SQL, id="texts"),
+        pytest.param(neighbours.best_inner_products, BEST_INNER_PRODUCTS_SQL, id="search"),
     ],
 )
 def test_the_result_matches_its_sql(spark, medium_dir, query, sql):
@@ -39,7 +41,8 @@ def test_the_result_matches_its_sql(spark, medium_dir, query, sql):
             database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql).to_arrow_table()
     actual = query(spark, medium_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))
 
 
