@@ -1,25 +1,25 @@
-"""Group documents whose word shingles overlap, exactly, by universe partitioning.
+"""Group documents whose word shingles overlap, exactly, by universe partitioning (`segments`).
 
 1. Equal sets collapse into one, however many copies there are.
-2. A census of segments (`segment_census`) settles every set whose probes would all cost nothing.
-3. Each remaining set is verified against the first holders of a few of its segments. That joins most
-   of a group of near copies with work in proportion to its size.
-4. The remaining sets' segments and one-deletion neighbourhoods are indexed. Each set takes the
-   cheapest allocation of probes that can't miss a partner (see `segments`), where only sets of other
-   groups cost anything, and is verified against all it finds.
-
-Verification runs in bounded tiles and returns spanning links, so no step lists a group's pairs.
+2. A census settles every set that has enough segments of its own (`segment_census`).
+3. Each other set picks its segments with the shortest inverted lists, just so many that any partner
+   must pick one of them too. Sets that pick the same list *meet*.
+4. Where many sets are near copies, each is first verified against one of them. That joins most of
+   the group with work in proportion to its size, and its members need not be compared again.
+5. Meetings are cut into bounded tiles. Each indexes segments and their one-deletion neighbourhoods,
+   allocates every set's probes by cost and verifies the candidates (`segment_index`).
+
+Tiles return only spanning links, so no step lists the pairs of a group.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.batches import raw_bytes, sliced_batches, sliced_udf
+from epilake.llm.batches import list_array, offsets_of, raw_bytes, sliced_batches, sliced_udf
 from epilake.llm.columns import document_key, spare_name, text_or_empty
 from epilake.llm.components import (
     LINKS,
@@ -30,15 +30,14 @@ from epilake.llm.components import (
 )
 from epilake.llm.joins import BLOCKS, lookup_side, tiles
 from epilake.llm.segment_census import set_summary, shared_segments
+from epilake.llm.segment_index import merge_similar
 from epilake.llm.segments import Partitioning, shingle_sets
 from epilake.runtime import materialize
 
-_FIRST_PROBES = 3
 # One side of a tile holds about this many shingles or this many sets, whichever comes first.
 _BLOCK_SHINGLES, _BLOCK_SETS = 400_000, 1000
-# A group's label is its size class above its smallest node. A set probes only for higher labels.
-_CLASS_SHIFT = 56
-_ENTRIES = "signature long, is_whole boolean, node long, label long, band int, segment int, skip int"
+# From this many sets with one anchor on, they are verified against it before they meet.
+_LARGE_FAMILY = 100
 
 
 def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -48,9 +47,9 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     make one shingle. Two documents link if their Jaccard similarity is ``threshold`` or more. No
     link is missed. Shingles are compared by 64-bit hashes, and texts of any length are read whole.
 
-    Null and blank texts have no shingles and link with nothing. Repeated rows and rows that share an
-    id each get their own row. A row with a null id links like any other, and ``component_id`` is null
-    only if the whole group has none. Other columns are ignored; an empty table gives no rows.
+    Null and blank texts have no shingles and link with nothing. Repeated rows and rows that share
+    an id each get their own row. A row with a null id links like any other, and ``component_id`` is
+    null only if the whole group has none. Other columns are ignored; an empty table gives no rows.
     """
     grouped = _grouped_rows(docs, Partitioning.for_threshold(threshold), width)
     return grouped.select(
@@ -63,7 +62,7 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """One row, with all its columns, of each group of `jaccard_groups`: that with the smallest id.
 
-    A null id comes last, and hashes decide between rows with equal ids. All rows without words stay.
+    A null id comes last, and hashes decide between rows with equal ids. Rows without words stay.
     """
     grouped = _grouped_rows(docs, Partitioning.for_threshold(threshold), width)
     keys = grouped.where(F.col("n_shingles") > 0).groupBy("document", "leader").count()
@@ -97,27 +96,28 @@ def _grouped_rows(docs: DataFrame, partitioning: Partitioning, width: int) -> Da
     )
 
     unsettled = materialize(_unsettled_sets(docs, sets, partitioning, width))
-    verified = partial(_verified_links, unsettled, partitioning)
-    groups = connected_components(verified(_first_meetings(unsettled, partitioning)))
-    further = verified(_allocated_meetings(_index_entries(unsettled, groups, partitioning)))
+    picks = materialize(_picks(_index_entries(unsettled, partitioning)))
+    groups = connected_components(_links(_family_meetings(picks), unsettled, partitioning))
+    further = _links(_list_meetings(picks, groups), unsettled, partitioning)
     groups = connected_components(groups.union(further))
 
-    leaders = materialize(with_smallest(sets.select("node", "fingerprint", "first"), groups, "first"))
+    leaders = with_smallest(sets.select("node", "fingerprint", "first"), groups, "first")
+    joined = rows.join(materialize(leaders), "fingerprint", "left")
     leader = F.coalesce("first.document", "document").alias("leader")
-    return rows.join(leaders, "fingerprint", "left").select("document", "n_shingles", leader)
+    return joined.select("document", "n_shingles", leader)
 
 
 def _unsettled_sets(
     docs: DataFrame, sets: DataFrame, partitioning: Partitioning, width: int
 ) -> DataFrame:
-    """The sets that may have a partner: ``node``, ``n_shingles``, ``shingles``, and in which ``bands``."""
+    """The ``node``, ``n_shingles`` and ``shingles`` of sets that may have partners in ``bands``."""
     total = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     slots = sets.select("node", "n_shingles", "first.document", F.inline("slots"))
     wanted = materialize(
         slots.join(shared_segments(docs, partitioning, width, total), "slot", "left")
         .where(F.zeroifnull("shared") > F.col("may_share"))
         .groupBy("node", "n_shingles", "document")
-        .agg(F.collect_list("band").alias("bands"))
+        .agg(F.collect_list(F.struct("band", "may_share")).alias("bands"))
     )
 
     def packed_sets(texts: pa.Array) -> pa.Array:
@@ -129,170 +129,91 @@ def _unsettled_sets(
     return found.select("node", "n_shingles", "bands", shingles.alias("shingles"))
 
 
-def _first_meetings(unsettled: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Meetings of each set with the first holder of each of its first few segments."""
+def _index_entries(unsettled: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """The ``signature`` of each occupied segment of each ``node`` in each ``band``.
 
-    def first_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, signatures = [], []
-            for row, shingles, band in _sets_by_band(batch):
-                first = partitioning.occupied_signatures(shingles, band)[:_FIRST_PROBES]
-                signatures += first.view(np.int64).tolist()
-                rows += [row] * len(first)
-            yield pa.record_batch({"signature": signatures, "node": batch["node"].take(rows)})
+    Two partners may have no such segment in common only if both have too few. Sets like that, which
+    are rare, also get one signature that stands for their band.
+    """
 
-    held = materialize(unsettled.mapInArrow(first_segments, "signature long, node long"))
-    heads = materialize(held.groupBy("signature").agg(F.min("node").alias("head")))
-    visits = held.join(heads, "signature").where(F.col("node") != F.col("head"))
-    ends = visits.select("head", F.explode(F.array("node", "head")).alias("node"))
-    is_left = F.col("node") != F.col("head")
-    return ends.withColumns({"size_class": F.lit(0), "is_left": is_left})
+    def signatures_of(packed: bytes, band: int, may_share: int) -> np.ndarray:
+        occupied = partitioning.occupied_signatures(np.frombuffer(packed, np.uint64), band)
+        return (np.append(occupied, np.uint64(band)) if may_share < 0 else occupied).view(np.int64)
 
+    def with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, "shingles"):
+            columns = (batch[name].to_pylist() for name in ("shingles", "band", "may_share"))
+            found = list(map(signatures_of, *columns))
+            lists = list_array(np.concatenate(found), offsets_of(list(map(len, found))))
+            yield batch.drop_columns("shingles").append_column("signature", lists)
 
-def _index_entries(unsettled: DataFrame, groups: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """A row for each whole segment of each set, and for each segment with one shingle deleted.
+    slots = unsettled.select("shingles", "node", F.inline("bands"))
+    schema = "node long, band int, may_share int, signature array<long>"
+    return slots.mapInArrow(with_signatures, schema).withColumn("signature", F.explode("signature"))
 
-    A segment offers two probes, each of which accounts for one difference. ``skip`` is how many of
-    a set's probes in the ``band`` it can do without.
-    """
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches, "shingles"):
-            parts = []
-            for row, shingles, band in _sets_by_band(batch):
-                whole, segments = partitioning.signatures(shingles, band)
-                signatures = np.concatenate([whole, whole[segments] - shingles]).view(np.int64)
-                is_whole = np.arange(len(signatures)) < len(whole)
-                segments = np.concatenate([np.arange(len(whole)), segments])
-                skip = 2 * len(whole) - partitioning.max_differences(len(shingles), band) - 1
-                parts.append(np.broadcast_arrays(signatures, is_whole, row, band, segments, skip))
-            signatures, is_whole, rows, *numbers = map(np.concatenate, zip(*parts))
-            columns = [signatures, is_whole, batch["node"].take(rows), batch["label"].take(rows)]
-            columns += [values.astype(np.int32) for values in numbers]
-            yield pa.record_batch(columns, [field.split()[0] for field in _ENTRIES.split(",")])
-
-    members = materialize(with_component(unsettled.select("node"), groups))
-    sizes = materialize(members.groupBy("component").count())
-    label = F.shiftleft(F.floor(F.log2("count")), _CLASS_SHIFT) + F.col("component")
-    labels = materialize(members.join(sizes, "component").select("node", label.alias("label")))
-    return unsettled.join(lookup_side(labels), "node").mapInArrow(entries, _ENTRIES)
-
-
-def _allocated_meetings(entries: DataFrame) -> DataFrame:
-    """Meetings of each set with the sets of higher label on the lists that it has to probe."""
-    probes = materialize(_cheapest_probes(entries, materialize(_contested_lists(entries))))
-    probed = probes.groupBy("signature", "is_whole", "head", "size_class").agg(
-        F.min("label").alias("lowest_prober")
+def _picks(entries: DataFrame) -> DataFrame:
+    """Per ``node`` and ``band``: the ``heads``, or first sets, of the lists that it picks.
+
+    A set passes over its ``may_share`` longest lists. Partners differ in too few segments for
+    either to pass over the shortest list that they share. Its ``anchor`` heads most of its lists.
+    """
+    lists = entries.groupBy("signature").agg(
+        F.count("*").alias("length"), F.min("node").alias("head")
     )
-    listed = entries.join(lookup_side(materialize(probed)), ["signature", "is_whole"])
-    found = listed.where(F.col("label") > F.col("lowest_prober"))
-    columns = ["head", "size_class", "node"]
-    return probes.select(*columns, F.lit(True).alias("is_left")).union(
-        found.select(*columns, F.lit(False))
+    listed = entries.join(materialize(lists.where(F.col("length") > 1)), "signature")
+    longest_first = Window.partitionBy("node", "band").orderBy(F.desc("length"), "signature")
+    is_picked = F.row_number().over(longest_first) > F.col("may_share")
+    return (
+        listed.withColumn("picked", F.when(is_picked, F.col("head")))
+        .groupBy("node", "band")
+        .agg(F.collect_set("picked").alias("heads"), F.mode("head").alias("anchor"))
     )
 
 
-def _contested_lists(entries: DataFrame) -> DataFrame:
-    """For each signature that could bring two groups together, its two inverted ``lists``."""
-
-    def inverted_list(is_whole: bool) -> Column:
-        listed = F.col("is_whole") == is_whole
-        return F.struct(
-            F.lit(is_whole).alias("is_whole"),
-            F.count_if(listed).alias("length"),
-            F.min(F.when(listed, F.col("node"))).alias("head"),
-            F.max(F.when(listed, F.col("label"))).alias("top_label"),
-        )
-
-    contested = F.bool_or("is_whole") & (F.min("label") < F.max("label"))
-    lists = F.when(contested, F.array(inverted_list(True), inverted_list(False)))
-    return entries.groupBy("signature").agg(lists.alias("lists")).where(F.isnotnull("lists"))
+def _family_meetings(picks: DataFrame) -> DataFrame:
+    """Meetings in which the many sets with one anchor are compared with that alone."""
+    sizes = picks.groupBy("anchor").count()
+    large = materialize(sizes.where(F.col("count") >= _LARGE_FAMILY))
+    members = picks.join(lookup_side(large), "anchor").select(
+        F.col("anchor").alias("meeting"), F.explode(F.array("node", "anchor")).alias("node")
+    )
+    roles = {"component": F.col("node"), "is_left": F.col("node") != F.col("meeting")}
+    return members.distinct().withColumns(roles)
 
 
-def _cheapest_probes(entries: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists that each set reads once it has skipped its dearest probes.
+def _list_meetings(picks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings in which all sets are compared, except those of the largest group with each other.
 
-    A segment's first probe reads the sets with the same segment. Its second reads those with one
-    shingle more or less, and counts only with the first: if it is cheaper, both cost their mean.
+    Lists whose heads have the same anchor share a meeting, so a set travels once for all of them.
     """
-    both_whole = F.col("is_whole") & F.col("list.is_whole")
-    reads = (
-        entries.join(lookup_side(lists), "signature")
-        .withColumn("list", F.explode("lists"))
-        .where(F.col("is_whole") | F.col("list.is_whole"))
-        .where(F.col("list.top_label") > F.col("label"))
-        .withColumn("level", F.when(both_whole, 1).otherwise(2))
-    )
-    read = F.struct("signature", "list.is_whole", "list.head")
-    segments = reads.groupBy("node", "band", "segment", "label", "skip").agg(
-        *(
-            F.struct(
-                F.sum(F.when(F.col("level") == level, F.col("list.length")).otherwise(0)).alias("cost"),
-                F.collect_list(F.when(F.col("level") == level, read)).alias("reads"),
-            ).alias(name)
-            for level, name in ((1, "first"), (2, "second"))
-        )
-    )
-    mean = (F.col("first.cost") + F.col("second.cost")) / 2
-    offers = F.stack(
-        F.lit(2),
-        *(F.lit(1), F.least("first.cost", mean), "first.reads"),
-        *(F.lit(2), F.greatest("second.cost", mean), "second.reads"),
-    )
-    dearest_first = Window.partitionBy("node", "band").orderBy(
-        F.desc("cost"), "segment", F.desc("level")
-    )
-    size_class = F.shiftright("label", _CLASS_SHIFT).alias("size_class")
-    return (
-        segments.select("*", offers.alias("level", "cost", "reads"))
-        .where(F.col("cost") > 0)
-        .withColumn("place", F.row_number().over(dearest_first))
-        .where(F.col("place") > F.col("skip"))
-        .select("node", "label", size_class, F.inline("reads"))
+    anchors = picks.select("node", "band", "anchor").toDF("head", "band", "meeting")
+    picked = picks.select("node", "band", F.explode("heads").alias("head"))
+    present = picked.join(anchors, ["head", "band"]).select("meeting", "node").distinct()
+    members = materialize(with_component(present, groups))
+    contested = materialize(
+        members.groupBy("meeting", "component")
+        .count()
+        .groupBy("meeting")
+        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
+    sides = F.array_distinct(F.array(F.lit(False), F.col("component") != F.col("largest")))
+    joined = members.join(lookup_side(contested), "meeting")
+    return joined.select("meeting", "node", "component", F.explode(sides).alias("is_left"))
 
 
-def _verified_links(
-    unsettled: DataFrame, partitioning: Partitioning, meetings: DataFrame
-) -> DataFrame:
-    """Links that span all similar pairs of a left and a right set of one meeting.
-
-    Lists with the same ``head`` share a meeting, so a set travels once for all of them. Probers of
-    different ``size_class`` meet apart, so a large group is never compared with itself.
-    """
-    key = ["head", "size_class"]
-    sized = materialize(meetings.distinct().join(unsettled.select("node", "n_shingles"), "node"))
+def _links(meetings: DataFrame, unsettled: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Links that join the components of all similar pairs of a meeting's left and right sets."""
+    sized = materialize(meetings.join(unsettled.select("node", "n_shingles"), "node"))
     load = F.least(F.col("n_shingles") / _BLOCK_SHINGLES + 1 / _BLOCK_SETS, F.lit(1))
-    tiled = tiles(sized, key, F.col("node"), load).join(unsettled.select("node", "shingles"), "node")
-
-    def verify(tile: pa.Table) -> pa.Table:
-        pairs = tile["node"].to_numpy()[_similar_rows(tile, partitioning)]
-        return pa.table(list(spanning_links(*pairs)), ["node", "other"])
-
-    return tiled.groupBy(*key, *BLOCKS).applyInArrow(verify, LINKS)
-
-
-def _similar_rows(tile: pa.Table, partitioning: Partitioning) -> np.ndarray:
-    """The similar pairs of a tile's rows that lie on different sides, as two rows of numbers."""
-    data, bounds = raw_bytes(tile["shingles"].combine_chunks())
-    shingles = pa.array(data.view(np.uint64)).dictionary_encode()
-    sets = np.split(shingles.indices.to_numpy().astype(np.intp), bounds[1:-1] // 8)
-    sizes, is_left = np.diff(bounds) // 8, tile["is_left"].to_numpy()
-    few, many = sorted((np.flatnonzero(is_left), np.flatnonzero(~is_left)), key=len)
-    others, starts = np.concatenate([sets[row] for row in many]), np.cumsum(sizes[many]) - sizes[many]
-
-    pairs, held = [], np.zeros(len(shingles.dictionary), bool)
-    for row in few:
-        held[sets[row]] = True
-        common = np.add.reduceat(held[others], starts, dtype=np.int64)
-        held[sets[row]] = False
-        similar = many[partitioning.are_similar(common, sizes[row] + sizes[many] - common)]
-        pairs.append(np.broadcast_arrays(row, similar))
-    return np.concatenate(pairs, axis=1)
-
-
-def _sets_by_band(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, int]]:
-    """The row number and shingles of each unsettled set, once with each of its bands."""
-    for row, (packed, bands) in enumerate(zip(batch["shingles"], batch["bands"].to_pylist())):
-        for band in bands:
-            yield row, np.frombuffer(packed.as_buffer(), np.uint64), band
+    seats = materialize(tiles(sized, ["meeting"], F.col("node"), load))
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        data, bounds = raw_bytes(tile["shingles"].combine_chunks())
+        is_left, before = tile["is_left"].to_numpy(), tile["component"].to_numpy()
+        after = merge_similar(data.view(np.uint64), bounds // 8, is_left, before, partitioning)
+        return pa.table(list(spanning_links(before, after)), ["node", "other"])
+
+    seated = unsettled.select("node", "shingles").join(lookup_side(seats), "node")
+    return seated.groupBy("meeting", *BLOCKS).applyInArrow(join_tile, LINKS)

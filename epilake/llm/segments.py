@@ -60,7 +60,7 @@ class Partitioning:
         return intersections * self.union >= unions * self.common
 
     def bands(self, size: int) -> range:
-        """The bands in which a set of ``size`` is compared: its own, and those of smaller partners."""
+        """The bands in which a set of ``size`` is compared: its own and its smaller partners'."""
         smallest = -(-size * self.common // self.union)
         return range((smallest - 1).bit_length(), (size - 1).bit_length() + 1 if size else 0)
 
@@ -70,9 +70,9 @@ class Partitioning:
         return (size + largest) * (self.union - self.common) // (self.union + self.common)
 
     def segment_count(self, band: int) -> int:
-        """A quarter more segments than needed, so that a set can pass over its commonest ones."""
+        """More segments than are needed, so that a set can pass over its commonest ones."""
         needed = self.max_differences(1 << band, band) + 1
-        return needed + needed // 4 + 2
+        return needed + max(needed // 4 + 2, 16)
 
     def segments(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """The segment of each shingle. Segments are ranges of hashes, so they come out sorted."""
