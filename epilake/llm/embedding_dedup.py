@@ -18,6 +18,7 @@ from epilake.llm.batches import binary_array, list_array, raw_bytes, sliced_batc
 from epilake.llm.binary_codes import CellIndex, Quantiser, rescaled, unit_rows
 from epilake.llm.components import connected_components, spanning_links, with_smallest
 from epilake.llm.joins import BLOCKS, tiles
+from epilake.llm.sampling import hash_sample
 from epilake.llm.vectors import as_matrix, is_finite
 from epilake.runtime import materialize
 
@@ -94,7 +95,7 @@ def _neighbours(distinct: DataFrame, threshold: float, settings: SearchSettings)
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return distinct.select("node", F.col("node").alias("other"), F.col("copies").alias("links"))
-    sampled = distinct.orderBy("fingerprint").limit(settings.sample_values // width + 1)
+    sampled = hash_sample(distinct, F.col("fingerprint")[0], settings.sample_values // width + 1)
     sample = unit_rows(as_matrix(sampled.select("embedding").toArrow()[0], width))
     quantiser = Quantiser.fit(sample, settings.seed)
     index = CellIndex.fit(sample, quantiser, count / settings.cell_rows, threshold, settings.recall)

@@ -50,6 +50,8 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     Null and blank texts have no shingles and link with nothing. Repeated rows and rows that share
     an id each get their own row. A row with a null id links like any other, and ``component_id`` is
     null only if the whole group has none. Other columns are ignored; an empty table gives no rows.
+
+    ``docs`` is read three times and must give the same rows in the same order, as stored tables do.
     """
     grouped = _grouped_rows(docs, Partitioning.for_threshold(threshold), width)
     return grouped.select(

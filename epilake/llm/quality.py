@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epilake.llm.batches import list_array, sliced_udf
 from epilake.llm.columns import text_or_empty
 from epilake.llm.ranges import running_totals
+from epilake.llm.sampling import hash_sample
 from epilake.llm.text_features import text_features
 from epilake.runtime import materialize
 
@@ -87,7 +88,7 @@ def preference_pairs(labels: DataFrame, max_pairs: int, rivals: int = 5) -> Data
 
     def picked(quality: int) -> np.ndarray:
         ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long"))
-        sample = ids.orderBy(F.xxhash64("doc_id")).limit(max(max_pairs // rivals, 1))
+        sample = hash_sample(ids, F.xxhash64("doc_id"), max(max_pairs // rivals, 1))
         return sample.toArrow()[0].to_numpy()
 
     classes, random = (picked(1), picked(0)), np.random.default_rng(0)
@@ -106,7 +107,7 @@ def fit_ranking(
     collected. Pairs with an unknown or null id are ignored. Of rows that share an id, one stands
     for it.
     """
-    sample = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    sample = hash_sample(pairs.select("winner", "loser"), F.xxhash64("winner", "loser"), max_pairs)
     sample = materialize(sample)
     wanted = sample.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     features = sliced_udf(_feature_lists, "array<float>")(text_or_empty())

@@ -6,20 +6,22 @@ into the first coordinates; by Cauchy-Schwarz the rest adds at most the product
 lengths. Only pairs that pass both bounds are multiplied out (Teflioudi, Gemulla and Mykytiuk,
 "LEMP", 2015; Li, Chan, Yiu and Mamoulis, "FEXIPRO", 2017).
 
-The longest candidates first give every query a floor. It then travels only to the tiers of length
-that could beat that floor, where blocks of queries meet blocks of candidates.
+A block of the longest candidates first gives every query a floor. It then travels only to the
+tiers of length that could beat that floor, where blocks of queries meet blocks of candidates.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from epilake.llm.batches import concatenated_ranges, sliced_batches
+from epilake.functions.literals import nested_literal
+from epilake.llm.batches import concatenated_ranges, offsets_of, sliced_batches
 from epilake.llm.joins import BLOCKS, tiles
+from epilake.llm.sampling import hash_sample
 from epilake.llm.vectors import as_matrix, is_finite
 from epilake.runtime import materialize
 
@@ -53,16 +55,14 @@ def top_inner_products(
     elements = [df.schema["embedding"].dataType.elementType for df in (queries, candidates)]
     number = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
     stored = materialize(_with_length(candidates, number))
-    tiers = stored.groupBy("tier").agg(F.max("length"), F.max(F.size("embedding"))).collect()
-    block_rows = max(block_values // max([1, *(width for _, _, width in tiers)]), k)
+    described = ["max(length) AS length", "max(size(embedding)) AS width", "count(*) AS rows"]
+    tiers = sorted(stored.groupBy("tier").agg(*map(F.expr, described)).collect(), reverse=True)
+    block_rows = max(block_values // max([1, *(each.width for each in tiers)]), k)
 
     asking = _with_length(queries, number).drop("tier").distinct()
-    longest = stored.orderBy(F.desc("length"), "vec_id").limit(block_rows).toArrow()
-    floored = materialize(_with_floor(asking, longest, k))
-    ceilings = F.arrays_zip(
-        F.lit([tier for tier, _, _ in tiers]).cast("array<long>").alias("tier"),
-        F.lit([length for _, length, _ in tiers]).cast("array<double>").alias("length"),
-    )
+    floored = materialize(_with_floor(asking, _first_block(stored, tiers, block_rows), k))
+    listed = [{"tier": each.tier, "length": each.length} for each in tiers]
+    ceilings = nested_literal(listed, "array<struct<tier: long, length: double>>")
     reach = F.col("length") * (1 + _SLACK)
     promising = F.filter(ceilings, lambda tier: reach * tier["length"] >= F.col("floor"))["tier"]
     visitors = floored.withColumns({"tier": F.explode(promising), "is_left": F.lit(True)})
@@ -138,6 +138,14 @@ def _with_length(vectors: DataFrame, number: str) -> DataFrame:
     return usable.withColumn("length", length).withColumn("tier", tier)
 
 
+def _first_block(candidates: DataFrame, tiers: list[Row], rows: int) -> pa.Table:
+    """At most ``rows`` candidates from as few of the descending ``tiers`` as hold so many."""
+    above = offsets_of([each.rows for each in tiers])
+    top = [each.tier for each, longer in zip(tiers, above) if longer < rows]
+    longest = candidates.where(F.col("tier").isin(top))
+    return hash_sample(longest, F.xxhash64("vec_id", "embedding"), rows).toArrow()
+
+
 def _with_floor(queries: DataFrame, longest: pa.Table, k: int) -> DataFrame:
     """Add each query's ``floor``: its k-th best score among the ``longest`` candidates."""
 
