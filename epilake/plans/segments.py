@@ -15,7 +15,9 @@ from epilake.operators.columns import complete_cases, first_present, valid_featu
 from epilake.operators.joins import balanced_join
 from epilake.operators.kmeans import ClusterModel
 from epilake.operators.lloyd import SCALED
+from epilake.operators.neighbours import nearest_neighbours
 from epilake.operators.scaling import WEIGHT, as_points, fit_scaling
+from epilake.plans.history import latest_reports
 from epilake.plans.trusted import RATED_ROWS, joined_places, prepare_cases
 from epilake.runtime import cut_lineage
 from epilake.schemas import DEATH_RATE, FEATURE_BY_LABEL, FEATURES, RATE
@@ -118,6 +120,23 @@ def segments_per_continent(places: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_peers(cases: DataFrame, countries: DataFrame, peers: int = 5) -> DataFrame:
+    """Each valid place's latest case rate beside those of the places most like it in features."""
+    places = valid_places(cases, countries)
+    latest = latest_reports(complete_cases(cases, ["total_cases"]))
+    scaled = places.withColumns(dict(zip(FEATURES, fit_scaling(places, FEATURES).columns())))
+    current = scaled.join(latest, "location").withColumn(RATE, rate("total_cases", "population"))
+    points = cut_lineage(current.select("location", RATE, *FEATURES))
+    return nearest_neighbours(points, FEATURES, "location", peers).selectExpr(
+        "location",
+        "rank AS peer_rank",
+        "neighbour.location AS peer",
+        "distance",
+        RATE,
+        f"neighbour.{RATE} AS peer_{RATE}",
+    )
+
+
 def segment_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Fit the previous places, refit on the current ones, and list those whose segment changed.
 

@@ -38,6 +38,11 @@ class Inputs:
         """The country table."""
         return self._read("country_data", COUNTRIES)
 
+    @cached_property
+    def revised_countries(self) -> DataFrame:
+        """The whole country table after the next release of the statistics."""
+        return self._read("country_refresh", COUNTRIES)
+
     @cached_property
     def country_lines(self) -> DataFrame:
         """An indicator file that waits to be loaded."""

@@ -108,6 +108,21 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_drift_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations whose segment changes with the next download and the revised indicators."""
+    inputs = Inputs(spark, data_dir)
+    return segments.segment_drift(
+        segments.valid_places(inputs.cases, inputs.countries),
+        segments.valid_places(inputs.download, inputs.revised_countries),
+    )
+
+
+def peer_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid location's case rate beside those of the five places most like it."""
+    inputs = Inputs(spark, data_dir)
+    return segments.compare_with_peers(inputs.cases, inputs.countries)
+
+
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return segments.valid_places(inputs.cases, inputs.countries)

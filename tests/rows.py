@@ -19,6 +19,7 @@ _SCHEMAS = {
     "covid_refresh": CASES,
     "covid_csv_lines": ARCHIVE_LINES,
     "country_data": COUNTRIES,
+    "country_refresh": COUNTRIES,
     "country_import": COUNTRY_LINES,
 }
 
@@ -65,7 +66,7 @@ def tuples(df: DataFrame) -> list[tuple]:
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
-    """Write all five input tables, empty unless ``rows`` has them, in several files each."""
+    """Write all six input tables, empty unless ``rows`` has them, in several files each."""
     for name, schema in _SCHEMAS.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3):
