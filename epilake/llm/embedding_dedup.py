@@ -24,7 +24,9 @@ from epilake.runtime import materialize
 
 # More than single precision can lose in an estimate.
 _ROUNDING = 1e-4
-_VALUES_AT_A_TIME = 1 << 17
+# Codes are small, so a block holds many more of them, and a cell's vectors seldom travel twice.
+_CODES_PER_VECTOR = 32
+_VALUES_AT_A_TIME, _CODES_AT_A_TIME = 1 << 17, 2048
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class SearchSettings:
     then holds every vector. Cells have about ``cell_rows`` vectors, and so many are probed that
     ``recall`` of the pairs right at the threshold meet; closer pairs meet more surely. A pair is
     recomputed if its estimate is within ``confidence`` error spreads. A tile's side has about
-    ``block_rows``.
+    ``block_rows`` vectors.
     """
 
     recall: float = 0.99
@@ -106,7 +108,8 @@ def _neighbours(distinct: DataFrame, threshold: float, settings: SearchSettings)
     coded = materialize(plain.mapInArrow(matcher.encode, f"{plain.schema.toDDL()}, {added}"))
 
     def per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        tiled = tiles(rows, ["cell"], F.col("node"), F.lit(1 / settings.block_rows))
+        size = F.when(F.isnull("embedding"), 1 / _CODES_PER_VECTOR).otherwise(1)
+        tiled = tiles(rows, ["cell"], F.col("node"), size / settings.block_rows)
         return tiled.groupBy("cell", *BLOCKS).applyInArrow(lambda tile: work(tile), schema)
 
     visitors = coded.select("node", "code", "factors", F.explode("cells").alias("cell"))
@@ -143,16 +146,22 @@ class _Matcher:
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows that are part of a pair which the codes can't rule out."""
-        visitors, residents, undecided = self._undecided(tile)
-        rows = [visitors.filter(undecided.any(axis=1)), residents.filter(undecided.any(axis=0))]
+        visitors, residents = _sides(tile)
+        rows, is_wanted = [], np.zeros(len(residents), bool)
+        for start in range(0, len(visitors), _CODES_AT_A_TIME):
+            some = visitors.slice(start, _CODES_AT_A_TIME)
+            undecided = self._undecided(some, residents)
+            rows.append(some.filter(undecided.any(axis=1)))
+            is_wanted |= undecided.any(axis=0)
+        rows.append(residents.filter(is_wanted))
         return pa.concat_tables(rows).select(["cell", "node", "is_left"])
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Recompute the undecided pairs, and give each linked row its count and its group."""
-        visitors, residents, undecided = self._undecided(tile)
+        visitors, residents = _sides(tile)
         left, right = rescaled(self._vectors(visitors)), rescaled(self._vectors(residents))
         lengths = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-        linked = undecided & _counted_here(visitors, residents)
+        linked = self._undecided(visitors, residents) & _counted_here(visitors, residents)
         linked &= left @ right.T / lengths >= self.threshold
 
         visitor, resident = visitors["node"].to_numpy(), residents["node"].to_numpy()
@@ -163,20 +172,23 @@ class _Matcher:
         others = np.array([group_of.get(node, node) for node in nodes])
         return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
-    def _undecided(self, tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
-        is_left = tile["is_left"].to_numpy()
-        visitors, residents = tile.filter(is_left), tile.filter(~is_left)
+    def _undecided(self, visitors: pa.Table, residents: pa.Table) -> np.ndarray:
         codes = raw_bytes(visitors["code"].combine_chunks())[0].reshape(len(visitors), -1)
         units = unit_rows(self._vectors(residents))
         factors = as_matrix(visitors["factors"])
         highest = self.quantiser.estimate(codes, factors, units, self.confidence)
         is_other = visitors["node"].to_numpy()[:, None] != residents["node"].to_numpy()
-        return visitors, residents, is_other & (highest >= self.threshold - _ROUNDING)
+        return is_other & (highest >= self.threshold - _ROUNDING)
 
     def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return as_matrix(rows["embedding"], len(self.quantiser.mean))
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_left = tile["is_left"].to_numpy()
+    return tile.filter(is_left), tile.filter(~is_left)
+
+
 def _counted_here(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
     """Two vectors that probe each other's homes meet twice; the smaller node's visit counts."""
     homes, visitor_home = np.unique(as_matrix(visitors["cells"])[:, 0], return_inverse=True)
