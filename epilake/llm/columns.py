@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.literals import nested_literal
+
 # The characters that separate words. In Spark's regular expressions they are exactly ``\s``.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -66,8 +68,8 @@ def step_function(steps: Sequence[tuple[object, int]], value: Column) -> Column:
     """
     if not steps:
         return F.lit(0)
-    starts = F.lit([start for start, _ in steps])
-    levels = F.lit([0, *(level for _, level in steps)])
+    starts = _constant_array([start for start, _ in steps])
+    levels = nested_literal([0, *(level for _, level in steps)], "array<int>")
     strides = F.lit([1 << bit for bit in reversed(range(len(steps).bit_length()))])
 
     def steps_reached(sought: Column) -> Column:
@@ -78,3 +80,9 @@ def step_function(steps: Sequence[tuple[object, int]], value: Column) -> Column:
         return F.aggregate(strides, F.lit(0), advance)
 
     return F.get(levels, once(value, steps_reached))
+
+
+def _constant_array(values: list) -> Column:
+    """Whole numbers, of which there may be very many, reach Spark as one value and not singly."""
+    is_whole = all(type(value) is int for value in values)
+    return nested_literal(values, "array<long>") if is_whole else F.lit(values)

@@ -2,10 +2,11 @@
 
 Each dimension is quantised by rank, the cells are ordered by the curve, and the curve is cut into
 runs of equal weight. Planning reads a few small columns and yields only cell bounds and cut points,
-so the texts are shuffled once, by ranges of the curve. A shard may consist of many files: no task
-has to write a whole one. Everything runs in the JVM.
+so the texts are shuffled once. A shard consists of as many equal files as it takes to give every
+shuffle partition one, so no task has to write a whole shard. Everything runs in the JVM.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -91,9 +92,13 @@ def write_shards(
     file: its ``shard``, ``file``, ``rows`` and ``first_slot``, and the ``lowest`` and ``highest``
     value of each dimension. An empty table gives a readable dataset without rows.
     """
-    assigned = assign_shards(docs, dimensions, shards, bits, weight)
-    ranged = assigned.repartitionByRange("curve_position")
-    ranged.sortWithinPartitions("shard", "curve_position").write.parquet(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs_per_shard = math.ceil(tasks / max(shards, 1))
+    runs = assign_shards(docs, dimensions, shards * runs_per_shard, bits, weight)
+    assigned = runs.repartitionById(shards * runs_per_shard, "shard").withColumn(
+        "shard", F.floor(F.col("shard") / runs_per_shard).cast("int")
+    )
+    assigned.sortWithinPartitions("shard", "curve_position").write.parquet(
         f"{path}/data", partitionBy="shard"
     )
     # Without rows Spark writes no file at all. An empty one preserves the columns and types.
