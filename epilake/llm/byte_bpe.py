@@ -13,6 +13,8 @@ from epilake.llm.tokenizer_files import read_tokenizer_file
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The public pattern by which such vocabularies cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher overflows its stack on a million spaces, so such a run is taken in stretches.
+_BOUNDED_PATTERN = PATTERN.replace(r"\s+(?!\S)", r"\s{1,65536}(?!\S)")
 # The first UTF-8 bytes of all white space outside ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -23,7 +25,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.end_id = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte_bpe", pat_str=_BOUNDED_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._token_bytes = np.zeros(self.end_id, np.int32)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))

@@ -2,7 +2,7 @@
 
 Line hashes are range-partitioned and sorted by document and position, so that the first row of each
 run of equal hashes names the document that keeps the line. The bounds include the document, which
-spreads a very common line over as many tasks as it needs. The verdicts come back as one small
+spreads a very common line over as many tasks as it needs. The outcome comes back as one small
 bitmap per document; no text takes part in the search. Everything runs in the JVM.
 
 A *keep bitmap* maps ``n`` to a 64-bit word whose bit ``i`` is set if line ``64 * n + i`` stays.

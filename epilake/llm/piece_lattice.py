@@ -8,6 +8,7 @@ text up to it. Positions that no edge crosses cut the text into runs, and all ru
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -83,15 +84,18 @@ class Lattice:
         reach = ends - run_start[starts]
         reach = reach.astype(np.min_scalar_type(reach.max()))
         order = np.argsort(reach, kind="stable")
+        levels = np.append(np.flatnonzero(run_starts(reach[order])), len(order))
+        # No edge ends at position 0, which therefore stands for the start of every run.
+        sources = np.where(is_inside[starts], starts, 0)
 
         last, totals = np.full(len(is_inside), self.unknown), np.zeros(len(is_inside))
-        for edges in np.split(order, np.flatnonzero(run_starts(reach[order]))[1:]):
-            start, end, piece = starts[edges], ends[edges], pieces[edges]
+        for first, stop in pairwise(levels):
+            edges = order[first:stop]
+            start, end, piece = sources[edges], ends[edges], pieces[edges]
             if self.may_follow:
-                before = np.where(is_inside[start], last[start], self.unknown)
-                taken = self.may_follow(before, piece)
+                taken = self.may_follow(last[start], piece)
             else:
-                total = np.where(is_inside[start], totals[start], 0) + self.scores[piece]
+                total = totals[start] + self.scores[piece]
                 best_first = np.lexsort((start, -total, end))
                 taken = best_first[run_starts(end[best_first])]
                 totals[end[taken]] = total[taken]

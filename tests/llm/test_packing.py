@@ -49,6 +49,12 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, library
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library.encode, texts))
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "a"])
+def test_a_run_of_over_a_million_characters_comes_back(tokenizer, unit):
+    text = f"start{unit * 1_200_000}end"
+    assert tokenizer.decode(tokenizer.encode(pa.array([text]))[0].as_py()) == text
+
+
 def test_a_hand_worked_pool(spark):
     packer = Packer(ByteBpe({bytes([byte]): byte for byte in range(256)}), length=6)
     docs = frame(spark, "doc_id long, text string", list(enumerate(["a", "bbb", "cccccccc", ""])))
