@@ -5,12 +5,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some thirty times the text, whatever size Spark's own batches have.
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few megabytes, unless it has a limit of its own.
+
+    By default a batch of texts is tens of megabytes, of which each task holds several copies
+    outside the JVM's heap, where Spark can't spill them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
@@ -22,6 +34,7 @@ def sliced_udf(
             for rows in bounded_slices(sizes_of(values), limit):
                 yield function(values[rows])
 
+    prefer_small_batches(SparkSession.active())
     # The mark only keeps Spark from copying the costly call into filters and join keys.
     return F.arrow_udf(apply, return_type).asNondeterministic()
 

@@ -25,6 +25,7 @@ from epilake.llm.batches import (
     concatenated_ranges,
     list_array,
     offsets_of,
+    prefer_small_batches,
     raw_bytes,
     sizes_of,
     sliced_batches,
@@ -42,7 +43,7 @@ PACKED = (
 
 @dataclass(frozen=True)
 class Packer:
-    """Packs into rows of ``length`` tokens, from pools of about ``pool_bytes`` of text."""
+    """Packs into rows of ``length`` tokens. A pool is an Arrow batch, or ``pool_bytes`` of one."""
 
     tokenizer: ByteBpe
     length: int = 2048
@@ -60,6 +61,7 @@ class Packer:
         ids and repeated rows all stay. Other columns are ignored, and an empty table gives no rows.
         Which documents share a row follows from the partitions of ``docs``.
         """
+        prefer_small_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
         return texts.toDF("doc_id", "text").mapInArrow(self._pack_partition, PACKED)
 
