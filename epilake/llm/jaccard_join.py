@@ -35,7 +35,7 @@ from epilake.llm.segments import Partitioning, shingle_sets
 from epilake.runtime import materialize
 
 # One side of a tile holds about this many shingles or this many sets, whichever comes first.
-_BLOCK_SHINGLES, _BLOCK_SETS = 400_000, 1000
+_BLOCK_SHINGLES, _BLOCK_SETS = 300_000, 700
 # From this many sets with one anchor on, they are verified against it before they meet.
 _LARGE_FAMILY = 100
 
@@ -218,4 +218,6 @@ def _links(meetings: DataFrame, unsettled: DataFrame, partitioning: Partitioning
         return pa.table(list(spanning_links(before, after)), ["node", "other"])
 
     seated = unsettled.select("node", "shingles").join(lookup_side(seats), "node")
-    return seated.groupBy("meeting", *BLOCKS).applyInArrow(join_tile, LINKS)
+    # Tiles differ widely in size. Ranges even out the tasks, where hashes could pile them up.
+    by_tile = seated.repartitionByRange("meeting", *BLOCKS).groupBy("meeting", *BLOCKS)
+    return by_tile.applyInArrow(join_tile, LINKS)
