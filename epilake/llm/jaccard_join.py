@@ -218,6 +218,7 @@ def _links(meetings: DataFrame, unsettled: DataFrame, partitioning: Partitioning
         return pa.table(list(spanning_links(before, after)), ["node", "other"])
 
     seated = unsettled.select("node", "shingles").join(lookup_side(seats), "node")
-    # Tiles differ widely in size. Ranges even out the tasks, where hashes could pile them up.
-    by_tile = seated.repartitionByRange("meeting", *BLOCKS).groupBy("meeting", *BLOCKS)
-    return by_tile.applyInArrow(join_tile, LINKS)
+    # Tiles differ widely in size. Ranges of a hash even out the tasks and scatter a large meeting.
+    tile = ["scatter", "meeting", *BLOCKS]
+    dealt = seated.withColumn("scatter", F.xxhash64(*tile[1:])).repartitionByRange(*tile)
+    return dealt.groupBy(*tile).applyInArrow(join_tile, LINKS)
