@@ -54,12 +54,15 @@ def top_inner_products(
         raise ValueError(f"k must be at least 1, not {k}")
     elements = [df.schema["embedding"].dataType.elementType for df in (queries, candidates)]
     number = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
-    stored = materialize(_with_length(candidates, number))
+    # A key of its own lets each repeat of a candidate go to another block.
+    own_key = F.monotonically_increasing_id()
+    stored = materialize(_with_length(candidates, number).withColumn("row_key", own_key))
     described = ["max(length) AS length", "max(size(embedding)) AS width", "count(*) AS rows"]
     tiers = sorted(stored.groupBy("tier").agg(*map(F.expr, described)).collect(), reverse=True)
     block_rows = max(block_values // max([1, *(each.width for each in tiers)]), k)
 
-    asking = _with_length(queries, number).drop("tier").distinct()
+    distinct = _with_length(queries, number).drop("tier").distinct()
+    asking = distinct.withColumn("row_key", F.xxhash64("vec_id", "embedding"))
     floored = materialize(_with_floor(asking, _first_block(stored, tiers, block_rows), k))
     listed = [{"tier": each.tier, "length": each.length} for each in tiers]
     ceilings = nested_literal(listed, "array<struct<tier: long, length: double>>")
@@ -75,17 +78,16 @@ def top_inner_products(
         query, found, scores = scan(
             vectors[is_query], ids[is_query], vectors[~is_query], ids[~is_query], k, floors
         )
-        hashes = tile["row_hash"].to_numpy()[is_query][query]
-        columns = [ids[is_query][query], hashes, ids[~is_query][found], scores]
-        return pa.table(columns, ["query_id", "row_hash", "vec_id", "score"])
+        keys = tile["row_key"].to_numpy()[is_query][query]
+        columns = [ids[is_query][query], keys, ids[~is_query][found], scores]
+        return pa.table(columns, ["query_id", "row_key", "vec_id", "score"])
 
-    keyed = rows.withColumn("row_hash", F.xxhash64("vec_id", "embedding"))
     hits = (
-        tiles(keyed, ["tier"], F.col("row_hash"), F.lit(1 / block_rows))
+        tiles(rows, ["tier"], F.col("row_key"), F.lit(1 / block_rows))
         .groupBy("tier", *BLOCKS)
-        .applyInArrow(search, f"query_id long, row_hash long, vec_id long, score {number}")
+        .applyInArrow(search, f"query_id long, row_key long, vec_id long, score {number}")
     )
-    best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id", "row_key").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -143,7 +145,7 @@ def _first_block(candidates: DataFrame, tiers: list[Row], rows: int) -> pa.Table
     above = offsets_of([each.rows for each in tiers])
     top = [each.tier for each, longer in zip(tiers, above) if longer < rows]
     longest = candidates.where(F.col("tier").isin(top))
-    return hash_sample(longest, F.xxhash64("vec_id", "embedding"), rows).toArrow()
+    return hash_sample(longest, F.xxhash64("row_key"), rows).toArrow()
 
 
 def _with_floor(queries: DataFrame, longest: pa.Table, k: int) -> DataFrame:
