@@ -47,3 +47,12 @@ def running_totals(
     totals = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts}
     summed = one_task_per_slice(opened).withColumns(totals)
     return summed.where(~F.col("opening")).drop("slice", "opening")
+
+
+def totals_among_copies(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """The `running_totals` of ``amount`` among rows that share a ``key`` and may come in any order.
+
+    Ranges never part rows that tie, so each row is first stored with a number of its own.
+    """
+    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    return running_totals(numbered, [amount, "number"], [amount], [key]).drop("number")
