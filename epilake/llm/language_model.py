@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from epilake.llm.batches import binary_array, list_array, raw_bytes, run_starts, sliced_udf
 from epilake.llm.columns import text_or_empty
+from epilake.llm.joins import lookup_side
 from epilake.llm.log_bilinear import Contexts, Network, Normalised
+from epilake.llm.ranges import totals_among_copies
 from epilake.llm.words import split_words
 from epilake.runtime import materialize
 
@@ -170,8 +172,20 @@ def _training_shards(
     shards = settings.rounds * math.ceil(total / settings.rounds / settings.shard_tokens)
     key = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     symbols = sliced_udf(packed_symbols, "binary")(text_or_empty())
-    keyed = docs.select(key, F.pmod(key, shards), symbols)
-    return materialize(keyed.toDF("key", "shard", "symbols"))
+    keyed = materialize(docs.select(key, symbols).toDF("key", "symbols"))
+    return _with_distinct_keys(keyed).withColumn("shard", F.pmod("key", shards))
+
+
+def _with_distinct_keys(keyed: DataFrame) -> DataFrame:
+    """Give each repeat of a row a ``key`` of its own, so that they don't all fill one shard."""
+    repeated = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return keyed
+    listed = lookup_side(repeated)
+    copies = keyed.join(listed, "key", "semi").withColumn("copies", F.lit(1))
+    counted = totals_among_copies(copies, "key", "copies")
+    rekeyed = counted.select(F.xxhash64("key", "copies_before").alias("key"), "symbols")
+    return keyed.join(listed, "key", "anti").union(materialize(rekeyed))
 
 
 def _averaged_round(network: Network, shards: DataFrame, rate: float) -> Network:

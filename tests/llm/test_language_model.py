@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from epilake.llm import language_model
 from epilake.llm.language_model import ModelSettings, train_language_model
 from epilake.llm.log_bilinear import Contexts
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words_of
+from tests.llm.corpus import ODD_ROWS, document, documents, numbered, prose, words_of
 from tests.rows import tuples
 
 SMALL = ModelSettings(symbols=40, classes=16, shard_tokens=10_000, max_frequent=500)
@@ -92,6 +93,20 @@ def test_partitioning_does_not_change_the_model(spark, training, model):
     assert_same_rows(tuples(again.score(docs)), tuples(model.score(docs)))
 
 
+def test_one_row_repeated_very_often_is_trained_on_in_many_shards(spark, training, monkeypatch):
+    sizes = []
+
+    def measuring(network, shards, rate):
+        sizes.extend(size for _, size in tuples(shards.groupBy("shard").count()))
+        return network
+
+    monkeypatch.setattr(language_model, "_averaged_round", measuring)
+    rows = [*numbered(training), *[document(None, training[0])] * 600]
+    train_language_model(documents(spark, rows), SMALL)
+    assert sum(sizes) == len(rows)
+    assert max(sizes) * len(tokens_of(training[0])) < 1.5 * SMALL.shard_tokens
+
+
 def test_odd_rows_are_learned_from_and_scored_one_by_one(odd_docs):
     scored = train_language_model(odd_docs, SMALL).score(odd_docs)
     expected = by_counting([text for _, text, *_ in ODD_ROWS], ODD_ROWS)
