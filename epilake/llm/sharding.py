@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epilake.functions.literals import nested_literal
 from epilake.llm.columns import spare_name, step_function, text_or_empty
 from epilake.llm.hilbert import hilbert_index
-from epilake.llm.ranges import running_totals
+from epilake.llm.ranges import running_totals, totals_among_copies
 from epilake.runtime import materialize
 
 # What a stored row takes besides its text.
@@ -61,21 +62,26 @@ def assign_shards(
     very long text outweighs several. Partitioning and reruns change nothing.
 
     Null lies in a dimension's first cell. Rows of one cell are ordered by a hash of id and text,
-    either of which may be null, and only rows equal in all of these are never parted.
+    either of which may be null. Rows equal in all of these are interchangeable: they share a
+    position, and fill as many consecutive shards as their weight takes.
     """
     if shards < 1 or bits * len(dimensions) > _MAX_CURVE_BITS:
         raise ValueError(f"Give at least one shard, and at most {_MAX_CURVE_BITS} bits in all")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     tie_break = F.xxhash64("doc_id", "text")
-    measured = docs.select(*dimensions, tie_break, stored_size() if weight is None else weight)
+    weight = stored_size() if weight is None else F.zeroifnull(weight)
+    measured = docs.select(*dimensions, tie_break, weight)
     points = materialize(measured.toDF(*axes, "tie_break", "weight"))
     rows, total_weight = points.agg(F.count("*"), F.sum("weight")).first()
 
     curve = Curve(_equal_count_cells(points, axes, rows, 1 << bits), bits)
     placed = points.select(curve.position(axes, F.col("tie_break")).alias("position"), "weight")
-    cuts = _equal_weight_runs(placed, total_weight, shards)
+    cuts, across_cuts = _equal_weight_runs(placed, total_weight, shards)
     positioned = docs.withColumn("curve_position", curve.position(dimensions, tie_break))
-    return positioned.withColumn("shard", step_function(cuts, F.col("curve_position")))
+    assigned = positioned.withColumn("shard", step_function(cuts, F.col("curve_position")))
+    if not across_cuts:
+        return assigned
+    return _part_copies(assigned, across_cuts, weight, total_weight, shards)
 
 
 def write_shards(
@@ -159,22 +165,52 @@ def _equal_count_cells(points: DataFrame, axes: list[str], rows: int, cells: int
         axis.alias("axis"), F.count("*").alias("rows")
     )
     ranked = running_totals(counts, axes, ["rows"], group=["axis"])
-    cell = _part_of_middle("rows", rows, cells).alias("cell")
+    cell = _part_at("rows", rows, cells).alias("cell")
     starts = ranked.groupBy("axis", cell).agg(*(F.min(name).alias(name) for name in axes))
     found = sorted(starts.collect(), key=lambda start: start.cell)
     return [[(row[name], row.cell) for row in found if row[name] is not None] for name in axes]
 
 
-def _equal_weight_runs(placed: DataFrame, total_weight: float | None, shards: int) -> Steps:
-    """The first position of each shard that gets rows."""
-    weights = placed.groupBy("position").agg(F.zeroifnull(F.sum("weight")).alias("weight"))
+def _equal_weight_runs(
+    placed: DataFrame, total_weight: float | None, shards: int
+) -> tuple[Steps, dict[int, float]]:
+    """The first position of each shard that gets rows, and the repeated rows that a cut parts.
+
+    Of those there is at most one position per cut, which maps to the weight before it.
+    """
+    weights = placed.groupBy("position").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("rows")
+    )
     along_curve = running_totals(weights, ["position"], ["weight"])
-    shard = _part_of_middle("weight", total_weight, shards).alias("shard")
-    starts = along_curve.groupBy(shard).agg(F.min("position").alias("start"))
-    return sorted((row.start, row.shard) for row in starts.collect())
+    first, middle, last = (_part_at("weight", total_weight, shards, at) for at in (0.0, 0.5, 1.0))
+    parted = F.when((F.col("rows") > 1) & (first != last), F.struct("position", "weight_before"))
+    runs = (
+        along_curve.groupBy(middle.alias("shard"))
+        .agg(F.min("position").alias("start"), F.collect_list(parted).alias("parted"))
+        .collect()
+    )
+    across_cuts = {position: float(before) for run in runs for position, before in run.parted}
+    return sorted((run.start, run.shard) for run in runs), across_cuts
+
+
+def _part_copies(
+    assigned: DataFrame, across_cuts: dict[int, float], weight: Column, total: float, shards: int
+) -> DataFrame:
+    """``assigned`` with the rows at the positions ``across_cuts`` dealt to shards one by one."""
+    position = F.col("curve_position")
+    is_across = position.isin(list(across_cuts))
+    copies = assigned.where(is_across).select(F.struct("*"), position, weight)
+    counted = totals_among_copies(copies.toDF("row", "position", "weight"), "position", "weight")
+    starts = F.map_from_arrays(
+        nested_literal(list(across_cuts), "array<long>"),
+        nested_literal(list(across_cuts.values()), "array<double>"),
+    )
+    placed = counted.withColumn("weight_before", starts[F.col("position")] + F.col("weight_before"))
+    row = F.col("row").withField("shard", _part_at("weight", total, shards))
+    return assigned.where(~is_across).union(placed.select(row.alias("row")).select("row.*"))
 
 
-def _part_of_middle(amount: str, total: float | None, parts: int) -> Column:
-    """In which of ``parts`` equal parts of ``total`` the middle of a row's ``amount`` lies."""
-    middle = F.col(f"{amount}_before") + F.col(amount) / 2
-    return F.least(F.floor(middle * parts / (total or 1)).cast("int"), F.lit(parts - 1))
+def _part_at(amount: str, total: float | None, parts: int, share: float = 0.5) -> Column:
+    """In which of ``parts`` equal parts of ``total`` a row is after ``share`` of its ``amount``."""
+    reached = F.col(f"{amount}_before") + F.col(amount) * share
+    return F.least(F.floor(reached * parts / (total or 1)).cast("int"), F.lit(parts - 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epilake.llm.hilbert import hilbert_index
 from epilake.llm.sharding import assign_shards, matching_shards, read_shards, write_shards
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import document, documents
+from tests.llm.corpus import document, documents, with_clashing_columns
 from tests.rows import frame, tuples
 
 DIMENSIONS = ["source", "lang", "n_chars"]
@@ -79,6 +79,17 @@ def test_by_rows_counts_are_at_most_one_apart_in_any_partitioning(spark, configu
     assert shard_by_id(documents(spark, rows[::-1]).repartition(5)) == first
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_row_repeated_very_often_fills_several_even_shards(spark, tmp_path, rows):
+    repeats = [*[document(None, "copy " * 40, "s3", "b")] * 700, *rows[:100]]
+    docs, path = with_clashing_columns(documents(spark, rows[:1300] + repeats)), str(tmp_path / "s")
+    write_shards(docs, path, DIMENSIONS, shards=40, weight=F.lit(1))
+    stored = read_shards(spark, path)
+    assert_same_rows(tuples(stored.drop("curve_position", "shard", "slot")), tuples(docs))
+    places = set(tuples(stored.select("shard", "slot")))
+    assert set(Counter(shard for shard, _ in places).values()) == {52, 53}
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
 def test_odd_and_empty_tables_come_back_whole(spark, request, tmp_path, table):
     docs, path = request.getfixturevalue(table), str(tmp_path / "shards")
