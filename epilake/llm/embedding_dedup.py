@@ -159,10 +159,10 @@ class _Matcher:
     def verify(self, tile: pa.Table) -> pa.Table:
         """Recompute the undecided pairs, and give each linked row its count and its group."""
         visitors, residents = _sides(tile)
-        left, right = rescaled(self._vectors(visitors)), rescaled(self._vectors(residents))
-        lengths = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-        linked = self._undecided(visitors, residents) & _counted_here(visitors, residents)
-        linked &= left @ right.T / lengths >= self.threshold
+        wanted = self._undecided(visitors, residents) & _counted_here(visitors, residents)
+        cosines = _exact_cosines(self._vectors(visitors), self._vectors(residents), wanted)
+        linked = np.zeros_like(wanted)
+        linked[wanted] = cosines >= self.threshold
 
         visitor, resident = visitors["node"].to_numpy(), residents["node"].to_numpy()
         gains = linked @ residents["copies"].to_numpy(), visitors["copies"].to_numpy() @ linked
@@ -189,6 +189,14 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(is_left), tile.filter(~is_left)
 
 
+def _exact_cosines(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The cosines, in double precision, of only the ``wanted`` pairs of a left and a right row."""
+    left, right = rescaled(left), rescaled(right)
+    products = np.concatenate([right[partners] @ row for row, partners in zip(left, wanted)])
+    rows, columns = np.nonzero(wanted)
+    return products / (np.linalg.norm(left, axis=1)[rows] * np.linalg.norm(right, axis=1)[columns])
+
+
 def _counted_here(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
     """Two vectors that probe each other's homes meet twice; the smaller node's visit counts."""
     homes, visitor_home = np.unique(as_matrix(visitors["cells"])[:, 0], return_inverse=True)
