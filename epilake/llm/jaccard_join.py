@@ -4,12 +4,14 @@
 2. A census settles every set that has enough segments of its own (`segment_census`).
 3. Each other set picks its segments with the shortest inverted lists, just so many that any partner
    must pick one of them too. Sets that pick the same list *meet*.
-4. Where many sets are near copies, each is first verified against one of them. That joins most of
-   the group with work in proportion to its size, and its members need not be compared again.
-5. Meetings are cut into bounded tiles. Each indexes segments and their one-deletion neighbourhoods,
-   allocates every set's probes by cost and verifies the candidates (`segment_index`).
-
-Tiles return only spanning links, so no step lists the pairs of a group.
+4. Where many sets are near copies, each is first verified against a few of the most typical. That
+   joins most of the group with work in proportion to its size, and those are not compared again.
+5. A meeting's sets are packed into bounded blocks, and two blocks make a tile. Each tile indexes
+   segments and their one-deletion neighbourhoods, allocates every set's probes by cost and verifies
+   the candidates (`segment_index`).
+
+Tiles return only spanning links, so no step lists the pairs of a group. Sets that step 4 leaves
+outside a meeting's largest group still have to visit all its blocks, or a link could be missed.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.batches import list_array, offsets_of, raw_bytes, sliced_batches, sliced_udf
+from epilake.llm.batches import (
+    list_array,
+    offsets_of,
+    raw_bytes,
+    sizes_of,
+    sliced_batches,
+    sliced_udf,
+)
 from epilake.llm.columns import document_key, spare_name, text_or_empty
 from epilake.llm.components import (
     LINKS,
@@ -28,7 +37,7 @@ from epilake.llm.components import (
     with_component,
     with_smallest,
 )
-from epilake.llm.joins import BLOCKS, lookup_side, tiles
+from epilake.llm.joins import BLOCKS, copy_to_tiles, deal_into_blocks, lookup_side
 from epilake.llm.segment_census import set_summary, shared_segments
 from epilake.llm.segment_index import merge_similar
 from epilake.llm.segments import Partitioning, shingle_sets
@@ -36,8 +45,9 @@ from epilake.runtime import materialize
 
 # One side of a tile holds about this many shingles or this many sets, whichever comes first.
 _BLOCK_SHINGLES, _BLOCK_SETS = 300_000, 700
-# From this many sets with one anchor on, they are verified against it before they meet.
+# From this many sets with one anchor on, they are verified against typical ones before they meet.
 _LARGE_FAMILY = 100
+_TYPICAL_SETS = 8
 
 
 def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -135,7 +145,8 @@ def _index_entries(unsettled: DataFrame, partitioning: Partitioning) -> DataFram
     """The ``signature`` of each occupied segment of each ``node`` in each ``band``.
 
     Two partners may have no such segment in common only if both have too few. Sets like that, which
-    are rare, also get one signature that stands for their band.
+    are rare, also get one signature that stands for their band. A set ``is_guest`` in the bands
+    below its own, where it only looks for smaller partners.
     """
 
     def signatures_of(packed: bytes, band: int, may_share: int) -> np.ndarray:
@@ -149,8 +160,9 @@ def _index_entries(unsettled: DataFrame, partitioning: Partitioning) -> DataFram
             lists = list_array(np.concatenate(found), offsets_of(list(map(len, found))))
             yield batch.drop_columns("shingles").append_column("signature", lists)
 
-    slots = unsettled.select("shingles", "node", F.inline("bands"))
-    schema = "node long, band int, may_share int, signature array<long>"
+    slots = unsettled.select("shingles", "node", "n_shingles", F.inline("bands"))
+    slots = slots.withColumn("is_guest", F.col("n_shingles") > F.pow(2, "band")).drop("n_shingles")
+    schema = "node long, band int, may_share int, is_guest boolean, signature array<long>"
     return slots.mapInArrow(with_signatures, schema).withColumn("signature", F.explode("signature"))
 
 
@@ -158,30 +170,44 @@ def _picks(entries: DataFrame) -> DataFrame:
     """Per ``node`` and ``band``: the ``heads``, or first sets, of the lists that it picks.
 
     A set passes over its ``may_share`` longest lists. Partners differ in too few segments for
-    either to pass over the shortest list that they share. Its ``anchor`` heads most of its lists.
+    either to pass over the shortest list that they share. Its ``anchor`` heads most of its lists,
+    and their lengths add up to its ``typicality``. A list of guests alone is not needed, since
+    those meet in a higher band.
     """
     lists = entries.groupBy("signature").agg(
-        F.count("*").alias("length"), F.min("node").alias("head")
+        F.count("*").alias("length"), F.min("node").alias("head"), F.every("is_guest").alias("idle")
     )
-    listed = entries.join(materialize(lists.where(F.col("length") > 1)), "signature")
+    needed = lists.where((F.col("length") > 1) & ~F.col("idle")).drop("idle")
+    listed = entries.join(materialize(needed), "signature")
     longest_first = Window.partitionBy("node", "band").orderBy(F.desc("length"), "signature")
     is_picked = F.row_number().over(longest_first) > F.col("may_share")
     return (
         listed.withColumn("picked", F.when(is_picked, F.col("head")))
         .groupBy("node", "band")
-        .agg(F.collect_set("picked").alias("heads"), F.mode("head").alias("anchor"))
+        .agg(
+            F.collect_set("picked").alias("heads"),
+            F.mode("head").alias("anchor"),
+            F.sum("length").alias("typicality"),
+        )
     )
 
 
 def _family_meetings(picks: DataFrame) -> DataFrame:
-    """Meetings in which the many sets with one anchor are compared with that alone."""
+    """Meetings in which the many sets with one anchor are compared with a few typical ones alone.
+
+    The anchor itself is merely the first set on their lists, and may be similar to none of them.
+    """
     sizes = picks.groupBy("anchor").count()
     large = materialize(sizes.where(F.col("count") >= _LARGE_FAMILY))
     members = picks.join(lookup_side(large), "anchor").select(
-        F.col("anchor").alias("meeting"), F.explode(F.array("node", "anchor")).alias("node")
+        F.col("anchor").alias("meeting"), "node", "typicality"
+    )
+    typical = members.groupBy("meeting", F.pmod(F.xxhash64("node"), F.lit(_TYPICAL_SETS))).agg(
+        F.max_by("node", F.struct("typicality", "node")).alias("node")
     )
-    roles = {"component": F.col("node"), "is_left": F.col("node") != F.col("meeting")}
-    return members.distinct().withColumns(roles)
+    left = members.select("meeting", "node", F.lit(True).alias("is_left")).distinct()
+    right = typical.select("meeting", "node", F.lit(False).alias("is_left"))
+    return left.union(right).withColumn("component", F.col("node"))
 
 
 def _list_meetings(picks: DataFrame, groups: DataFrame) -> DataFrame:
@@ -209,16 +235,18 @@ def _links(meetings: DataFrame, unsettled: DataFrame, partitioning: Partitioning
     """Links that join the components of all similar pairs of a meeting's left and right sets."""
     sized = materialize(meetings.join(unsettled.select("node", "n_shingles"), "node"))
     load = F.least(F.col("n_shingles") / _BLOCK_SHINGLES + 1 / _BLOCK_SETS, F.lit(1))
-    seats = materialize(tiles(sized, ["meeting"], F.col("node"), load))
+    seats = materialize(deal_into_blocks(sized, ["meeting"], F.col("node"), load))
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        data, bounds = raw_bytes(tile["shingles"].combine_chunks())
-        is_left, before = tile["is_left"].to_numpy(), tile["component"].to_numpy()
+        held = tile["sets"].combine_chunks()
+        components, shingles = held.flatten().flatten()
+        data, bounds = raw_bytes(shingles)
+        is_left, before = tile["is_left"].to_numpy().repeat(sizes_of(held)), components.to_numpy()
         after = merge_similar(data.view(np.uint64), bounds // 8, is_left, before, partitioning)
         return pa.table(list(spanning_links(before, after)), ["node", "other"])
 
     seated = unsettled.select("node", "shingles").join(lookup_side(seats), "node")
-    # Tiles differ widely in size. Ranges of a hash even out the tasks and scatter a large meeting.
-    tile = ["scatter", "meeting", *BLOCKS]
-    dealt = seated.withColumn("scatter", F.xxhash64(*tile[1:])).repartitionByRange(*tile)
-    return dealt.groupBy(*tile).applyInArrow(join_tile, LINKS)
+    blocks = seated.groupBy("meeting", "is_left", "own", "others").agg(
+        F.collect_list(F.struct("component", "shingles")).alias("sets")
+    )
+    return copy_to_tiles(blocks).groupBy("meeting", *BLOCKS).applyInArrow(join_tile, LINKS)

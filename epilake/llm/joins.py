@@ -27,21 +27,32 @@ def tiles(rows: DataFrame, key: Sequence[str], spread: Column, load: Column) ->
     ``spread``, into as many blocks as the ``load`` of its rows adds up to. A tile is a left and a
     right block, named by ``key`` and the added `BLOCKS`. Keys that lack a side give no tile.
     """
+    return copy_to_tiles(deal_into_blocks(rows, key, spread, load)).select(*rows.columns, *BLOCKS)
+
+
+def deal_into_blocks(
+    rows: DataFrame, key: Sequence[str], spread: Column, load: Column
+) -> DataFrame:
+    """The rows of `tiles`, once each, with their ``own`` block and how many ``others`` it meets."""
     is_left = F.col("is_left")
     counts = rows.groupBy(*key).agg(
         F.ceil(F.sum(F.when(is_left, load))).alias("left_blocks"),
         F.ceil(F.sum(F.when(~is_left, load))).alias("right_blocks"),
     )
     counted = rows.join(lookup_side(materialize(counts.dropna())), list(key))
-    own = F.pmod(F.xxhash64(spread), _by_side("left_blocks", "right_blocks"))
-    others = F.sequence(F.lit(0), _by_side("right_blocks", "left_blocks") - 1)
-    copied = counted.withColumn("own", own).withColumn("other", F.explode(others))
-    return copied.select(
+    return counted.select(
         *rows.columns,
-        _by_side("own", "other").alias("left_block"),
-        _by_side("other", "own").alias("right_block"),
+        F.pmod(F.xxhash64(spread), _by_side("left_blocks", "right_blocks")).alias("own"),
+        _by_side("right_blocks", "left_blocks").alias("others"),
     )
 
 
+def copy_to_tiles(dealt: DataFrame) -> DataFrame:
+    """Copy rows or whole blocks from `deal_into_blocks` into their tiles, named by `BLOCKS`."""
+    copied = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    blocks = dict(zip(BLOCKS, (_by_side("own", "other"), _by_side("other", "own"))))
+    return copied.withColumns(blocks).drop("own", "other", "others")
+
+
 def _by_side(if_left: str, if_right: str) -> Column:
     return F.when(F.col("is_left"), F.col(if_left)).otherwise(F.col(if_right))

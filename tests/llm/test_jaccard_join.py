@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from epilake.llm import jaccard_join, joins, segment_census
 from epilake.llm.jaccard_join import drop_near_duplicates, jaccard_groups
@@ -110,6 +111,36 @@ def test_large_groups_chains_and_shared_passages_in_small_tiles(spark, monkeypat
     assert sorted(tuples(jaccard_groups(documents(spark, numbered(texts))))) == by_all_pairs(texts)
 
 
+def test_work_follows_the_size_of_a_group_whose_first_set_is_unlike_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 20)
+    # Numbering the sets like their documents puts the outlier at the head of every list.
+    monkeypatch.setattr(F, "monotonically_increasing_id", lambda: F.col("first.document.id"))
+    seated, merge = spark.sparkContext.accumulator(0), jaccard_join.merge_similar
+    monkeypatch.setattr(
+        jaccard_join, "merge_similar", lambda *tile: seated.add(len(tile[2])) or merge(*tile)
+    )
+    base = [f"w{n}" for n in range(90)]
+    outlier = " ".join([*base[:67], "outlier"])
+    texts = [outlier, *(" ".join([*base, f"copy{n}"]) for n in range(400))]
+    groups = jaccard_groups(documents(spark, numbered(texts)), width=1)
+    assert sorted(tuples(groups)) == by_all_pairs(texts, width=1)
+    assert seated.value < 5 * len(texts)
+
+
+def test_sets_that_all_fall_just_short_are_not_listed_once_per_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 20)
+    looked_up = []
+    monkeypatch.setattr(
+        jaccard_join, "lookup_side", lambda rows: looked_up.append(rows.count()) or rows
+    )
+    base = [f"w{n}" for n in range(70)]
+    texts = [" ".join([*base, *(f"own{n}x{k}" for k in range(12))]) for n in range(300)]
+    texts += [f"{text} more" for text in texts[:5]]
+    groups = jaccard_groups(documents(spark, numbered(texts)), width=1)
+    assert sorted(tuples(groups)) == by_all_pairs(texts, width=1)
+    assert max(looked_up) < 5 * len(texts)
+
+
 def test_short_texts_are_one_shingle_and_only_ascii_case_is_ignored(spark):
     texts = ["a b", " A\nB ", "b a", "ab", "a b c d", "a b c d e", "É", "é", "x " * 5, "x " * 90]
     groups = sorted(tuples(jaccard_groups(documents(spark, numbered(texts)))))
