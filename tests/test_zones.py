@@ -1,12 +1,14 @@
 """The batch jobs from raw zone to catalog, with missing inputs, failures and reruns."""
 
 import csv
+import gzip
 import math
 import uuid
 from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from epilake.plans.refresh import Lake, inventory, run_refresh
 from epilake.queries.inputs import Inputs
 from epilake.queries.publishing import store_and_report
 from epilake.queries.raw import raw_inferred_types
+from epilake.runtime import staged
 from epilake.schemas import CASES, COUNTRIES
 from epilake.sources import files
 from epilake.sources.parquet import null_folder
@@ -60,6 +63,32 @@ def test_landing_again_replaces_the_rows(spark, lake, cases, countries):
     assert_same_rows(tuples(raw.read_raw_countries(spark, lake.raw)), tuples(countries))
 
 
+def test_landed_files_are_csv_with_headers_in_a_fraction_of_the_space(spark, lake, countries):
+    history = frame(spark, CASES, [case(f"Velmora {n % 12}", n) for n in range(5000)])
+    raw.land_raw(history, countries, lake.raw)
+    stored = [file.read_bytes() for file in Path(lake.raw, raw.CASES_FOLDER).glob("part-*")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert {text.splitlines()[0] for text in texts} == {",".join(CASES.names)}
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 3
+    assert_same_rows(tuples(raw.read_raw_cases(spark, lake.raw)), tuples(history))
+
+
+def test_staged_and_joined_rows_are_stored_compactly(spark, lake, countries):
+    def codecs(stored):
+        footers = (pq.read_metadata(file) for file in stored.inputFiles())
+        return {footer.row_group(0).column(0).compression for footer in footers}
+
+    history = frame(spark, CASES, [case(f"Velmora {n % 12}", n) for n in range(5000)])
+    with staged(history) as (held,):
+        assert codecs(held) == {"ZSTD"}
+    joined = trusted.joined_rows(history, F.broadcast(countries))
+    stored = trusted.write_joined(joined, lake.trusted)
+    assert codecs(stored) == {"ZSTD"}
+    for file in stored.inputFiles():
+        locations = pq.read_table(file, columns=["location"])["location"].to_pylist()
+        assert locations == sorted(locations)
+
+
 def test_an_unreadable_source_leaves_the_zone_untouched(spark, tmp_path, lake, cases, countries):
     raw.land_raw(cases, countries, lake.raw)
     before = contents(lake.raw)
