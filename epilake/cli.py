@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace all three zones from a download and register the reports."""
-    _print_outcomes(run_refresh(*_sources_as_received(spark, args), Lake(args.root, args.database)))
+    sources, lake = _sources_as_received(spark, args), Lake(args.root, args.database)
+    _print_outcomes(run_refresh(*sources, lake, run_id=args.run_id))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +159,7 @@ def build_parser() -> ArgumentParser:
     refined_help = "folder of the refined zone"
 
     refreshing = command(refresh, **sources, root="folder that holds the three zones")
+    refreshing.add_argument("--run_id", help="new for each download; repeat it to resume that run")
     command(land, **sources, raw=zones["raw"])
     command(extract, countries="jdbc: URL", raw=zones["raw"])
     enriching = command(etl, **zones)

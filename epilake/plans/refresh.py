Resume a restarted refresh after the zones it had finished

Symptom: refresh_restart_after_failure landed both sources and joined them a second time, although only the report stage had failed.
Evidence: In the event log of the profiler on 2.4 million case rows, the second landing and join read 15.2 of the 56.1 million rows and wrote 117 of the 241 MB shuffled.
Fix: run_refresh and the refresh command take an optional run id and note it in each raw and trusted dataset they finish. A restart under that id keeps those zones; another id, or none, replaces everything as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2081 -> 1218 s, shuffle 2.42 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 4.94 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 709 -> 709 MB; at 6 GB of input CPU 9519 -> 5654 s, shuffle 14.49 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 46.82 -> 30.06 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 1955 -> 1320 s, shuffle 2.33 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 4.63 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 740 -> 740 MB.

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.plans.raw import land_raw
+from epilake.plans.raw import CASES_FOLDER, COUNTRIES_FOLDER, land_raw
 from epilake.plans.refined import Outcome, build_refined, is_withdrawn, read_report, withdraw_report
 from epilake.plans.reports import CONTINENT_STATS, REPORTS
 from epilake.plans.serving import DEFAULT_DATABASE, register_reports
@@ -18,12 +18,16 @@ from epilake.plans.trusted import (
     build_trusted,
     read_joined,
     read_rollup,
+    unfinished_backfills,
 )
 from epilake.sources import files
 from epilake.sources.catalog import table_name
 
 log = logging.getLogger(__name__)
 
+# Names the run that wrote a dataset. It lies in the dataset's folder, so it goes with the rows.
+_RUN_MARK = "_run.json"
+
 # For each dataset, an aggregate that changes if a row is lost or doubled.
 _CONTROL_TOTALS = {
     "joined": "sum(total_cases)",
@@ -66,20 +70,39 @@ def run_refresh(
     countries: DataFrame,
     lake: Lake,
     report_stage: Callable[[SparkSession, str, str], Sequence[Outcome]] = build_refined,
+    run_id: str | None = None,
 ) -> Sequence[Outcome]:
     """Replace all three zones from a download and register the reports.
 
     Each stage reads what the one before stored and replaces its own output whole. The first error
     ends the run and reaches the caller, and running again needs no clean-up. ``report_stage`` is
     ``build_refined`` or a configured variant of it.
+
+    A run that is restarted under its ``run_id`` keeps the raw and trusted zones as far as it had
+    finished them, and doesn't read landed sources again. So each download needs an id of its own.
+    Without an id, every stage runs.
     """
     spark = cases.sparkSession
-    log.info("Landing the sources in %s", lake.raw)
-    land_raw(cases, countries, lake.raw)
-    log.info("Building %s", lake.trusted)
-    build_trusted(spark, lake.raw, lake.trusted)
+    raw = [f"{lake.raw}/{folder}" for folder in (CASES_FOLDER, COUNTRIES_FOLDER)]
+    joined = f"{lake.trusted}/{JOINED_FOLDER}"
+    trusted = [joined, f"{lake.trusted}/{ROLLUP_FOLDER}"]
+
+    if resumed := _written_by(spark, run_id, raw):
+        log.info("Run %s has already landed its sources in %s", run_id, lake.raw)
+    else:
+        log.info("Landing the sources in %s", lake.raw)
+        land_raw(cases, countries, lake.raw)
+        _mark_written(spark, run_id, raw)
+
+    if resumed and _written_by(spark, run_id, trusted) and not unfinished_backfills(spark, joined):
+        log.info("Run %s has already built %s", run_id, lake.trusted)
+    else:
+        log.info("Building %s", lake.trusted)
+        build_trusted(spark, lake.raw, lake.trusted)
+        _mark_written(spark, run_id, trusted)
+
     log.info("Building %s", lake.refined)
-    outcomes = report_stage(spark, f"{lake.trusted}/{JOINED_FOLDER}", lake.refined)
+    outcomes = report_stage(spark, joined, lake.refined)
     for outcome in outcomes:
         if not outcome.written:
             withdraw_report(spark, outcome.report, lake.refined)
@@ -127,3 +150,19 @@ def reconcile_continents(spark: SparkSession, lake: Lake) -> DataFrame:
     for other in (read_rollup(spark, lake.trusted), reported):
         stacked = stacked.unionByName(other, allowMissingColumns=True)
     return stacked.groupBy("continent").agg(*[F.max(c).alias(c) for c in stacked.columns[1:]])
+
+
+def _written_by(spark: SparkSession, run_id: str | None, folders: Sequence[str]) -> bool:
+    """Whether all the datasets are complete and still those that this run wrote."""
+    return bool(run_id) and all(
+        files.is_complete(spark, folder)
+        and files.exists(spark, f"{folder}/{_RUN_MARK}")
+        and files.read_json(spark, f"{folder}/{_RUN_MARK}") == run_id
+        for folder in folders
+    )
+
+
+def _mark_written(spark: SparkSession, run_id: str | None, folders: Sequence[str]) -> None:
+    if run_id:
+        for folder in folders:
+            files.create_json(spark, f"{folder}/{_RUN_MARK}", run_id)

@@ -291,6 +291,62 @@ def test_a_run_that_fails_among_the_reports_restarts(spark, tmp_path, lake, case
         assert_same_rows(tuples(restarted), tuples(read_report(spark, report, undisturbed.refined)))
 
 
+class TestRestart:
+    @staticmethod
+    def stop(*_):
+        raise InterruptedError
+
+    def run_until_stopped(self, cases, countries, lake, run_id):
+        with pytest.raises(InterruptedError):
+            run_refresh(cases, countries, lake, self.stop, run_id)
+
+    @staticmethod
+    def assert_holds(spark, lake, cases, countries):
+        stored = trusted.read_joined(spark, lake.trusted)
+        expected = trusted.joined_rows(cases, countries, hot=()).select(stored.columns)
+        assert_same_rows(tuples(stored), tuples(expected))
+
+    @pytest.mark.parametrize("names", [[], [None, "", "Velmora 0", "Velmora 0", "Unlisted"]])
+    def test_finished_zones_are_not_written_again(self, spark, lake, countries, names):
+        cases = frame(spark, CASES, [case(name) for name in names])
+        self.run_until_stopped(cases, countries, lake, "noon")
+        finished = contents(lake.root)
+        outcomes = run_refresh(cases, countries, lake, run_id="noon")
+        assert contents(lake.raw) | contents(lake.trusted) == finished
+        self.assert_holds(spark, lake, cases, countries)
+        assert len(skipped(outcomes)) == (2 if names else 7)
+        served = tuples(spark.table(f"{lake.database}.continent_stats"))
+        assert served == ([("Velmora", 2)] if names else [])
+
+    @pytest.mark.parametrize(("first", "second"), [("noon", "one"), ("noon", None), ("", "")])
+    def test_another_run_keeps_nothing(self, spark, lake, cases, countries, first, second):
+        download = cases.where("location LIKE 'Ombrasia%'")
+        self.run_until_stopped(cases, countries, lake, first)
+        self.run_until_stopped(download, countries, lake, second)
+        self.assert_holds(spark, lake, download, countries)
+
+    @pytest.mark.parametrize("step", ["write_joined", "write_rollup"])
+    def test_an_unfinished_zone_is_rebuilt(self, spark, monkeypatch, lake, cases, countries, step):
+        download = cases.where("location LIKE 'Ombrasia%'")
+        self.run_until_stopped(cases, countries, lake, "noon")
+        with monkeypatch.context() as patched:
+            patched.setattr(trusted, step, self.stop)
+            self.run_until_stopped(download, countries, lake, "one")
+        landed = contents(lake.raw)
+        self.run_until_stopped(download, countries, lake, "one")
+        assert contents(lake.raw) == landed
+        self.assert_holds(spark, lake, download, countries)
+        rollup = trusted.read_rollup(spark, lake.trusted)
+        assert tuples(rollup.select("continent")) == [("Ombrasia",)]
+
+    def test_a_zone_that_was_replaced_since_is_not_kept(self, spark, lake, cases, countries):
+        self.run_until_stopped(cases, countries, lake, "noon")
+        raw.land_raw(cases.limit(1), countries, lake.raw)
+        self.run_until_stopped(cases, countries, lake, "noon")
+        assert_same_rows(tuples(raw.read_raw_cases(spark, lake.raw)), tuples(cases))
+        self.assert_holds(spark, lake, cases, countries)
+
+
 class TestBackfill:
     @pytest.fixture(params=[[], ["Unlisted", None, "Aggregate"]], ids=["all match", "some stay"])
     def cases(self, spark, request):
