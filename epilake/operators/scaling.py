@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epilake.functions.literals import numbered_literal, quoted
+from epilake.operators.summaries import ROWS
 
 WEIGHT = "weight"
 
@@ -53,8 +54,8 @@ class Scaling:
 
 
 def as_points(rows: DataFrame) -> DataFrame:
-    """Plain rows as points that each count once."""
-    return rows.withColumn(WEIGHT, F.lit(1))
+    """Plain rows as points that each count once, or summaries as points that count their rows."""
+    return rows.withColumn(WEIGHT, F.col(ROWS) if ROWS in rows.columns else F.lit(1))
 
 
 def fit_scaling(points: DataFrame, features: Sequence[str]) -> Scaling:

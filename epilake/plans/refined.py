@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from epilake.operators.columns import clean, conform, empty_frame, present
 from epilake.operators.scaling import as_points
-from epilake.plans.reports import REPORTS, Report
-from epilake.plans.segments import fit_on_rows, label_rows
+from epilake.plans.reports import REPORTS, Report, band_summaries
+from epilake.plans.segments import feature_summaries, fit_on_rows, label_rows
 from epilake.plans.trusted import read_joined_dataset
-from epilake.runtime import cached, run_together
+from epilake.runtime import cached, cut_lineage, run_together
 from epilake.schemas import REPORT_INPUTS
 from epilake.sources import files
 from epilake.sources.catalog import refresh_tables_named
@@ -48,8 +48,9 @@ def build_refined(
     A report is skipped if its input columns are absent, if there are no rows, or, for the two
     cluster reports, if too few rows are valid. Any error fails the job.
 
-    Each report reads only its own few Parquet columns. ``cache`` reads them once for all reports
-    instead, which pays when storage is slow and the columns fit on the executors.
+    Reports that can do with the same summaries share a scan, and each scan reads only its own few
+    Parquet columns. ``cache`` reads them once for all reports instead, which pays when storage is
+    slow and the columns fit on the executors.
     """
     joined = read_joined_dataset(spark, data_source)
     skipped = {}
@@ -139,11 +140,13 @@ def describe_outcomes(
 def _publish_all(reports: Sequence[Report], joined: DataFrame, output_uri: str) -> list[Report]:
     """Write the reports side by side. Return the cluster reports if no model could be fitted."""
     clustered = [report for report in reports if report.clustered]
-    plain = [report for report in reports if not report.clustered]
-    unclustered, _ = run_together(
+    banded = [report for report in reports if report.banded]
+    plain = [report for report in reports if not (report.clustered or report.banded)]
+    unclustered, *_ = run_together(
         joined.sparkSession,
         [
             partial(_publish_clustered, clustered, joined, output_uri),
+            partial(_publish_banded, banded, joined, output_uri),
             partial(_publish_together, plain, joined, output_uri),
         ],
     )
@@ -152,13 +155,24 @@ def _publish_all(reports: Sequence[Report], joined: DataFrame, output_uri: str)
 
 def _publish_clustered(reports: list[Report], joined: DataFrame, output_uri: str) -> list[Report]:
     if reports:
-        model = fit_on_rows(joined)
+        summaries = cut_lineage(feature_summaries(joined))
+        model = fit_on_rows(summaries)
         if not model.centres:
             return reports
-        _publish_together(reports, as_points(label_rows(joined, model)), output_uri)
+        writes = []
+        for report in reports:
+            labelled = as_points(label_rows(joined if report.grows else summaries, model))
+            writes.append(partial(publish_report, report, labelled, output_uri))
+        run_together(joined.sparkSession, writes)
     return []
 
 
+def _publish_banded(reports: Sequence[Report], joined: DataFrame, output_uri: str) -> None:
+    if reports:
+        # In one partition, the few summaries are grouped and sorted without a shuffle.
+        _publish_together(reports, cut_lineage(band_summaries(joined)).coalesce(1), output_uri)
+
+
 def _publish_together(reports: Sequence[Report], rows: DataFrame, output_uri: str) -> None:
     writes = [partial(publish_report, report, rows, output_uri) for report in reports]
     run_together(rows.sparkSession, writes)

@@ -13,6 +13,7 @@ from epilake.operators.columns import complete_cases, present
 from epilake.operators.correlation import group_correlations
 from epilake.operators.ordering import descending, top_k
 from epilake.operators.scaling import WEIGHT
+from epilake.operators.summaries import statistic, summarise
 from epilake.schemas import (
     BIGINT,
     DEATH_RATE,
@@ -50,6 +51,23 @@ def hdi_band(index: Column) -> Column:
     return band(index, HDI_BANDS, LOWEST_HDI_BAND)
 
 
+def band_summaries(joined: DataFrame) -> DataFrame:
+    """One summary per continent and development band, with counts, means and maxima.
+
+    There are a few dozen, however many rows and places there are. Absent columns are left out.
+    """
+    by, measures = present(joined, ["continent"]), present(joined, [*_SUMMARISED, DEATH_RATE, HDI])
+    if HDI in measures:
+        banded = joined.withColumn("_band", hdi_band(F.col(HDI)))
+        # Rounding can put the mean of a band's indices below its limit, but not their maximum.
+        highest = F.col(statistic("max", HDI))
+        summaries = summarise(banded, [*by, "_band"], measures).withColumn(HDI, highest)
+    else:
+        summaries = summarise(joined, by, measures)
+    unused = [statistic(kind, name) for kind in ("sum", "min", "var_pop") for name in measures]
+    return summaries.drop("_band", *unused)
+
+
 def most_cases(rows: DataFrame) -> DataFrame:
     """The ten rows with the most cases; ties go to the lower location."""
     return top_k(rows, "total_cases", tie_break="location", k=10)
@@ -104,6 +122,7 @@ class Report:
 
     ``build`` takes the joined rows or, if ``clustered``, points with their ``cluster``. The four
     reports that only aggregate also take the rows' summaries from ``trusted.joined_places``.
+    For a ``banded`` one, even the ``band_summaries`` are enough.
     A report that ``narrows`` is built from whichever of its inputs exist; the others need them all.
     One that ``grows`` with the input is written by many tasks instead of as one file.
     """
@@ -116,6 +135,7 @@ class Report:
     clustered: bool = False
     narrows: bool = False
     grows: bool = False
+    banded: bool = False
 
     @property
     def folder(self) -> str:
@@ -134,6 +154,7 @@ CONTINENT_STATS = Report(
     continent_stats,
     inputs=("continent",),
     schema=schema_of(continent=TEXT, countries=BIGINT),
+    banded=True,
 )
 NUMERIC_SUMMARY = Report(
     "numeric_summary",
@@ -152,6 +173,7 @@ NUMERIC_SUMMARY = Report(
         max_cases_per_thousand=DOUBLE,
     ),
     narrows=True,
+    banded=True,
 )
 TOP_COUNTRIES = Report(
     "top_countries",
@@ -192,6 +214,7 @@ HDI_ANALYSIS = Report(
         avg_cases_per_thousand=DOUBLE,
         avg_deaths_per_million=DOUBLE,
     ),
+    banded=True,
 )
 CLUSTERS = Report(
     "clusters",

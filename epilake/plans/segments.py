@@ -17,6 +17,7 @@ from epilake.operators.kmeans import ClusterModel
 from epilake.operators.lloyd import SCALED
 from epilake.operators.neighbours import nearest_neighbours
 from epilake.operators.scaling import WEIGHT, as_points, fit_scaling
+from epilake.operators.summaries import ROWS
 from epilake.plans.history import latest_reports
 from epilake.plans.trusted import RATED_ROWS, joined_places, prepare_cases
 from epilake.runtime import cut_lineage
@@ -38,6 +39,13 @@ def valid_rows(joined: DataFrame) -> DataFrame:
     return valid_features(joined, required=[RATE], positive=FEATURES)
 
 
+def feature_summaries(joined: DataFrame) -> DataFrame:
+    """The valid rows as one summary per distinct set of features: their number and mean rate."""
+    rows = F.count("*")
+    by_features = valid_rows(joined).groupBy(*FEATURES)
+    return by_features.agg(rows.alias(ROWS), (F.sum(RATE) / rows).alias(RATE))
+
+
 def valid_places(cases: DataFrame, countries: DataFrame) -> DataFrame:
     """One point per location with valid rows, weighted by their number and with their mean rate.
 
@@ -66,7 +74,7 @@ def standard_segments(points: DataFrame) -> ClusterModel:
 
 
 def fit_on_rows(joined: DataFrame) -> ClusterModel:
-    """``fit_segments`` for the valid ones among joined rows."""
+    """``fit_segments`` for the valid ones among joined rows, or their ``feature_summaries``."""
     return fit_segments(as_points(valid_rows(joined)))
 
 

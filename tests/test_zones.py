@@ -13,13 +13,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from epilake.plans import backfill, raw, reports, serving, trusted
+from epilake.operators.scaling import as_points
+from epilake.plans import backfill, raw, refined, reports, segments, serving, trusted
 from epilake.plans.refined import build_refined, publish_report, read_report
 from epilake.plans.refresh import Lake, inventory, run_refresh
 from epilake.queries.inputs import Inputs
 from epilake.queries.publishing import store_and_report
 from epilake.queries.raw import raw_inferred_types
-from epilake.runtime import staged
+from epilake.runtime import cut_lineage, staged
 from epilake.schemas import CASES, COUNTRIES
 from epilake.sources import files
 from epilake.sources.parquet import null_folder
@@ -190,6 +191,40 @@ def test_each_small_report_is_one_ordered_file_with_a_header(spark, lake, small_
     assert len(column(reports.NUMERIC_SUMMARY, "total_records")) == 1
 
 
+def test_the_seven_reports_take_five_passes_over_the_rows(spark, monkeypatch, lake, countries):
+    history = frame(spark, CASES, [case(f"Velmora {n % 12}", n) for n in range(600)])
+    stored = trusted.write_joined(trusted.joined_rows(history, countries, hot=()), lake.trusted)
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(refined, "read_joined_dataset", lambda *_: stored.where(counted()))
+    assert skipped(build_refined(spark, f"{lake.trusted}/joined", lake.refined)) == {}
+    assert read.value // 600 == 5
+
+
+def test_shared_summaries_give_the_reports_of_the_rows(spark, lake, odd_dir):
+    assert skipped(store_and_report(Inputs(spark, odd_dir).joined, lake)) == {}
+    rows = trusted.read_joined(spark, lake.trusted)
+    labelled = as_points(segments.label_rows(rows, segments.fit_on_rows(rows)))
+    for report in reports.REPORTS:
+        expected = report.build(labelled if report.clustered else rows)
+        assert_same_rows(tuples(read_report(spark, report, lake.refined)), tuples(expected))
+
+
+@pytest.mark.parametrize("absent", [[], ["continent"], ["continent", "human_development_index"]])
+def test_band_summaries_keep_limits_nulls_repeats_and_huge_totals(spark, absent):
+    indices = [0.8, 0.7, 0.55, 0.549, -1.0, None]
+    places = [country(f"Velmora {hdi}", features=(hdi, 9000, 50)) for hdi in indices]
+    repeated = [case(place["location"], total) for place in places for total in (7, None)] * 9
+    history = frame(spark, CASES, [*repeated, case(None, 2**62), case("", 2**62), case("Unlisted")])
+    joined = trusted.joined_rows(history, frame(spark, COUNTRIES, places), hot=())
+    rows = cut_lineage(joined.drop(*absent).coalesce(1))
+    summaries = cut_lineage(reports.band_summaries(rows))
+    assert summaries.count() <= 6
+    for report in reports.REPORTS:
+        if report.banded and not report.missing_inputs(rows.columns):
+            assert_same_rows(tuples(report.build(summaries)), tuples(report.build(rows)))
+
+
 def test_reports_narrow_or_are_skipped_when_columns_are_absent(spark, lake, joined):
     outcomes = store_and_report(joined.drop("total_deaths", "gdp_per_capita"), lake)
     names = ["correlation_analysis", "clusters", "cluster_summary"]
