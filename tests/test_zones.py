@@ -13,6 +13,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from epilake.operators.columns import empty_frame
 from epilake.operators.scaling import as_points
 from epilake.plans import backfill, raw, refined, reports, segments, serving, trusted
 from epilake.plans.refined import build_refined, publish_report, read_report
@@ -23,6 +24,7 @@ from epilake.queries.raw import raw_inferred_types
 from epilake.runtime import cut_lineage, staged
 from epilake.schemas import CASES, COUNTRIES
 from epilake.sources import files
+from epilake.sources.csv import rows_per_file
 from epilake.sources.parquet import null_folder
 from tests.comparison import assert_same_rows
 from tests.rows import case, country, frame, tuples, varied_places
@@ -74,6 +76,28 @@ def test_landed_files_are_csv_with_headers_in_a_fraction_of_the_space(spark, lak
     assert_same_rows(tuples(raw.read_raw_cases(spark, lake.raw)), tuples(history))
 
 
+@pytest.mark.parametrize("names", [[], [None, "Velmora 0", "Velmora 0", "Unlisted"] * 25])
+def test_landing_sizes_its_files_without_a_counting_pass(spark, monkeypatch, lake, names):
+    history = frame(spark, CASES, [case(name) for name in names]).coalesce(1)
+    expected = min(rows_per_file(history), len(names))
+    monkeypatch.setattr(type(history), "count", lambda _: pytest.fail("The rows were read again"))
+    raw.land_raw(history, empty_frame(spark, COUNTRIES), lake.raw)
+    stored = Path(lake.raw, raw.CASES_FOLDER).glob("part-*")
+    sizes = [len(gzip.decompress(file.read_bytes()).splitlines()) - 1 for file in stored]
+    assert max(sizes) == expected
+    assert_same_rows(tuples(raw.read_raw_cases(spark, lake.raw)), tuples(history))
+    assert tuples(raw.read_raw_countries(spark, lake.raw)) == []
+
+
+def test_sources_that_turn_out_empty_are_landed(spark, tmp_path, lake, countries):
+    (tmp_path / "download").mkdir()
+    no_files = spark.read.schema(CASES).parquet(str(tmp_path / "download"))
+    no_groups = countries.groupBy("location").count().where("count > 1").orderBy("location")
+    raw.land_raw(no_files, no_groups, lake.raw)
+    assert raw.read_raw_cases(spark, lake.raw).columns == CASES.names
+    assert tuples(raw.read_raw_countries(spark, lake.raw)) == []
+
+
 def test_staged_and_joined_rows_are_stored_compactly(spark, lake, countries):
     def codecs(stored):
         footers = (pq.read_metadata(file) for file in stored.inputFiles())
